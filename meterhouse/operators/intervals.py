@@ -1,0 +1,108 @@
+"""Operators on rows that span a stretch of wall-clock time. Neither compares rows pair by pair."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from meterhouse.functions.columns import all_present, named
+from meterhouse.functions.times import whole_seconds
+from meterhouse.operators.components import connected_components
+from meterhouse.operators.joins import lookup
+from meterhouse.sources.scratch import materialize
+
+# A point's own grid cell and half of the cells around it, as steps along start and end. The points of the
+# other half look this way themselves.
+_SEARCHED_CELLS = ((0, 0), (0, -1), (-1, -1), (-1, 0), (-1, 1))
+
+_CELLS_PER_BLOCK = 256
+
+
+def daily_peak_overlap(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """For each `day` on which an interval starts, the most that are open at a start (`peak`), and when first.
+
+    An interval includes its start and excludes its end. Equal instants are netted first. Every clock hour
+    then runs its own count from zero, and only one row per hour is needed to carry the count across hours.
+    """
+    changes = rows.where(f"{end} > {start}").selectExpr(f"stack(2, {start}, 1, {end}, -1) AS (instant, step)")
+    instants = changes.groupBy("instant").agg(*named(step="sum(step)", is_start="max(step) > 0"))
+    counted = instants.selectExpr("*", f"floor({whole_seconds('instant')} / 3600) AS hour").selectExpr(
+        "*", "sum(step) OVER (PARTITION BY hour ORDER BY instant ROWS UNBOUNDED PRECEDING) AS gained"
+    )
+    hours = counted.groupBy("hour").agg(
+        *named(net="sum(step)", best="min(struct(-gained AS deficit, instant)) FILTER (WHERE is_start)")
+    )
+    carried = "sum(net) OVER (ORDER BY hour ROWS UNBOUNDED PRECEDING) - net"
+    peaks = hours.selectExpr("best.instant", f"{carried} - best.deficit AS peak").where("instant IS NOT NULL")
+    return peaks.groupBy(*named(day="CAST(instant AS DATE)")).agg(
+        *named(peak="max(peak)", peak_at="min(struct(-peak AS deficit, instant)).instant")
+    )
+
+
+def chain_near_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str, seconds: int) -> DataFrame:
+    """Groups of two or more rows connected by chains of near matches.
+
+    Two rows match when their keys are equal and non-null, their starts are at most `seconds` apart, and so
+    are their ends. A group has its keys, `first_start`, `first_end` (the earliest end at that start),
+    `last_start` and its number of `members`.
+
+    Rows are points on a grid of start and end whose cells are `seconds` wide, so all points of a cell match
+    each other. One link from a point to each nearby cell is then enough to find the connected components.
+    """
+    spans = rows.where(all_present([*keys, start, end])).selectExpr(*keys, f"{start} AS start", f"{end} AS stop")
+    merged = spans.groupBy(*keys, "start", *named(end_cell=f"floor({whole_seconds('stop')} / {seconds})")).agg(
+        *named(earliest_end="min(stop)", latest_end="max(stop)", members="count(*)")
+    )
+    placed = merged.selectExpr("*", f"floor({whole_seconds('start')} / {seconds}) AS start_cell")
+    reach = f"INTERVAL {seconds} SECONDS"
+    numbered = _drop_loners(placed, keys, reach).selectExpr("*", "monotonically_increasing_id() AS point")
+    points = materialize(numbered)
+
+    components = connected_components(_link_points(points, keys, reach))
+    labelled = lookup(points, "point", components, "node", component="component")
+    chains = labelled.groupBy(*keys, *named(chain="coalesce(component, point)")).agg(
+        *named(
+            first_start="min(start)",
+            first_end="min(struct(start, earliest_end)).earliest_end",
+            last_start="max(start)",
+            members="sum(members)",
+        )
+    )
+    return chains.where("members > 1").drop("chain")
+
+
+def _drop_loners(points: DataFrame, keys: Sequence[str], reach: str) -> DataFrame:
+    """Leave out single rows that no other row starts near. At the edge of a block one can't tell."""
+    block = f"OVER (PARTITION BY floor(start_cell / {_CELLS_PER_BLOCK}), {', '.join(keys)} ORDER BY start)"
+    neighbours = points.selectExpr("*", f"lag(start) {block} AS earlier", f"lead(start) {block} AS later")
+    at_edge = f"pmod(start_cell, {_CELLS_PER_BLOCK}) IN (0, {_CELLS_PER_BLOCK - 1})"
+    may_match = f"members > 1 OR {at_edge} OR earlier + {reach} >= start OR later - {reach} <= start"
+    return neighbours.where(may_match).drop("earlier", "later")
+
+
+def _link_points(points: DataFrame, keys: Sequence[str], reach: str) -> DataFrame:
+    """For each point and searched cell, an edge to one matching point of that cell, if there is any.
+
+    A cell is swept from its latest start backwards. When a visiting point's turn comes, the sweep has passed
+    just the residents that start late enough, and of those only the earliest and latest end can be nearest.
+    """
+    steps = ", ".join(f"{along_start}, {along_end}" for along_start, along_end in _SEARCHED_CELLS)
+    shared = [*keys, "point", "earliest_end", "latest_end"]
+    residents = points.selectExpr(*shared, "start_cell", "end_cell", "start AS turn", "NULL AS end_step")
+    visitors = points.selectExpr("*", f"stack({len(_SEARCHED_CELLS)}, {steps}) AS (start_step, end_step)")
+    visitors = visitors.selectExpr(
+        *shared, "start_cell + start_step", "end_cell + end_step", f"start - {reach}", "end_step"
+    )
+    sweep = (
+        f"OVER (PARTITION BY start_cell, end_cell, {', '.join(keys)} "
+        "ORDER BY turn DESC, end_step NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    )
+    swept = residents.union(visitors).selectExpr(
+        "*",
+        f"min(IF(end_step IS NULL, struct(earliest_end, point), NULL)) {sweep} AS lowest",
+        f"max(IF(end_step IS NULL, struct(latest_end, point), NULL)) {sweep} AS highest",
+    )
+    match = f"""CASE
+        WHEN end_step > 0 AND lowest.earliest_end <= latest_end + {reach} THEN lowest.point
+        WHEN end_step <= 0 AND highest.latest_end >= earliest_end - {reach} THEN highest.point
+    END"""
+    return swept.selectExpr("point AS source", f"{match} AS target").where("source != target")

@@ -1,0 +1,35 @@
+"""Measuring several tables month by month, side by side."""
+
+from collections.abc import Iterable, Mapping
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterhouse.functions.columns import named
+from meterhouse.months import Month
+from meterhouse.schemas import BATCH
+from meterhouse.sources.tables import literal_table
+
+
+class MonthlyFigures:
+    """Collects counts and sums over tables with batch columns, and computes them all in one aggregation.
+
+    Every month that is given or occurs gets a row. Where a table has nothing for it, its counts are 0 and
+    its sums null.
+    """
+
+    def __init__(self, spark: SparkSession, months: Iterable[Month] = ()):
+        self._terms = literal_table(spark, months, BATCH)
+        self._totals: dict[str, str] = {}
+
+    def add(self, rows: DataFrame, counts: Mapping[str, str], sums: Mapping[str, str] | None = None) -> Self:
+        """Measure `rows`: `counts` names conditions to count, and `sums` names expressions to add up."""
+        sums = sums or {}
+        terms = {name: f"IF({condition}, 1, 0)" for name, condition in counts.items()} | dict(sums)
+        self._terms = self._terms.unionByName(rows.select(*BATCH, *named(**terms)), allowMissingColumns=True)
+        self._totals |= {name: f"coalesce(sum({name}), 0)" for name in counts}
+        self._totals |= {name: f"sum({name})" for name in sums}
+        return self
+
+    def table(self) -> DataFrame:
+        return self._terms.groupBy(*BATCH).agg(*named(**self._totals))
