@@ -1,0 +1,190 @@
+"""The command line. Each command is one job, and its exit status tells a scheduler whether to go on."""
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Sequence
+
+from meterhouse.ingestion.attempts import ingest_history, pending_months
+from meterhouse.ingestion.ingest import ingest_month
+from meterhouse.months import Month, in_months
+from meterhouse.plans import backfill, marts, monthly_run, reissues, stages
+from meterhouse.schemas import REISSUED_TRIPS, ddl
+from meterhouse.session import build_session
+from meterhouse.sources.attempt_log import FAILED, read_unnumbered_log
+from meterhouse.sources.bulk_csv import write_bulk_csv
+from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.progress import Stage
+from meterhouse.sources.zone_csv import read_zone_lines
+from meterhouse.streaming.cleaning import TripCleaningStream
+from meterhouse.streaming.distinct import DistinctTripStream
+from meterhouse.streaming.ingest import FileIngestStream
+from meterhouse.streaming.reissues import ReissueStream
+from meterhouse.streaming.totals import DailyRevenueStream, HourlyZoneDemandStream
+from meterhouse.warehouse.data_tests import run_data_tests
+from meterhouse.warehouse.staging import seed_zones
+from meterhouse.warehouse.star_schema import register_models, stored_models
+
+SHOWN_ROWS = 100
+
+STREAMS = {
+    "clean_trips": TripCleaningStream,
+    "ingest_files": FileIngestStream,
+    "replace_batches": ReissueStream,
+    "hourly_zone_demand": HourlyZoneDemandStream,
+    "daily_revenue": DailyRevenueStream,
+    "distinct_trips": DistinctTripStream,
+}
+
+
+def run(lake: Lakehouse, args: Namespace) -> bool:
+    """Take one month from its delivered files to a tested star schema."""
+    report = monthly_run.run_month(lake, args.landing, args.zones, *args.month)
+    monthly_run.summarise_run(lake, report).show()
+    return report.succeeded
+
+
+def ingest(lake: Lakehouse, args: Namespace) -> bool:
+    """Gate one month's delivered files and promote them to Bronze."""
+    return ingest_month(lake, args.landing, *args.month).status != FAILED
+
+
+def clean(lake: Lakehouse, args: Namespace) -> None:
+    """Clean one Bronze month into Silver and quarantine."""
+    stages.run_stage(lake, [args.month], Stage.CLEANED)
+
+
+def load(lake: Lakehouse, args: Namespace) -> None:
+    """Replace one cleaned month in the staging table."""
+    stages.run_stage(lake, [args.month], Stage.LOADED)
+
+
+def seed(lake: Lakehouse, args: Namespace) -> None:
+    """Load the zone list."""
+    seed_zones(lake, read_zone_lines(lake.spark, args.zones))
+
+
+def build(lake: Lakehouse, args: Namespace) -> None:
+    """Rebuild the fact table and all dimensions."""
+    stages.rebuild(lake)
+
+
+def test(lake: Lakehouse, args: Namespace) -> bool:
+    """Run the warehouse's data tests."""
+    tests = run_data_tests(lake.spark, stored_models(lake))
+    tests.results.show(SHOWN_ROWS, truncate=False)
+    return tests.passed
+
+
+def resume(lake: Lakehouse, args: Namespace) -> None:
+    """Take every Bronze month that is not yet in the fact table the rest of the way."""
+    stages.resume(lake)
+
+
+def fill(lake: Lakehouse, args: Namespace) -> None:
+    """Clean and load a range of Bronze months in one run."""
+    backfill.backfill(lake, args.first, args.last).show(SHOWN_ROWS)
+
+
+def republish(lake: Lakehouse, args: Namespace) -> None:
+    """Replace, in every layer, the months whose newest issue differs from Bronze."""
+    issues = lake.spark.read.schema(ddl(REISSUED_TRIPS)).parquet(args.issues)
+    print("Replaced:", ", ".join(map(str, reissues.republish(lake, issues))) or "nothing")
+
+
+def pending(lake: Lakehouse, args: Namespace) -> None:
+    """List the months of a range that still need ingesting."""
+    pending_months(lake.log.read(), args.first, args.last).orderBy("expected_file").show(SHOWN_ROWS, truncate=False)
+
+
+def history(lake: Lakehouse, args: Namespace) -> None:
+    """List the attempts to ingest one month."""
+    attempts = ingest_history(lake.log.read().where(in_months([args.month])))
+    attempts.orderBy("attempt_no").show(SHOWN_ROWS, truncate=False)
+
+
+def import_log(lake: Lakehouse, args: Namespace) -> None:
+    """Start the attempt log from a JSON array of earlier attempts."""
+    lake.log.start_from(read_unnumbered_log(lake.spark, args.json))
+
+
+def export(lake: Lakehouse, args: Namespace) -> None:
+    """Write one staged month as CSV for a database's bulk loader."""
+    write_bulk_csv(lake.staging.read([args.month]), args.to)
+
+
+def report(lake: Lakehouse, args: Namespace) -> None:
+    """Store reports as marts and show their first rows."""
+    for name in args.reports:
+        marts.publish_report(lake, name).show(SHOWN_ROWS, truncate=False)
+
+
+def sql(lake: Lakehouse, args: Namespace) -> None:
+    """Query the warehouse's models by name."""
+    register_models(lake)
+    lake.spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
+
+
+def stream(lake: Lakehouse, args: Namespace) -> None:
+    """Run a streaming job on the files that arrive in an inbox."""
+    job = STREAMS[args.job](lake.spark, f"{lake.root}/streams/{args.job}")
+    job.start(args.inbox, args.every, args.max_files).awaitTermination()
+
+
+ARGUMENTS = {
+    "month": {"type": Month.parse, "help": "the month, as YYYY-MM"},
+    "first": {"type": Month.parse, "help": "the first month, as YYYY-MM"},
+    "last": {"type": Month.parse, "help": "the last month, as YYYY-MM"},
+    "reports": {"nargs": "+", "choices": sorted(marts.REPORTS), "metavar": "REPORT", "help": "any of %(choices)s"},
+    "job": {"choices": sorted(STREAMS)},
+    "statement": {"help": "a Spark SQL query"},
+    "--landing": {"required": True, "help": "the folder that files are delivered to"},
+    "--zones": {"required": True, "help": "the zone list's CSV file"},
+    "--issues": {"required": True, "help": "Parquet with raw trips, their batch and an issue_no"},
+    "--json": {"required": True, "help": "the file with the earlier attempts"},
+    "--to": {"required": True, "help": "a folder that doesn't exist yet"},
+    "--inbox": {"required": True, "help": "the folder that Parquet files arrive in"},
+    "--every": {"help": "keep running and look this often, like '1 minute'; otherwise catch up and stop"},
+    "--max-files": {"type": int, "help": "the most files in one portion"},
+}
+
+COMMANDS = {
+    "run": (run, "month", "--landing", "--zones"),
+    "ingest": (ingest, "month", "--landing"),
+    "clean": (clean, "month"),
+    "load": (load, "month"),
+    "seed": (seed, "--zones"),
+    "build": (build,),
+    "test": (test,),
+    "resume": (resume,),
+    "backfill": (fill, "first", "last"),
+    "republish": (republish, "--issues"),
+    "pending": (pending, "first", "last"),
+    "history": (history, "month"),
+    "import-log": (import_log, "--json"),
+    "export": (export, "month", "--to"),
+    "report": (report, "reports"),
+    "sql": (sql, "statement"),
+    "stream": (stream, "job", "--inbox", "--every", "--max-files"),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
+    parser.add_argument("--root", required=True, help="the lakehouse's folder")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (command, *arguments) in COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The status is 1 if an ingest or a data test failed."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("meterhouse").setLevel(logging.INFO)
+    verdict = args.command(Lakehouse(build_session(), args.root), args)
+    return 1 if verdict is False else 0

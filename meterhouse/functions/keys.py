@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from meterhouse.functions.columns import text_literal
 from meterhouse.schemas import Columns
 
 # A number pattern with room for every fraction digit that a double can have.
@@ -20,15 +21,15 @@ def plain_decimal(number: str) -> str:
 def surrogate_key(fields: Columns, null_text: str | None = None) -> str:
     """The hex MD5 of the fields' texts joined by `|`, which any SQL database can reproduce.
 
-    Null fields are left out, so rows that hold the same values in different fields share a key. Give a SQL
-    literal as `null_text` to keep them apart.
+    Null fields are left out, so rows that hold the same values in different fields share a key. Give nulls a
+    `null_text` to keep them apart.
     """
     texts = [
         plain_decimal(name) if sql_type == "double" else f"CAST({name} AS STRING)"
         for name, sql_type in fields.items()
     ]
     if null_text is not None:
-        texts = [f"coalesce({text}, {null_text})" for text in texts]
+        texts = [f"coalesce({text}, {text_literal(null_text)})" for text in texts]
     return f"md5(concat_ws('|', {', '.join(texts)}))"
 
 

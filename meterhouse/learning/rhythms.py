@@ -33,7 +33,9 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30, seed
         members = profiles.selectExpr("*", "0 AS cluster_id")
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        members = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
+        members = k_means.fit(points).transform(points)
 
     mean_profile = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
     centres = members.groupBy("cluster_id").agg(*named(centre=mean_profile))
