@@ -3,21 +3,13 @@
 Functions that take `raw` look at uncleaned trips; those that take `trips` expect the columns of Silver.
 """
 
-from pyspark.sql import DataFrame
-
-from meterhouse.cleaning.trips import (
-    INVALID,
-    OUT_OF_WINDOW,
-    OUT_OF_WINDOW_REASON,
-    PICKUP_DATE,
-    SUSPICIOUS,
-    UNEXPECTED_NULLS,
-    with_time_fields,
-)
-from meterhouse.functions.columns import named
-from meterhouse.operators.joins import lookup
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from meterhouse.cleaning.trips import INVALID, SUSPICIOUS, UNEXPECTED_NULLS, is_valid, with_time_fields
+from meterhouse.functions.columns import all_present
 from meterhouse.operators.rules import RuleSet
-from meterhouse.schemas import BATCH
+from meterhouse.schemas import BATCH, CHARGES, DROPOFF, PICKUP
 
 # Rules worth counting before deciding which of them should reject a row.
 CANDIDATE_RULES = RuleSet(
@@ -25,7 +17,7 @@ CANDIDATE_RULES = RuleSet(
         "negative_fare": "fare_amount < 0",
         "negative_distance": "trip_distance < 0",
         "negative_total": "total_amount < 0",
-        "dropoff_before_pickup": "tpep_dropoff_datetime < tpep_pickup_datetime",
+        "dropoff_before_pickup": f"{DROPOFF} < {PICKUP}",
         "no_passengers": "passenger_count <= 0",
     }
 )
@@ -33,79 +25,74 @@ CANDIDATE_RULES = RuleSet(
 # The measures that must never be negative, by the name of their assertion.
 ASSERTED_MEASURES = {"positive_revenue": "total_amount", "valid_trip_duration": "trip_duration_minutes"}
 
+_HALF_A_CENT = 0.005
+
 
 def rule_hit_counts(raw: DataFrame, rules: RuleSet = CANDIDATE_RULES) -> DataFrame:
     """Per batch, its rows and how many hit each rule; a row may hit several."""
-    return raw.groupBy(*BATCH).agg(*named(input_rows="count(*)", **rules.hit_counts))
+    return raw.groupBy(*BATCH).agg(F.count("*").alias("input_rows"), *rules.hit_counts())
 
 
 def rejection_reason_counts(raw: DataFrame) -> DataFrame:
     """Per batch, the rows rejected for each combination of reasons, and their share of the batch."""
-    reason = f"IF({INVALID.any_hit}, {INVALID.hit_names()}, NULL)"
-    counts = raw.groupBy(*BATCH, *named(rejection_reason=reason)).agg(*named(rejected_rows="count(*)"))
-    share = "rejected_rows / sum(rejected_rows) OVER (PARTITION BY batch_year, batch_month) AS batch_share"
-    return counts.selectExpr("*", share).where("rejection_reason IS NOT NULL")
-
-
-def out_of_window_trips(raw: DataFrame) -> DataFrame:
-    """Per batch, the calendar months that its implausible pickups fall in.
-
-    Otherwise valid trips from a nearby month that has a batch of its own are late deliveries; those from
-    decades away are broken clocks.
-    """
-    other_rules = INVALID.without(OUT_OF_WINDOW_REASON)
-    strays = (
-        raw.where(OUT_OF_WINDOW)
-        .groupBy(*BATCH, *named(stray_month=f"trunc({PICKUP_DATE}, 'MONTH')"))
-        .agg(*named(trips="count(*)", otherwise_valid=f"count_if({other_rules.no_hit})"))
-    )
-    batches = raw.select(*BATCH).distinct().selectExpr("make_date(batch_year, batch_month, 1) AS first_day")
-    return lookup(strays, "stray_month", batches, "first_day", own_batch="first_day").selectExpr(
-        *BATCH,
-        "year(stray_month) AS pickup_year",
-        "month(stray_month) AS pickup_month",
-        "trips",
-        "(batch_year - year(stray_month)) * 12 + batch_month - month(stray_month) AS months_late",
-        "otherwise_valid",
-        "own_batch IS NOT NULL AS has_own_batch",
+    reason = F.when(INVALID.any_hit(), INVALID.hit_names())
+    return (
+        raw.groupBy(*BATCH, reason.alias("rejection_reason"))
+        .agg(F.count("*").alias("rejected_rows"))
+        .withColumn("batch_share", F.col("rejected_rows") / F.sum("rejected_rows").over(Window.partitionBy(*BATCH)))
+        .where("rejection_reason IS NOT NULL")
     )
 
 
 def suspicious_trip_summary(trips: DataFrame) -> DataFrame:
     """Per batch and vendor, how many kept trips are flagged, for which reasons, and their revenue."""
     return trips.groupBy(*BATCH, "vendorid").agg(
-        *named(
-            trips="count(*)",
-            **SUSPICIOUS.hit_counts,
-            suspicious_trips="count_if(is_suspicious)",
-            suspicious_revenue="sum(total_amount) FILTER (WHERE is_suspicious)",
-        )
+        F.count("*").alias("trips"),
+        *SUSPICIOUS.hit_counts(),
+        F.count_if("is_suspicious").alias("suspicious_trips"),
+        F.sum(F.when(F.col("is_suspicious"), F.col("total_amount"))).alias("suspicious_revenue"),
     )
 
 
 def unexpected_null_trips(trips: DataFrame) -> DataFrame:
     """Trips that are not flex fares, yet lack fields that only flex fares should lack."""
-    return trips.where(UNEXPECTED_NULLS.any_hit).selectExpr(
-        *BATCH,
-        "vendorid",
-        "tpep_pickup_datetime",
-        "pulocationid",
-        "payment_type",
-        f"{UNEXPECTED_NULLS.hit_names(',')} AS null_columns",
-    )
+    which = UNEXPECTED_NULLS.hit_names(",").alias("null_columns")
+    flagged = trips.where(UNEXPECTED_NULLS.any_hit())
+    return flagged.select(*BATCH, "vendorid", PICKUP, "pulocationid", "payment_type", which)
 
 
 def zero_length_trips(trips: DataFrame) -> DataFrame:
     """Per vendor and payment type, the trips that were charged without moving, or that took no time."""
-    meter_only, instant = "trip_distance = 0 AND fare_amount > 0", "trip_duration_minutes = 0"
+    meter_only = (F.col("trip_distance") == 0) & (F.col("fare_amount") > 0)
+    instant = F.col("trip_duration_minutes") == 0
     return trips.groupBy("vendorid", "payment_type").agg(
-        *named(
-            trips="count(*)",
-            meter_only_trips=f"count_if({meter_only})",
-            zero_duration_trips=f"count_if({instant})",
-            both_trips=f"count_if({meter_only} AND {instant})",
-            meter_only_fares=f"sum(fare_amount) FILTER (WHERE {meter_only})",
-        )
+        F.count("*").alias("trips"),
+        F.count_if(meter_only).alias("meter_only_trips"),
+        F.count_if(instant).alias("zero_duration_trips"),
+        F.count_if(meter_only & instant).alias("both_trips"),
+        F.sum(F.when(meter_only, F.col("fare_amount"))).alias("meter_only_fares"),
+    )
+
+
+def charge_reconciliation(trips: DataFrame) -> DataFrame:
+    """Per batch and vendor, the trips whose total is not the sum of their charges, by the likely cause.
+
+    `gap` is totals minus charges. The `finding` is the first that applies: `no_total`; `adds_up`;
+    `surcharge_not_billed`, when just the congestion surcharge is missing from the total; `charges_not_itemised`,
+    when the total is higher and some charge is null; and else `unexplained`.
+    """
+    gap = F.col("gap")
+    finding = (
+        F.when(gap.isNull(), "no_total")
+        .when(F.abs(gap) < _HALF_A_CENT, "adds_up")
+        .when(F.abs(gap + F.col("congestion_surcharge")) < _HALF_A_CENT, "surcharge_not_billed")
+        .when((gap > 0) & ~all_present(CHARGES), "charges_not_itemised")
+        .otherwise("unexplained")
+    )
+    return (
+        trips.withColumn("gap", F.col("total_amount") - sum(map(F.zeroifnull, CHARGES)))
+        .groupBy(*BATCH, "vendorid", finding.alias("finding"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), F.round(F.sum(gap), 2).alias("gap"))
     )
 
 
@@ -114,22 +101,23 @@ def check_assertions(raw: DataFrame) -> DataFrame:
 
     Zeros pass, and are counted apart.
     """
+    layers = {"bronze": F.lit(True), "fact": F.col("is_valid")}
     results = [
-        f"""struct(
-            '{layer}' AS layer,
-            '{assertion}' AS assertion,
-            count_if({in_layer}) AS checked_rows,
-            count_if({in_layer} AND {measure} < 0) AS failures,
-            count_if({in_layer} AND {measure} = 0) AS zero_rows
-        )"""
-        for layer, in_layer in {"bronze": "true", "fact": "is_valid"}.items()
+        F.struct(
+            F.lit(layer).alias("layer"),
+            F.lit(assertion).alias("assertion"),
+            F.count_if(in_layer).alias("checked_rows"),
+            F.count_if(in_layer & (F.col(measure) < 0)).alias("failures"),
+            F.count_if(in_layer & (F.col(measure) == 0)).alias("zero_rows"),
+        )
+        for layer, in_layer in layers.items()
         for assertion, measure in ASSERTED_MEASURES.items()
     ]
     return (
         with_time_fields(raw)
-        .selectExpr("*", f"{INVALID.no_hit} AS is_valid")
+        .withColumn("is_valid", is_valid())
         .groupBy(*BATCH)
-        .agg(*named(results=f"array({', '.join(results)})"))
-        .selectExpr(*BATCH, "inline(results)")
-        .selectExpr("*", "IF(failures = 0, 'pass', 'fail') AS status")
+        .agg(F.array(*results).alias("results"))
+        .select(*BATCH, F.inline("results"))
+        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )

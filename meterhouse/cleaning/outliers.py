@@ -1,35 +1,37 @@
 """Limits for distances, fares and durations that come from the data and not from fixed thresholds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import DURATION_SECONDS, SUSPICIOUS_ABOVE
-from meterhouse.functions.columns import all_present, named, stacked
+from meterhouse.cleaning.trips import SUSPICIOUS_ABOVE, timed_trips
 from meterhouse.operators.clipping import sigma_clip
-from meterhouse.operators.joins import join_groups
 from meterhouse.operators.quantiles import exact_quantiles, histogram
-from meterhouse.schemas import BATCH, ROUTE
+from meterhouse.schemas import BATCH, PICKUP, ROUTE
 from meterhouse.sources.scratch import materialize
 
 
 def outlier_fences(trips: DataFrame) -> DataFrame:
     """Per batch, Tukey's fences for distance and fare, and the values beyond them and the fixed thresholds."""
-    keys = (*BATCH, "column_name")
-    counts = histogram(trips.selectExpr(*BATCH, stacked(SUSPICIOUS_ABOVE, "value", "double")), keys)
+
+    def values_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("occurrences")).otherwise(0))
+
+    keys = [*BATCH, "column_name"]
+    counts = histogram(trips.unpivot(list(BATCH), list(SUSPICIOUS_ABOVE), "column_name", "value"), keys)
     fences = exact_quantiles(counts, keys, {"q1": 0.25, "q3": 0.75}).selectExpr(
         "*",
         "round(q1 - 1.5D * (q3 - q1), 6) AS lower_fence",
         "round(q3 + 1.5D * (q3 - q1), 6) AS upper_fence",
     )
-    thresholds = " ".join(f"WHEN '{name}' THEN {limit}" for name, limit in SUSPICIOUS_ABOVE.items())
+    value = F.col("value")
+    threshold = F.coalesce(*(F.when(F.col("column_name") == name, limit) for name, limit in SUSPICIOUS_ABOVE.items()))
     return (
-        join_groups(counts, fences, keys)
+        counts.join(fences, keys)
         .groupBy(*fences.columns)
         .agg(
-            *named(
-                below_fence="sum(IF(value < lower_fence, occurrences, 0))",
-                above_fence="sum(IF(value > upper_fence, occurrences, 0))",
-                above_threshold=f"sum(IF(value > CASE column_name {thresholds} END, occurrences, 0))",
-            )
+            values_where(value < F.col("lower_fence")).alias("below_fence"),
+            values_where(value > F.col("upper_fence")).alias("above_fence"),
+            values_where(value > threshold).alias("above_threshold"),
         )
     )
 
@@ -39,23 +41,22 @@ def clipped_fare_bounds(trips: DataFrame, deviations: float = 3.0) -> DataFrame:
     return sigma_clip(histogram(trips, ["ratecodeid"], "fare_amount"), ["ratecodeid"], deviations)
 
 
-def timed_trips(trips: DataFrame) -> DataFrame:
-    """The trips with both zones and a positive duration, which is added as `duration_seconds`."""
-    timed = trips.selectExpr("*", f"{DURATION_SECONDS} AS duration_seconds")
-    return timed.where(f"{all_present(ROUTE)} AND duration_seconds > 0")
-
-
 def route_medians(timed: DataFrame, min_trips: int) -> DataFrame:
-    """`route_trips` and the exact `route_median_seconds` of every route with enough `timed_trips`."""
-    medians = exact_quantiles(histogram(timed, ROUTE, "duration_seconds"), ROUTE, {"route_median_seconds": 0.5})
-    return medians.withColumnRenamed("value_count", "route_trips").where(f"route_trips >= {min_trips}")
+    """`route_trips` and the exact `route_median_seconds` of every route with enough `timed_trips`.
+
+    Durations are whole seconds, so even a wide band holds few distinct ones, and wide bands keep the table of
+    bands small although routes are many.
+    """
+    durations = timed.selectExpr(*ROUTE, "double(duration_seconds) AS value", "1 AS occurrences")
+    medians = exact_quantiles(durations, ROUTE, {"route_median_seconds": 0.5}, band_width=0.25)
+    return medians.withColumnRenamed("value_count", "route_trips").where(F.col("route_trips") >= min_trips)
 
 
 def route_duration_outliers(trips: DataFrame, factor: float = 3, min_trips: int = 10) -> DataFrame:
     """The trips that took more than `factor` times the median of a route with at least `min_trips` trips."""
     timed = timed_trips(trips)
-    medians = materialize(route_medians(timed, min_trips))
-    slow = timed.join(medians, list(ROUTE)).where(f"duration_seconds > {factor} * route_median_seconds")
-    return slow.select(
-        "vendorid", "tpep_pickup_datetime", *ROUTE, "duration_seconds", "route_median_seconds", "route_trips"
+    return (
+        timed.join(materialize(route_medians(timed, min_trips)), list(ROUTE))
+        .where(F.col("duration_seconds") > F.col("route_median_seconds") * factor)
+        .select("vendorid", PICKUP, *ROUTE, "duration_seconds", "route_median_seconds", "route_trips")
     )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.cleaning import audits, outliers, repeats
+from meterhouse.cleaning import audits, outliers, repeats, strays
 from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.months import months_of
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
 
@@ -17,9 +16,8 @@ def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw trips as Bronze, clean every month, and return the written Silver layer."""
-    raw, lake = read_input(spark, data_dir, "raw_trips"), scratch_lakehouse(spark)
-    months = months_of(raw)
-    lake.bronze.store(raw, months)
+    lake = scratch_lakehouse(spark)
+    months = lake.bronze.store(read_input(spark, data_dir, "raw_trips"))
     clean_months(lake, months)
     return lake.silver.read()
 
@@ -43,7 +41,12 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_window_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where pickups outside their file's month really belong."""
-    return audits.out_of_window_trips(read_input(spark, data_dir, "raw_trips"))
+    return strays.out_of_window_trips(read_input(spark, data_dir, "raw_trips"))
+
+
+def recoverable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound trips that came in the wrong month's file and that their own month lacks, filed under that month."""
+    return strays.recoverable_trips(read_input(spark, data_dir, "raw_trips"))
 
 
 def suspicious_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,11 @@ def zero_length_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.zero_length_trips(read_valid_trips(spark, data_dir))
 
 
+def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether totals equal the sum of their charges, and why not, per month and vendor."""
+    return audits.charge_reconciliation(read_valid_trips(spark, data_dir))
+
+
 def check_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negative revenue and duration, asserted before and after cleaning."""
     return audits.check_assertions(read_input(spark, data_dir, "raw_trips"))
@@ -91,6 +99,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.reversal_matching(read_input(spark, data_dir, "raw_trips"))
 
 
+def net_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's reported revenue, less the charges that were sent twice or reversed."""
+    return repeats.net_revenue_bridge(read_input(spark, data_dir, "raw_trips"))
+
+
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile-based limits for distance and fare per month, beside the fixed thresholds."""
     return outliers.outlier_fences(read_valid_trips(spark, data_dir))

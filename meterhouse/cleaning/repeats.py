@@ -1,58 +1,67 @@
 """Finding trip records that were sent again, sent with a drifting clock, or taken back. Nothing is deleted."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
-from meterhouse.functions.columns import BATCH_NUMBER, all_present, labels_where, named
-from meterhouse.operators.intervals import chain_near_intervals
-from meterhouse.schemas import BATCH, RIDE_KEY, ROUTE, TRIP, TRIP_KEY
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from meterhouse.cleaning.trips import is_valid
+from meterhouse.functions.columns import all_present, labels_where
+from meterhouse.months import months_of
+from meterhouse.operators.copies import drop_unique_keys, repeated_keys
+from meterhouse.operators.near_matches import chain_near_intervals
+from meterhouse.schemas import BATCH, DROPOFF, PICKUP, RIDE_KEY, ROUTE, TRIP, TRIP_KEY
+from meterhouse.sources.scratch import materialize
 
 # The fields most likely to tell apart two trips with the same vendor, times and zones.
 TELLING_FIELDS = ("fare_amount", "trip_distance", "payment_type", "tip_amount", "total_amount")
 
 # How many leading fields of the trip key each candidate key has.
-CANDIDATE_KEY_WIDTHS = (8, 7, 5)
+CANDIDATE_KEY_WIDTHS = [5, 7, 8]
 
 
 def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Each trip record that occurs more than once, with its copies, their batches and the first of these."""
-    per_batch = raw.groupBy(*TRIP, *named(batch=BATCH_NUMBER)).count()
-    copies = per_batch.groupBy(*TRIP).agg(*named(copies="sum(count)", batches="count(*)", first_batch="min(batch)"))
-    return copies.where("copies > 1")
+    return repeated_keys(raw, TRIP, months_of(raw))
 
 
 def key_collision_levels(trips: DataFrame) -> DataFrame:
     """For each candidate key: its distinct values, those shared by several trips, and these trips.
 
-    The trips are grouped once, by the widest key. Each narrower key regroups those groups and carries the
-    tallies of the wider ones along.
+    Only trips that collide under the narrowest key can collide under a wider one, so only they are grouped.
+    The distinct keys start as the number of trips, and each collision takes away all of its trips but one.
     """
-    groups, carried = trips.selectExpr(*TRIP_KEY, "1L AS trips"), []
-    for width in CANDIDATE_KEY_WIDTHS:
-        sums = named(**{name: f"sum({name})" for name in ("trips", *carried)})
-        tallies = {
-            f"keys_{width}": "1L",
-            f"colliding_keys_{width}": "IF(trips > 1, 1L, 0L)",
-            f"colliding_trips_{width}": "IF(trips > 1, trips, 0L)",
-        }
-        groups = groups.groupBy(*TRIP_KEY[:width]).agg(*sums).select("*", *named(**tallies))
-        carried += tallies
-    totals = groups.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in carried))
-    rows = [f"{n}, keys_{n}, colliding_keys_{n}, colliding_trips_{n}" for n in sorted(CANDIDATE_KEY_WIDTHS)]
-    names = "key_fields, distinct_keys, colliding_keys, colliding_trips"
-    return totals.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
+    suspects = materialize(drop_unique_keys(trips.select(*TRIP_KEY), RIDE_KEY))
+    collisions = [
+        suspects.groupBy(*TRIP_KEY[:width])
+        .count()
+        .where("count > 1")
+        .select(F.lit(width), 1 - F.col("count"), F.lit(1), "count")
+        for width in CANDIDATE_KEY_WIDTHS
+    ]
+    without_collisions = trips.agg(F.count("*").alias("distinct_keys")).select(
+        F.explode(F.lit(CANDIDATE_KEY_WIDTHS)).alias("key_fields"),
+        "distinct_keys",
+        F.lit(0).alias("colliding_keys"),
+        F.lit(0).alias("colliding_trips"),
+    )
+    terms = reduce(DataFrame.union, collisions, without_collisions)
+    return terms.groupBy("key_fields").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
 
 
 def key_collision_report(trips: DataFrame) -> DataFrame:
     """Each vendor, times and zones that several trips share, with the fields in which they differ."""
-    varies = {name: f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in TELLING_FIELDS}
-    rides = trips.groupBy(*RIDE_KEY).agg(*named(trips="count(*)", differing_fields=labels_where(varies)))
+    varies = {
+        name: (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in TELLING_FIELDS
+    }
+    rides = trips.groupBy(*RIDE_KEY).agg(F.count("*").alias("trips"), labels_where(varies).alias("differing_fields"))
     return rides.where("trips > 1")
 
 
 def near_duplicate_groups(trips: DataFrame, seconds: int = 5) -> DataFrame:
     """Groups of trips of one vendor and route, chained by pickups and dropoffs at most `seconds` apart."""
     keys = ("vendorid", *ROUTE)
-    chains = chain_near_intervals(trips, keys, "tpep_pickup_datetime", "tpep_dropoff_datetime", seconds)
+    chains = chain_near_intervals(trips, keys, PICKUP, DROPOFF, seconds)
     return chains.toDF(*keys, "first_pickup", "first_dropoff", "last_pickup", "trips")
 
 
@@ -62,18 +71,42 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
     A reversal cancels one row of its batch with the same vendor, times and zones and the opposite total.
     Counting both signs per such key gives the number of pairs without forming any.
     """
-    signs = raw.groupBy(*RIDE_KEY, *BATCH, *named(amount="abs(total_amount)")).agg(
-        *named(refunds="count_if(total_amount < 0)", charges="count_if(total_amount > 0)")
-    )
+    total, pairs = F.col("total_amount"), F.col("pairs")
+    signs = _by_charge(raw).agg(F.count_if(total < 0).alias("refunds"), F.count_if(total > 0).alias("charges"))
     return (
-        signs.selectExpr("*", f"IF({all_present(RIDE_KEY)}, least(refunds, charges), 0) AS pairs")
+        signs.withColumn("pairs", F.when(all_present(RIDE_KEY), F.least("refunds", "charges")).otherwise(0))
         .groupBy(*BATCH)
         .agg(
-            *named(
-                reversals="sum(refunds)",
-                matched_reversals="sum(pairs)",
-                unmatched_reversals="sum(refunds) - sum(pairs)",
-                reversed_amount="coalesce(sum(pairs * amount), 0D)",
-            )
+            F.sum("refunds").alias("reversals"),
+            F.sum(pairs).alias("matched_reversals"),
+            (F.sum("refunds") - F.sum(pairs)).alias("unmatched_reversals"),
+            F.zeroifnull(F.sum(pairs * F.col("amount"))).alias("reversed_amount"),
         )
     )
+
+
+def net_revenue_bridge(raw: DataFrame) -> DataFrame:
+    """Per batch, the steps from the revenue that the warehouse reports to what was really earned.
+
+    Cleaning keeps a charge that was sent twice, and quarantines a reversal but keeps the charge it cancels.
+    Kept rows with the same vendor, times, zones and total count as one charge, the others being
+    `resent_revenue`; that one is `reversed_revenue` if the batch holds its reversal. Rows that lack one of
+    these fields can't be recognised and always count.
+    """
+    charges = _by_charge(raw).agg(
+        F.count_if(is_valid()).alias("kept"),
+        F.bool_or(F.col("total_amount") < 0).alias("is_reversed"),
+    )
+    amount, kept = F.col("amount"), F.col("kept")
+    recognised = all_present(RIDE_KEY) & (kept > 0)
+    steps = charges.groupBy(*BATCH).agg(
+        F.sum(kept * amount).alias("reported_revenue"),
+        F.sum(F.when(recognised, (kept - 1) * amount)).alias("resent_revenue"),
+        F.sum(F.when(recognised & F.col("is_reversed"), amount)).alias("reversed_revenue"),
+    )
+    return steps.fillna(0).selectExpr("*", "reported_revenue - resent_revenue - reversed_revenue AS net_revenue")
+
+
+def _by_charge(raw: DataFrame) -> GroupedData:
+    """Group every charge with its copies and its reversals."""
+    return raw.groupBy(*RIDE_KEY, *BATCH, F.abs("total_amount").alias("amount"))

@@ -4,34 +4,36 @@ An invalid trip can't have happened and goes to quarantine. A suspicious one is
 is kept and flagged. A rule with a null input is not broken, and nothing is filled, trimmed or deduplicated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.times import seconds_between
+from meterhouse.functions.columns import all_present
+from meterhouse.functions.times import SECONDS_PER_DAY, epoch_seconds_sql
 from meterhouse.operators.rules import RuleSet
-from meterhouse.schemas import BATCH, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, TRIP
+from meterhouse.schemas import DROPOFF, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, PICKUP, ROUTE, SILVER
 
 # A monthly file may hold pickups from this many days before and after its month.
 WINDOW_MARGIN_DAYS = 3
 # Beyond these miles and dollars a trip is suspicious.
 SUSPICIOUS_ABOVE = {"trip_distance": 100, "fare_amount": 500}
 
-PICKUP_DATE = "CAST(tpep_pickup_datetime AS DATE)"
-DURATION_SECONDS = seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
+_PICKUP_SECOND = epoch_seconds_sql(PICKUP)
+_DURATION_SECONDS = f"({epoch_seconds_sql(DROPOFF)} - {_PICKUP_SECOND})"
 
-_BATCH_START = "make_date(batch_year, batch_month, 1)"
-OUT_OF_WINDOW_REASON = "pickup_datetime outside plausible month window"
-OUT_OF_WINDOW = (
-    f"{PICKUP_DATE} < date_sub({_BATCH_START}, {WINDOW_MARGIN_DAYS})"
-    f" OR {PICKUP_DATE} > date_add(last_day({_BATCH_START}), {WINDOW_MARGIN_DAYS})"
-)
+# Nearly every scan tests the window, and comparing seconds spares it a calendar date for each pickup.
+_FIRST_DAY = "make_date(batch_year, batch_month, 1)"
+_WINDOW_OPENS = f"(unix_date({_FIRST_DAY}) - {WINDOW_MARGIN_DAYS}) * {SECONDS_PER_DAY}L"
+_WINDOW_CLOSES = f"(unix_date(last_day({_FIRST_DAY})) + {WINDOW_MARGIN_DAYS + 1}) * {SECONDS_PER_DAY}L"
+
+OUT_OF_WINDOW = "pickup_datetime outside plausible month window"
 
 # The rejection reasons, in the order in which a quarantined row lists them.
 INVALID = RuleSet(
     {
         "negative fare_amount": "fare_amount < 0",
         "negative total_amount": "total_amount < 0",
-        "dropoff before pickup": "tpep_dropoff_datetime < tpep_pickup_datetime",
-        OUT_OF_WINDOW_REASON: OUT_OF_WINDOW,
+        "dropoff before pickup": f"{DROPOFF} < {PICKUP}",
+        OUT_OF_WINDOW: f"{_PICKUP_SECOND} < {_WINDOW_OPENS} OR {_PICKUP_SECOND} >= {_WINDOW_CLOSES}",
         "negative passenger_count": "passenger_count < 0",
     }
 )
@@ -49,24 +51,28 @@ UNEXPECTED_NULLS = RuleSet(
     {name: f"{name} IS NULL AND payment_type != {FLEX_FARE_PAYMENT}" for name in FLEX_FARE_BLANKS}
 )
 
-_TIME_FIELDS = (
-    f"{DURATION_SECONDS} / 60D AS trip_duration_minutes",
-    f"{PICKUP_DATE} AS pickup_date",
-    "hour(tpep_pickup_datetime) AS pickup_hour",
-    f"dayofweek({PICKUP_DATE}) AS pickup_weekday",
-    f"month({PICKUP_DATE}) AS pickup_month",
-)
+
+def is_valid() -> Column:
+    """Whether a raw trip breaks no rule; never null."""
+    return ~INVALID.any_hit()
 
 
 def with_time_fields(raw: DataFrame) -> DataFrame:
     """Add the duration in minutes and the pickup's date, hour, weekday (Sunday is 1) and month."""
-    return raw.selectExpr("*", *_TIME_FIELDS)
+    return raw.selectExpr(
+        "*",
+        f"{_DURATION_SECONDS} / 60D AS trip_duration_minutes",
+        f"date({PICKUP}) AS pickup_date",
+        f"hour({PICKUP}) AS pickup_hour",
+        f"dayofweek(date({PICKUP})) AS pickup_weekday",
+        f"month(date({PICKUP})) AS pickup_month",
+    )
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:
     """The raw trips that break no rule, with the columns of Silver."""
-    flag = f"{SUSPICIOUS.any_hit} AS is_suspicious"
-    return raw.where(INVALID.no_hit).selectExpr(*TRIP, *_TIME_FIELDS, flag, *BATCH)
+    kept = with_time_fields(raw.where(is_valid()))
+    return kept.withColumn("is_suspicious", SUSPICIOUS.any_hit()).selectExpr(*SILVER)
 
 
 def judge_trips(raw: DataFrame, invalid: RuleSet = INVALID, suspicious: RuleSet = SUSPICIOUS) -> DataFrame:
@@ -74,14 +80,17 @@ def judge_trips(raw: DataFrame, invalid: RuleSet = INVALID, suspicious: RuleSet
 
     Each row is judged against its own batch, so any number of months can be cleaned at once.
     """
-    return (
-        with_time_fields(raw)
-        .selectExpr("*", f"{invalid.any_hit} AS is_invalid")
-        .selectExpr(
-            "* EXCEPT (is_invalid)",
-            "IF(is_invalid, 'quarantine', 'silver') AS layer",
-            f"IF(is_invalid, NULL, {suspicious.any_hit}) AS is_suspicious",
-            f"IF(is_invalid, {invalid.hit_names()}, NULL) AS rejection_reason",
-            "IF(is_invalid, current_timestamp(), NULL) AS pipeline_timestamp",
-        )
-    )
+    is_invalid = F.col("is_invalid")
+    verdict = {
+        "layer": F.when(is_invalid, "quarantine").otherwise("silver"),
+        "is_suspicious": F.when(~is_invalid, suspicious.any_hit()),
+        "rejection_reason": F.when(is_invalid, invalid.hit_names()),
+        "pipeline_timestamp": F.when(is_invalid, F.current_timestamp()),
+    }
+    return with_time_fields(raw).withColumn("is_invalid", invalid.any_hit()).withColumns(verdict).drop("is_invalid")
+
+
+def timed_trips(trips: DataFrame) -> DataFrame:
+    """The trips with both zones and a positive duration, which is added as `duration_seconds`."""
+    routed = trips.where(all_present(ROUTE))
+    return routed.withColumn("duration_seconds", F.expr(_DURATION_SECONDS)).where("duration_seconds > 0")

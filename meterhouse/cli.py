@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from meterhouse.ingestion.attempts import ingest_history, pending_months
 from meterhouse.ingestion.ingest import ingest_month
-from meterhouse.months import Month, in_months
+from meterhouse.monitoring.layers import audit_layers
+from meterhouse.months import Month, in_months, month_range
 from meterhouse.plans import backfill, marts, monthly_run, reissues, stages
-from meterhouse.schemas import REISSUED_TRIPS, ddl
+from meterhouse.schemas import BATCH, REISSUED_TRIPS, ddl
 from meterhouse.session import build_session
 from meterhouse.sources.attempt_log import FAILED, read_unnumbered_log
 from meterhouse.sources.bulk_csv import write_bulk_csv
@@ -28,19 +29,22 @@ from meterhouse.warehouse.star_schema import register_models, stored_models
 SHOWN_ROWS = 100
 
 STREAMS = {
-    "clean_trips": TripCleaningStream,
-    "ingest_files": FileIngestStream,
-    "replace_batches": ReissueStream,
-    "hourly_zone_demand": HourlyZoneDemandStream,
-    "daily_revenue": DailyRevenueStream,
-    "distinct_trips": DistinctTripStream,
+    job.name: job
+    for job in (
+        FileIngestStream,
+        TripCleaningStream,
+        ReissueStream,
+        HourlyZoneDemandStream,
+        DailyRevenueStream,
+        DistinctTripStream,
+    )
 }
 
 
 def run(lake: Lakehouse, args: Namespace) -> bool:
     """Take one month from its delivered files to a tested star schema."""
     report = monthly_run.run_month(lake, args.landing, args.zones, *args.month)
-    monthly_run.summarise_run(lake, report).show()
+    report.outcomes.show()
     return report.succeeded
 
 
@@ -76,6 +80,13 @@ def test(lake: Lakehouse, args: Namespace) -> bool:
     return tests.passed
 
 
+def audit(lake: Lakehouse, args: Namespace) -> bool:
+    """Check that every step passed on exactly the trips it was given, for a range of months."""
+    steps = lake.publish_mart("audit_layers", audit_layers(lake, month_range(args.first, args.last)))
+    steps.orderBy("is_intact", *BATCH, "step").show(SHOWN_ROWS)
+    return steps.where("NOT is_intact").isEmpty()
+
+
 def resume(lake: Lakehouse, args: Namespace) -> None:
     """Take every Bronze month that is not yet in the fact table the rest of the way."""
     stages.resume(lake)
@@ -127,8 +138,7 @@ def sql(lake: Lakehouse, args: Namespace) -> None:
 
 def stream(lake: Lakehouse, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
-    job = STREAMS[args.job](lake.spark, f"{lake.root}/streams/{args.job}")
-    job.start(args.inbox, args.every, args.max_files).awaitTermination()
+    STREAMS[args.job](lake).start(args.inbox, args.every, args.max_files).awaitTermination()
 
 
 ARGUMENTS = {
@@ -156,6 +166,7 @@ COMMANDS = {
     "seed": (seed, "--zones"),
     "build": (build,),
     "test": (test,),
+    "audit": (audit, "first", "last"),
     "resume": (resume,),
     "backfill": (fill, "first", "last"),
     "republish": (republish, "--issues"),
@@ -182,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if an ingest or a data test failed."""
+    """Run one command. The status is 1 if a month, a data test or an audit failed."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)

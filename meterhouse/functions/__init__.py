@@ -1 +1 @@
-"""Column expressions. Most are returned as Spark SQL text, so that rules and measures can be constants."""
+"""Column expressions that Spark has no single function for. All of them run in the JVM."""

@@ -1,40 +1,28 @@
-"""Small builders for select lists and aggregate lists."""
+"""Conditions and labels that span several columns."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_NUMBER = "batch_year * 100 + batch_month"
 
-
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword: `named(trips="count(*)")` is `count(*) AS trips`."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def text_literal(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def all_present(columns: Iterable[str | Column]) -> Column:
+    """True where none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, columns))
 
 
-def text_array(texts: Iterable[str]) -> str:
-    """The texts as a SQL array literal."""
-    return f"array({', '.join(map(text_literal, texts))})"
+def all_null(columns: Iterable[str | Column]) -> Column:
+    """True where every one of the columns is null."""
+    return reduce(and_, map(F.isnull, columns))
 
 
-def labels_where(conditions: Mapping[str, str], separator: str = ",") -> str:
+def labels_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """The labels whose condition is true, joined in the given order; empty text if there is none."""
-    labels = [f"IF({condition}, {text_literal(label)}, NULL)" for label, condition in conditions.items()]
-    return f"concat_ws({text_literal(separator)}, {', '.join(labels)})"
-
-
-def all_present(columns: Iterable[str]) -> str:
-    """True where none of the columns is null."""
-    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    return F.concat_ws(separator, *(F.when(condition, label) for label, condition in conditions.items()))
 
 
-def stacked(columns: Iterable[str], value_name: str, sql_type: str) -> str:
-    """A generator that turns each of the columns into a row of (`column_name`, `value_name`)."""
-    pairs = [f"{text_literal(name)}, CAST({name} AS {sql_type})" for name in columns]
-    return f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, {value_name})"
+def signed_log(number: str | Column) -> Column:
+    """A logarithmic scale that keeps the order of all numbers, zero and negative ones included."""
+    return F.signum(number) * F.log1p(F.abs(number))

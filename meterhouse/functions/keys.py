@@ -1,38 +1,41 @@
 """Hashes that identify a row by its values."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import text_literal
 from meterhouse.schemas import Columns
 
 # A number pattern with room for every fraction digit that a double can have.
-_ALL_DIGITS = "concat('0.', repeat('#', 340))"
+_ALL_DIGITS = "0." + "#" * 340
+
 
+def plain_decimal(column: str) -> Column:
+    """A double as its shortest decimal, never with an exponent or a trailing `.0`: 12.5, 10, 0.0004.
 
-def plain_decimal(number: str) -> str:
-    """A double as its shortest decimal, never with an exponent or a trailing `.0`: 12.5, 10, 0.0004."""
-    return f"""CASE
-        WHEN {number} = rint({number}) AND abs({number}) < 1e15 THEN CAST(CAST({number} AS BIGINT) AS STRING)
-        WHEN abs({number}) >= 1e-3 AND abs({number}) < 1e7 THEN CAST({number} AS STRING)
-        ELSE format_number({number}, {_ALL_DIGITS})
-    END"""
+    A cast is much faster than a number pattern, but it turns to exponents outside 0.001 to 10 million.
+    """
+    number, size = F.col(column), F.abs(column)
+    return (
+        F.when((number == F.rint(number)) & (size < 1e15), number.cast("bigint").cast("string"))
+        .when((size >= 1e-3) & (size < 1e7), number.cast("string"))
+        .otherwise(F.call_function("format_number", number, F.lit(_ALL_DIGITS)))
+    )
 
 
-def surrogate_key(fields: Columns, null_text: str | None = None) -> str:
+def surrogate_key(fields: Columns, null_text: str | None = None) -> Column:
     """The hex MD5 of the fields' texts joined by `|`, which any SQL database can reproduce.
 
     Null fields are left out, so rows that hold the same values in different fields share a key. Give nulls a
     `null_text` to keep them apart.
     """
-    texts = [
-        plain_decimal(name) if sql_type == "double" else f"CAST({name} AS STRING)"
-        for name, sql_type in fields.items()
-    ]
+    texts = [plain_decimal(name) if kind == "double" else F.col(name).cast("string") for name, kind in fields.items()]
     if null_text is not None:
-        texts = [f"coalesce({text}, {text_literal(null_text)})" for text in texts]
-    return f"md5(concat_ws('|', {', '.join(texts)}))"
+        texts = [F.coalesce(text, F.lit(null_text)) for text in texts]
+    return F.md5(F.concat_ws("|", *texts))
 
 
-def row_hash(columns: Iterable[str], seed: int = 0) -> str:
+def row_hash(columns: Collection[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Spark's hash skips nulls, so their positions are hashed as well."""
-    return f"xxhash64({seed}, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

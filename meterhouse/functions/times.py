@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 _SHIFT_DAYS = 1_000_000
 
 # Groups: date and time, then the sign, hours and minutes of the offset.
@@ -12,33 +14,38 @@ _ISO_TIME = (
 )
 
 
-def whole_seconds(time: str) -> str:
-    """Seconds since 1970 with the fraction cut off.
+def epoch_seconds_sql(time: str) -> str:
+    """Seconds since 1970 with the fraction cut off, as SQL text for use in rules.
 
     `unix_timestamp` rounds towards 1970, so earlier times are shifted past it first.
     """
-    shifted = f"unix_timestamp({time} + INTERVAL {_SHIFT_DAYS} DAYS) - {_SHIFT_DAYS * 86_400}"
-    return f"IF({time} < TIMESTAMP_NTZ '1970-01-01', {shifted}, unix_timestamp({time}))"
+    shifted = f"unix_timestamp(`{time}` + INTERVAL {_SHIFT_DAYS} DAYS) - {_SHIFT_DAYS * SECONDS_PER_DAY}"
+    return f"IF(`{time}` < TIMESTAMP_NTZ '1970-01-01', {shifted}, unix_timestamp(`{time}`))"
 
 
-def seconds_between(start: str, end: str) -> str:
-    """`end` minus `start`, each cut to whole seconds."""
-    return f"({whole_seconds(end)} - {whole_seconds(start)})"
+def time_slot(time: str, seconds: int) -> Column:
+    """The number of the slot that a time falls in, when slots of that many seconds are counted from 1970."""
+    return F.floor(F.expr(epoch_seconds_sql(time)) / seconds)
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: str) -> Column:
     """The time cut to the whole hour. `date_trunc` would pass it through the session's time zone."""
-    return f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))"
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def date_key(day: str) -> str:
+def date_key(day: str) -> Column:
     """The day as the number yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + dayofmonth({day}))"
+    return month_key(day) * 100 + F.dayofmonth(day)
+
+
+def month_key(day: str) -> Column:
+    """The day's month as the number yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
 
 
-def is_weekend(day: str) -> str:
+def is_weekend(day: str) -> Column:
     """True on Saturday and Sunday."""
-    return f"(weekday({day}) >= 5)"
+    return F.weekday(day) >= 5
 
 
 def parse_utc(text: str) -> Column:

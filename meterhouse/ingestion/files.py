@@ -3,11 +3,12 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named, text_array
 from meterhouse.ingestion.gate import judge_files
-from meterhouse.schemas import BATCH, DELIVERED_TRIP, TRIP
+from meterhouse.months import batch_start
+from meterhouse.schemas import BATCH, DELIVERED_TRIP, PICKUP, TRIP
 from meterhouse.sources.landing import FILE_LABEL, decode_trips
 from meterhouse.sources.tables import Table
 
@@ -23,49 +24,52 @@ class DecodedFiles(NamedTuple):
 
 def file_inventory(footers: DataFrame) -> DataFrame:
     """Each file's size and, if it is readable, its rows and column names."""
-    return footers.selectExpr(
+    return footers.select(
         *FILE_LABEL,
         "size_bytes",
-        "read_error IS NULL AS is_readable",
+        F.isnull("read_error").alias("is_readable"),
         "row_count",
-        "array_size(column_names) AS column_count",
-        "array_join(column_names, ',') AS column_names",
+        F.array_size("column_names").alias("column_count"),
+        F.array_join("column_names", ",").alias("column_names"),
     )
 
 
 def schema_drift_report(footers: DataFrame) -> DataFrame:
     """Per batch, how many of its readable files lack a column, add one, or give one another type."""
-    expected = f"map_from_arrays({text_array(DELIVERED_TRIP)}, {text_array(DELIVERED_TRIP.values())})"
-    retyped = f"array_distinct(filter(column_names, (name, i) -> try_element_at({expected}, name) != column_types[i]))"
-    readable = judge_files(footers.where("read_error IS NULL"))
-    variants = readable.groupBy(*BATCH, "missing", "extra", *named(retyped=retyped)).count()
+    usual_types = F.map_from_arrays(F.lit(list(DELIVERED_TRIP)), F.lit(list(DELIVERED_TRIP.values())))
+    retyped = F.filter("column_names", lambda name, i: F.try_element_at(usual_types, name) != F.get("column_types", i))
+    variants = (
+        judge_files(footers.where("read_error IS NULL"))
+        .groupBy(*BATCH, "missing", "extra", F.array_distinct(retyped).alias("retyped"))
+        .count()
+    )
     return (
-        variants.selectExpr("*", "sum(count) OVER (PARTITION BY batch_year, batch_month) AS readable_files")
-        .selectExpr("*", "explode(map('missing', missing, 'extra', extra, 'retyped', retyped)) AS (drift_kind, names)")
-        .selectExpr("*", "explode(names) AS column_name")
+        variants.withColumn("readable_files", F.sum("count").over(Window.partitionBy(*BATCH)))
+        .unpivot([*BATCH, "count", "readable_files"], ["missing", "extra", "retyped"], "drift_kind", "names")
+        .withColumn("column_name", F.explode("names"))
         .groupBy(*BATCH, "column_name", "drift_kind")
-        .agg(*named(files="sum(count)", readable_files="max(readable_files)"))
+        .agg(F.sum("count").alias("files"), F.max("readable_files").alias("readable_files"))
     )
 
 
 def file_month_mismatch(deliveries: DataFrame) -> DataFrame:
     """For each file with pickups, the month that most of them fall in, and whether its label says another."""
-    pickups = decode_trips(deliveries, {"tpep_pickup_datetime": "timestamp_ntz"})
-    per_month = (
-        pickups.where("tpep_pickup_datetime IS NOT NULL")
-        .groupBy(*FILE_LABEL, *named(first_day="trunc(CAST(tpep_pickup_datetime AS DATE), 'MONTH')"))
+    busiest_and_earliest = F.min(F.struct(-F.col("count"), "first_day", "count"))
+    files = (
+        decode_trips(deliveries, {PICKUP: TRIP[PICKUP]})
+        .where(F.isnotnull(PICKUP))
+        .groupBy(*FILE_LABEL, F.trunc(F.to_date(PICKUP), "month").alias("first_day"))
         .count()
+        .groupBy(*FILE_LABEL)
+        .agg(F.sum("count").alias("dated_rows"), busiest_and_earliest.alias("content"))
     )
-    files = per_month.groupBy(*FILE_LABEL).agg(
-        *named(dated_rows="sum(count)", most="max(count)", content="min(struct(-count, first_day)).first_day")
-    )
-    return files.selectExpr(
+    return files.select(
         *FILE_LABEL,
         "dated_rows",
-        "year(content) AS content_year",
-        "month(content) AS content_month",
-        "most / dated_rows AS content_share",
-        "content != make_date(batch_year, batch_month, 1) AS is_mislabelled",
+        F.year("content.first_day").alias("content_year"),
+        F.month("content.first_day").alias("content_month"),
+        (F.col("content.count") / F.col("dated_rows")).alias("content_share"),
+        (F.col("content.first_day") != batch_start()).alias("is_mislabelled"),
     )
 
 

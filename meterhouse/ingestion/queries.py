@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.ingestion import attempts, files, gate
-from meterhouse.months import Month, months_of
+from meterhouse.months import Month
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
 from meterhouse.sources.landing import read_footers
@@ -38,9 +38,8 @@ def read_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bronze_month(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 6) -> DataFrame:
     """Store the raw trips in Bronze folders and read one month back from its own files."""
-    wanted = Month(year, month)
-    raw, bronze = read_input(spark, data_dir, "raw_trips"), scratch_lakehouse(spark).bronze
-    bronze.store(raw, months_of(raw))
+    wanted, bronze = Month(year, month), scratch_lakehouse(spark).bronze
+    bronze.store(read_input(spark, data_dir, "raw_trips"))
     return bronze.read([wanted])
 
 

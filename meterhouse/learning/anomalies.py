@@ -6,24 +6,25 @@ but not for a one-mile trip, or between neighbouring zones.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import all_present, named
+from meterhouse.functions.columns import all_present, signed_log
 from meterhouse.operators.joins import lookup
-from meterhouse.schemas import BATCH, ROUTE
+from meterhouse.schemas import BATCH, PICKUP, ROUTE
 from meterhouse.sources.scratch import materialize
-from meterhouse.warehouse.models import TRIP_ID
+from meterhouse.warehouse.models import trip_id
 
 
 class Signal(NamedTuple):
-    """A measure of a trip, and what the trips that it is compared with have in common."""
+    """A measure of a trip, and the SQL expressions in which the trips that it is compared with agree."""
 
     measure: str
     peers: tuple[str, ...]
 
-    @property
-    def peer_group(self) -> str:
-        return f"IF({all_present(self.peers)}, xxhash64({', '.join(self.peers)}), NULL)"
+    def peer_group(self) -> Column:
+        shared = [F.expr(peer) for peer in self.peers]
+        return F.when(all_present(shared), F.xxhash64(*shared))
 
 
 # Measures are compared on a logarithmic scale, where twice the usual is as odd for a short trip as for a long one.
@@ -61,22 +62,23 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 
     They come from the quartiles, so the anomalies in the data don't blur them.
     """
-    observed = [f"'{name}', {s.peer_group}, rint({s.measure} * {_STEPS_PER_UNIT})" for name, s in SIGNALS.items()]
-    steps = _with_logs(trips).selectExpr(f"stack({len(observed)}, {', '.join(observed)}) AS (signal, peer_group, step)")
-    quartiles = f"percentile(step / {_STEPS_PER_UNIT}, array(0.25, 0.5, 0.75), count)"
+    observations = [
+        F.struct(
+            signal.peer_group().alias("peer_group"), F.rint(F.col(signal.measure) * _STEPS_PER_UNIT).alias("step")
+        ).alias(name)
+        for name, signal in SIGNALS.items()
+    ]
+    quartiles = F.percentile(F.col("step") / _STEPS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS, F.lit(_LEAST_SPREAD))
     return (
-        steps.groupBy("signal", "peer_group", "step")
+        _with_logs(trips)
+        .unpivot([], observations, "signal", "observed")
+        .groupBy("signal", "observed.peer_group", "observed.step")
         .count()
         .dropna()
         .groupBy("signal", "peer_group")
-        .agg(*named(peers="sum(count)", quartiles=quartiles))
-        .where(f"peers >= {MIN_PEERS}")
-        .selectExpr(
-            "signal",
-            "peer_group",
-            "quartiles[1] AS usual",
-            f"greatest((quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}, {_LEAST_SPREAD}D) AS spread",
-        )
+        .agg(F.sum("count").alias("peers"), quartiles[1].alias("usual"), spread.alias("spread"))
+        .where(F.col("peers") >= MIN_PEERS)
     )
 
 
@@ -87,27 +89,28 @@ def score_trips(trips: DataFrame, norms: DataFrame | None = None) -> DataFrame:
     that can't be measured or has too few peers adds nothing. Norms are learnt from `trips` unless given.
     """
     norms = materialize(learn_norms(trips)) if norms is None else norms
-    compared, deviations = _with_logs(trips), []
+    compared = _with_logs(trips)
     for name, signal in SIGNALS.items():
-        wanted = {f"{name}_usual": "usual", f"{name}_spread": "spread"}
-        compared = lookup(compared, signal.peer_group, norms.where(f"signal = '{name}'"), "peer_group", **wanted)
-        deviations.append(f"coalesce(abs({signal.measure} - {name}_usual) / {name}_spread, 0D) AS {name}")
-
-    score = f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"
-    strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
-    return compared.selectExpr("*", *deviations).selectExpr(
-        f"{TRIP_ID} AS trip_id",
+        own_norms = norms.where(F.col("signal") == name)
+        compared = compared.withColumn("peer_group", signal.peer_group())
+        compared = lookup(compared, "peer_group", own_norms, "peer_group", usual="usual", spread="spread")
+        deviation = F.abs(F.col(signal.measure) - F.col("usual")) / F.col("spread")
+        compared = compared.withColumn(name, F.zeroifnull(deviation)).drop("usual", "spread")
+
+    score, largest = F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), F.greatest(*SIGNALS)
+    main_signal = F.coalesce(*(F.when(F.col(name) == largest, name) for name in SIGNALS))
+    return compared.select(
+        trip_id().alias("trip_id"),
         *BATCH,
-        "tpep_pickup_datetime",
+        PICKUP,
         *ROUTE,
         *LOG_MEASURES.values(),
         "is_suspicious",
-        f"{score} AS anomaly_score",
-        f"{score} >= {ANOMALY_SCORE} AS is_anomaly",
-        f"CASE greatest({', '.join(SIGNALS)}) WHEN 0 THEN NULL {strongest} END AS main_signal",
+        score.alias("anomaly_score"),
+        (score >= ANOMALY_SCORE).alias("is_anomaly"),
+        F.when(largest > 0, main_signal).alias("main_signal"),
     )
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
-    logs = [f"signum({column}) * log1p(abs({column})) AS {name}" for name, column in LOG_MEASURES.items()]
-    return trips.selectExpr("*", *logs)
+    return trips.withColumns({name: signed_log(column) for name, column in LOG_MEASURES.items()})

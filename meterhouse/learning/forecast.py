@@ -2,9 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from meterhouse.functions.columns import named
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 HOURS_PER_WEEK = 168
 RECENT_DAYS = 28
@@ -22,58 +21,56 @@ def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
     that hour of the week, times how far the hour of day stands out in the zone. Quiet zones lean on the
     city's pattern.
     """
-    grid = _weekly_grid(trips, first_day).selectExpr(
-        "*", "sum(past) OVER (PARTITION BY pulocationid, slot % 24) AS zone_at_hour"
-    )
-    with_city = grid.selectExpr(
-        "*",
-        "sum(past) OVER (PARTITION BY slot) AS city_in_slot",
-        "sum(zone_at_hour) OVER (PARTITION BY slot) AS city_at_hour",
-        "sum(zone_past) OVER (PARTITION BY slot) AS city_past",
-        "sum(zone_recent) OVER (PARTITION BY slot) AS city_recent",
-        "max(zone_days) OVER (PARTITION BY slot) AS city_days",
-    )
-    weekly_volume = f"city_recent * 7 / least(city_days, {RECENT_DAYS})"
-    usual_share = "(zone_past / city_past)"
-    zone_share = f"(zone_recent + {_SHARE_PRIOR_TRIPS} * {usual_share}) / (city_recent + {_SHARE_PRIOR_TRIPS})"
-    rhythm = f"(zone_at_hour + {_RHYTHM_PRIOR_TRIPS}) / (city_at_hour * {usual_share} + {_RHYTHM_PRIOR_TRIPS})"
-    return with_city.selectExpr(
+    # Every slot has one row for each zone, so adding up a slot's rows gives a figure for the whole city.
+    all_zones = Window.partitionBy("slot")
+
+    def in_city(name: str) -> Column:
+        return F.sum(name).over(all_zones)
+
+    days_seen = F.least(F.max("zone_days").over(all_zones), F.lit(RECENT_DAYS))
+    weekly_volume = in_city("zone_recent") * 7 / days_seen
+    usual_share = F.col("zone_past") / in_city("zone_past")
+    zone_share = _smoothed(F.col("zone_recent"), in_city("zone_recent"), usual_share, _SHARE_PRIOR_TRIPS)
+    slot_share = in_city("past") / in_city("zone_past")
+    rhythm = _smoothed(F.col("zone_at_hour"), in_city("zone_at_hour") * usual_share, F.lit(1), _RHYTHM_PRIOR_TRIPS)
+
+    same_hour_of_day = Window.partitionBy("pulocationid", F.col("slot") % 24)
+    grid = _weekly_grid(trips, first_day).withColumn("zone_at_hour", F.sum("past").over(same_hour_of_day))
+    return grid.select(
         "pulocationid",
-        f"TIMESTAMP_NTZ '{first_day}' + make_dt_interval(0, slot) AS hour_start",
+        (F.lit(first_day).cast("timestamp_ntz") + F.make_dt_interval(hours="slot")).alias("hour_start"),
         "actual_trips",
-        f"({weekly_volume}) * ({zone_share}) * (city_in_slot / city_past) * ({rhythm}) AS predicted_trips",
+        (weekly_volume * zone_share * slot_share * rhythm).alias("predicted_trips"),
     )
 
 
+def _smoothed(seen: Column, out_of: Column, prior: Column, prior_trips: int) -> Column:
+    return (seen + prior * prior_trips) / (out_of + prior_trips)
+
+
 def _weekly_grid(trips: DataFrame, first_day: date) -> DataFrame:
     """One row per zone with a past and `slot`, the hour of the week: its past and actual pickups."""
-    dated = trips.selectExpr("pulocationid", "pickup_hour", f"datediff(pickup_date, DATE '{first_day}') AS day")
+    day = F.datediff("pickup_date", F.lit(first_day))
     counts = (
-        dated.where("pulocationid IS NOT NULL AND day < 7")
-        .groupBy("pulocationid", *named(slot="pmod(day, 7) * 24 + pickup_hour"))
+        trips.where(F.isnotnull("pulocationid") & (day < 7))
+        .groupBy("pulocationid", (F.pmod(day, 7) * 24 + F.col("pickup_hour")).alias("slot"))
         .agg(
-            *named(
-                past="count_if(day < 0)",
-                recent=f"count_if(day BETWEEN {-RECENT_DAYS} AND -1)",
-                actual="count_if(day >= 0)",
-                days_back="max(-day)",
-            )
+            F.count_if(day < 0).alias("past"),
+            F.count_if(day.between(-RECENT_DAYS, -1)).alias("recent"),
+            F.count_if(day >= 0).alias("actual"),
+            F.max(-day).alias("days_back"),
         )
     )
     zones = counts.groupBy("pulocationid").agg(
-        *named(
-            slots="map_from_entries(collect_list(struct(slot, struct(past, actual))))",
-            zone_past="sum(past)",
-            zone_recent="sum(recent)",
-            zone_days="max(days_back)",
-        )
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("past", "actual")))).alias("by_slot"),
+        F.sum("past").alias("zone_past"),
+        F.sum("recent").alias("zone_recent"),
+        F.max("days_back").alias("zone_days"),
     )
+    in_slot = F.try_element_at("by_slot", "slot")
     return (
         zones.where("zone_past > 0")
-        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
-        .selectExpr(
-            "* EXCEPT (slots)",
-            "coalesce(try_element_at(slots, slot).past, 0) AS past",
-            "coalesce(try_element_at(slots, slot).actual, 0) AS actual_trips",
-        )
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+        .withColumns({"past": F.zeroifnull(in_slot["past"]), "actual_trips": F.zeroifnull(in_slot["actual"])})
+        .drop("by_slot")
     )

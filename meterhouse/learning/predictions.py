@@ -1,102 +1,115 @@
-"""Predicting a month's trip durations and card tips from the months before it.
+"""Predicting trip durations and card tips.
 
-Both models replace each category, such as a zone or an hour, by the smoothed mean outcome of its trips and
-fit a linear model on these few numbers. That takes a handful of passes over the trips and no shuffle of them,
-and an unseen category simply gets the overall mean.
+Both models are linear in a few categories, such as the pickup zone and the hour. Trips that agree in all of
+them look the same to such a model, so they are first summed up into weighted cells. That reads the trips once,
+and the solver's iterations then run over a table that stops growing with their number.
+
+A fitted model is a plain `PipelineModel` that takes Silver rows, and can be saved and loaded as one. A null or
+unseen category adds nothing to a prediction.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import BATCH_NUMBER
-from meterhouse.functions.times import is_weekend
-from meterhouse.learning.tariff import LONGEST_ORDINARY_MINUTES, ORDINARY_RIDE
-from meterhouse.months import Month, in_months
-from meterhouse.schemas import ROUTE
+from meterhouse.learning.tariff import LONGEST_ORDINARY_MINUTES, ordinary_rides
+from meterhouse.schemas import PICKUP, ROUTE
+from meterhouse.sources.scratch import materialize
+from meterhouse.sources.tables import literal_table
 
 CARD_PAYMENT = 1
 
 DURATION_CATEGORIES = {
     "origin": "pulocationid",
-    "destination": "dolocationid",
-    "time_of_week": f"pickup_hour + IF({is_weekend('pickup_date')}, 24, 0)",
-    "length": "floor(ln(trip_distance) * 3)",
+    "hour_of_weekday_or_weekend": "pickup_hour + IF(pickup_weekday IN (1, 7), 24, 0)",
+    "length_band": "floor(ln(trip_distance) * 3)",
 }
 TIP_CATEGORIES = {
     "origin": "pulocationid",
-    "destination": "dolocationid",
-    "time_of_day": "pickup_hour",
+    "part_of_day": "pickup_hour DIV 2",
     "vendor": "vendorid",
-    "tariff": "ratecodeid",
-    "length": "floor(log1p(abs(trip_distance)) * 2)",
-    "congested": "congestion_surcharge > 0",
+    "length_band": "floor(log1p(abs(trip_distance)) * 2)",
+    "is_congested": "congestion_surcharge > 0",
 }
 
-# What is predicted while there is no earlier month to learn from.
+# What is predicted while there are no trips to learn from.
 DEFAULT_MINUTES_PER_MILE = 5.0
-DEFAULT_TIP_PROBABILITY = 0.5
 
-# Categories are hashed to this many codes, which bounds the size of a model whatever ids the data holds.
-_CATEGORY_CODES = 1 << 18
-# A category's mean is mixed with this many trips' worth of the overall mean.
-_SMOOTHING_TRIPS = 20.0
+# Categories are hashed to this many features, which bounds the size of a model whatever ids the data holds.
+_FEATURES = 1 << 15
+# The penalty on a category's effect, as the weight of this many trips without that effect.
+_PENALTY_TRIPS = 2.0
 
 
-def predict_durations(trips: DataFrame, month: Month) -> DataFrame:
-    """The month's ordinary rides with their actual minutes and those predicted from pickup, zones and miles.
+def fit_duration_model(trips: DataFrame) -> PipelineModel:
+    """Learn the minutes per mile of ordinary rides from their pickup time, pickup zone and distance.
 
-    The model learns the logarithm of minutes per mile, so its predictions are medians and a few jammed rides
-    don't pull them up.
+    The model learns their logarithm, so it predicts a typical ride and a few jammed ones don't pull it up.
     """
-    rides = trips.where(ORDINARY_RIDE).selectExpr("*", "ln(trip_duration_minutes) - ln(trip_distance) AS label")
-    history, current = _split(_with_codes(rides, DURATION_CATEGORIES), month)
-    if history.isEmpty():
-        paced = current.selectExpr("*", f"ln({DEFAULT_MINUTES_PER_MILE}) AS prediction")
-    else:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        paced = _fit(history, DURATION_CATEGORIES, regression).transform(current)
-    return paced.selectExpr(
-        "tpep_pickup_datetime",
+    categorise = _categoriser(DURATION_CATEGORIES)
+    log_pace = F.log("trip_duration_minutes") - F.log("trip_distance")
+    rides = categorise.transform(ordinary_rides(trips))
+    cells = rides.groupBy(*DURATION_CATEGORIES).agg(F.avg(log_pace).alias("label"), F.count("*").alias("count"))
+    return _fit(categorise, cells, LinearRegression(), default_labels=[math.log(DEFAULT_MINUTES_PER_MILE)])
+
+
+def predict_durations(model: PipelineModel, trips: DataFrame) -> DataFrame:
+    """The ordinary rides with their actual and their predicted minutes."""
+    predicted = F.least(F.col("trip_distance") * F.exp("prediction"), F.lit(LONGEST_ORDINARY_MINUTES))
+    return model.transform(ordinary_rides(trips)).select(
+        PICKUP,
         *ROUTE,
         "trip_distance",
-        "trip_duration_minutes AS actual_minutes",
-        f"least(trip_distance * exp(prediction), {LONGEST_ORDINARY_MINUTES}D) AS predicted_minutes",
+        F.col("trip_duration_minutes").alias("actual_minutes"),
+        predicted.alias("predicted_minutes"),
     )
 
 
-def predict_card_tips(trips: DataFrame, month: Month) -> DataFrame:
-    """The month's card trips with whether they were tipped and how likely that was, judged without the total."""
-    cards = trips.where(f"payment_type = {CARD_PAYMENT} AND tip_amount IS NOT NULL")
-    labelled = cards.selectExpr("*", "tip_amount > 0 AS is_tipped", "IF(tip_amount > 0, 1D, 0D) AS label")
-    history, current = _split(_with_codes(labelled, TIP_CATEGORIES), month)
-    if history.isEmpty():
-        scored = current.selectExpr("*", f"{DEFAULT_TIP_PROBABILITY}D AS tip_probability")
-    else:
-        classifier = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-        judged = _fit(history, TIP_CATEGORIES, classifier).transform(current)
-        scored = judged.withColumn("tip_probability", vector_to_array("probability")[1])
-    return scored.select("vendorid", "tpep_pickup_datetime", *ROUTE, "fare_amount", "is_tipped", "tip_probability")
+def fit_tip_model(trips: DataFrame) -> PipelineModel:
+    """Learn which card trips get a tip. The total is no input, since it gives the tip away."""
+    categorise = _categoriser(TIP_CATEGORIES)
+    label = F.col("is_tipped").cast("double").alias("label")
+    cells = categorise.transform(_card_trips(trips)).groupBy(*TIP_CATEGORIES, label).count()
+    return _fit(categorise, cells, LogisticRegression(), default_labels=[0.0, 1.0])
 
 
-def _with_codes(rows: DataFrame, categories: Mapping[str, str]) -> DataFrame:
-    codes = [f"pmod(hash({value}), {_CATEGORY_CODES}) AS {name}_code" for name, value in categories.items()]
-    return rows.selectExpr("*", *codes)
+def predict_card_tips(model: PipelineModel, trips: DataFrame) -> DataFrame:
+    """The card trips with whether they were tipped and how likely that was."""
+    probability = vector_to_array("probability")[1].alias("tip_probability")
+    scored = model.transform(_card_trips(trips))
+    return scored.select("vendorid", PICKUP, *ROUTE, "fare_amount", "is_tipped", probability)
 
 
-def _split(rows: DataFrame, month: Month) -> tuple[DataFrame, DataFrame]:
-    return rows.where(f"{BATCH_NUMBER} < {month.year * 100 + month.month}"), rows.where(in_months([month]))
+def _card_trips(trips: DataFrame) -> DataFrame:
+    with_known_tip = trips.where((F.col("payment_type") == CARD_PAYMENT) & F.isnotnull("tip_amount"))
+    return with_known_tip.withColumn("is_tipped", F.col("tip_amount") > 0)
 
 
-def _fit(history: DataFrame, categories: Mapping[str, str], estimator: Estimator) -> PipelineModel:
-    codes, means = ([f"{name}_{suffix}" for name in categories] for suffix in ("code", "mean"))
-    encoder = TargetEncoder(
-        inputCols=codes, outputCols=means, targetType="continuous", handleInvalid="keep", smoothing=_SMOOTHING_TRIPS
-    )
-    assembler = VectorAssembler(inputCols=means, outputCol="features")
-    return Pipeline(stages=[encoder, assembler, estimator]).fit(history.select(*codes, "label"))
+def _categoriser(categories: Mapping[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{value} AS {name}" for name, value in categories.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _fit(
+    categorise: SQLTransformer,
+    cells: DataFrame,
+    estimator: LinearRegression | LogisticRegression,
+    default_labels: Sequence[float],
+) -> PipelineModel:
+    """Fit on cells of categories, a `label` and a `count`, plus one trip of no category per default label."""
+    names = cells.drop("label", "count").columns
+    defaults = [(label, 1) for label in default_labels]
+    uncategorised = literal_table(cells.sparkSession, defaults, {"label": "double", "count": "bigint"})
+    cells = materialize(cells.unionByName(uncategorised, allowMissingColumns=True))
+    [trip_count] = cells.agg(F.sum("count")).first()
+
+    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=names, categoricalCols=names, outputCol="features")
+    estimator.setParams(weightCol="count", regParam=_PENALTY_TRIPS / trip_count, standardization=False, tol=1e-4)
+    return PipelineModel([categorise, hasher, estimator.fit(hasher.transform(cells))])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.cleaning.queries import read_valid_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.learning import anomalies, forecast, predictions, rhythms, tariff
-from meterhouse.months import Month, months_of
+from meterhouse.months import Month, before_month, in_months, months_of
 from meterhouse.sources.inputs import read_input
 
 
@@ -17,6 +17,11 @@ def _trips_and_latest_month(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return valid_trips(raw), max(months_of(raw), default=Month(1970, 1))
 
 
+def _history_and_latest_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    trips, latest = _trips_and_latest_month(spark, data_dir)
+    return trips.where(before_month(latest)), trips.where(in_months([latest]))
+
+
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's standard tariff: base charge, price per mile and price per minute."""
     return tariff.fit_tariffs(read_valid_trips(spark, data_dir))
@@ -24,12 +29,14 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's trip durations, predicted from the earlier months."""
-    return predictions.predict_durations(*_trips_and_latest_month(spark, data_dir))
+    history, latest = _history_and_latest_trips(spark, data_dir)
+    return predictions.predict_durations(predictions.fit_duration_model(history), latest)
 
 
 def predict_card_tip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a tip for the latest month's card trips, learnt from the earlier months."""
-    return predictions.predict_card_tips(*_trips_and_latest_month(spark, data_dir))
+    history, latest = _history_and_latest_trips(spark, data_dir)
+    return predictions.predict_card_tips(predictions.fit_tip_model(history), latest)
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,28 @@
 """Grouping zones by their daily rhythm of pickups."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.sources.scratch import materialize
 
-_HOURS = range(24)
-
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """For each zone with enough pickups, its busiest hour and its `profile` of 24 shares by hour."""
-    cells = trips.groupBy("pulocationid", "pickup_hour").count().dropna()
-    by_hour = f"array({', '.join(f'sum(IF(pickup_hour = {hour}, count, 0))' for hour in _HOURS)})"
-    zones = cells.groupBy("pulocationid").agg(*named(trips="sum(count)", by_hour=by_hour))
-    return zones.where(f"trips >= {min_trips}").selectExpr(
-        "pulocationid",
-        "trips",
-        "CAST(array_position(by_hour, array_max(by_hour)) - 1 AS INT) AS peak_hour",
-        "transform(by_hour, pickups -> pickups / trips) AS profile",
+    grid = trips.where("pulocationid IS NOT NULL").groupBy("pulocationid").pivot("pickup_hour", list(range(24))).count()
+    return (
+        grid.fillna(0)
+        .withColumn("by_hour", F.array(*grid.columns[1:]))
+        .withColumn("trips", F.aggregate("by_hour", F.lit(0).cast("bigint"), lambda total, pickups: total + pickups))
+        .where(F.col("trips") >= max(min_trips, 1))
+        .select(
+            "pulocationid",
+            "trips",
+            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            F.transform("by_hour", lambda pickups: pickups / F.col("trips")).alias("profile"),
+        )
     )
 
 
@@ -29,21 +32,17 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30, seed
     Every zone weighs the same, so the clusters follow the shape of demand and not its size.
     """
     profiles = materialize(hourly_profiles(trips, min_trips).sortWithinPartitions("pulocationid"))
+    points = profiles.withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
-        members = profiles.selectExpr("*", "0 AS cluster_id")
+        members = points.withColumn("cluster_id", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
         # The block solver fails when there are fewer distinct profiles than clusters.
         k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
         members = k_means.fit(points).transform(points)
 
-    mean_profile = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
-    centres = members.groupBy("cluster_id").agg(*named(centre=mean_profile))
-    squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    return members.join(centres, "cluster_id").selectExpr(
-        "pulocationid",
-        "trips",
-        "peak_hour",
-        "cluster_id",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS centre_distance",
+    centres = members.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return members.join(centres, "cluster_id").select(
+        "pulocationid", "trips", "peak_hour", "cluster_id", distance.alias("centre_distance")
     )

@@ -1,56 +1,49 @@
 """Recovering the standard tariff from the fares that meters charged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import SUSPICIOUS_ABOVE
-from meterhouse.functions.columns import named
 from meterhouse.schemas import BATCH
 
 STANDARD_RATE = 1
 LONGEST_ORDINARY_MINUTES = 180
 
-ORDINARY_RIDE = (
-    f"trip_distance > 0 AND trip_distance <= {SUSPICIOUS_ABOVE['trip_distance']}"
-    f" AND trip_duration_minutes > 0 AND trip_duration_minutes <= {LONGEST_ORDINARY_MINUTES}"
-)
-
 # A share of variance below this is rounding error.
 _NEGLIGIBLE = 1e-12
 
 
+def ordinary_rides(trips: DataFrame) -> DataFrame:
+    """The trips that moved and took time, but no more of either than is plausible."""
+    miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
+    plausible = (miles <= SUSPICIOUS_ABOVE["trip_distance"]) & (minutes <= LONGEST_ORDINARY_MINUTES)
+    return trips.where((miles > 0) & (minutes > 0) & plausible)
+
+
 def fit_tariffs(trips: DataFrame) -> DataFrame:
     """Per batch, the least-squares base fare, price per mile and price per minute of standard-rate rides.
 
     One aggregation gives every month's means and covariances, and the normal equations are solved from
     those. Where miles or minutes are constant, or rise in step, there is no single answer and it is null.
     """
-    rides = trips.where(
-        f"ratecodeid = {STANDARD_RATE} AND fare_amount <= {SUSPICIOUS_ABOVE['fare_amount']} AND {ORDINARY_RIDE}"
-    ).selectExpr(*BATCH, "fare_amount AS fare", "trip_distance AS miles", "trip_duration_minutes AS minutes")
-    moments = rides.groupBy(*BATCH).agg(
-        *named(
-            trips="count(*)",
-            **{f"mean_{name}": f"avg({name})" for name in ("fare", "miles", "minutes")},
-            **{f"var_{name}": f"var_pop({name})" for name in ("fare", "miles", "minutes")},
-            miles_minutes="covar_pop(miles, minutes)",
-            miles_fare="covar_pop(miles, fare)",
-            minutes_fare="covar_pop(minutes, fare)",
-            both_vary="min(miles) < max(miles) AND min(minutes) < max(minutes)",
-        )
-    )
-    determinant = "(var_miles * var_minutes - pow(miles_minutes, 2))"
-    is_unique = f"both_vary AND trips > 2 AND {determinant} > {_NEGLIGIBLE} * var_miles * var_minutes"
-    prices = moments.selectExpr("*", f"IF({is_unique}, {determinant}, NULL) AS determinant").selectExpr(
-        "*",
-        "(miles_fare * var_minutes - minutes_fare * miles_minutes) / determinant AS per_mile",
-        "(minutes_fare * var_miles - miles_fare * miles_minutes) / determinant AS per_minute",
-    )
-    unexplained = "(var_fare - per_mile * miles_fare - per_minute * minutes_fare)"
-    return prices.selectExpr(
-        *BATCH,
-        "trips",
-        "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
-        "per_mile",
-        "per_minute",
-        f"IF({unexplained} <= {_NEGLIGIBLE} * var_fare, 0D, sqrt({unexplained})) AS rmse",
+    fare, miles, minutes = F.col("fare_amount"), F.col("trip_distance"), F.col("trip_duration_minutes")
+    var_fare, var_miles, var_minutes = F.var_pop(fare), F.var_pop(miles), F.var_pop(minutes)
+    miles_minutes = F.covar_pop(miles, minutes)
+    miles_fare, minutes_fare = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
+
+    determinant = var_miles * var_minutes - miles_minutes**2
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    is_unique = both_vary & (F.count("*") > 2) & (determinant > var_miles * var_minutes * _NEGLIGIBLE)
+    per_mile = (miles_fare * var_minutes - minutes_fare * miles_minutes) / F.when(is_unique, determinant)
+    per_minute = (minutes_fare * var_miles - miles_fare * miles_minutes) / F.when(is_unique, determinant)
+    unexplained = var_fare - per_mile * miles_fare - per_minute * minutes_fare
+
+    is_metered = (F.col("ratecodeid") == STANDARD_RATE) & (fare <= SUSPICIOUS_ABOVE["fare_amount"])
+    rides = ordinary_rides(trips).where(is_metered)
+    return rides.groupBy(*BATCH).agg(
+        F.count("*").alias("trips"),
+        (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        F.when(unexplained <= var_fare * _NEGLIGIBLE, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
     )

@@ -2,9 +2,12 @@
 
 from collections import defaultdict, namedtuple
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.schemas import BATCH
 
@@ -30,6 +33,11 @@ class Month(namedtuple("Month", "year month")):
         year, _, month = label.partition("-")
         return cls(int(year), int(month))
 
+    @property
+    def key(self) -> int:
+        """The month as the number yyyyMM."""
+        return self.year * 100 + self.month
+
     @property
     def file_name(self) -> str:
         return MONTH_FILE_FORMAT % self
@@ -46,15 +54,36 @@ def month_range(first: Month, last: Month) -> list[Month]:
     return [Month(serial // 12, serial % 12 + 1) for serial in serials]
 
 
-def in_months(months: Iterable[Month]) -> str:
-    """A condition for the rows of these batches, in a form that reaches the Parquet scan."""
+def in_months(months: Iterable[Month]) -> Column:
+    """True for the rows of these batches, in a form that reaches the Parquet scan."""
     by_year = defaultdict(list)
     for year, month in sorted(months):
-        by_year[year].append(str(month))
-    terms = [f"(batch_year = {year} AND batch_month IN ({', '.join(own)}))" for year, own in by_year.items()]
-    return " OR ".join(terms) or "false"
+        by_year[year].append(month)
+    years = [(F.col("batch_year") == year) & F.col("batch_month").isin(own) for year, own in by_year.items()]
+    return reduce(or_, years, F.lit(False))
+
+
+def before_month(month: Month) -> Column:
+    """True for the rows of all earlier batches, in a form that reaches the Parquet scan."""
+    year = F.col("batch_year")
+    return (year < month.year) | ((year == month.year) & (F.col("batch_month") < month.month))
+
+
+def batch_key() -> Column:
+    """A row's batch as the number yyyyMM."""
+    return F.col("batch_year") * 100 + F.col("batch_month")
+
+
+def batch_start() -> Column:
+    """The first day of a row's batch."""
+    return F.make_date("batch_year", "batch_month", F.lit(1))
 
 
 def months_of(rows: DataFrame) -> list[Month]:
     """The batches that occur in `rows`, in calendar order. Only one row per month is collected."""
     return sorted(Month(*row) for row in rows.select(*BATCH).distinct().collect())
+
+
+def count_by_month(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows of each batch, in a column of that name."""
+    return rows.groupBy(*BATCH).agg(F.count("*").alias(name))

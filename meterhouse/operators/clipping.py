@@ -1,12 +1,13 @@
 """Sigma clipping: discarding values far from their group's mean, again and again, until none is left."""
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.operators.joins import join_groups
 from meterhouse.schemas import ddl
 from meterhouse.sources.scratch import materialize
@@ -30,15 +31,14 @@ _SUMMARY = {
 def sigma_clip(
     counts: DataFrame, keys: Sequence[str], deviations: float = 3.0, small_group: int = SMALL_GROUP_VALUES
 ) -> DataFrame:
-    """From a `histogram`, what remains of each group, and in how many `rounds` something was discarded.
+    """From a `histogram`, what remains of each group, and in how many passes something was discarded.
 
     A pass discards all values more than `deviations` population standard deviations from the mean of those
     remaining. The groups are measured first; if one is large, every pass is a Spark aggregation.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation can discard every value")
-    counts = materialize(counts)
-    if counts.groupBy(*keys).count().where(f"count > {small_group}").isEmpty():
+    if counts.groupBy(*keys).count().where(F.col("count") > small_group).isEmpty():
         return _clip_in_tasks(counts, keys, deviations)
     return _clip_with_joins(counts, keys, deviations)
 
@@ -62,25 +62,28 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) ->
 
 
 def _clip_with_joins(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    state, pass_no = counts.selectExpr("*", "CAST(NULL AS INT) AS discarded_in"), 0
-    while pass_no == 0 or not state.where(f"discarded_in = {pass_no}").isEmpty():
-        pass_no += 1
-        kept = state.where("discarded_in IS NULL")
-        means = kept.groupBy(*keys).agg(*named(mean="sum(value * occurrences) / sum(occurrences)"))
-        spread = "sqrt(sum(pow(value - mean, 2) * occurrences) / sum(occurrences))"
-        limits = join_groups(kept, means, keys).groupBy(*keys).agg(*named(mean="max(mean)", spread=spread))
-        is_far = f"abs(value - mean) > {deviations!r}D * spread + {SLACK!r}D"
-        verdict = f"coalesce(discarded_in, IF({is_far}, {pass_no}, NULL)) AS discarded_in"
-        state = materialize(join_groups(state, materialize(limits), keys).selectExpr(*counts.columns, verdict))
-
-    of_kept = "FILTER (WHERE discarded_in IS NULL)"
+    value, is_kept = F.col("value"), F.isnull("discarded_in")
+    weight = F.when(is_kept, F.col("occurrences"))
+
+    def kept_mean(of: Column) -> Column:
+        return F.sum(of * weight) / F.sum(weight)
+
+    state = counts.withColumn("discarded_in", F.lit(None).cast("int"))
+    distance = F.abs(value - F.col("mean"))
+    for pass_no in count(1):
+        means = materialize(state.groupBy(*keys).agg(kept_mean(value).alias("mean")))
+        reach = F.sqrt(kept_mean(distance**2)) * deviations + SLACK
+        limits = materialize(join_groups(state, means, keys).groupBy(*keys, "mean").agg(reach.alias("reach")))
+        verdict = F.coalesce("discarded_in", F.when(distance > F.col("reach"), pass_no))
+        state = materialize(join_groups(state, limits, keys).select(*counts.columns, verdict.alias("discarded_in")))
+        if state.where(F.col("discarded_in") == pass_no).isEmpty():
+            break
+
     return state.groupBy(*keys).agg(
-        *named(
-            value_count="sum(occurrences)",
-            rounds="coalesce(max(discarded_in), 0)",
-            kept_count=f"sum(occurrences) {of_kept}",
-            kept_mean=f"sum(value * occurrences) {of_kept} / sum(occurrences) {of_kept}",
-            kept_min=f"min(value) {of_kept}",
-            kept_max=f"max(value) {of_kept}",
-        )
+        F.sum("occurrences").alias("value_count"),
+        F.coalesce(F.max("discarded_in"), F.lit(0)).alias("rounds"),
+        F.sum(weight).alias("kept_count"),
+        kept_mean(value).alias("kept_mean"),
+        F.min(F.when(is_kept, value)).alias("kept_min"),
+        F.max(F.when(is_kept, value)).alias("kept_max"),
     )

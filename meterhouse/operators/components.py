@@ -6,13 +6,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.operators.joins import lookup
 from meterhouse.sources.scratch import materialize
 
+# This many edges take 32 megabytes.
 EDGES_PER_TASK = 2_000_000
 
+_ROOTS = "node bigint, root bigint"
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` of the undirected (`source`, `target`) edges, the lowest node of its `component`.
@@ -21,22 +24,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     what is connected within its range to one root. A node seen by several tasks ties their roots together,
     and these ties form the much smaller graph of the next level.
     """
-    edges = materialize(edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target"))
+    higher, lower = F.greatest("source", "target"), F.least("source", "target")
+    edges = materialize(edges.select(higher.alias("source"), lower.alias("target")))
     tasks = math.ceil(edges.count() / edges_per_task)
     if tasks <= 1:
-        return edges.coalesce(1).mapInArrow(_contract, "node bigint, root bigint").toDF("node", "component")
-
-    ranges = edges.repartitionByRange(tasks, "source", "target")
-    roots = materialize(ranges.mapInArrow(_contract, "node bigint, root bigint"))
-    lowest = roots.groupBy("node").agg(*named(lowest_root="min(root)"))
-    ties = roots.join(lowest, "node").where("root != lowest_root")
-    next_edges = ties.selectExpr("root AS source", "lowest_root AS target").distinct()
-    merged = connected_components(next_edges, edges_per_task)
+        return edges.coalesce(1).mapInArrow(_contract, _ROOTS).toDF("node", "component")
+
+    roots = materialize(edges.repartitionByRange(tasks, "source", "target").mapInArrow(_contract, _ROOTS))
+    lowest = materialize(roots.groupBy("node").agg(F.min("root").alias("lowest_root")))
+    ties = roots.join(lowest, "node").where("root != lowest_root").select("root", "lowest_root").distinct()
+    merged = connected_components(ties.toDF("source", "target"), edges_per_task)
     resolved = lookup(lowest, "lowest_root", merged, "node", merged_root="component")
-    return resolved.selectExpr("node", "coalesce(merged_root, lowest_root) AS component")
+    return resolved.select("node", F.coalesce("merged_root", "lowest_root").alias("component"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the higher end of every edge to the lower and flatten the trees, until no edge joins two of them."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not ends:
         return

@@ -1,10 +1,11 @@
-"""Joins that keep rows with null keys.
+"""Joins that keep rows with null or unmatched keys.
 
-Neither forces a broadcast. Spark broadcasts a side whose measured size is under
+None forces a broadcast. Spark broadcasts a side whose measured size is under
 `spark.sql.autoBroadcastJoinThreshold`; beyond it, it shuffles and adaptive execution splits hot keys.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,18 @@ def lookup(rows: DataFrame, foreign_key: str, dimension: DataFrame, key: str, /,
 
     `wanted` maps new names to the dimension's columns, so one dimension can play several roles.
     """
-    added = dimension.selectExpr(f"{key} AS _key", *(f"{column} AS {name}" for name, column in wanted.items()))
-    return rows.join(added, F.expr(f"{foreign_key} = _key"), "left").drop("_key")
+    added = dimension.select(key, *wanted.values()).toDF("_key", *wanted)
+    return rows.join(added, F.col(foreign_key) == F.col("_key"), "left").drop("_key")
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame, keys: Collection[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, where null matches null as it does in `groupBy`."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_group = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def side_by_side(keys: Collection[str], *summaries: DataFrame) -> DataFrame:
+    """The full outer join of tables that each have at most one row per key, in a single shuffle."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.sources.scratch import materialize
 
 # A graph with no more edges than this takes a few dozen megabytes and is iterated inside one task.
@@ -47,19 +47,19 @@ def _iterate_in_task(edges: DataFrame, damping: float, tolerance: float) -> Data
 
 
 def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    totals = edges.groupBy("source").agg(*named(total="sum(weight)"))
-    shares = edges.join(totals, "source").selectExpr("source AS node", "target", "weight / total AS share")
-    shares = materialize(shares)
+    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
+    shares = materialize(edges.join(totals, "source").selectExpr("source AS node", "target", "weight / total AS share"))
 
     # A score is what the node received along edges plus an even part that is the same for every node.
-    state = materialize(edges.selectExpr("explode(array(source, target)) AS node", "0D AS received").distinct())
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    state = materialize(nodes.withColumn("received", F.lit(0.0)))
     node_count = state.count()
     even_part, change = 1 / node_count, 1.0
     while change >= tolerance:
-        passed = f"{damping!r}D * share * (received + {even_part!r}D)"
-        sent = shares.join(state, "node").selectExpr("target AS node", f"{passed} AS now", "0D AS before")
-        both = sent.union(state.selectExpr("node", "0D AS now", "received AS before"))
-        state = materialize(both.groupBy("node").agg(*named(received="sum(now)", before="sum(before)")))
+        passed_on = (F.col("received") + even_part) * F.col("share") * damping
+        sent = shares.join(state, "node").select("target", passed_on, F.lit(0.0)).toDF("node", "now", "before")
+        both = sent.union(state.select("node", F.lit(0.0), "received"))
+        state = materialize(both.groupBy("node").agg(F.sum("now").alias("received"), F.sum("before").alias("before")))
         total, change = state.selectExpr("sum(received)", "sum(abs(received - before))").first()
         even_part = (1 - total) / node_count
-    return state.selectExpr("node", f"received + {even_part!r}D AS score")
+    return state.select("node", (F.col("received") + even_part).alias("score"))

@@ -1,48 +1,54 @@
 """Exact quantiles per group, without ever bringing a group's values into one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
+from meterhouse.functions.columns import signed_log
 from meterhouse.operators.joins import join_groups
-
-# Bands of about a thousandth of a value's size. They keep the order of values, and all finite doubles
-# together fill fewer than 1.5 million of them.
-_BAND = "CAST(signum(value) * floor(log1p(abs(value)) * 1024) AS INT)"
+from meterhouse.sources.scratch import materialize
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Per group, each distinct non-null `value` with its `occurrences`."""
-    values = rows.selectExpr(*keys, f"CAST({value} AS DOUBLE) AS value").where("value IS NOT NULL")
-    return values.groupBy(*keys, "value").agg(*named(occurrences="count(*)"))
+    """Per group, each distinct non-null `value` with its `occurrences`, stored for repeated use."""
+    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
+    return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("occurrences")))
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """From a `histogram`, each group's `value_count` n and one column per named quantile p.
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], band_width: float = 0.001
+) -> DataFrame:
+    """From rows of a non-null `value` and its `occurrences`, each group's `value_count` and named quantiles.
 
-    A quantile is the sorted values interpolated linearly at position p * (n - 1). Counting the rows per
-    narrow band of values shows which bands hold those positions, and only these few bands are sorted.
+    Quantile p of n values is the sorted values interpolated linearly at position p * (n - 1). A first pass
+    counts the values in bands whose width is `band_width` times their size. That shows which bands hold the
+    wanted positions, and a second pass sorts only the distinct values of those.
     """
-    group = ", ".join(keys)
-    positions = {name: f"({p!r}D * (value_count - 1))" for name, p in quantiles.items()}
-
-    banded = counts.selectExpr("*", f"{_BAND} AS band")
-    bands = banded.groupBy(*keys, "band").agg(*named(band_rows="sum(occurrences)"))
-    placed_bands = bands.selectExpr(
-        "*",
-        f"sum(band_rows) OVER (PARTITION BY {group} ORDER BY band) - band_rows AS band_start",
-        f"sum(band_rows) OVER (PARTITION BY {group}) AS value_count",
+    positions = {name: (F.col("value_count") - 1) * float(p) for name, p in quantiles.items()}
+    banded = counts.withColumn("band", F.floor(signed_log("value") / band_width))
+
+    bands = banded.groupBy(*keys, "band").agg(F.sum("occurrences").alias("band_size"))
+    group, start, size = Window.partitionBy(*keys), F.col("band_start"), F.col("band_size")
+    bands = bands.withColumns(
+        {"band_start": F.sum(size).over(group.orderBy("band")) - size, "value_count": F.sum(size).over(group)}
     )
-    holds_position = [f"(band_start <= ceil({at}) AND {at} < band_start + band_rows)" for at in positions.values()]
-    needed = join_groups(banded, placed_bands.where(" OR ".join(holds_position)), [*keys, "band"])
+    holds_a_position = reduce(or_, ((start <= F.ceil(at)) & (at < start + size) for at in positions.values()))
+    wanted_bands = materialize(bands.where(holds_a_position).drop("band_size"))
 
-    rows_so_far = f"sum(occurrences) OVER (PARTITION BY {group}, band ORDER BY value)"
-    placed = needed.selectExpr("*", f"band_start + {rows_so_far} - occurrences AS first_position")
+    values = (
+        join_groups(banded, wanted_bands, [*keys, "band"])
+        .groupBy(*wanted_bands.columns, "value")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
+    so_far = F.sum("occurrences").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    placed = values.withColumn("first_position", start + so_far - F.col("occurrences"))
+    return placed.groupBy(*keys, "value_count").agg(*(_value_at(at).alias(name) for name, at in positions.items()))
 
-    def interpolated(at: str) -> str:
-        below, above = (f"max(IF(first_position <= {side}({at}), value, NULL))" for side in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * ({at} - floor({at}))"
 
-    results = {name: interpolated(at) for name, at in positions.items()}
-    return placed.groupBy(*keys, "value_count").agg(*named(**results))
+def _value_at(position: Column) -> Column:
+    below = F.max(F.when(F.col("first_position") <= F.floor(position), F.col("value")))
+    above = F.max(F.when(F.col("first_position") <= F.ceil(position), F.col("value")))
+    return below + (above - below) * (position - F.floor(position))

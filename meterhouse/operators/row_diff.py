@@ -1,27 +1,27 @@
 """Comparing two versions of a table as multisets of rows: order doesn't matter, repeats do."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.functions.keys import row_hash
 
 
-def content_digest(columns: Iterable[str]) -> str:
-    """An aggregate that is equal for two groups exactly when they hold the same rows equally often.
+def content_digest(columns: Collection[str]) -> Column:
+    """An aggregate that is equal for two groups when they hold the same rows equally often.
 
     It sums two independent 64-bit hashes of each row, so it needs no shuffle of rows. As with any 128-bit
     digest, different contents could share one, but not by accident.
     """
-    columns = list(columns)
-    sums = [f"sum(CAST({row_hash(columns, seed)} AS DECIMAL(28, 0)))" for seed in (1, 2)]
-    return f"array({', '.join(sums)})"
+    return F.array(*(F.sum(row_hash(columns, seed).cast("decimal(28, 0)")) for seed in (1, 2)))
 
 
-def changed_rows(old: DataFrame, new: DataFrame, columns: Iterable[str]) -> DataFrame:
+def changed_rows(old: DataFrame, new: DataFrame, columns: Collection[str]) -> DataFrame:
     """Each combination of the columns whose `old_copies` and `new_copies` differ; null equals null."""
-    columns = list(columns)
-    both = old.selectExpr(*columns, "true AS is_old").union(new.selectExpr(*columns, "false AS is_old"))
-    copies = both.groupBy(*columns).agg(*named(old_copies="count_if(is_old)", new_copies="count_if(NOT is_old)"))
+    both = old.select(*columns, F.lit(True).alias("is_old")).union(new.select(*columns, F.lit(False)))
+    copies = both.groupBy(*columns).agg(
+        F.count_if("is_old").alias("old_copies"),
+        F.count_if(~F.col("is_old")).alias("new_copies"),
+    )
     return copies.where("old_copies != new_copies")

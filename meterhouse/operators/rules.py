@@ -2,8 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from meterhouse.functions.columns import labels_where
 
 
@@ -11,31 +16,29 @@ from meterhouse.functions.columns import labels_where
 class RuleSet:
     """SQL conditions by name; a row *hits* a rule when its condition is true.
 
-    A condition that is null counts as false. `any_hit` and `no_hit` therefore divide any table in two, where
-    a plain OR and its negation would both drop a row with a null input.
+    A condition that is null counts as false. `any_hit` and its negation therefore divide any table in two,
+    where a plain OR and its negation would both drop a row with a null input.
     """
 
     conditions: Mapping[str, str]
 
-    @property
-    def any_hit(self) -> str:
-        return f"coalesce({' OR '.join(f'({rule})' for rule in self.conditions.values()) or 'NULL'}, false)"
-
-    @property
-    def no_hit(self) -> str:
-        return f"(NOT {self.any_hit})"
-
-    @property
-    def hit_counts(self) -> dict[str, str]:
-        """For each rule, an aggregate that counts the rows hitting it."""
-        return {name: f"count_if({rule})" for name, rule in self.conditions.items()}
+    def any_hit(self) -> Column:
+        """Whether a row hits at least one rule; never null."""
+        return F.coalesce(reduce(or_, self._columns().values(), F.lit(False)), F.lit(False))
 
-    def hit_names(self, separator: str = ", ") -> str:
+    def hit_names(self, separator: str = ", ") -> Column:
         """The names of all the rules that a row hits, in order."""
-        return labels_where(self.conditions, separator)
+        return labels_where(self._columns(), separator)
+
+    def hit_counts(self) -> list[Column]:
+        """For each rule, an aggregate of its name that counts the rows hitting it."""
+        return [F.count_if(condition).alias(name) for name, condition in self._columns().items()]
 
     def without(self, unwanted: str) -> Self:
         return type(self)({name: rule for name, rule in self.conditions.items() if name != unwanted})
 
     def __or__(self, other: Self) -> Self:
         return type(self)({**self.conditions, **other.conditions})
+
+    def _columns(self) -> dict[str, Column]:
+        return {name: F.expr(rule) for name, rule in self.conditions.items()}

@@ -2,21 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.operators.joins import join_groups
 from meterhouse.sources.scratch import materialize
 
 # Identifies a row of a Parquet scan, even among exact copies, however the files are split into tasks.
-FILE_POSITION = "_metadata.file_name, _metadata.row_index"
-
-# The number of draws under a threshold strays this far from its mean less than once in 10^13 strata.
-_MARGIN = "(8 * sqrt(quota) + 60)"
+FILE_POSITION = ("_metadata.file_name", "_metadata.row_index")
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], fraction: float, seed: int, identity: str = FILE_POSITION
+    rows: DataFrame, strata: Sequence[str], fraction: float, seed: int, identity: Sequence[str] = FILE_POSITION
 ) -> DataFrame:
     """From every stratum, `fraction` of its rows (rounded, but at least one), each with the same chance.
 
@@ -26,17 +23,21 @@ def stratified_sample(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction!r}")
-    stratum = ", ".join(strata)
-    quota = f"greatest(1, CAST(round(count(*) * {fraction!r}D) AS BIGINT))"
-    quotas = materialize(rows.groupBy(*strata).agg(*named(stratum_rows="count(*)", quota=quota)))
-
-    draw = f"shiftrightunsigned(xxhash64({seed}L, {stratum}, {identity}), 11) / pow(2, 53)"
-    drawn = join_groups(rows.selectExpr("*", f"{draw} AS draw"), quotas, strata)
-    hopeful = drawn.where(f"draw * stratum_rows < quota + {_MARGIN}")
-    candidates = materialize(hopeful.selectExpr("*", f"draw * stratum_rows < quota - {_MARGIN} AS is_certain"))
-
-    taken = candidates.groupBy(*strata).agg(*named(places_taken="count_if(is_certain)"))
-    doubtful = join_groups(candidates.where("NOT is_certain"), taken, strata)
-    ranked = doubtful.selectExpr("*", f"row_number() OVER (PARTITION BY {stratum} ORDER BY draw) AS place")
-    admitted = ranked.where("places_taken + place <= quota")
-    return candidates.where("is_certain").selectExpr(*rows.columns).union(admitted.selectExpr(*rows.columns))
+    quotas = rows.groupBy(*strata).agg(
+        F.count("*").alias("stratum_rows"),
+        F.greatest(F.round(F.count("*") * fraction), F.lit(1)).cast("bigint").alias("quota"),
+    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *strata, *identity), 11) / float(2**53)
+    drawn = join_groups(rows.withColumn("draw", draw), materialize(quotas), strata)
+
+    # A draw's true rank strays this far from its likely rank less than once in 10^13 strata.
+    likely_rank, quota = F.col("draw") * F.col("stratum_rows"), F.col("quota")
+    margin = F.sqrt(quota) * 8 + 60
+    hopeful = drawn.where(likely_rank < quota + margin)
+    candidates = materialize(hopeful.withColumn("is_certain", likely_rank < quota - margin))
+
+    taken = candidates.groupBy(*strata).agg(F.count_if("is_certain").alias("places_taken"))
+    place = F.col("places_taken") + F.row_number().over(Window.partitionBy(*strata).orderBy("draw"))
+    doubtful = join_groups(candidates.where("NOT is_certain"), taken, strata).withColumn("place", place)
+    certain, admitted = candidates.where("is_certain"), doubtful.where("place <= quota")
+    return certain.select(*rows.columns).union(admitted.select(*rows.columns))

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.sources.scratch import materialize
 
 # A graph with no more edges than this takes 24 megabytes at most and is broadcast.
@@ -46,13 +46,11 @@ def _search_per_start(edges: DataFrame) -> DataFrame:
 
 
 def _extend_with_joins(edges: DataFrame) -> DataFrame:
-    onward = edges.selectExpr("source AS target", "target AS next_node", "cost AS next_cost")
-    paths = materialize(edges.selectExpr("*", "true AS improved"))
+    onward = edges.toDF("target", "next_node", "next_cost")
+    paths = materialize(edges.withColumn("improved", F.lit(True)))
     while not (frontier := paths.where("improved")).isEmpty():
-        longer = frontier.join(onward, "target").selectExpr(
-            "source", "next_node AS target", "cost + next_cost AS cost", "true AS improved"
-        )
-        both = longer.union(paths.selectExpr("source", "target", "cost", "false AS improved"))
-        cheapest = both.groupBy("source", "target").agg(*named(best="min(struct(cost, improved))"))
+        longer = frontier.join(onward, "target").selectExpr("source", "next_node", "cost + next_cost", "improved")
+        both = paths.withColumn("improved", F.lit(False)).union(longer)
+        cheapest = both.groupBy("source", "target").agg(F.min(F.struct("cost", "improved")).alias("best"))
         paths = materialize(cheapest.select("source", "target", "best.*"))
     return paths.drop("improved")

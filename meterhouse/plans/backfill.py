@@ -1,11 +1,9 @@
 """Cleaning and loading a range of months in one run, with its figures kept for monitoring."""
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame
 
 from meterhouse.cleaning.clean import clean_months
+from meterhouse.monitoring.runs import Run
 from meterhouse.months import Month, month_range
 from meterhouse.plans.stages import advancing, run_stage
 from meterhouse.sources.lakehouse import Lakehouse
@@ -18,17 +16,9 @@ def backfill(lake: Lakehouse, first: Month, last: Month) -> DataFrame:
     All months share the same Spark jobs, so a long range fills the cluster. Each month's counts and the
     run's duration are appended to the monitoring table, and these stored rows are returned.
     """
-    started, run_id = time.monotonic(), uuid.uuid4().hex
+    run = Run()
     months = sorted(set(month_range(first, last)) & set(lake.bronze.months()))
     with advancing(lake, months, Stage.CLEANED):
         metrics = clean_months(lake, months)
     run_stage(lake, months, Stage.LOADED)
-
-    stamped = metrics.selectExpr(
-        "*",
-        f"'{run_id}' AS run_id",
-        "current_timestamp() AS finished_at",
-        f"{time.monotonic() - started:.3f}D AS run_seconds",
-    )
-    lake.run_metrics.append(stamped.coalesce(1))
-    return lake.run_metrics.read().where(f"run_id = '{run_id}'")
+    return run.record(lake.backfills, metrics)

@@ -1,22 +1,39 @@
 """Running reports on a lakehouse and storing them as marts for dashboards."""
 
-import inspect
-
 from pyspark.sql import DataFrame
 
-from meterhouse.cleaning import audits, outliers, repeats
+from meterhouse.cleaning import audits, outliers, repeats, strays
 from meterhouse.ingestion import attempts
 from meterhouse.learning import anomalies, rhythms, tariff
+from meterhouse.monitoring import completeness, drift
 from meterhouse.profiling import trips as profiles
 from meterhouse.reports import demand, geography, network, revenue
 from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.warehouse import data_tests
 
-REPORTS = {
-    report.__name__: report
-    for report in (
+# The reports, by the layers of the lakehouse that they take as arguments.
+_REPORTS_BY_INPUTS = {
+    ("log",): (attempts.latest_attempts, attempts.ingest_history),
+    ("log", "bronze"): (attempts.reconcile_log_with_bronze,),
+    ("bronze",): (
+        profiles.preview_trips,
+        profiles.profile_nulls,
+        profiles.profile_numeric,
+        profiles.approx_numeric_profile,
+        profiles.value_counts,
+        profiles.null_cluster_profile,
+        profiles.request_source_profile,
+        audits.rule_hit_counts,
+        audits.rejection_reason_counts,
+        audits.check_assertions,
+        strays.out_of_window_trips,
+        strays.recoverable_trips,
+        repeats.duplicate_trips,
+        repeats.reversal_matching,
+        repeats.net_revenue_bridge,
+    ),
+    ("staging",): (
         revenue.kpi_overview,
-        revenue.revenue_by_zone_payment,
-        revenue.revenue_drilldown,
         revenue.tip_rate,
         demand.daily_trip_metrics,
         demand.daily_trend,
@@ -25,48 +42,45 @@ REPORTS = {
         demand.monthly_demand,
         demand.weekday_hour_heatmap,
         demand.peak_concurrent_trips,
-        geography.zone_metrics,
-        geography.top_zones,
-        geography.od_pairs,
         geography.top_destinations,
-        geography.borough_flows,
         geography.approx_route_durations,
         network.zone_flow_rank,
         network.zone_catchments,
         network.fastest_zone_paths,
-        attempts.latest_attempts,
-        attempts.reconcile_log_with_bronze,
-        audits.rule_hit_counts,
-        audits.rejection_reason_counts,
-        audits.out_of_window_trips,
         audits.suspicious_trip_summary,
         audits.unexpected_null_trips,
         audits.zero_length_trips,
-        audits.check_assertions,
-        repeats.duplicate_trips,
+        audits.charge_reconciliation,
         repeats.key_collision_levels,
         repeats.key_collision_report,
         repeats.near_duplicate_groups,
-        repeats.reversal_matching,
         outliers.outlier_fences,
         outliers.clipped_fare_bounds,
         outliers.route_duration_outliers,
-        profiles.null_cluster_profile,
-        profiles.request_source_profile,
+        data_tests.incomplete_trips,
+        data_tests.repeated_trip_ids,
+        data_tests.undocumented_payment_types,
         profiles.approx_distinct_counts,
+        completeness.vendor_feed_gaps,
+        drift.distribution_drift,
         tariff.fit_tariffs,
         rhythms.cluster_zones,
         anomalies.score_trips,
-    )
+    ),
+    ("staging", "dim_zone"): (
+        revenue.revenue_by_zone_payment,
+        revenue.revenue_drilldown,
+        revenue.revenue_change_split,
+        geography.zone_metrics,
+        geography.top_zones,
+        geography.od_pairs,
+        geography.borough_flows,
+    ),
 }
+REPORTS = {report.__name__: (report, layers) for layers, reports in _REPORTS_BY_INPUTS.items() for report in reports}
 
 
 def publish_report(lake: Lakehouse, name: str) -> DataFrame:
-    """Run one of the `REPORTS`, store it under `marts/<name>`, and return the stored rows.
-
-    A report says by its parameter names which layers it reads.
-    """
-    layers = {"raw": lake.bronze, "trips": lake.staging, "zones": lake.dim_zone, "attempts": lake.log}
-    report = REPORTS[name]
-    inputs = {needed: layers[needed].read() for needed in inspect.signature(report).parameters if needed in layers}
-    return lake.publish_mart(name, report(**inputs))
+    """Run one of the `REPORTS`, store it under `marts/<name>`, and return the stored rows."""
+    report, layers = REPORTS[name]
+    return lake.publish_mart(name, report(*(getattr(lake, layer).read() for layer in layers)))

@@ -1,44 +1,52 @@
 """Runs across several layers, on a folder of input tables and in a scratch lakehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.queries import read_valid_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.concurrency import run_together
-from meterhouse.functions.columns import named
-from meterhouse.months import months_of
-from meterhouse.operators.joins import lookup
-from meterhouse.operators.monthly_figures import MonthlyFigures
+from meterhouse.monitoring import layers
+from meterhouse.months import count_by_month, months_of
+from meterhouse.operators.joins import lookup, side_by_side
 from meterhouse.plans import reissues
 from meterhouse.plans.backfill import backfill
-from meterhouse.plans.monthly_run import run_months, summarise_run
-from meterhouse.schemas import BATCH, CLEANING_METRICS
+from meterhouse.plans.monthly_run import run_months
+from meterhouse.plans.stages import resume
+from meterhouse.schemas import BATCH, RUN
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
-from meterhouse.sources.tables import literal_table
+from meterhouse.sources.scratch import materialize
 from meterhouse.warehouse.star_schema import refresh_facts
 
 
 def monthly_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the folder's Bronze rows and log, run every known month, and give each month's outcome."""
-    raw, deliveries = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "landing_files")
-    months = months_of(raw.select(*BATCH).union(deliveries.select(*BATCH)))
-    lake = scratch_lakehouse(spark)
-    run_together(
+    lake, deliveries = scratch_lakehouse(spark), read_input(spark, data_dir, "landing_files")
+    in_bronze, delivered, _ = run_together(
         spark,
-        lambda: lake.bronze.store(raw, months),
+        lambda: lake.bronze.store(read_input(spark, data_dir, "raw_trips")),
+        lambda: months_of(deliveries),
         lambda: lake.log.start_from(read_input(spark, data_dir, "ingestion_log")),
     )
-    report = run_months(lake, deliveries, read_input(spark, data_dir, "zone_csv_lines"), months)
-    return summarise_run(lake, report)
+    zone_lines = read_input(spark, data_dir, "zone_csv_lines")
+    report = run_months(lake, deliveries, zone_lines, sorted({*in_bronze, *delivered}))
+    return report.outcomes.drop(*RUN, "error_text")
+
+
+def audit_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every month to the fact table, then check that each step passed on exactly the trips it was given."""
+    lake = scratch_lakehouse(spark, read_input(spark, data_dir, "raw_trips"))
+    resume(lake)
+    return layers.audit_layers(lake, lake.bronze.months())
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all months in one run and return its stored counts of rows in, kept, rejected and flagged."""
     lake = scratch_lakehouse(spark, read_input(spark, data_dir, "raw_trips"))
     months = lake.bronze.months()
-    metrics = backfill(lake, months[0], months[-1]) if months else lake.run_metrics.read()
-    return metrics.select(*CLEANING_METRICS)
+    metrics = backfill(lake, months[0], months[-1]) if months else lake.backfills.read()
+    return metrics.drop(*RUN)
 
 
 def detect_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +65,12 @@ def replace_reissued_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the valid trips, replace the republished months, and give each batch's rows before and after."""
     raw, staging = read_input(spark, data_dir, "raw_trips"), scratch_lakehouse(spark).staging
     staging.overwrite(valid_trips(raw))
-    before = {(year, month): rows for year, month, rows in staging.read().groupBy(*BATCH).count().collect()}
+    before = materialize(count_by_month(staging.read(), "rows_before"))
     issues = reissues.stage_newest_issues(staging, read_input(spark, data_dir, "reissued_trips"))
 
-    months = {*months_of(raw), *issues}
-    history = [(*month, issues.get(month), before.get(month, 0)) for month in months]
-    after = MonthlyFigures(spark, months).add(staging.read(), {"rows_after": "true"}, {"revenue": "total_amount"})
-    columns = BATCH | {"issue_no": "int", "rows_before": "bigint"}
-    return literal_table(spark, history, columns).join(after.table(), list(BATCH))
+    after = staging.read().groupBy(*BATCH).agg(F.count("*").alias("rows_after"), F.sum("total_amount").alias("revenue"))
+    figures = side_by_side(BATCH, raw.select(*BATCH).distinct(), reissues.issue_table(spark, issues), before, after)
+    return figures.fillna(0, ["rows_before", "rows_after"])
 
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +82,6 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_facts(lake, sorted(issues))
 
     days = lake.fact_trips.read().groupBy(*BATCH, "pickup_date_key")
-    totals = days.agg(*named(trips="count(*)", revenue="sum(total_amount)"))
+    totals = days.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     dated = lookup(totals, "pickup_date_key", lake.dim_date.read(), "date_key", is_weekend="is_weekend")
     return dated.select(*BATCH, "pickup_date_key", "is_weekend", "trips", "revenue")

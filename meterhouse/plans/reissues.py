@@ -1,16 +1,20 @@
 """Months that are published again. An issue is a whole month and replaces all that came before it."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.functions.columns import named
-from meterhouse.months import Month, in_months, months_of
+from meterhouse.months import Month, count_by_month, in_months, months_of
+from meterhouse.operators.joins import side_by_side
 from meterhouse.operators.row_diff import changed_rows, content_digest
 from meterhouse.plans.stages import resume
 from meterhouse.schemas import BATCH, TRIP
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
-from meterhouse.sources.tables import MonthlyTable
+from meterhouse.sources.tables import MonthlyTable, literal_table
 
 Issues = dict[Month, int]
 
@@ -21,13 +25,17 @@ def newest_issues(reissued: DataFrame) -> Issues:
     return {Month(year, month): issue_no for year, month, issue_no in newest}
 
 
+def issue_table(spark: SparkSession, issues: Issues) -> DataFrame:
+    return literal_table(spark, [(*month, number) for month, number in issues.items()], BATCH | {"issue_no": "int"})
+
+
 def rows_of_issues(reissued: DataFrame, issues: Issues) -> DataFrame:
     """The rows of these issues. It is a filter and not a join, so the scan can skip all other issues."""
-    terms = [
-        f"(issue_no = {number} AND ({in_months(month for month in issues if issues[month] == number)}))"
-        for number in set(issues.values())
-    ]
-    return reissued.where(" OR ".join(terms) or "false")
+    return reissued.where(reduce(or_, (_in_issue(issues, number) for number in set(issues.values())), F.lit(False)))
+
+
+def _in_issue(issues: Issues, number: int) -> Column:
+    return (F.col("issue_no") == number) & in_months(month for month in issues if issues[month] == number)
 
 
 def detect_changed_months(raw: DataFrame, reissued: DataFrame) -> DataFrame:
@@ -38,22 +46,21 @@ def detect_changed_months(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     """
     issues = newest_issues(reissued)
     digest = content_digest(TRIP)
-    old_counts = raw.groupBy(*BATCH).agg(*named(old_rows="count(*)"))
-    old_digests = raw.where(in_months(issues)).groupBy(*BATCH).agg(*named(old_digest=digest))
-    new = rows_of_issues(reissued, issues).groupBy(*BATCH).agg(*named(new_rows="count(*)", new_digest=digest))
-    change_kind = """CASE
-        WHEN new_rows IS NULL THEN 'not_reissued'
-        WHEN old_rows IS NULL THEN 'new'
-        WHEN old_rows = new_rows AND old_digest = new_digest THEN 'unchanged'
-        ELSE 'changed'
-    END"""
-    both = old_counts.join(old_digests, list(BATCH), "left").join(new, list(BATCH), "full")
-    return both.selectExpr(
-        *BATCH,
-        "coalesce(old_rows, 0) AS old_rows",
-        "coalesce(new_rows, 0) AS new_rows",
-        f"{change_kind} AS change_kind",
+    new = rows_of_issues(reissued, issues)
+    both = side_by_side(
+        BATCH,
+        count_by_month(raw, "old_rows"),
+        raw.where(in_months(issues)).groupBy(*BATCH).agg(digest.alias("old_digest")),
+        new.groupBy(*BATCH).agg(F.count("*").alias("new_rows"), digest.alias("new_digest")),
+    )
+    old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
+    change_kind = (
+        F.when(new_rows == 0, "not_reissued")
+        .when(old_rows == 0, "new")
+        .when((old_rows == new_rows) & (F.col("old_digest") == F.col("new_digest")), "unchanged")
+        .otherwise("changed")
     )
+    return both.fillna(0).select(*BATCH, old_rows, new_rows, change_kind.alias("change_kind"))
 
 
 def reissue_row_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
@@ -76,6 +83,6 @@ def republish(lake: Lakehouse, reissued: DataFrame) -> list[Month]:
     comparison = detect_changed_months(lake.bronze.read(issues), reissued)
     changed = months_of(comparison.where("change_kind IN ('new', 'changed')"))
     lake.progress.step_back(changed, Stage.RAW)
-    lake.bronze.store(rows_of_issues(reissued, issues), changed)
+    lake.bronze.store(rows_of_issues(reissued, {month: issues[month] for month in changed}))
     resume(lake, sorted(issues))
     return changed

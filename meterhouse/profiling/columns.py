@@ -1,77 +1,66 @@
 """Profiles of the columns of any table. Each of them reads the table once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named, stacked, text_array
-from meterhouse.operators.joins import join_groups
+from meterhouse.operators.joins import side_by_side
 from meterhouse.operators.quantiles import exact_quantiles, histogram
+from meterhouse.sources.tables import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def preview(rows: DataFrame, groups: Sequence[str], first_by: str, limit: int = 10) -> DataFrame:
+def preview(rows: DataFrame, groups: Collection[str], first_by: str, limit: int = 10) -> DataFrame:
     """The first rows of each group by `first_by`, numbered. All other columns break ties, so it is repeatable.
 
     Spark keeps only `limit` rows per group in each task before it shuffles.
     """
     shown = [name for name in rows.columns if name not in groups]
-    order = ", ".join(f"{name} NULLS LAST" for name in dict.fromkeys([first_by, *shown]))
-    row_no = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {order}) AS row_no"
-    return rows.selectExpr(*groups, row_no, *shown).where(f"row_no <= {limit}")
+    in_order = Window.partitionBy(*groups).orderBy(*map(F.asc_nulls_last, dict.fromkeys([first_by, *shown])))
+    return rows.select(*groups, F.row_number().over(in_order).alias("row_no"), *shown).where(F.col("row_no") <= limit)
 
 
-def null_profile(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def null_profile(rows: DataFrame, groups: Collection[str], columns: Collection[str]) -> DataFrame:
     """Per group and column, the number and share of nulls."""
-    filled = rows.groupBy(*groups).agg(*named(row_count="count(*)", **{name: f"count({name})" for name in columns}))
-    return filled.selectExpr(*groups, "row_count", stacked(columns, "filled", "bigint")).selectExpr(
-        *groups,
-        "column_name",
-        "row_count",
-        "row_count - filled AS null_count",
-        "try_divide(row_count - filled, row_count) AS null_share",
+    row_count = F.count("*")
+    return (
+        rows.groupBy(*groups)
+        .agg(row_count.alias("row_count"), *((row_count - F.count(name)).alias(name) for name in columns))
+        .unpivot([*groups, "row_count"], list(columns), "column_name", "null_count")
+        .select(*groups, "column_name", "row_count", "null_count")
+        .withColumn("null_share", F.try_divide("null_count", "row_count"))
     )
 
 
-def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the count, mean, sample standard deviation, extremes and exact quartiles of its values.
-
-    Moments are taken around the median, which keeps the variance accurate for values far from zero.
-    """
-    keys = ["column_name"]
-    counts = histogram(rows.selectExpr(stacked(columns, "value", "double")), keys)
-    quartiles = exact_quantiles(counts, keys, QUARTILES)
-    offset, squares = "sum((value - p50) * occurrences)", "sum(pow(value - p50, 2) * occurrences)"
-    variance = f"try_divide(greatest({squares} - pow({offset}, 2) / value_count, 0), value_count - 1)"
-    described = (
-        join_groups(counts, quartiles, keys)
-        .groupBy(*quartiles.columns)
+def numeric_profile(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Per column, the count, mean, sample standard deviation, extremes and exact quartiles of its values."""
+    keys, value, weight = ["column_name"], F.col("value"), F.col("occurrences")
+    counts = histogram(rows.unpivot([], list(columns), "column_name", "value"), keys)
+    means = counts.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("mean_value"))
+    squares = F.sum((value - F.col("mean_value")) ** 2 * weight)
+    spreads = (
+        counts.join(means, keys)
+        .groupBy(*means.columns)
         .agg(
-            *named(
-                mean_value=f"p50 + {offset} / value_count",
-                std_value=f"sqrt({variance})",
-                min_value="min(value)",
-                max_value="max(value)",
-            )
+            F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
         )
     )
-    every_column = rows.sparkSession.sql(f"SELECT explode({text_array(columns)}) AS column_name")
-    return every_column.join(described, keys, "left").selectExpr(
-        "column_name",
-        "coalesce(value_count, 0) AS value_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+    every_column = literal_table(rows.sparkSession, zip(columns), {"column_name": "string"})
+    return (
+        side_by_side(keys, every_column, spreads, exact_quantiles(counts, keys, QUARTILES))
+        .fillna({"value_count": 0})
+        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
     )
 
 
 def approx_quantile_profile(
     rows: DataFrame,
-    groups: Sequence[str],
-    columns: Sequence[str],
+    groups: Collection[str],
+    columns: Collection[str],
     quantiles: Mapping[str, float],
     rank_error: float = 0.0002,
 ) -> DataFrame:
@@ -79,20 +68,30 @@ def approx_quantile_profile(
 
     Every task sends one bounded sketch per group and column, however many distinct values there are.
     """
-    levels = f"array({', '.join(map(str, quantiles.values()))})"
-    sketches = {
-        name: f"struct(count({name}) AS n, percentile_approx({name}, {levels}, {round(1 / rank_error)}) AS at)"
+    levels, accuracy = list(quantiles.values()), round(1 / rank_error)
+    summaries = [
+        F.struct(
+            F.count(name).alias("value_count"),
+            F.percentile_approx(F.col(name).cast("double"), levels, accuracy).alias("estimates"),
+        ).alias(name)
         for name in columns
-    }
-    summaries = rows.groupBy(*groups).agg(*named(**sketches))
-    tall = summaries.selectExpr(*groups, stacked(columns, "summary", "struct<n: bigint, at: array<double>>"))
-    estimates = [f"summary.at[{index}] AS {name}" for index, name in enumerate(quantiles)]
-    return tall.where("summary.n > 0").selectExpr(*groups, "column_name", "summary.n AS value_count", *estimates)
-
-
-def value_counts(rows: DataFrame, code_columns: Sequence[str]) -> DataFrame:
-    """For columns of numeric codes, each code's rows and its rank by frequency; null is a code of its own."""
-    codes = rows.selectExpr(stacked(code_columns, "code_value", "double"))
-    counts = codes.groupBy("column_name", "code_value").agg(*named(row_count="count(*)"))
-    by_frequency = "OVER (PARTITION BY column_name ORDER BY row_count DESC, code_value NULLS LAST)"
-    return counts.selectExpr("*", f"row_number() {by_frequency} AS frequency_rank")
+    ]
+    estimates = [F.col("summary.estimates")[index].alias(name) for index, name in enumerate(quantiles)]
+    return (
+        rows.groupBy(*groups)
+        .agg(*summaries)
+        .unpivot(list(groups), list(columns), "column_name", "summary")
+        .select(*groups, "column_name", "summary.value_count", *estimates)
+        .where("value_count > 0")
+    )
+
+
+def value_counts(rows: DataFrame, code_columns: Collection[str]) -> DataFrame:
+    """For columns of codes, each code's rows and its rank by frequency; null is a code of its own."""
+    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc_nulls_last("code_value"))
+    return (
+        rows.unpivot([], list(code_columns), "column_name", "code_value")
+        .groupBy("column_name", "code_value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("frequency_rank", F.row_number().over(by_frequency))
+    )

@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.cleaning.queries import read_valid_trips
 from meterhouse.operators.sampling import stratified_sample
-from meterhouse.profiling import columns, trips
-from meterhouse.schemas import BATCH, TRIP
+from meterhouse.profiling import trips
+from meterhouse.schemas import BATCH
 from meterhouse.sources.inputs import read_input
 
-NUMERIC_COLUMNS = [name for name, sql_type in TRIP.items() if sql_type in ("int", "bigint", "double")]
-CODE_COLUMNS = ["payment_type", "ratecodeid", "vendorid"]
-AMOUNT_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
-
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten raw rows of each month, by pickup time."""
-    return columns.preview(read_input(spark, data_dir, "raw_trips"), list(BATCH), "tpep_pickup_datetime")
+    return trips.preview_trips(read_input(spark, data_dir, "raw_trips"))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
@@ -25,23 +21,22 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of every raw column in every month."""
-    return columns.null_profile(read_input(spark, data_dir, "raw_trips"), list(BATCH), list(TRIP))
+    return trips.profile_nulls(read_input(spark, data_dir, "raw_trips"))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric raw column."""
-    return columns.numeric_profile(read_input(spark, data_dir, "raw_trips"), NUMERIC_COLUMNS)
+    return trips.profile_numeric(read_input(spark, data_dir, "raw_trips"))
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of distance and money, month by month."""
-    raw = read_input(spark, data_dir, "raw_trips")
-    return columns.approx_quantile_profile(raw, list(BATCH), AMOUNT_COLUMNS, columns.QUARTILES | {"p99": 0.99})
+    return trips.approx_numeric_profile(read_input(spark, data_dir, "raw_trips"))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of the payment, rate and vendor codes."""
-    return columns.value_counts(read_input(spark, data_dir, "raw_trips"), CODE_COLUMNS)
+    return trips.value_counts(read_input(spark, data_dir, "raw_trips"))
 
 
 def null_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

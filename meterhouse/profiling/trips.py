@@ -1,45 +1,72 @@
-"""Profiles that answer questions peculiar to trip records."""
+"""Profiles of trip records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import BATCH_NUMBER, all_present, named, stacked
+from meterhouse.functions.columns import all_null, all_present
 from meterhouse.functions.keys import row_hash
-from meterhouse.schemas import BATCH, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, ROUTE, TRIP_KEY
+from meterhouse.months import batch_key
+from meterhouse.profiling import columns
+from meterhouse.schemas import BATCH, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, PICKUP, ROUTE, TRIP, TRIP_KEY
+from meterhouse.sources.tables import literal_table
+
+NUMERIC_COLUMNS = [name for name, kind in TRIP.items() if kind in ("int", "bigint", "double")]
+CODE_COLUMNS = ["payment_type", "ratecodeid", "vendorid"]
+AMOUNT_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
 
 # Sketches of 2^15 registers have a standard error of 0.6 percent.
 _SKETCH_BITS = 15
 
 
+def preview_trips(raw: DataFrame) -> DataFrame:
+    """The first ten rows of each batch, by pickup time."""
+    return columns.preview(raw, BATCH, PICKUP)
+
+
+def profile_nulls(raw: DataFrame) -> DataFrame:
+    """The nulls of every trip column in every batch."""
+    return columns.null_profile(raw, BATCH, TRIP)
+
+
+def profile_numeric(raw: DataFrame) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of every numeric trip column."""
+    return columns.numeric_profile(raw, NUMERIC_COLUMNS)
+
+
+def approx_numeric_profile(raw: DataFrame) -> DataFrame:
+    """Approximate quartiles and 99th percentile of distance and money in every batch."""
+    return columns.approx_quantile_profile(raw, BATCH, AMOUNT_COLUMNS, columns.QUARTILES | {"p99": 0.99})
+
+
+def value_counts(raw: DataFrame) -> DataFrame:
+    """Frequency tables of the payment, rate and vendor codes."""
+    return columns.value_counts(raw, CODE_COLUMNS)
+
+
 def null_cluster_profile(raw: DataFrame) -> DataFrame:
     """How payment types and vendors are spread over the rows with and without a passenger count.
 
     `all_five_null` counts the rows that also lack the four other fields that flex fares leave empty.
     """
-    all_blank = " AND ".join(f"{name} IS NULL" for name in FLEX_FARE_BLANKS)
-    codes = ("payment_type", "vendorid")
-    combinations = raw.groupBy(*named(in_null_cluster="passenger_count IS NULL"), *codes).agg(
-        *named(row_count="count(*)", all_five_null=f"count_if({all_blank})")
-    )
-    keys = ("in_null_cluster", "column_name", "code_value")
-    counts = (
-        combinations.selectExpr("*", stacked(codes, "code_value", "bigint"))
+    flags = [F.isnull("passenger_count").alias("in_null_cluster"), all_null(FLEX_FARE_BLANKS).alias("all_blank")]
+    keys = ["in_null_cluster", "column_name", "code_value"]
+    side_share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("in_null_cluster", "column_name"))
+    return (
+        raw.unpivot(flags, ["payment_type", "vendorid"], "column_name", "code_value")
         .groupBy(*keys)
-        .agg(*named(row_count="sum(row_count)", all_five_null="sum(all_five_null)"))
+        .agg(F.count("*").alias("row_count"), F.count_if("all_blank").alias("all_five_null"))
+        .select(*keys, "row_count", side_share.alias("side_share"), "all_five_null")
     )
-    share = "row_count / sum(row_count) OVER (PARTITION BY in_null_cluster, column_name) AS side_share"
-    return counts.selectExpr(*keys, "row_count", share, "all_five_null")
 
 
 def request_source_profile(raw: DataFrame) -> DataFrame:
     """Each request source, exactly as written: its rows, flex fares, vendors, and first and last batch."""
     return raw.groupBy("request_source").agg(
-        *named(
-            row_count="count(*)",
-            flex_fare_rows=f"count_if(payment_type = {FLEX_FARE_PAYMENT})",
-            vendor_count="count(DISTINCT vendorid)",
-            first_batch=f"min({BATCH_NUMBER})",
-            last_batch=f"max({BATCH_NUMBER})",
-        )
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("payment_type") == FLEX_FARE_PAYMENT).alias("flex_fare_rows"),
+        F.count_distinct("vendorid").alias("vendor_count"),
+        F.min(batch_key()).alias("first_batch"),
+        F.max(batch_key()).alias("last_batch"),
     )
 
 
@@ -49,25 +76,19 @@ def approx_distinct_counts(trips: DataFrame) -> DataFrame:
     Far fewer keys than trips warns of a doubled load. The overall figures merge the batches' HyperLogLog
     sketches, so the trips are read once and never shuffled.
     """
-    route_hash = f"IF({all_present(ROUTE)}, {row_hash(ROUTE)}, NULL)"
     batches = trips.groupBy(*BATCH).agg(
-        *named(
-            trips="count(*)",
-            keys=f"hll_sketch_agg({row_hash(TRIP_KEY)}, {_SKETCH_BITS})",
-            routes=f"hll_sketch_agg({route_hash}, {_SKETCH_BITS})",
-        )
+        F.count("*").alias("trips"),
+        F.hll_sketch_agg(row_hash(TRIP_KEY), _SKETCH_BITS).alias("keys"),
+        F.hll_sketch_agg(F.when(all_present(ROUTE), F.xxhash64(*ROUTE)), _SKETCH_BITS).alias("routes"),
     )
-    labels = "explode(array(format_string('%04d-%02d', batch_year, batch_month), 'all')) AS batch_label"
-    even_without_trips = trips.sparkSession.sql("SELECT 'all', 0L, NULL, NULL")
+    even_without_trips = literal_table(trips.sparkSession, [("all", 0)], {"batch_label": "string", "trips": "bigint"})
     return (
-        batches.selectExpr(labels, "trips", "keys", "routes")
-        .union(even_without_trips)
+        batches.withColumn("batch_label", F.explode(F.array(F.format_string("%04d-%02d", *BATCH), F.lit("all"))))
+        .unionByName(even_without_trips, allowMissingColumns=True)
         .groupBy("batch_label")
         .agg(
-            *named(
-                trips="sum(trips)",
-                distinct_trip_keys="hll_sketch_estimate(hll_union_agg(keys, true))",
-                distinct_routes="hll_sketch_estimate(hll_union_agg(routes, true))",
-            )
+            F.sum("trips").alias("trips"),
+            F.hll_sketch_estimate(F.hll_union_agg("keys", True)).alias("distinct_trip_keys"),
+            F.hll_sketch_estimate(F.hll_union_agg("routes", True)).alias("distinct_routes"),
         )
     )

@@ -1,24 +1,27 @@
 """Demand over time. Trips count on the day of their pickup, whatever their batch, and not without one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
-from meterhouse.functions.times import date_key, is_weekend
-from meterhouse.operators.intervals import daily_peak_overlap
-from meterhouse.reports.measures import measures
+from meterhouse.functions.times import date_key, is_weekend, month_key
+from meterhouse.operators.overlap import daily_peak_overlap
+from meterhouse.reports.measures import measures, totals_of
+from meterhouse.schemas import DROPOFF, PICKUP
+from meterhouse.sources.tables import literal_table
 
-HAS_PICKUP = "tpep_pickup_datetime IS NOT NULL"
+HOURS = range(24)
+WEEKDAYS = range(1, 8)
 
 
 def _per_day(trips: DataFrame, *names: str) -> DataFrame:
-    return trips.where(HAS_PICKUP).groupBy("pickup_date").agg(*measures(*names))
+    return trips.where(F.isnotnull(PICKUP)).groupBy("pickup_date").agg(*measures(*names))
 
 
 def daily_trip_metrics(trips: DataFrame) -> DataFrame:
     """Trips, revenue, tips and averages for each day with a pickup."""
     names = ("trips", "revenue", "tips", "avg_fare", "avg_distance", "avg_duration_minutes")
-    return _per_day(trips, *names).selectExpr(
-        f"{date_key('pickup_date')} AS date_key", "pickup_date", f"{is_weekend('pickup_date')} AS is_weekend", *names
+    return _per_day(trips, *names).select(
+        date_key("pickup_date").alias("date_key"), "pickup_date", is_weekend("pickup_date").alias("is_weekend"), *names
     )
 
 
@@ -27,58 +30,66 @@ def daily_trend(trips: DataFrame) -> DataFrame:
 
     The windows see one row per day, however many trips there are.
     """
-    in_order = "ORDER BY pickup_date"
-    days = _per_day(trips, "trips", "revenue").selectExpr(
-        "pickup_date AS busy_day",
-        "trips",
-        "revenue",
-        f"coalesce(date_sub(lead(pickup_date) OVER ({in_order}), 1), pickup_date) AS gap_end",
+    day, in_order = F.col("pickup_date"), Window.orderBy("pickup_date")
+    # Each day with trips brings along the idle days that follow it.
+    idle_days = F.zeroifnull(F.datediff(F.lead(day).over(in_order), day) - 1)
+    is_idle = F.col("days_later") > 0
+    calendar = (
+        _per_day(trips, "trips", "revenue")
+        .withColumn("idle_days", idle_days)
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .select(
+            F.date_add(day, "days_later").alias("pickup_date"),
+            F.when(is_idle, 0).otherwise(F.col("trips")).alias("trips"),
+            F.when(is_idle, 0.0).otherwise(F.zeroifnull("revenue")).alias("revenue"),
+        )
     )
-    calendar = days.selectExpr("*", "explode(sequence(busy_day, gap_end)) AS pickup_date").selectExpr(
-        "pickup_date",
-        "IF(pickup_date = busy_day, trips, 0) AS trips",
-        "IF(pickup_date = busy_day, coalesce(revenue, 0D), 0D) AS revenue",
-    )
-    return calendar.selectExpr(
-        "*",
-        f"avg(trips) OVER ({in_order} ROWS 6 PRECEDING) AS avg_trips_7d",
-        f"trips - lag(trips, 7) OVER ({in_order}) AS change_vs_week_before",
-        f"sum(revenue) OVER (PARTITION BY trunc(pickup_date, 'MONTH') {in_order}) AS revenue_month_to_date",
+    return calendar.withColumns(
+        {
+            "avg_trips_7d": F.avg("trips").over(in_order.rowsBetween(-6, 0)),
+            "change_vs_week_before": F.col("trips") - F.lag("trips", 7).over(in_order),
+            "revenue_month_to_date": F.sum("revenue").over(in_order.partitionBy(month_key("pickup_date"))),
+        }
     )
 
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips, revenue and averages for each of the 24 hours of the day."""
-    hours = trips.sparkSession.sql("SELECT explode(sequence(0, 23)) AS pickup_hour")
+    hours = literal_table(trips.sparkSession, zip(HOURS), {"pickup_hour": "int"})
     demand = trips.groupBy("pickup_hour").agg(*measures("trips", "revenue", "avg_fare", "avg_duration_minutes"))
     return hours.join(demand, "pickup_hour", "left").fillna({"trips": 0})
 
 
 def weekday_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue for each day of the week (Sunday is 1), also per day on which there were trips."""
-    weekday = named(pickup_weekday="dayofweek(pickup_date)", day_name="date_format(pickup_date, 'EEEE')")
-    totals = named(trips="sum(trips)", revenue="sum(revenue)", active_days="count(*)", trips_per_day="avg(trips)")
-    return _per_day(trips, "trips", "revenue").groupBy(*weekday).agg(*totals)
+    day = F.col("pickup_date")
+    return (
+        _per_day(trips, "trips", "revenue")
+        .groupBy(F.dayofweek(day).alias("pickup_weekday"), F.date_format(day, "EEEE").alias("day_name"))
+        .agg(*totals_of("trips", "revenue"), F.count("*").alias("active_days"), F.avg("trips").alias("trips_per_day"))
+    )
 
 
 def monthly_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue per calendar month, with growth over the month directly before if that had trips."""
-    month = [*named(pickup_year="year(pickup_date)"), "pickup_month"]
-    months = trips.where(HAS_PICKUP).groupBy(*month).agg(*measures("trips", "revenue"))
-    month_before = "OVER (ORDER BY pickup_year * 12 + pickup_month RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    compared = months.selectExpr("*", f"max(trips) {month_before} AS previous_trips")
-    return compared.selectExpr("*", "(trips - previous_trips) / previous_trips AS trip_growth")
+    month_before = Window.orderBy(F.col("pickup_year") * 12 + F.col("pickup_month")).rangeBetween(-1, -1)
+    return (
+        trips.where(F.isnotnull(PICKUP))
+        .groupBy(F.year("pickup_date").alias("pickup_year"), "pickup_month")
+        .agg(*measures("trips", "revenue"))
+        .withColumn("previous_trips", F.max("trips").over(month_before))
+        .withColumn("trip_growth", (F.col("trips") - F.col("previous_trips")) / F.col("previous_trips"))
+    )
 
 
 def weekday_hour_heatmap(trips: DataFrame) -> DataFrame:
     """Pickups in a grid of seven weekday rows (Sunday is 1) and the hour columns `h00` to `h23`."""
-    cells = trips.where(HAS_PICKUP).groupBy("pickup_weekday", "pickup_hour").count()
-    every_weekday = trips.sparkSession.sql("SELECT explode(sequence(1, 7)), 0, 0L")
-    hours = {f"h{hour:02d}": f"sum(IF(pickup_hour = {hour}, count, 0))" for hour in range(24)}
-    return cells.union(every_weekday).groupBy("pickup_weekday").agg(*named(**hours))
+    weekdays = literal_table(trips.sparkSession, zip(WEEKDAYS), {"pickup_weekday": "int"})
+    cells = trips.groupBy("pickup_weekday").pivot("pickup_hour", list(HOURS)).count()
+    grid = weekdays.join(cells, "pickup_weekday", "left").fillna(0)
+    return grid.toDF("pickup_weekday", *(f"h{hour:02d}" for hour in HOURS))
 
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at once, and the first pickup that reached it."""
-    peaks = daily_peak_overlap(trips, "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    return peaks.toDF("pickup_date", "peak_trips", "peak_at")
+    return daily_peak_overlap(trips, PICKUP, DROPOFF).toDF("pickup_date", "peak_trips", "peak_at")

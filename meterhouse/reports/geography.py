@@ -1,43 +1,51 @@
 """Where trips start and end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.cleaning.outliers import timed_trips
-from meterhouse.functions.columns import all_present, named
+from meterhouse.cleaning.trips import timed_trips
+from meterhouse.functions.columns import all_present
 from meterhouse.operators.joins import lookup
-from meterhouse.reports.measures import DEFINITIONS, measures
+from meterhouse.reports.measures import measures, totals_of
 from meterhouse.schemas import ROUTE
 
-_BOTH_ENDS = "stack(2, true, pulocationid, false, dolocationid) AS (is_pickup, location_id)"
-
 
 def route_totals(trips: DataFrame, *names: str) -> DataFrame:
     """The named measures for each ordered pair of zones, known or not."""
     return trips.where(all_present(ROUTE)).groupBy(*ROUTE).agg(*measures(*names))
 
 
+def both_ends(routes: DataFrame, *kept: str) -> DataFrame:
+    """Every row twice, with the `location_id` of the `zone_role` pickup and with that of dropoff."""
+    ends = [F.col("pulocationid").alias("pickup"), F.col("dolocationid").alias("dropoff")]
+    return routes.unpivot(list(kept), ends, "zone_role", "location_id")
+
+
 def zone_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For every known zone, its pickups and dropoffs, and revenue and averages of the trips starting there."""
-    of_pickups = ("revenue", "avg_fare", "avg_distance")
-    figures = named(
-        pickups="count_if(is_pickup)",
-        dropoffs="count_if(NOT is_pickup)",
-        **{name: f"{DEFINITIONS[name]} FILTER (WHERE is_pickup)" for name in of_pickups},
+    ends = both_ends(trips, "total_amount", "fare_amount", "trip_distance")
+    totals = ends.groupBy("location_id").agg(
+        F.count_if(F.col("zone_role") == "pickup").alias("pickups"),
+        F.count_if(F.col("zone_role") == "dropoff").alias("dropoffs"),
+        *measures("revenue", "avg_fare", "avg_distance", where="zone_role = 'pickup'"),
     )
-    totals = trips.selectExpr("*", _BOTH_ENDS).groupBy("location_id").agg(*figures)
     known = zones.selectExpr("location_id", "borough", "zone AS zone_name")
     return known.join(totals, "location_id", "left").fillna({"pickups": 0, "dropoffs": 0})
 
 
 def top_zones(trips: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
     """The busiest pickup zones and the busiest dropoff zones. Unknown ids compete; ties go to the lower id."""
-    ends = trips.selectExpr(_BOTH_ENDS).where("location_id IS NOT NULL")
-    rank = "row_number() OVER (PARTITION BY is_pickup ORDER BY trips DESC, location_id) AS zone_rank"
-    ranked = ends.groupBy("is_pickup", "location_id").agg(*measures("trips")).selectExpr("*", rank)
-    top = ranked.where(f"zone_rank <= {limit}")
-    return lookup(top, "location_id", zones, "location_id", borough="borough", zone_name="zone").selectExpr(
-        "IF(is_pickup, 'pickup', 'dropoff') AS zone_role", "zone_rank", "location_id", "borough", "zone_name", "trips"
+    busiest_first = Window.partitionBy("zone_role").orderBy(F.desc("trips"), "location_id")
+    top = (
+        both_ends(trips)
+        .where("location_id IS NOT NULL")
+        .groupBy("zone_role", "location_id")
+        .agg(*measures("trips"))
+        .withColumn("zone_rank", F.row_number().over(busiest_first))
+        .where(F.col("zone_rank") <= limit)
     )
+    top = lookup(top, "location_id", zones, "location_id", borough="borough", zone_name="zone")
+    return top.select("zone_role", "zone_rank", "location_id", "borough", "zone_name", "trips")
 
 
 def od_pairs(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -50,14 +58,15 @@ def od_pairs(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def top_destinations(trips: DataFrame, limit: int = 3) -> DataFrame:
     """The most frequent destinations of every pickup zone, with their share of its trips."""
-    ranked = route_totals(trips, "trips").selectExpr(
+    origin = Window.partitionBy("pulocationid")
+    ranked = route_totals(trips, "trips").select(
         "pulocationid",
-        "row_number() OVER (PARTITION BY pulocationid ORDER BY trips DESC, dolocationid) AS destination_rank",
+        F.row_number().over(origin.orderBy(F.desc("trips"), "dolocationid")).alias("destination_rank"),
         "dolocationid",
         "trips",
-        "trips / sum(trips) OVER (PARTITION BY pulocationid) AS origin_share",
+        (F.col("trips") / F.sum("trips").over(origin)).alias("origin_share"),
     )
-    return ranked.where(f"destination_rank <= {limit}")
+    return ranked.where(F.col("destination_rank") <= limit)
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -65,17 +74,17 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Missing and unknown zones form one borough, null, so every trip is counted.
     """
+    boroughs = ("pickup_borough", "dropoff_borough")
     routes = trips.groupBy(*ROUTE).agg(*measures("trips", "revenue"))
     routes = lookup(routes, "pulocationid", zones, "location_id", pickup_borough="borough")
     routes = lookup(routes, "dolocationid", zones, "location_id", dropoff_borough="borough")
-    flows = routes.groupBy("pickup_borough", "dropoff_borough").agg(*named(trips="sum(trips)", revenue="sum(revenue)"))
-    both_ways = "sum(trips) OVER (PARTITION BY sort_array(array(pickup_borough, dropoff_borough)))"
-    net_trips = f"IF(pickup_borough <=> dropoff_borough, 0, trips - ({both_ways} - trips))"
-    return flows.selectExpr("*", f"{net_trips} AS net_trips")
+    flows = routes.groupBy(*boroughs).agg(*totals_of("trips", "revenue"))
+    opposite = F.sum("trips").over(Window.partitionBy(F.sort_array(F.array(*boroughs)))) - F.col("trips")
+    return flows.withColumn("net_trips", F.when(F.equal_null(*boroughs), 0).otherwise(F.col("trips") - opposite))
 
 
 def approx_route_durations(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each route's typical (median) and slow (90th percentile) minutes, from bounded, mergeable sketches."""
-    estimates = f"percentile_approx(trip_duration_minutes, array(0.5, 0.9), {round(1 / rank_error)})"
-    routes = timed_trips(trips).groupBy(*ROUTE).agg(*named(trips="count(*)", minutes=estimates))
+    estimates = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], round(1 / rank_error))
+    routes = timed_trips(trips).groupBy(*ROUTE).agg(*measures("trips"), estimates.alias("minutes"))
     return routes.selectExpr(*ROUTE, "trips", "minutes[0] AS p50_minutes", "minutes[1] AS p90_minutes")

@@ -1,8 +1,7 @@
 """The business measures, defined once. Sums and means skip nulls and are null without values."""
 
 from pyspark.sql import Column
-
-from meterhouse.functions.columns import named
+from pyspark.sql import functions as F
 
 DEFINITIONS = {
     "trips": "count(*)",
@@ -17,6 +16,12 @@ DEFINITIONS = {
 }
 
 
-def measures(*names: str) -> list[Column]:
-    """The named measures as aggregate columns."""
-    return named(**{name: DEFINITIONS[name] for name in names})
+def measures(*names: str, where: str | None = None) -> list[Column]:
+    """The named measures as aggregates, over all rows of a group or those that meet a SQL condition."""
+    only = f" FILTER (WHERE {where})" if where else ""
+    return [F.expr(DEFINITIONS[name] + only).alias(name) for name in names]
+
+
+def totals_of(*names: str) -> list[Column]:
+    """Aggregates that add up counts and sums of finer groups under the same names."""
+    return [F.sum(name).alias(name) for name in names]

@@ -1,14 +1,16 @@
 """The city as a network: zones are its nodes, and the trips between them, summed up, its edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.cleaning.outliers import route_medians, timed_trips
-from meterhouse.functions.columns import named
+from meterhouse.cleaning.outliers import route_medians
+from meterhouse.cleaning.trips import timed_trips
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup
 from meterhouse.operators.pagerank import pagerank
 from meterhouse.operators.shortest_paths import shortest_paths
-from meterhouse.reports.geography import route_totals
+from meterhouse.reports.geography import both_ends, route_totals
+from meterhouse.schemas import ROUTE
 from meterhouse.sources.scratch import materialize
 
 BETWEEN_ZONES = "pulocationid != dolocationid"
@@ -16,11 +18,10 @@ BETWEEN_ZONES = "pulocationid != dolocationid"
 
 def zone_flow_rank(trips: DataFrame) -> DataFrame:
     """Each zone's PageRank: how much of all traffic flows towards it, directly and through other zones."""
-    flows = materialize(route_totals(trips, "trips").toDF("source", "target", "weight"))
-    ends = flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (location_id, leaving, arriving)")
-    traffic = ends.groupBy("location_id").agg(*named(trips_out="sum(leaving)", trips_in="sum(arriving)"))
-    ranked = lookup(traffic, "location_id", pagerank(flows), "node", flow_score="score")
-    return ranked.select("location_id", "flow_score", "trips_out", "trips_in")
+    flows = materialize(route_totals(trips, "trips"))
+    scores = pagerank(flows.toDF("source", "target", "weight")).toDF("location_id", "flow_score")
+    traffic = both_ends(flows, "trips").groupBy("location_id").pivot("zone_role", ["pickup", "dropoff"]).sum("trips")
+    return scores.join(traffic.toDF("location_id", "trips_out", "trips_in").fillna(0), "location_id")
 
 
 def zone_catchments(trips: DataFrame) -> DataFrame:
@@ -28,13 +29,12 @@ def zone_catchments(trips: DataFrame) -> DataFrame:
 
     A catchment is named after its lowest zone id.
     """
-    flows = route_totals(trips.where(BETWEEN_ZONES), "trips")
-    both_ends = "stack(2, pulocationid, struct(-trips, dolocationid), dolocationid, NULL) AS (location_id, flow)"
-    ends = flows.selectExpr(both_ends).groupBy("location_id")
-    zones = materialize(ends.agg(*named(main_destination="min(flow).dolocationid")))
-    ties = zones.selectExpr("location_id AS source", "coalesce(main_destination, location_id) AS target")
+    ends = both_ends(route_totals(trips.where(BETWEEN_ZONES), "trips"), "trips", "dolocationid")
+    strongest = F.min(F.when(F.col("zone_role") == "pickup", F.struct(-F.col("trips"), "dolocationid")))
+    zones = materialize(ends.groupBy("location_id").agg(strongest["dolocationid"].alias("main_destination")))
+    ties = zones.select("location_id", F.coalesce("main_destination", "location_id")).toDF("source", "target")
     members = lookup(zones, "location_id", connected_components(ties), "node", catchment_id="component")
-    return members.selectExpr("*", "count(*) OVER (PARTITION BY catchment_id) AS catchment_zones")
+    return members.withColumn("catchment_zones", F.count("*").over(Window.partitionBy("catchment_id")))
 
 
 def fastest_zone_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -43,9 +43,7 @@ def fastest_zone_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     A leg is a route with at least `min_trips` timed trips, and costs their median duration.
     """
     medians = route_medians(timed_trips(trips.where(BETWEEN_ZONES)), min_trips)
-    legs = materialize(
-        medians.selectExpr("pulocationid AS source", "dolocationid AS target", "route_median_seconds AS cost")
-    )
+    legs = materialize(medians.select(*ROUTE, "route_median_seconds").toDF("source", "target", "cost"))
     paths = shortest_paths(legs).join(legs.withColumnRenamed("cost", "direct"), ["source", "target"], "left")
     return paths.selectExpr(
         "source AS from_zone", "target AS to_zone", "cost / 60 AS fastest_minutes", "direct / 60 AS direct_minutes"

@@ -23,6 +23,11 @@ def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_drilldown(read_valid_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
+def revenue_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each borough's monthly change in revenue comes from more trips, and how much from dearer ones."""
+    return revenue.revenue_change_split(read_valid_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
 def tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tip rate by payment type."""
     return revenue.tip_rate(read_valid_trips(spark, data_dir))

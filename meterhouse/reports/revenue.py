@@ -1,25 +1,24 @@
 """The executive and financial figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.operators.joins import lookup
-from meterhouse.reports.measures import DEFINITIONS, measures
+from meterhouse.reports.measures import measures, totals_of
+from meterhouse.schemas import PICKUP
 from meterhouse.warehouse.models import dim_payment
 
 KPIS = ("trips", "revenue", "avg_fare", "avg_distance", "avg_duration_minutes")
-KPI_SCOPES = {"all": "true", "not_suspicious": "NOT is_suspicious"}
+KPI_SCOPES = {"all": None, "not_suspicious": "NOT is_suspicious"}
 
 
 def kpi_overview(trips: DataFrame) -> DataFrame:
     """Trips, revenue and average fare, distance and duration, with and without the suspicious trips."""
-
-    def figures(scope: str, condition: str) -> str:
-        kpis = [f"{DEFINITIONS[name]} FILTER (WHERE {condition}) AS {name}" for name in KPIS]
-        return f"struct('{scope}' AS trip_scope, {', '.join(kpis)})"
-
-    scopes = ", ".join(figures(*scope) for scope in KPI_SCOPES.items())
-    return trips.selectExpr(f"array({scopes}) AS scopes").selectExpr("inline(scopes)")
+    scopes = [
+        F.struct(F.lit(scope).alias("trip_scope"), *measures(*KPIS, where=condition))
+        for scope, condition in KPI_SCOPES.items()
+    ]
+    return trips.agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
 
 
 def revenue_by_zone_payment(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -36,11 +35,11 @@ def revenue_drilldown(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue and its main parts in `total`, per `borough` and per pickup `zone`; each level adds up."""
     names = ("trips", "revenue", "fares", "tips", "tolls")
     per_zone = trips.groupBy("pulocationid").agg(*measures(*names))
-    level = "CASE grouping_id() WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'total' END"
+    level = F.when(F.grouping("borough") == 1, "total").when(F.grouping("pulocationid") == 1, "borough")
     return (
         lookup(per_zone, "pulocationid", zones, "location_id", borough="borough")
         .rollup("borough", "pulocationid")
-        .agg(*named(drill_level=level, **{name: f"sum({name})" for name in names}))
+        .agg(level.otherwise("zone").alias("drill_level"), *totals_of(*names))
         .select("drill_level", "borough", "pulocationid", *names)
     )
 
@@ -48,4 +47,29 @@ def revenue_drilldown(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def tip_rate(trips: DataFrame) -> DataFrame:
     """All tips as a fraction of all fares, per payment type because cash tips are not recorded."""
     totals = trips.groupBy("payment_type").agg(*measures("trips", "tipped_trips", "tips", "fares"))
-    return totals.selectExpr("*", "try_divide(tips, fares) AS tip_rate")
+    return totals.withColumn("tip_rate", F.try_divide("tips", "fares"))
+
+
+def revenue_change_split(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup borough and calendar month, the change in revenue against the month before, split by cause.
+
+    `volume_effect` is what the change in trips would have brought at the old revenue per trip, and
+    `price_effect` is the rest. All three are null if the borough had no trips in the month before.
+    """
+    per_zone = (
+        trips.where(F.isnotnull(PICKUP))
+        .groupBy(F.year("pickup_date").alias("pickup_year"), "pickup_month", "pulocationid")
+        .agg(*measures("trips", "revenue"))
+    )
+    months = (
+        lookup(per_zone, "pulocationid", zones, "location_id", borough="borough")
+        .groupBy("pickup_year", "pickup_month", "borough")
+        .agg(*totals_of("trips", "revenue"))
+        .fillna({"revenue": 0})
+    )
+    serial = F.col("pickup_year") * 12 + F.col("pickup_month")
+    month_before = Window.partitionBy("borough").orderBy(serial).rangeBetween(-1, -1)
+    old_trips, old_revenue = (F.max(name).over(month_before) for name in ("trips", "revenue"))
+    change = F.col("revenue") - old_revenue
+    volume = (F.col("trips") - old_trips) * old_revenue / old_trips
+    return months.withColumns({"revenue_change": change, "volume_effect": volume, "price_effect": change - volume})

@@ -1,5 +1,8 @@
 WITH RECURSIVE flows AS (
-    SELECT pulocationid, dolocationid, count(*) AS trips FROM valid_trips WHERE pulocationid != dolocationid GROUP BY ALL
+    SELECT pulocationid, dolocationid, count(*) AS trips
+    FROM valid_trips
+    WHERE pulocationid != dolocationid
+    GROUP BY ALL
 ),
 zones AS (
     SELECT location_id, first(dolocationid ORDER BY trips DESC, dolocationid) AS main_destination

@@ -82,25 +82,21 @@ DIM_DATE = {
     "day_name": "string",
     "is_weekend": "boolean",
 }
-
-MEASURES = dict.fromkeys(
-    (
-        "passenger_count",
-        "trip_distance",
-        "trip_duration_minutes",
-        "fare_amount",
-        "extra",
-        "mta_tax",
-        "tip_amount",
-        "tolls_amount",
-        "improvement_surcharge",
-        "congestion_surcharge",
-        "airport_fee",
-        "cbd_congestion_fee",
-        "total_amount",
-    ),
-    "double",
+PICKUP_DATES = {"pickup_date": "date"} | BATCH
+
+# The parts of a trip's price.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
 )
+MEASURES = ("passenger_count", "trip_distance", "trip_duration_minutes", *CHARGES, "total_amount")
 FACT_TRIPS = {
     "trip_id": "string",
     "vendor_id": "int",
@@ -110,7 +106,7 @@ FACT_TRIPS = {
     "pickup_zone_id": "bigint",
     "dropoff_zone_id": "bigint",
     "payment_type_id": "bigint",
-    **MEASURES,
+    **dict.fromkeys(MEASURES, "double"),
     "is_suspicious": "boolean",
     **BATCH,
 }
@@ -123,11 +119,28 @@ CLEANING_METRICS = BATCH | {
     "rejected_share": "double",
     "conserved": "boolean",
 }
-RUN_METRICS = {"run_id": "string", "finished_at": "timestamp", "run_seconds": "double"} | CLEANING_METRICS
+MONTH_OUTCOMES = BATCH | {
+    "ingest_status": "string",
+    "input_rows": "bigint",
+    "quarantined_rows": "bigint",
+    "fact_rows": "bigint",
+    "orphan_pickups": "bigint",
+    "error_text": "string",
+}
+TEST_RESULTS = {
+    "model_name": "string",
+    "column_name": "string",
+    "test_kind": "string",
+    "failures": "bigint",
+    "status": "string",
+}
+# What every row of a monitoring table is stamped with.
+RUN = {"run_id": "string", "finished_at": "timestamp", "run_seconds": "double"}
 
+PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
 # Who drove when and where. Different trips can share all five, so the trip key adds three more fields.
-RIDE_KEY = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE)
+RIDE_KEY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 TRIP_KEY = (*RIDE_KEY, "fare_amount", "trip_distance", "payment_type")
 
 # Providers leave these five empty for flex-fare trips, and only for those.

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named
 from meterhouse.months import Month
 from meterhouse.schemas import INGESTION_LOG, ddl
 from meterhouse.sources.filesystem import Folder
@@ -56,9 +56,9 @@ class AttemptLog:
 
     def start_from(self, history: DataFrame) -> None:
         """Begin a new log with attempts that were recorded elsewhere. An existing log is refused."""
-        by_file = history.groupBy(*named(file_no=f"attempt_seq DIV {_ATTEMPTS_PER_FILE}"))
-        records = f"sort_array(collect_list(struct({', '.join(INGESTION_LOG)})))"
-        arrays = by_file.agg(*named(value=f"to_json({records}, map('ignoreNullFields', 'false'))"))
+        records = F.sort_array(F.collect_list(F.struct(*INGESTION_LOG)))
+        by_file = history.groupBy(F.floor(F.col("attempt_seq") / _ATTEMPTS_PER_FILE))
+        arrays = by_file.agg(F.to_json(records, {"ignoreNullFields": "false"}).alias("value"))
         arrays.select("value").write.option("maxRecordsPerFile", 1).text(self.path)
 
     def append(self, attempts: Sequence[Attempt]) -> range:

@@ -2,18 +2,21 @@
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.months import Month, in_months, months_of
-from meterhouse.schemas import BATCH, BRONZE_TRIP, RAW_TRIPS, SOURCE_NAMES
+from meterhouse.schemas import BATCH, BRONZE_TRIP, RAW_TRIPS, SOURCE_NAMES, TRIP
 from meterhouse.sources.landing import FILE_LABEL, content_column, decode_trips
-from meterhouse.sources.parquet_files import copy_to, has_standard_layout, open_delivery
-from meterhouse.sources.tables import PartitionedTable
+from meterhouse.sources.layouts import DECLARED_LAYOUT, IRREGULAR, layout_columns, layout_of
+from meterhouse.sources.parquet_files import copy_to, open_delivery
+from meterhouse.sources.tables import Table, literal_table
 
 _MONTH_FOLDER = "batch_year={}/batch_month={}"
 _NAME_LIMIT = 200
@@ -22,65 +25,68 @@ _NAME_LIMIT = 200
 class Bronze:
     """Delivered files, kept byte for byte and read as one table.
 
-    Within a month, files with the usual column types lie in `layout=standard` and are scanned by Spark's
-    vectorised reader. The rest lie in `layout=drifted` and are converted as they are read. Bronze loses
-    nothing: a month that is delivered again keeps its earlier files under `_superseded`.
+    Within a month, files lie in one subfolder per layout. A month is assembled under `_incoming` and shows
+    only once it is whole. Bronze loses nothing: a replaced month keeps its earlier files under `_superseded`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = BRONZE_TRIP | BATCH | {"layout": "string"}
         self.spark = spark
         self.path = path
-        self._files = PartitionedTable(spark, path, columns, (*BATCH, "layout"))
+        self._files = self._table(path, DECLARED_LAYOUT)
 
     def months(self) -> list[Month]:
-        return sorted({Month(year, month) for year, month, _ in self._files.partitions()})
+        return _months_in(self._files)
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """The raw trips of all months or of some, under lower-case names. Only their files are touched."""
-        wanted = set(self.months() if months is None else months)
-        standard = self._files.read([(*month, "standard") for month in wanted])
-        trips = standard.selectExpr(*(f"{stored} AS {name}" for name, stored in SOURCE_NAMES.items()), *BATCH)
-        drifted = [
-            f"{self.path}/{_MONTH_FOLDER.format(year, month)}/layout={layout}"
-            for year, month, layout in self._files.partitions(layout="drifted")
-            if (year, month) in wanted
-        ]
-        if not drifted:
-            return trips
-        files = self.spark.read.format("binaryFile").option("basePath", self.path).load(drifted)
-        converted = decode_trips(files.selectExpr(*BATCH, "path AS file_path"), labels=BATCH, strict=True)
-        return trips.unionByName(converted.selectExpr(*RAW_TRIPS))
-
-    def store(self, raw: DataFrame, months: Iterable[Month]) -> None:
-        """Replace `months` with rows that come from a table and not from files."""
-        months, delivery_id = list(months), uuid.uuid4().hex
-        names = [f"{name} AS {stored}" for name, stored in SOURCE_NAMES.items()]
-        rows = raw.where(in_months(months)).selectExpr(*names, *BATCH, "'standard' AS layout")
-        rows.write.partitionBy(*BATCH, "layout").parquet(f"{self.path}/_incoming/{delivery_id}")
-        self._publish(delivery_id, months)
-
-    def promote(self, deliveries: DataFrame, months: Iterable[Month]) -> None:
-        """Replace `months` with their delivered files. A month shows only once all its files are copied."""
-        months, delivery_id = list(months), uuid.uuid4().hex
-        if months:
-            incoming = f"{self._files.folder.uri}/_incoming/{delivery_id}"
-            _copy_files(deliveries.where(in_months(months)), incoming)
-            self._publish(delivery_id, months)
+        wanted, months_by_layout = None if months is None else set(months), defaultdict(list)
+        for year, month, layout in self._files.partitions():
+            if wanted is None or (year, month) in wanted:
+                months_by_layout[layout].append(Month(year, month))
+        scans = [self._scan(layout, own) for layout, own in months_by_layout.items()]
+        return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], RAW_TRIPS)
+
+    def store(self, raw: DataFrame) -> list[Month]:
+        """Replace months with rows that come from a table and not from files; return these months."""
+        delivery_id = uuid.uuid4().hex
+        rows = raw.selectExpr(*RAW_TRIPS).toDF(*BRONZE_TRIP, *BATCH).withColumn("layout", F.lit(DECLARED_LAYOUT))
+        self._incoming(delivery_id).append(rows)
+        return self._publish(delivery_id)
+
+    def promote(self, deliveries: DataFrame) -> list[Month]:
+        """Replace months with their delivered files; return these months."""
+        delivery_id = uuid.uuid4().hex
+        _copy_files(deliveries, self._incoming(delivery_id).folder.uri)
+        return self._publish(delivery_id)
 
     def add(self, deliveries: DataFrame) -> None:
         """Add files to their months. A file is stored under its id, so adding it again changes nothing."""
         _copy_files(deliveries, self._files.folder.uri)
 
-    def _publish(self, delivery_id: str, months: list[Month]) -> None:
-        folder = self._files.folder
-        for month in sorted(set(months)):
-            current = _MONTH_FOLDER.format(*month)
-            incoming = f"_incoming/{delivery_id}/{current}"
+    def _scan(self, layout: str, months: list[Month]) -> DataFrame:
+        if layout == IRREGULAR:
+            paths = [f"{self.path}/{_MONTH_FOLDER.format(*month)}/layout={layout}" for month in months]
+            files = self.spark.read.format("binaryFile").option("basePath", self.path).load(paths)
+            deliveries = files.withColumnRenamed("path", "file_path")
+            return decode_trips(deliveries, labels=BATCH, strict=True).selectExpr(*RAW_TRIPS)
+        stored = self._table(self.path, layout).read([(*month, layout) for month in months])
+        casts = [f"try_cast({SOURCE_NAMES[name]} AS {kind}) AS {name}" for name, kind in TRIP.items()]
+        return stored.selectExpr(*casts, *BATCH)
+
+    def _table(self, path: str, layout: str) -> Table:
+        columns = {**layout_columns(layout), **BATCH, "layout": "string"}
+        return Table(self.spark, path, columns, (*BATCH, "layout"))
+
+    def _incoming(self, delivery_id: str) -> Table:
+        return self._table(f"{self.path}/_incoming/{delivery_id}", DECLARED_LAYOUT)
+
+    def _publish(self, delivery_id: str) -> list[Month]:
+        months, folder = _months_in(self._incoming(delivery_id)), self._files.folder
+        for current in (_MONTH_FOLDER.format(*month) for month in months):
             if folder.exists(current):
                 folder.move(current, f"_superseded/{delivery_id}/{current}")
-            if folder.exists(incoming):
-                folder.move(incoming, current)
+            folder.move(f"_incoming/{delivery_id}/{current}", current)
+        return months
 
 
 class RawTable:
@@ -100,6 +106,10 @@ class RawTable:
         return self._raw if months is None else self._raw.where(in_months(months))
 
 
+def _months_in(files: Table) -> list[Month]:
+    return sorted({Month(year, month) for year, month, _ in files.partitions()})
+
+
 def _copy_files(deliveries: DataFrame, root_uri: str) -> None:
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +118,7 @@ def _copy_files(deliveries: DataFrame, root_uri: str) -> None:
                 stem = re.sub(r"[^A-Za-z0-9-]", "_", delivery["file_name"].removesuffix(".parquet"))
                 name = f"{delivery['file_id']}_{stem[:_NAME_LIMIT]}.parquet"
                 with open_delivery(delivery) as content:
-                    layout = "standard" if has_standard_layout(pq.read_schema(content)) else "drifted"
-                    copy_to(content, f"{root_uri}/{month}/layout={layout}", name)
+                    copy_to(content, f"{root_uri}/{month}/layout={layout_of(pq.read_schema(content))}", name)
             yield batch.select(["file_id"])
 
     files = deliveries.select(*FILE_LABEL, "file_name", content_column(deliveries))

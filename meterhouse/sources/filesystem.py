@@ -9,16 +9,12 @@ class Folder:
     """A folder on a Hadoop file system. Its methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(path)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(root)
-
-    @property
-    def uri(self) -> str:
-        """The folder's full address, which means the same on every machine."""
-        return self._root.toString()
+        # The folder's full address, which means the same on every machine.
+        self.uri: str = self._root.toString()
 
     def exists(self, relative: str = ".") -> bool:
         return self._system.exists(self._resolve(relative))
@@ -35,9 +31,8 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a Hadoop glob pattern."""
-        uri = self.uri
-        matches = self._system.globStatus(self._path_class(f"{uri.translate(_GLOB_ESCAPES)}/{pattern}"))
-        return [match.getPath().toString()[len(uri) + 1 :] for match in matches or ()]
+        matches = self._system.globStatus(self._path_class(f"{self.uri.translate(_GLOB_ESCAPES)}/{pattern}"))
+        return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches or ()]
 
     def any_entry(self, relative: str) -> str | None:
         """The relative path of one entry of a subfolder, without listing all of them."""
@@ -45,10 +40,10 @@ class Folder:
         return f"{relative}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
     def move(self, source: str, target: str) -> None:
-        """Rename `source` to `target`, which must not exist."""
+        """Rename `source` to `target`, which must not exist and may be a full address on the same file system."""
         destination = self._resolve(target)
         if self._system.exists(destination):
-            raise FileExistsError(f"{self.uri}/{target}")
+            raise FileExistsError(destination.toString())
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._resolve(source), destination):
             raise OSError(f"Could not move {source} to {target} in {self.uri}")

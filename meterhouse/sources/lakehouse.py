@@ -7,11 +7,11 @@ from meterhouse.sources.attempt_log import AttemptLog
 from meterhouse.sources.bronze import Bronze, RawTable
 from meterhouse.sources.progress import Progress
 from meterhouse.sources.scratch import scratch_folder
-from meterhouse.sources.tables import MonthlyTable, PartitionedTable, Table
+from meterhouse.sources.tables import MonthlyTable, Table
 
 
 class Lakehouse:
-    """All layers under one root folder. Making the object writes nothing.
+    """All layers under one root folder. Making the object writes nothing; one job may write at a time.
 
     With `raw`, that table serves as Bronze, and nothing can be ingested.
     """
@@ -24,18 +24,22 @@ class Lakehouse:
         self.bronze = Bronze(spark, f"{root}/bronze") if raw is None else RawTable(raw)
 
         # Silver and quarantine are the two halves of one dataset, so that one pass over Bronze writes both.
-        self.cleaned = PartitionedTable(spark, f"{root}/cleaned", schemas.CLEANED, ("layer", *schemas.BATCH))
+        self.cleaned = Table(spark, f"{root}/cleaned", schemas.CLEANED, ("layer", *schemas.BATCH))
         self.silver = MonthlyTable(spark, f"{root}/cleaned/layer=silver", schemas.SILVER)
         self.quarantine = MonthlyTable(spark, f"{root}/cleaned/layer=quarantine", schemas.QUARANTINE)
 
         self.staging = MonthlyTable(spark, f"{root}/warehouse/stg_taxi_trips", schemas.STAGING)
         self.zone_seed = Table(spark, f"{root}/warehouse/zone_seed", schemas.ZONES)
         self.fact_trips = MonthlyTable(spark, f"{root}/warehouse/fact_trips", schemas.FACT_TRIPS)
+        self.pickup_dates = MonthlyTable(spark, f"{root}/warehouse/pickup_dates", schemas.PICKUP_DATES)
         self.dim_date = Table(spark, f"{root}/warehouse/dim_date", schemas.DIM_DATE)
         self.dim_zone = Table(spark, f"{root}/warehouse/dim_zone", schemas.ZONES)
         self.dim_payment = Table(spark, f"{root}/warehouse/dim_payment", schemas.DIM_PAYMENT)
         self.dim_vendor = Table(spark, f"{root}/warehouse/dim_vendor", schemas.DIM_VENDOR)
-        self.run_metrics = Table(spark, f"{root}/monitoring/run_metrics", schemas.RUN_METRICS)
+
+        self.backfills = Table(spark, f"{root}/monitoring/backfills", schemas.RUN | schemas.CLEANING_METRICS)
+        self.monthly_runs = Table(spark, f"{root}/monitoring/monthly_runs", schemas.RUN | schemas.MONTH_OUTCOMES)
+        self.test_results = Table(spark, f"{root}/monitoring/test_results", schemas.RUN | schemas.TEST_RESULTS)
 
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report for dashboards in place of its earlier content, and return the stored rows."""

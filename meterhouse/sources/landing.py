@@ -9,7 +9,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.months import Month
 from meterhouse.schemas import BATCH, TRIP, Columns, ddl
@@ -38,12 +39,6 @@ FOOTER = FILE_LABEL | {
 }
 _LISTING = BATCH | {"file_name": "string", "file_path": "string", "size_bytes": "bigint"}
 
-_FOOTER_LENGTH_BYTES = ", ".join(f"substring(file_bytes, {-back}, 1)" for back in (5, 6, 7, 8))
-_FOOTER_LENGTH = f"coalesce(try_cast(conv(hex(concat({_FOOTER_LENGTH_BYTES})), 16, 10) AS BIGINT), 0)"
-_FOOTER_BYTES = (
-    f"substring(file_bytes, -CAST(least({_FOOTER_LENGTH} + {TRAILER_BYTES}, length(file_bytes)) AS INT))"
-)
-
 
 def list_landing_folder(spark: SparkSession, path: str, months: Iterable[Month]) -> DataFrame:
     """The files now delivered for `months`: a month's published file and all in its `YYYY-MM` subfolder.
@@ -68,7 +63,7 @@ def list_landing_folder(spark: SparkSession, path: str, months: Iterable[Month])
     places = [(*month, str(month), month.file_name) for month in months]
     wanted = literal_table(spark, places, BATCH | {"subfolder": "string", "published_name": "string"})
     listing = materialize(wanted.mapInArrow(list_files, ddl(_LISTING)))
-    labelled = listing.selectExpr("xxhash64(batch_year, batch_month, file_name, file_path) AS file_id", "*")
+    labelled = listing.withColumn("file_id", F.xxhash64("file_path"))
     return labelled.repartition(spark.sparkContext.defaultParallelism, "file_id")
 
 
@@ -98,11 +93,17 @@ def read_footers(deliveries: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(describe, batch.to_pylist())), arrow_schema(FOOTER))
 
-    if content_column(deliveries) == "file_path":
-        content = ["size_bytes", "file_path"]
-    else:
-        content = ["coalesce(length(file_bytes), 0) AS size_bytes", f"{_FOOTER_BYTES} AS file_bytes"]
-    return deliveries.selectExpr(*FILE_LABEL, "file_name", *content).mapInArrow(describe_all, ddl(FOOTER))
+    content = content_column(deliveries)
+    if content == "file_bytes":
+        deliveries = deliveries.withColumns({"size_bytes": F.zeroifnull(F.length(content)), content: _footer(content)})
+    return deliveries.select(*FILE_LABEL, "file_name", "size_bytes", content).mapInArrow(describe_all, ddl(FOOTER))
+
+
+def _footer(content: str) -> Column:
+    """What `fetch_footer` gives, cut out in the JVM."""
+    highest_byte_first = F.concat(*(F.substring(content, -back, 1) for back in (5, 6, 7, 8)))
+    claimed = F.zeroifnull(F.conv(F.hex(highest_byte_first), 16, 10).try_cast("bigint")) + TRAILER_BYTES
+    return F.substr(content, -F.least(claimed, F.length(content)).cast("int"))
 
 
 def decode_trips(

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 
-from meterhouse.schemas import BRONZE_TRIP, DELIVERED_TRIP, SOURCE_NAMES, Columns
+from meterhouse.schemas import SOURCE_NAMES, Columns
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -77,19 +77,6 @@ def type_name(arrow_type: pa.DataType) -> str:
     return aliases.get(str(arrow_type), str(arrow_type))
 
 
-def has_standard_layout(schema: pa.Schema) -> bool:
-    """Whether Spark's own reader can read the file's trip columns with Bronze's declared schema."""
-    if len({name.lower() for name in schema.names}) < len(schema.names):
-        return False
-    types = dict(zip(schema.names, schema.types, strict=True))
-    return all(
-        name in types
-        and type_name(types[name]) in (DELIVERED_TRIP[name], BRONZE_TRIP[name])
-        and types[name] != pa.timestamp("ns")
-        for name in BRONZE_TRIP
-    )
-
-
 def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     """The same values in another type. Times keep their wall clock; what the type can't hold becomes null."""
     if pa.types.is_timestamp(values.type) and values.type.tz:

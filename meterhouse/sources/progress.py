@@ -30,6 +30,10 @@ class Progress:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def months(self) -> list[Month]:
+        """The months for which anything was recorded."""
+        return sorted(map(Month.parse, self._folder.glob("????-??")))
+
     def reached(self, month: Month) -> Stage:
         name = self._folder.read_text(str(month)) if self._folder.exists(str(month)) else ""
         return Stage.__members__.get(name, Stage.RAW)

@@ -1,10 +1,10 @@
 """Parquet tables with declared columns, replaced whole or partition by partition."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterhouse.months import Month, in_months
 from meterhouse.schemas import BATCH, Columns, ddl
@@ -13,6 +13,8 @@ from meterhouse.sources.filesystem import Folder
 # Values of a table's partition columns, from the first on. A shorter tuple means all partitions under it.
 Partition = tuple[int | str, ...]
 
+_COMPLETE = "_complete"
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few Python rows as a constant relation, whose size Spark knows and which needs no Python worker."""
@@ -20,13 +22,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Column
     return spark.createDataFrame(pa.table([pa.array(column) for column in values], list(columns)), ddl(columns))
 
 
-class _ParquetFolder:
-    """A folder of Parquet files with declared columns. While it is missing, it reads as empty."""
+class Table:
+    """A folder of Parquet files, with one subfolder per combination of its partition columns if it has any.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+    Only the declared columns are written, and partition columns are never null. While the folder is missing,
+    the table reads as empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Iterable[str] = ()):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self.partition_by = tuple(partition_by)
 
     @cached_property
     def folder(self) -> Folder:
@@ -36,53 +43,53 @@ class _ParquetFolder:
         """Make the table if it is absent."""
         self.folder.create()
 
-    def read(self) -> DataFrame:
-        return self._scan([self.path] if self.folder.exists() else [])
+    def partitions(self) -> list[Partition]:
+        """The stored partitions in order. Only folder names are read."""
+        pattern = self._subfolder(["*"] * len(self.partition_by))
+        return sorted(map(self._parse, self.folder.glob(pattern))) if self.partition_by else []
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. The files of the others are not even listed."""
+        if partitions is None:
+            paths = [self.path] if self.folder.exists() else []
+        else:
+            paths = [f"{self.path}/{subfolder}" for subfolder in self._stored(partitions)]
         if not paths:
             return literal_table(self.spark, [], self.columns)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.columns)
 
-
-class Table(_ParquetFolder):
-    """A table without partitions. Only the declared columns are written."""
-
-    def overwrite(self, rows: DataFrame) -> None:
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self.path)
-
     def append(self, rows: DataFrame) -> None:
-        rows.selectExpr(*self.columns).write.mode("append").parquet(self.path)
-
+        self._writer(rows).mode("append").parquet(self.path)
 
-class PartitionedTable(_ParquetFolder):
-    """A table with one subfolder per combination of its partition columns, which are never null."""
+    def prepare(self, rows: DataFrame, workspace: str) -> "Table":
+        """Write rows for `commit` to append, unless that was already done in this workspace.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Iterable[str]):
-        super().__init__(spark, path, columns)
-        self.partition_by = tuple(partition_by)
+        The workspace is a folder for this one append on the table's file system. With the same workspace, the
+        two steps can be stopped at any moment and tried again, and still append the rows exactly once.
+        """
+        prepared = Table(self.spark, workspace, self.columns, self.partition_by)
+        if not prepared.folder.exists(_COMPLETE):
+            prepared.overwrite(rows)
+            prepared.folder.write_text(_COMPLETE, "")
+        return prepared
 
-    def partitions(self, **fixed: int | str) -> list[Partition]:
-        """The stored partitions, or those with the given values. Only folder names are read."""
-        pattern = self._subfolder([fixed.get(name, "*") for name in self.partition_by])
-        return sorted(self._parse(subfolder) for subfolder in self.folder.glob(pattern))
+    def commit(self, prepared: "Table") -> None:
+        """Move the files that are still in the workspace of `prepare` into this table."""
+        for file in prepared.folder.glob("*/" * len(self.partition_by) + "*.parquet"):
+            prepared.folder.move(file, f"{self.folder.uri}/{file}")
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. The files of the others are not even listed."""
-        if partitions is None:
-            return super().read()
-        return self._scan([f"{self.path}/{subfolder}" for subfolder in self._stored(partitions)])
+    def overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for.
 
         Spark swaps them in only after every task has succeeded, so a failed write changes nothing.
         """
-        writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make `rows` the whole content of `partitions`, also of those that it has no row for.
 
         A dynamic overwrite passes over such a partition. That shows in an old file still being there, and
@@ -96,6 +103,9 @@ class PartitionedTable(_ParquetFolder):
                 no_rows = literal_table(self.spark, [], in_files)
                 Table(self.spark, f"{self.path}/{subfolder}", in_files).overwrite(no_rows)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
+
     def _stored(self, partitions: Iterable[Partition]) -> list[str]:
         return list(filter(self.folder.exists, sorted(set(map(self._subfolder, partitions)))))
 
@@ -107,7 +117,7 @@ class PartitionedTable(_ParquetFolder):
         return tuple(value if self.columns[name] == "string" else int(value) for name, value in levels)
 
 
-class MonthlyTable(PartitionedTable):
+class MonthlyTable(Table):
     """A table in folders by year and month, where a month is always replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
@@ -121,7 +131,6 @@ class MonthlyTable(PartitionedTable):
         """Replace all content. Unlike a plain overwrite, a failed write leaves the old rows in place."""
         super().replace(rows, self.months())
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Month]) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Month]) -> None:
         """Replace exactly these months; rows of any other month are not written."""
-        months = list(partitions)
-        super().replace(rows.where(in_months(months)), months)
+        super().replace(rows.where(in_months(partitions)), partitions)

@@ -1,44 +1,55 @@
 """Cleaning trips as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import judge_trips
-from meterhouse.functions.columns import named
-from meterhouse.schemas import BATCH, CLEANED, QUARANTINE, SILVER
-from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import PORTION, StreamingJob, with_portion_id
+from meterhouse.months import Month
+from meterhouse.schemas import BATCH
+from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.progress import Stage
+from meterhouse.sources.tables import Table
+from meterhouse.streaming.job import StreamingJob
 
-PORTION_COUNTS = PORTION | {"input_rows": "bigint", "kept_rows": "bigint", "rejected_rows": "bigint"}
+PORTION_COUNTS = {"portion_id": "bigint", "input_rows": "bigint", "kept_rows": "bigint", "rejected_rows": "bigint"}
 
 
 class TripCleaningStream(StreamingJob):
-    """Appends each portion's valid trips to Silver and the others to quarantine, and records their numbers."""
+    """Appends each portion's valid trips to Silver and the others to quarantine, and records their numbers.
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.cleaned = PartitionedTable(spark, f"{root}/cleaned", CLEANED | PORTION, ("layer", *BATCH, *PORTION))
-        self.silver = PartitionedTable(spark, f"{root}/cleaned/layer=silver", SILVER, BATCH)
-        self.quarantine = PartitionedTable(spark, f"{root}/cleaned/layer=quarantine", QUARANTINE, BATCH)
-        self.portion_counts = PartitionedTable(spark, f"{root}/portion_counts", PORTION_COUNTS, PORTION)
+    For the months that it feeds, it takes the place of ingesting and cleaning. They are marked as cleaned
+    whenever they grow, so `resume` carries them on to the fact table.
+    """
+
+    name = "clean_trips"
+
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake)
+        self.portion_counts = Table(self.spark, f"{lake.root}/monitoring/cleaned_portions", PORTION_COUNTS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return judge_trips(arrivals)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        self.cleaned.overwrite_partitions(with_portion_id(portion, portion_id))
-        counts = portion.selectExpr(
-            "count(*) AS input_rows",
-            "count_if(layer = 'silver') AS kept_rows",
-            "count_if(layer = 'quarantine') AS rejected_rows",
+        cleaned = self.lake.cleaned.prepare(portion, self.workspace(portion_id, "cleaned"))
+        counts = cleaned.read().agg(
+            F.lit(portion_id).cast("bigint").alias("portion_id"),
+            F.count("*").alias("input_rows"),
+            F.count_if(F.col("layer") == "silver").alias("kept_rows"),
+            F.count_if(F.col("layer") == "quarantine").alias("rejected_rows"),
         )
-        self.portion_counts.overwrite_partitions(with_portion_id(counts, portion_id))
+        counted = self.portion_counts.prepare(counts, self.workspace(portion_id, "counts"))
+
+        self.lake.cleaned.commit(cleaned)
+        self.portion_counts.commit(counted)
+        self.lake.progress.record({Month(year, month) for _, year, month in cleaned.partitions()}, Stage.CLEANED)
 
     def monthly_totals(self) -> DataFrame:
         """Per batch, the rows now in both layers, and the flagged rows and the revenue of Silver."""
-        totals = named(
-            silver_rows="count_if(layer = 'silver')",
-            suspicious_rows="count_if(is_suspicious)",
-            quarantined_rows="count_if(layer = 'quarantine')",
-            revenue="sum(total_amount) FILTER (WHERE layer = 'silver')",
+        batches, in_silver = self.lake.cleaned.read().groupBy(*BATCH), F.col("layer") == "silver"
+        return batches.agg(
+            F.count_if(in_silver).alias("silver_rows"),
+            F.count_if("is_suspicious").alias("suspicious_rows"),
+            F.count_if(~in_silver).alias("quarantined_rows"),
+            F.sum(F.when(in_silver, F.col("total_amount"))).alias("revenue"),
         )
-        return self.cleaned.read().groupBy(*BATCH).agg(*totals)

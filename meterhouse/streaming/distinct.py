@@ -1,14 +1,16 @@
 """Passing on each trip once, however often and however late it is sent again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.operators.joins import join_groups
+from meterhouse.functions.times import month_key
 from meterhouse.schemas import TRIP, TRIP_KEY
-from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import PORTION, StreamingJob, with_portion_id
+from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.tables import Table
+from meterhouse.streaming.job import StreamingJob
 
-SEEN_KEYS = {name: TRIP[name] for name in TRIP_KEY} | {"period": "int"} | PORTION
+SEEN_KEYS = {name: TRIP[name] for name in TRIP_KEY} | {"period": "int"}
 
 
 class DistinctTripStream(StreamingJob):
@@ -19,20 +21,21 @@ class DistinctTripStream(StreamingJob):
     and a portion is only compared with the months that it has trips in.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.output = PartitionedTable(spark, f"{root}/distinct_trips", SEEN_KEYS, ("period", *PORTION))
+    name = "distinct_trips"
+
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake)
+        self.output = Table(self.spark, f"{lake.root}/marts/{self.name}", SEEN_KEYS, ["period"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        period = "coalesce(year(pickup_date) * 100 + pickup_month, 0) AS period"
-        return valid_trips(arrivals).selectExpr(*TRIP_KEY, period)
+        return valid_trips(arrivals).select(*TRIP_KEY, F.zeroifnull(month_key("pickup_date")).alias("period"))
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        periods = [tuple(row) for row in portion.select("period").distinct().collect()]
-        seen = self.output.read(periods).where(f"portion_id < {portion_id}").drop("portion_id")
-        first_seen = join_groups(portion.distinct(), seen, portion.columns, "left_anti")
-        self.output.overwrite_partitions(with_portion_id(first_seen, portion_id))
+        seen = self.output.read(portion.select("period").distinct().collect())
+        both = seen.withColumn("is_new", F.lit(False)).union(portion.withColumn("is_new", F.lit(True)))
+        first_seen = both.groupBy(*SEEN_KEYS).agg(F.every("is_new").alias("is_new")).where("is_new")
+        self.output.commit(self.output.prepare(first_seen, self.workspace(portion_id, "keys")))
 
     def read(self) -> DataFrame:
         """All keys passed on so far."""
-        return self.output.read().select(*TRIP_KEY)
+        return self.output.read().drop("period")

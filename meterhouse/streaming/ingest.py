@@ -1,14 +1,17 @@
 """Gating delivered files one by one as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.ingestion.gate import OK, judge_files
-from meterhouse.operators.monthly_figures import MonthlyFigures
-from meterhouse.schemas import LANDING_FILES
-from meterhouse.sources.bronze import Bronze
+from meterhouse.months import count_by_month, months_of
+from meterhouse.operators.joins import side_by_side
+from meterhouse.schemas import BATCH, LANDING_FILES
+from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.landing import FILE_LABEL, read_footers
-from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import PORTION, StreamingJob, with_portion_id
+from meterhouse.sources.progress import Stage
+from meterhouse.sources.tables import Table
+from meterhouse.streaming.job import StreamingJob
 
 FILE_LOG = FILE_LABEL | {"file_name": "string", "verdict": "string", "reason": "string", "row_count": "bigint"}
 
@@ -17,22 +20,25 @@ class FileIngestStream(StreamingJob):
     """Logs the gate's verdict on every arriving file, and adds the accepted ones to Bronze.
 
     Unlike the monthly ingest, each file stands alone: a broken one holds up neither its month nor the stream.
+    A month that gains a file is marked as raw, so `resume` cleans and loads it again.
     """
 
+    name = "ingest_files"
     arriving_columns = LANDING_FILES
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.bronze = Bronze(spark, f"{root}/bronze")
-        self.file_log = PartitionedTable(spark, f"{root}/file_log", FILE_LOG | PORTION, PORTION)
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake)
+        self.file_log = Table(self.spark, f"{lake.root}/monitoring/file_log", FILE_LOG)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        self.file_log.overwrite_partitions(with_portion_id(judge_files(read_footers(portion)), portion_id))
-        rejected = self.file_log.read([(portion_id,)]).where(f"verdict != '{OK}'")
-        self.bronze.add(portion.join(rejected, "file_id", "left_anti"))
+        verdicts = self.file_log.prepare(judge_files(read_footers(portion)), self.workspace(portion_id, "verdicts"))
+        accepted = verdicts.read().where(F.col("verdict") == OK)
+        self.lake.bronze.add(portion.join(accepted, "file_id", "left_semi"))
+        self.lake.progress.step_back(months_of(accepted), Stage.RAW)
+        self.file_log.commit(verdicts)
 
     def monthly_totals(self) -> DataFrame:
         """Per batch, the files accepted and rejected so far and the rows now in Bronze."""
-        verdicts = {"accepted_files": f"verdict = '{OK}'", "rejected_files": f"verdict != '{OK}'"}
-        figures = MonthlyFigures(self.spark).add(self.file_log.read(), verdicts)
-        return figures.add(self.bronze.read(), {"bronze_rows": "true"}).table()
+        batches, is_ok = self.file_log.read().groupBy(*BATCH), F.col("verdict") == OK
+        files = batches.agg(F.count_if(is_ok).alias("accepted_files"), F.count_if(~is_ok).alias("rejected_files"))
+        return side_by_side(BATCH, files, count_by_month(self.lake.bronze.read(), "bronze_rows")).fillna(0)

@@ -2,30 +2,30 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.schemas import RAW_TRIPS, Columns, ddl
-
-PORTION = {"portion_id": "bigint"}
+from meterhouse.sources.lakehouse import Lakehouse
 
 
 class StreamingJob(ABC):
-    """A stream from the files that arrive in an inbox to tables under `root`, which must be shared storage.
+    """A stream from the files that arrive in an inbox to tables of a lakehouse.
 
-    The checkpoint under `root` remembers which files made up each portion. After a stop, Spark hands an
-    unfinished portion over again with the same id and rows. Every job stores a portion's output under that
-    id, so the second try overwrites the first and no row is lost or doubled.
+    The job's checkpoint remembers which files made up each portion. After a stop, Spark hands an unfinished
+    portion over again with the same id and rows, and every job stores it so that no row is lost or doubled.
 
     There are no watermarks: monthly files arrive weeks late, and no trip may be dropped for that.
     """
 
+    name: str
     arriving_columns: Columns = RAW_TRIPS
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, lake: Lakehouse):
+        self.lake = lake
+        self.spark = lake.spark
+        self.home = f"{lake.root}/streams/{self.name}"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
@@ -35,22 +35,24 @@ class StreamingJob(ABC):
     def store(self, portion: DataFrame, portion_id: int) -> None:
         """Write one portion of the transformed stream. Doing so twice must change nothing."""
 
+    def workspace(self, portion_id: int, output: str) -> str:
+        """The folder in which a portion's rows for one output are prepared."""
+        return f"{self.home}/portions/{portion_id}/{output}"
+
     def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Look for new files `every` so often, like `"1 minute"`; without it, take what is there and stop.
 
         `max_files` bounds the size of a portion. Files must appear in the inbox whole, for instance by rename.
         """
-        reader = self.spark.readStream.schema(ddl(self.arriving_columns)).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(ddl(self.arriving_columns))
+        # A moved file keeps its time, and by default Spark passes over files a week older than the newest.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self.transform(reader.parquet(inbox)).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").foreachBatch(self.store).start()
+        return writer.option("checkpointLocation", f"{self.home}/checkpoint").foreachBatch(self.store).start()
 
     def catch_up(self, inbox: str, max_files: int | None = None) -> None:
         """Process all files that have arrived since the last run."""
         self.start(inbox, max_files=max_files).awaitTermination()
-
-
-def with_portion_id(rows: DataFrame, portion_id: int) -> DataFrame:
-    return rows.selectExpr("*", f"{portion_id}L AS portion_id")

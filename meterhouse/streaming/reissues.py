@@ -1,46 +1,49 @@
-"""Keeping a staging table current from a stream of republished months."""
+"""Keeping the staging table current from a stream of republished months."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
-from meterhouse.operators.monthly_figures import MonthlyFigures
-from meterhouse.schemas import BATCH, REISSUED_TRIPS, STAGING
-from meterhouse.sources.tables import MonthlyTable, PartitionedTable, literal_table
-from meterhouse.streaming.job import PORTION, StreamingJob, with_portion_id
+from meterhouse.plans.reissues import Issues, issue_table
+from meterhouse.schemas import BATCH, REISSUED_TRIPS
+from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.progress import Stage
+from meterhouse.sources.tables import Table
+from meterhouse.streaming.job import StreamingJob
+from meterhouse.warehouse.staging import describe_batches
 
 
 class ReissueStream(StreamingJob):
     """Makes each month of the staging table the valid rows received so far of its highest issue.
 
     An issue may be spread over portions and may arrive after a newer one. All rows are therefore first filed
-    by month and issue, and a month is staged again whenever a portion adds to its newest issue.
+    by month and issue, and a month is staged again whenever a portion adds to its newest issue. It is then
+    marked as loaded, so `resume` refreshes it in the fact table.
     """
 
+    name = "replace_batches"
     arriving_columns = REISSUED_TRIPS
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        folders = (*BATCH, "issue_no", *PORTION)
-        self.received = PartitionedTable(spark, f"{root}/received", REISSUED_TRIPS | PORTION, folders)
-        self.staging = MonthlyTable(spark, f"{root}/stg_taxi_trips", STAGING)
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake)
+        self.received = Table(self.spark, f"{self.home}/received", REISSUED_TRIPS, (*BATCH, "issue_no"))
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        self.received.overwrite_partitions(with_portion_id(portion, portion_id))
-        arrived = {partition[:-1] for partition in self.received.partitions(portion_id=portion_id)}
-        grown = {month: number for month, number in self.newest_issues().items() if (*month, number) in arrived}
-        if grown:
+        filed = self.received.prepare(portion, self.workspace(portion_id, "received"))
+        self.received.commit(filed)
+
+        arrived = filed.partitions()
+        if grown := {month: number for month, number in self.newest_issues().items() if (*month, number) in arrived}:
             rows = self.received.read([(*month, number) for month, number in grown.items()])
-            self.staging.replace(valid_trips(rows), grown)
+            self.lake.staging.replace(valid_trips(rows), grown)
+            self.lake.progress.record(grown, Stage.LOADED)
 
-    def newest_issues(self) -> dict[Month, int]:
+    def newest_issues(self) -> Issues:
         """The highest issue seen for each month, whether or not it has a valid row."""
-        return {Month(year, month): number for year, month, number, _ in sorted(self.received.partitions())}
+        return {Month(year, month): number for year, month, number in self.received.partitions()}
 
     def monthly_totals(self) -> DataFrame:
-        """Per batch, its newest issue and the rows and revenue now staged."""
+        """Per republished batch, its newest issue and the rows and revenue now staged."""
         issues = self.newest_issues()
-        rows = [(*month, number) for month, number in issues.items()]
-        staged = MonthlyFigures(self.spark, issues)
-        staged.add(self.staging.read(), {"staged_rows": "true"}, {"revenue": "total_amount"})
-        return literal_table(self.spark, rows, BATCH | {"issue_no": "int"}).join(staged.table(), list(BATCH))
+        staged = issue_table(self.spark, issues).join(describe_batches(self.lake.staging, issues), list(BATCH))
+        return staged.selectExpr(*BATCH, "issue_no", "rows_loaded AS staged_rows", "revenue")

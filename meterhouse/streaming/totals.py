@@ -1,74 +1,79 @@
 """Stored tables of running totals that late trips still update."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.functions.columns import named
-from meterhouse.functions.times import hour_start
-from meterhouse.operators.joins import lookup
-from meterhouse.reports.demand import HAS_PICKUP
+from meterhouse.functions.columns import all_present
+from meterhouse.functions.times import hour_start, month_key
+from meterhouse.operators.joins import join_groups, lookup
 from meterhouse.reports.measures import measures
-from meterhouse.schemas import Columns
-from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import PORTION, StreamingJob, with_portion_id
+from meterhouse.schemas import PICKUP, Columns
+from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.tables import Table
+from meterhouse.streaming.job import StreamingJob
 
 
 class RunningTotals(StreamingJob):
-    """A streaming aggregation whose changed rows are inserted into or updated in a table filed by month.
+    """A streaming aggregation whose changed rows are inserted into or updated in a mart filed by month.
 
-    Spark's state store holds the totals, one row per key, and emits those that a portion changed. They go to
-    a journal first. The months they touch are then rewritten from the journal's newest row per key, so even
-    a stop in the middle of that rewrite is repaired when the portion is replayed.
+    Spark's state store holds one row per key, which grows with the calendar and not with the trips, and emits
+    those that a portion changed. Only their months are rewritten. The new content of these is stored as a
+    draft first, so that even a stop in the middle of the rewrite is repaired when the portion is replayed.
     """
 
     output_mode = "update"
 
-    # The first key is a date or time, by whose month the table is filed.
+    # The first key is a date or time, by whose month the mart is filed.
     keys: Columns
     totals: Columns
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake)
         columns = {**self.keys, **self.totals, "period": "int"}
-        self.journal = PartitionedTable(spark, f"{root}/journal", columns | PORTION, ("period", *PORTION))
-        self.table = PartitionedTable(spark, f"{root}/totals", columns, ("period",))
+        self.mart = Table(self.spark, f"{lake.root}/marts/{self.name}", columns, ["period"])
+        self._draft = Table(self.spark, f"{self.home}/draft", columns)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        time = next(iter(self.keys))
-        changes = portion.selectExpr("*", f"year({time}) * 100 + month({time}) AS period")
-        self.journal.overwrite_partitions(with_portion_id(changes.repartition("period"), portion_id))
-
-        touched = [partition[:1] for partition in self.journal.partitions(portion_id=portion_id)]
-        if touched:
-            newest = named(**{name: f"max_by({name}, portion_id)" for name in self.totals})
-            versions = self.journal.read(touched).groupBy(*self.keys, "period")
-            self.table.overwrite_partitions(versions.agg(*newest).hint("rebalance", "period"))
+        changes = portion.withColumn("period", month_key(next(iter(self.keys)))).persist()
+        try:
+            # Spark needs every portion evaluated, replayed or not, to commit its state.
+            periods = changes.select("period").distinct().collect()
+            drafted = f"_portion_{portion_id}"
+            if not self._draft.folder.exists(drafted):
+                unchanged = join_groups(self.mart.read(periods), changes.select(*self.keys), self.keys, "left_anti")
+                self._draft.overwrite(unchanged.unionByName(changes).hint("rebalance", "period"))
+                self._draft.folder.write_text(drafted, "")
+        finally:
+            changes.unpersist()
+        self.mart.overwrite_partitions(self._draft.read())
 
     def read(self) -> DataFrame:
         """The totals as they now stand."""
-        return self.table.read().drop("period")
+        return self.mart.read().drop("period")
 
 
 class DailyRevenueStream(RunningTotals):
     """Trips, revenue and tips per pickup date and payment type."""
 
+    name = "daily_revenue"
     keys = {"pickup_date": "date", "payment_type": "bigint"}
     totals = {"trips": "bigint", "revenue": "double", "tips": "double"}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return valid_trips(arrivals).where(HAS_PICKUP).groupBy(*self.keys).agg(*measures(*self.totals))
+        return valid_trips(arrivals).where(F.isnotnull(PICKUP)).groupBy(*self.keys).agg(*measures(*self.totals))
 
 
 class HourlyZoneDemandStream(RunningTotals):
     """Pickups and revenue per clock hour and pickup zone."""
 
+    name = "hourly_zone_demand"
     keys = {"hour_start": "timestamp_ntz", "pulocationid": "bigint"}
     totals = {"trips": "bigint", "revenue": "double"}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        located = valid_trips(arrivals).where(f"{HAS_PICKUP} AND pulocationid IS NOT NULL")
-        hours = located.groupBy(*named(hour_start=hour_start("tpep_pickup_datetime")), "pulocationid")
-        return hours.agg(*measures(*self.totals))
+        located = valid_trips(arrivals).where(all_present([PICKUP, "pulocationid"]))
+        return located.groupBy(hour_start(PICKUP).alias("hour_start"), "pulocationid").agg(*measures(*self.totals))
 
     def with_boroughs(self, zones: DataFrame) -> DataFrame:
         """The totals with each zone's borough, looked up on reading so that a new zone list applies at once."""

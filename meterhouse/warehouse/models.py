@@ -1,6 +1,7 @@
 """The warehouse's models: staged and enriched trips, the trip fact table and its dimensions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.functions.times import date_key, is_weekend
@@ -28,14 +29,16 @@ VENDORS = {
 # The date dimension reaches this many days beyond the first and the last pickup.
 CALENDAR_MARGIN_DAYS = 3
 
-# Providers send no trip id, so one is made from the fields that tell trips apart.
-TRIP_ID = surrogate_key({name: TRIP[name] for name in TRIP_KEY})
+
+def trip_id() -> Column:
+    """Providers send no trip id, so one is made from the fields that tell trips apart."""
+    return surrogate_key({name: TRIP[name] for name in TRIP_KEY})
 
 
 def stg_trips(staging: DataFrame) -> DataFrame:
     """The staging table under warehouse names, with a `trip_id`. Trips whose ids collide are all kept."""
-    return staging.selectExpr(
-        f"{TRIP_ID} AS trip_id",
+    return staging.withColumn("trip_id", trip_id()).selectExpr(
+        "trip_id",
         "vendorid AS vendor_id",
         "tpep_pickup_datetime AS pickup_datetime",
         "tpep_dropoff_datetime AS dropoff_datetime",
@@ -71,12 +74,12 @@ def fact_trips(staged: DataFrame) -> DataFrame:
 
     No join is needed: `dim_date` covers every pickup date, so the date key can be computed.
     """
-    return staged.selectExpr(
+    return staged.withColumn("pickup_date_key", date_key("pickup_date")).selectExpr(
         "trip_id",
         "vendor_id",
         "pickup_datetime",
         "dropoff_datetime",
-        f"{date_key('pickup_date')} AS pickup_date_key",
+        "pickup_date_key",
         "pickup_location_id AS pickup_zone_id",
         "dropoff_location_id AS dropoff_zone_id",
         "payment_type AS payment_type_id",
@@ -88,20 +91,20 @@ def fact_trips(staged: DataFrame) -> DataFrame:
 
 def dim_date(trips: DataFrame) -> DataFrame:
     """A gap-free calendar around the trips' pickup dates. `week` is the ISO week."""
-    first = f"date_sub(min(pickup_date), {CALENDAR_MARGIN_DAYS})"
-    last = f"date_add(max(pickup_date), {CALENDAR_MARGIN_DAYS})"
-    days = trips.selectExpr(f"sequence({first}, {last}) AS days").selectExpr("explode(days) AS full_date")
-    return days.selectExpr(
-        f"{date_key('full_date')} AS date_key",
+    first = F.date_sub(F.min("pickup_date"), CALENDAR_MARGIN_DAYS)
+    last = F.date_add(F.max("pickup_date"), CALENDAR_MARGIN_DAYS)
+    days = trips.agg(F.sequence(first, last).alias("days")).select(F.explode("days").alias("full_date"))
+    return days.select(
+        date_key("full_date").alias("date_key"),
         "full_date",
-        "year(full_date) AS year",
-        "quarter(full_date) AS quarter",
-        "month(full_date) AS month",
-        "date_format(full_date, 'MMMM') AS month_name",
-        "weekofyear(full_date) AS week",
-        "dayofmonth(full_date) AS day",
-        "date_format(full_date, 'EEEE') AS day_name",
-        f"{is_weekend('full_date')} AS is_weekend",
+        F.year("full_date").alias("year"),
+        F.quarter("full_date").alias("quarter"),
+        F.month("full_date").alias("month"),
+        F.date_format("full_date", "MMMM").alias("month_name"),
+        F.weekofyear("full_date").alias("week"),
+        F.dayofmonth("full_date").alias("day"),
+        F.date_format("full_date", "EEEE").alias("day_name"),
+        is_weekend("full_date").alias("is_weekend"),
     )
 
 

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.queries import read_valid_trips
+from meterhouse.cleaning.trips import valid_trips
 from meterhouse.concurrency import run_together
-from meterhouse.operators.monthly_figures import MonthlyFigures
+from meterhouse.months import months_of
 from meterhouse.schemas import STAGING
 from meterhouse.sources.bulk_csv import read_bulk_csv, write_bulk_csv
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
 from meterhouse.sources.scratch import scratch_folder
-from meterhouse.warehouse import data_tests, models, staging, star_schema, usage
+from meterhouse.sources.zone_csv import parse_zones
+from meterhouse.warehouse import data_tests, models, staging, star_schema, usage, zone_editions
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +29,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.load_months(lake, months)
     if months:
         staging.load_month(lake, *months[-1])
-    counts = {
-        "rows_loaded": "true",
-        "suspicious_rows": "is_suspicious",
-        "null_passenger_rows": "passenger_count IS NULL",
-    }
-    return MonthlyFigures(spark, months).add(lake.staging.read(), counts, {"revenue": "total_amount"}).table()
+    return staging.describe_batches(lake.staging, months)
 
 
 def export_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +46,12 @@ def seed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.zone_seed.read()
 
 
+def zone_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the next edition of the zone list would change, and how many trips that touches."""
+    edition = parse_zones(read_input(spark, data_dir, "zone_csv_lines"))
+    return zone_editions.zone_list_changes(read_valid_trips(spark, data_dir), read_zones(spark, data_dir), edition)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staging table and the zone list, build all models from them, and describe what was built."""
     lake = scratch_lakehouse(spark)
@@ -118,7 +121,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that break the fact table's grain of one row per trip."""
-    return data_tests.repeated_trip_ids(stg_trips(spark, data_dir))
+    raw = read_input(spark, data_dir, "raw_trips")
+    return data_tests.repeated_trip_ids(valid_trips(raw), months_of(raw))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """How much each documented code of a dimension is used, including the codes that no trip has."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import INVALID
-from meterhouse.functions.columns import named
+from meterhouse.cleaning.trips import is_valid
 from meterhouse.operators.joins import lookup
 from meterhouse.schemas import BATCH
 from meterhouse.warehouse.models import VENDORS
@@ -17,13 +17,13 @@ def payment_usage(dim_payment: DataFrame, trips: DataFrame) -> DataFrame:
 
 def vendor_usage(dim_vendor: DataFrame, raw: DataFrame) -> DataFrame:
     """For every batch of `raw` and every documented vendor, its valid trips and share of all valid trips."""
-    own_trips = ", ".join(f"{code}, count_if(is_valid AND vendorid = {code})" for code in VENDORS)
-    batches = (
-        raw.selectExpr(*BATCH, "vendorid", f"{INVALID.no_hit} AS is_valid")
+    own_trips = [F.count_if(F.col("is_valid") & (F.col("vendorid") == code)) for code in VENDORS]
+    by_vendor = F.map_from_arrays(F.lit(list(VENDORS)), F.array(*own_trips))
+    return (
+        raw.withColumn("is_valid", is_valid())
         .groupBy(*BATCH)
-        .agg(*named(by_vendor=f"map({own_trips})", batch_trips="count_if(is_valid)"))
-    )
-    usage = batches.selectExpr("*", "explode(by_vendor) AS (vendor_id, trips)")
-    return lookup(usage, "vendor_id", dim_vendor, "vendor_id", vendor_name="vendor_name").selectExpr(
-        *BATCH, "vendor_id", "vendor_name", "trips", "try_divide(trips, batch_trips) AS trip_share"
+        .agg(by_vendor.alias("by_vendor"), F.count_if("is_valid").alias("batch_trips"))
+        .select("*", F.explode("by_vendor").alias("vendor_id", "trips"))
+        .join(dim_vendor, "vendor_id")
+        .select(*BATCH, "vendor_id", "vendor_name", "trips", F.try_divide("trips", "batch_trips").alias("trip_share"))
     )

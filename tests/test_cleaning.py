@@ -6,6 +6,8 @@ import pytest
 
 from meterhouse.cleaning import queries
 from meterhouse.cleaning.clean import RowsLostError, clean_month, clean_months
+from meterhouse.cleaning.repeats import net_revenue_bridge
+from meterhouse.cleaning.strays import recoverable_trips
 from meterhouse.cleaning.trips import SUSPICIOUS, UNEXPECTED_NULLS, judge_trips, valid_trips
 from meterhouse.months import Month
 from tests.support import NOON, assert_rows, data_files, frame, trip, tuples
@@ -24,11 +26,13 @@ def judged(spark, rows, *columns):
     [
         ((2026, 6), datetime(2026, 5, 29), datetime(2026, 7, 4)),
         ((2025, 12), datetime(2025, 11, 28), datetime(2026, 1, 4)),
+        ((1969, 11), datetime(1969, 10, 29), datetime(1969, 12, 4)),
         ((2024, 3), datetime(2024, 2, 27), datetime(2024, 4, 4)),
     ],
 )
 def test_the_window_reaches_three_whole_days_beyond_the_month(spark, batch, opens, closes):
-    rows = [trip(time, batch_year=batch[0], batch_month=batch[1]) for time in (opens - TICK, opens, closes - TICK, closes)]
+    edges = (opens - TICK, opens, closes - TICK, closes)
+    rows = [trip(time, batch_year=batch[0], batch_month=batch[1]) for time in edges]
     assert judged(spark, rows, "rejection_reason") == [(OUTSIDE,), (None,), (None,), (OUTSIDE,)]
 
 
@@ -66,7 +70,7 @@ def test_unexpected_nulls_can_be_made_suspicious(spark):
 
 def test_cleaning_a_month_reports_its_counts_and_stamps_the_quarantine(spark, lake):
     rows = [trip(), trip(), trip(passenger_count=0.0), trip(fare_amount=-1.0), trip(datetime(2026, 5, 5))]
-    lake.bronze.store(frame(spark, rows), [MAY, JUNE])
+    lake.bronze.store(frame(spark, rows))
     started = datetime.now(UTC)
     assert_rows(clean_month(lake, 2026, 6), [(*JUNE, 4, 3, 1, 1, 0.25, True)])
     assert lake.silver.months() == [JUNE]
@@ -76,11 +80,11 @@ def test_cleaning_a_month_reports_its_counts_and_stamps_the_quarantine(spark, la
 
 def test_cleaning_again_replaces_only_that_month_even_where_a_layer_becomes_empty(spark, lake):
     rows = [trip(), trip(fare_amount=-1.0), trip(datetime(2026, 5, 5)), trip(datetime(2026, 5, 5), minutes=-1)]
-    lake.bronze.store(frame(spark, rows), [MAY, JUNE])
+    lake.bronze.store(frame(spark, rows))
     clean_months(lake, [MAY, JUNE])
     of_may = {name for name in data_files(lake.cleaned.path) if "batch_month=5" in name}
 
-    lake.bronze.store(frame(spark, [trip(), trip()]), [JUNE])
+    lake.bronze.store(frame(spark, [trip(), trip()]))
     for _ in range(2):
         clean_month(lake, 2026, 6)
         counts = lake.cleaned.read().groupBy("layer", "batch_month").count()
@@ -89,13 +93,28 @@ def test_cleaning_again_replaces_only_that_month_even_where_a_layer_becomes_empt
 
 
 def test_cleaning_fails_when_the_stored_layers_do_not_add_up(spark, lake, monkeypatch):
-    lake.bronze.store(frame(spark, [trip(), trip(fare_amount=-1.0)]), [JUNE])
+    lake.bronze.store(frame(spark, [trip(), trip(fare_amount=-1.0)]))
     write = lake.cleaned.overwrite_partitions
     monkeypatch.setattr(lake.cleaned, "overwrite_partitions", lambda rows: write(rows.where("layer = 'silver'")))
     with pytest.raises(RowsLostError):
         clean_month(lake, 2026, 6)
 
 
+def test_a_stray_is_recoverable_only_if_it_is_sound_and_its_own_month_lacks_it(spark):
+    in_may = datetime(2026, 5, 5)
+    missing = trip(in_may, minutes=7, vendorid=None)
+    strays = [missing, missing, trip(in_may, tip_amount=2.0), trip(in_may, minutes=-1), trip(datetime(2009, 1, 1))]
+    raw = frame(spark, [trip(in_may), *(row | {"batch_year": 2026, "batch_month": 6} for row in strays)])
+    assert_rows(recoverable_trips(raw), tuples(valid_trips(frame(spark, [missing]))))
+
+
+def test_net_revenue_counts_a_resent_charge_once_and_a_reversed_one_not_at_all(spark):
+    resent, unrecognised = [trip(total_amount=1.0)] * 3, [trip(total_amount=10.0, vendorid=None)] * 2
+    taken_back = [trip(total_amount=amount) for amount in (100.0, 100.0, -100.0, -7.0)]
+    bridge = net_revenue_bridge(frame(spark, [*resent, *unrecognised, *taken_back]))
+    assert_rows(bridge, [(*JUNE, 223.0, 102.0, 100.0, 21.0)])
+
+
 def test_clipped_fare_bounds_equal_clipping_the_fares_one_by_one(spark, medium_data):
     fares_by_code = {}
     for code, fare in tuples(queries.read_valid_trips(spark, medium_data).select("ratecodeid", "fare_amount")):

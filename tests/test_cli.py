@@ -1,6 +1,7 @@
 import pytest
 
 from meterhouse import cli
+from meterhouse.sources.lakehouse import Lakehouse
 from tests.support import delivered_table, frame, parquet_bytes, trip
 
 
@@ -12,8 +13,10 @@ def command(spark, tmp_path, monkeypatch):
 
 @pytest.fixture
 def inputs(tmp_path):
-    (tmp_path / "yellow_tripdata_2026-06.parquet").write_bytes(parquet_bytes(delivered_table([trip(), trip(minutes=-1)])))
-    (tmp_path / "zones.csv").write_text('"LocationID","Borough","Zone","service_zone"\r\n1,N,"Pier, East",C\r\n2,S,Hill,C\r\n')
+    delivered = delivered_table([trip(), trip(minutes=-1)])
+    (tmp_path / "yellow_tripdata_2026-06.parquet").write_bytes(parquet_bytes(delivered))
+    zone_lines = ['"LocationID","Borough","Zone","service_zone"', '1,N,"Pier, East",C', "2,S,Hill,C", ""]
+    (tmp_path / "zones.csv").write_text("\r\n".join(zone_lines))
     return tmp_path
 
 
@@ -23,6 +26,7 @@ def test_a_run_succeeds_and_its_warehouse_can_be_queried(command, inputs, capsys
         ("sql", "SELECT pickup_zone_name FROM int_trip_enriched"): "Pier, East",
         ("report", "top_zones"): "Hill",
         ("history", "2026-06"): "success",
+        ("audit", "2026-05", "2026-06"): "true",
         ("pending", "2026-05", "2026-06"): "yellow_tripdata_2026-05.parquet",
         ("backfill", "2026-01", "2026-12"): "0.5",
     }
@@ -44,7 +48,7 @@ def test_stages_run_one_by_one_and_the_status_tells_when_to_stop(command, inputs
 def test_a_stream_catches_up_and_stops(spark, command, tmp_path):
     frame(spark, [trip(), trip()]).write.parquet(str(tmp_path / "inbox"))
     assert command("stream", "distinct_trips", "--inbox", tmp_path / "inbox", "--max-files", 1) == 0
-    assert cli.STREAMS["distinct_trips"](spark, f"{tmp_path}/lake/streams/distinct_trips").read().count() == 1
+    assert cli.STREAMS["distinct_trips"](Lakehouse(spark, f"{tmp_path}/lake")).read().count() == 1
 
 
 @pytest.mark.parametrize("words", [["clean"], ["clean", "2026-13"], ["clean", "2026"]])

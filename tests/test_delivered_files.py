@@ -99,7 +99,8 @@ def test_the_inventory_of_the_landing_table(spark, small_data):
 
 def test_the_verdicts_on_the_landing_table(spark, small_data):
     expected = [
-        (f.file_id, f.verdict, len(f.trips), ",".join(f.missing), ",".join(f.extra)) for f in delivered_files(small_data)
+        (f.file_id, f.verdict, len(f.trips), ",".join(f.missing), ",".join(f.extra))
+        for f in delivered_files(small_data)
     ]
     assert_rows(queries.schema_gate(spark, small_data), expected)
 
@@ -109,7 +110,8 @@ def test_the_drift_in_the_landing_table(spark, small_data):
     for batch, delivered in files_by_month(small_data).items():
         readable, drifts = [file for file in delivered if file.table is not None], Counter()
         for file in readable:
-            other_type = [f.name for f in file.table.schema if f.name in usual.names and f.type != usual.field(f.name).type]
+            known = [field for field in file.table.schema if field.name in usual.names]
+            other_type = [field.name for field in known if field.type != usual.field(field.name).type]
             for kind, names in {"missing": file.missing, "extra": file.extra, "retyped": other_type}.items():
                 drifts.update((name, kind) for name in names)
         expected += [(*batch, *drift, count, len(readable)) for drift, count in drifts.items()]
@@ -120,7 +122,7 @@ def test_the_trips_in_the_landing_table(spark, small_data):
     expected = [(f.file_id, *f.batch, *row.values()) for f in delivered_files(small_data) for row in f.trips]
     types = ["bigint", "int", "int", *TRIP.values()]
     as_declared = [
-        [float(value) if kind == "double" and value is not None else value for kind, value in zip(types, row, strict=True)]
+        [float(v) if kind == "double" and v is not None else v for kind, v in zip(types, row, strict=True)]
         for row in expected
     ]
     assert_rows(queries.read_drifted_files(spark, small_data), as_declared, tolerance=0)
@@ -131,6 +133,7 @@ def test_the_labels_in_the_landing_table(spark, small_data):
     for file in delivered_files(small_data):
         pickups = sorted(filter(None, (row["tpep_pickup_datetime"] for row in file.trips)))
         for month, count in Counter((time.year, time.month) for time in pickups).most_common(1):
-            expected.append((file.file_id, *file.batch, len(pickups), *month, count / len(pickups), month != file.batch))
+            share = count / len(pickups)
+            expected.append((file.file_id, *file.batch, len(pickups), *month, share, month != file.batch))
     assert any(row[-1] for row in expected)
     assert_rows(queries.file_month_mismatch(spark, small_data), expected)

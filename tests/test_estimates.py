@@ -9,7 +9,7 @@ import numpy as np
 from meterhouse.cleaning.queries import read_valid_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.profiling import queries as profiling
-from meterhouse.profiling.trips import approx_distinct_counts
+from meterhouse.profiling.trips import AMOUNT_COLUMNS, approx_distinct_counts
 from meterhouse.reports import queries as reports
 from meterhouse.schemas import BATCH, ROUTE, TRIP_KEY
 from meterhouse.sources.inputs import read_input
@@ -34,10 +34,10 @@ def minutes_by_route(spark, data_dir):
 
 
 def test_approximate_column_quantiles_are_within_a_thousandth_in_rank(spark, large_data):
-    raw = read_input(spark, large_data, "raw_trips").select(*BATCH, *profiling.AMOUNT_COLUMNS).toArrow().to_pandas()
+    raw = read_input(spark, large_data, "raw_trips").select(*BATCH, *AMOUNT_COLUMNS).toArrow().to_pandas()
     months = dict(list(raw.groupby(list(BATCH))))
     profile = tuples(profiling.approx_numeric_profile(spark, large_data))
-    assert len(profile) == len(months) * len(profiling.AMOUNT_COLUMNS)
+    assert len(profile) == len(months) * len(AMOUNT_COLUMNS)
     for year, month, column, count, *estimates in profile:
         values = months[year, month][column].dropna()
         assert count == len(values)

@@ -5,11 +5,12 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import labels_where, text_literal
+from meterhouse.functions.columns import labels_where
 from meterhouse.functions.keys import plain_decimal, row_hash, surrogate_key
-from meterhouse.functions.times import hour_start, parse_utc, seconds_between
-from meterhouse.months import Month, in_months, month_range
+from meterhouse.functions.times import epoch_seconds_sql, hour_start, parse_utc
+from meterhouse.months import Month, before_month, in_months, month_range
 from meterhouse.schemas import BATCH
 from meterhouse.sources.tables import literal_table
 from tests.support import assert_rows, tuples
@@ -17,7 +18,7 @@ from tests.support import assert_rows, tuples
 
 def evaluate(spark, expression, sql_type, *rows):
     columns = dict.fromkeys("ab"[: len(rows[0])], sql_type)
-    return [value for (value,) in tuples(literal_table(spark, rows, columns).selectExpr(expression))]
+    return [value for (value,) in tuples(literal_table(spark, rows, columns).select(expression))]
 
 
 @pytest.mark.parametrize("month", [0, 13, -1, 6.5, "6", None])
@@ -40,6 +41,7 @@ def test_a_month_filter_pairs_years_with_their_own_months(spark):
     batches = literal_table(spark, [(2025, 1), (2025, 12), (2026, 1), (2026, 12)], BATCH)
     assert_rows(batches.where(in_months([Month(2025, 12), Month(2026, 1)])), [(2025, 12), (2026, 1)])
     assert_rows(batches.where(in_months([])), [])
+    assert_rows(batches.where(before_month(Month(2026, 12))), [(2025, 1), (2025, 12), (2026, 1)])
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -73,11 +75,13 @@ def test_durations_cut_both_times_to_whole_seconds(spark):
         (datetime(2026, 3, 8, 1, 30), datetime(2026, 3, 8, 3, 30)): 7200,
         (datetime(2026, 3, 8, 1, 30), None): None,
     }
-    assert evaluate(spark, seconds_between("a", "b"), "timestamp_ntz", *spans) == list(spans.values())
+    seconds = F.expr(epoch_seconds_sql("b")) - F.expr(epoch_seconds_sql("a"))
+    assert evaluate(spark, seconds, "timestamp_ntz", *spans) == list(spans.values())
 
 
 def test_an_hour_that_daylight_saving_skips_keeps_its_wall_clock(spark):
-    assert evaluate(spark, hour_start("a"), "timestamp_ntz", (datetime(2026, 3, 8, 2, 30),)) == [datetime(2026, 3, 8, 2)]
+    skipped = datetime(2026, 3, 8, 2, 30)
+    assert evaluate(spark, hour_start("a"), "timestamp_ntz", (skipped,)) == [skipped.replace(minute=0)]
 
 
 def test_iso_times_are_shown_in_utc_and_other_texts_are_null(spark):
@@ -95,9 +99,5 @@ def test_iso_times_are_shown_in_utc_and_other_texts_are_null(spark):
 
 def test_labels_survive_quotes_and_backslashes(spark):
     label = "it's a \\N"
-    assert evaluate(spark, text_literal(label), "int", (1,)) == [label]
-    assert evaluate(spark, labels_where({label: "a > 0", "b": "a > 1"}), "int", (0,), (2,), (None,)) == [
-        "",
-        f"{label},b",
-        "",
-    ]
+    labels = labels_where({label: F.col("a") > 0, "b": F.col("a") > 1})
+    assert evaluate(spark, labels, "int", (0,), (2,), (None,)) == ["", f"{label},b", ""]

@@ -116,7 +116,8 @@ def test_failed_months_do_not_hold_up_the_others(spark, lake):
         landing_table(spark, [parquet_bytes(USUAL.slice(0, 0))], MAY)
     )
     outcomes = ingest_months(lake, deliveries, [Month(2026, 4), MAY, JUNE])
-    assert [(o.status, o.error_kind) for o in outcomes] == [("failed", "no_file"), ("failed", "no_rows"), ("success", None)]
+    endings = [(outcome.status, outcome.error_kind) for outcome in outcomes]
+    assert endings == [("failed", "no_file"), ("failed", "no_rows"), ("success", None)]
     assert lake.bronze.months() == [JUNE]
 
 

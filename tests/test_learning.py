@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from meterhouse.cleaning.queries import read_valid_trips
@@ -13,7 +14,7 @@ from meterhouse.cleaning.trips import valid_trips
 from meterhouse.learning import queries
 from meterhouse.learning.anomalies import score_trips
 from meterhouse.learning.forecast import forecast_week
-from meterhouse.learning.predictions import predict_card_tips, predict_durations
+from meterhouse.learning.predictions import fit_duration_model, fit_tip_model, predict_card_tips, predict_durations
 from meterhouse.learning.rhythms import cluster_zones
 from meterhouse.learning.tariff import fit_tariffs
 from meterhouse.months import Month
@@ -86,22 +87,32 @@ def test_tips_of_the_held_out_month_are_ranked_better_than_chance(spark, medium_
 def test_predictions_cope_with_null_and_unseen_inputs_and_ignore_the_outcome(spark, history):
     blank = dict.fromkeys(["vendorid", "pulocationid", "dolocationid", "ratecodeid", "congestion_surcharge"])
     twins = [trip(pulocationid=-7), trip(pulocationid=-7, minutes=99, tip_amount=9.0, total_amount=21.5)]
-    rows = valid_trips(frame(spark, [*history, trip(**blank), *twins]))
-    minutes = [value for *_, value in tuples(predict_durations(rows, JUNE))]
-    chances = [value for *_, value in tuples(predict_card_tips(rows, JUNE))]
+    past, rows = valid_trips(frame(spark, history)), valid_trips(frame(spark, [trip(**blank), *twins]))
+    minutes = [value for *_, value in tuples(predict_durations(fit_duration_model(past), rows))]
+    chances = [value for *_, value in tuples(predict_card_tips(fit_tip_model(past), rows))]
     assert all(0 <= value <= 180 for value in minutes) and minutes[1] == minutes[2]
     assert all(0 <= value <= 1 for value in chances) and chances[1] == chances[2]
 
 
+def test_a_saved_model_predicts_the_same(spark, tmp_path):
+    rides = valid_trips(frame(spark, [trip(minutes=5 + zone, pulocationid=zone) for zone in range(5)] * 9))
+    model = fit_duration_model(rides)
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_rows(predict_durations(loaded, rides), tuples(predict_durations(model, rides)))
+
+
 def test_the_forecast_beats_each_zone_s_recent_mean(spark, large_data):
     week = datetime(2026, 6, 24)
-    pickups = pandas(read_valid_trips(spark, large_data).selectExpr("pulocationid", "tpep_pickup_datetime AS at").dropna())
+    located = read_valid_trips(spark, large_data).selectExpr("pulocationid", "tpep_pickup_datetime AS at")
+    pickups = pandas(located.dropna())
     past, coming = pickups[pickups["at"] < week], pickups[pickups["at"].between(week, datetime(2026, 7, 1), "left")]
     result = pandas(queries.forecast_zone_demand(spark, large_data))
 
     assert len(result) == 168 * past.pulocationid.nunique() and result.predicted_trips.between(0, 1000).all()
     actual = coming.groupby(["pulocationid", coming["at"].dt.floor("h")]).size().to_dict()
-    assert [actual.get(key, 0) for key in zip(result.pulocationid, result.hour_start, strict=True)] == list(result.actual_trips)
+    cells = zip(result.pulocationid, result.hour_start, strict=True)
+    assert [actual.get(cell, 0) for cell in cells] == list(result.actual_trips)
     recent_mean = past[past["at"] >= week - timedelta(days=28)].pulocationid.value_counts() / (28 * 24)
     baseline = ((result.actual_trips - result.pulocationid.map(recent_mean).fillna(0)) ** 2).mean()
     assert ((result.actual_trips - result.predicted_trips) ** 2).mean() <= 0.9 * baseline
@@ -112,7 +123,8 @@ def test_the_forecast_does_not_see_its_own_week(spark):
     week = [*[trip(NOON + timedelta(hours=1))] * 5, trip(pulocationid=9), trip(None), trip(pulocationid=None)]
     result = forecast_week(valid_trips(frame(spark, past + week)), date(2026, 6, 15))
     assert result.count() == 168
-    assert_rows(result.where("actual_trips + predicted_trips > 0"), [(1, NOON, 0, 1.0), (1, NOON + timedelta(hours=1), 5, 0.0)])
+    busy_hours = result.where("actual_trips + predicted_trips > 0")
+    assert_rows(busy_hours, [(1, NOON, 0, 1.0), (1, NOON + timedelta(hours=1), 5, 0.0)])
 
 
 def test_zone_clusters_are_tighter_than_one_cluster(spark, medium_data, trips):

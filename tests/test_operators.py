@@ -8,13 +8,17 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from meterhouse.months import Month, month_range
 from meterhouse.operators.clipping import sigma_clip
 from meterhouse.operators.components import connected_components
-from meterhouse.operators.intervals import chain_near_intervals, daily_peak_overlap
+from meterhouse.operators.copies import drop_unique_keys, repeated_keys
+from meterhouse.operators.near_matches import chain_near_intervals
+from meterhouse.operators.overlap import daily_peak_overlap
 from meterhouse.operators.pagerank import pagerank
 from meterhouse.operators.quantiles import exact_quantiles, histogram
 from meterhouse.operators.sampling import stratified_sample
 from meterhouse.operators.shortest_paths import shortest_paths
+from meterhouse.schemas import BATCH
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import literal_table
 from tests import brute_force
@@ -25,7 +29,8 @@ EDGES = {"source": "bigint", "target": "bigint"}
 SPANS = {"label": "int", "since": "timestamp_ntz", "until": "timestamp_ntz"}
 
 
-def test_exact_quantiles_interpolate_like_numpy(spark):
+@pytest.mark.parametrize("band_width", [0.001, 0.25])
+def test_exact_quantiles_interpolate_like_numpy(spark, band_width):
     rng = random.Random(1)
     groups = {
         "one": [7.0],
@@ -37,7 +42,7 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     }
     levels = {"lowest": 0.0, "q1": 0.25, "third": 1 / 3, "middle": 0.5, "p99": 0.99, "highest": 1.0}
     rows = [("blank", None), ("one", None), *((label, value) for label, values in groups.items() for value in values)]
-    quantiles = exact_quantiles(histogram(literal_table(spark, rows, VALUES), ["label"]), ["label"], levels)
+    quantiles = exact_quantiles(histogram(literal_table(spark, rows, VALUES), ["label"]), ["label"], levels, band_width)
     expected = [(label, len(own), *np.quantile(own, list(levels.values())).tolist()) for label, own in groups.items()]
     assert_rows(quantiles, expected, tolerance=1e-12)
 
@@ -88,7 +93,9 @@ def test_graph_operators_accept_an_empty_graph(spark):
     assert all(operator(edges).isEmpty() for operator in (connected_components, pagerank, shortest_paths))
 
 
-@pytest.mark.parametrize(("origin", "step"), [(datetime(2026, 6, 1), 1_000_000), (datetime(1969, 12, 31, 23, 59), 250_000)])
+@pytest.mark.parametrize(
+    ("origin", "step"), [(datetime(2026, 6, 1), 1_000_000), (datetime(1969, 12, 31, 23, 59), 250_000)]
+)
 def test_near_intervals_are_chained_like_comparing_every_pair(spark, origin, step):
     rng = random.Random(step)
 
@@ -120,10 +127,18 @@ def test_a_microsecond_beyond_the_reach_breaks_a_chain(spark):
     assert_rows(found, [(0, start, start, start + reach, 2)])
 
 
-def test_peak_overlap_counts_open_intervals_at_every_start(spark):
+@pytest.mark.parametrize(
+    ("origin", "step"),
+    [
+        (datetime(2026, 3, 7), timedelta(minutes=20)),
+        (datetime(1969, 12, 31, 23, 57), timedelta(seconds=1.5)),
+        (datetime(2026, 3, 7), timedelta(hours=17)),
+    ],
+)
+def test_peak_overlap_counts_open_intervals_at_every_start(spark, origin, step):
     rng = random.Random(4)
-    starts = [datetime(2026, 3, 7) + timedelta(minutes=20 * rng.randrange(250)) for _ in range(300)]
-    spans = [(start, start + timedelta(minutes=rng.choice([0, 20, 40, 60, 3000]))) for start in starts]
+    starts = [origin + step * rng.randrange(250) for _ in range(300)]
+    spans = [(start, start + step * rng.choice([0, 1, 2, 3, 150])) for start in starts]
     peaks = {}
     for moment in sorted(start for start, end in spans if end > start):
         open_now = sum(start <= moment < end for start, end in spans)
@@ -133,6 +148,21 @@ def test_peak_overlap_counts_open_intervals_at_every_start(spark):
     assert_rows(found, [(day, *peak) for day, peak in peaks.items()])
 
 
+def test_repeated_keys_count_their_batches_over_any_number_of_months(spark):
+    rng = random.Random(5)
+    months = month_range(Month(2009, 1), Month(2026, 6))
+    batches = {"everywhere": months, None: [months[63]] * 3, **{str(n): rng.choices(months, k=n) for n in range(1, 40)}}
+    rows = [(label, *month) for label, own in batches.items() for month in own]
+    expected = [(label, len(own), len(set(own)), min(own).key) for label, own in batches.items() if len(own) > 1]
+    assert_rows(repeated_keys(literal_table(spark, rows, {"label": "string"} | BATCH), ["label"], months), expected)
+
+
+def test_dropping_unique_keys_keeps_every_repeat_with_nulls_and_signed_zeros(spark):
+    repeated = [("a", 0.0), ("a", -0.0), *[(None, None)] * 2, *[("b", None)] * 50]
+    rows = literal_table(spark, [*repeated, ("a", None), (None, 0.0), ("b", 1.0)], VALUES)
+    assert_rows(drop_unique_keys(rows, VALUES), repeated)
+
+
 @pytest.fixture(scope="module")
 def population(spark):
     """Strata of 60,000, 39,750, 249 and 1 rows. A third of all rows are copies of one."""
@@ -149,5 +179,6 @@ def test_a_sample_has_the_exact_size_in_every_stratum_and_is_even(population):
 
 
 def test_a_sample_depends_on_its_seed_alone(population):
-    first, again, other = (Counter(tuples(stratified_sample(population, ["stratum"], 0.01, seed))) for seed in (1, 1, 2))
+    samples = (stratified_sample(population, ["stratum"], 0.01, seed) for seed in (1, 1, 2))
+    first, again, other = (Counter(tuples(sample)) for sample in samples)
     assert first == again != other

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.duckdb_sql import duckdb_sql
+from meterhouse.monitoring.layers import layer_row_counts
 from meterhouse.months import Month
 from meterhouse.plans import queries
 from meterhouse.plans.backfill import backfill
 from meterhouse.plans.marts import REPORTS, publish_report
-from meterhouse.plans.monthly_run import RunReport, layer_row_counts, run_months, summarise_run
+from meterhouse.plans.monthly_run import RunReport, run_months
 from meterhouse.plans.reissues import detect_changed_months, republish
 from meterhouse.plans.stages import StageOrderError, rebuild, resume, run_stage
-from meterhouse.schemas import RAW_TRIPS, REISSUED_TRIPS
+from meterhouse.schemas import RAW_TRIPS, REISSUED_TRIPS, RUN
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.parquet_files import arrow_schema
 from meterhouse.sources.progress import Stage
@@ -48,7 +49,7 @@ def stop(*_):
 
 @pytest.fixture
 def filled(spark, lake) -> Lakehouse:
-    lake.bronze.store(frame(spark, TRIPS), [MAY, JUNE])
+    lake.bronze.store(frame(spark, TRIPS))
     return lake
 
 
@@ -63,7 +64,8 @@ def mixed_run(spark, tmp_path_factory) -> tuple[Lakehouse, RunReport]:
 
 def test_a_run_stops_a_failed_month_and_reports_failed_tests_with_its_rows(mixed_run):
     lake, report = mixed_run
-    assert_rows(summarise_run(lake, report), [(*MAY, "failed", *[None] * 4), (*JUNE, "success", 3, 1, 2, 2)])
+    outcomes = report.outcomes.drop(*RUN, "error_text")
+    assert_rows(outcomes, [(*MAY, "failed", *[None] * 4), (*JUNE, "success", 3, 1, 2, 2)])
     assert not files_of(lake, MAY) and not report.succeeded
     assert report.tests.failed == [
         "stg_zones.location_id unique",
@@ -72,6 +74,27 @@ def test_a_run_stops_a_failed_month_and_reports_failed_tests_with_its_rows(mixed
     ]
 
 
+def test_a_run_keeps_its_outcomes_and_test_results_under_one_id(mixed_run):
+    lake, report = mixed_run
+    assert_rows(lake.test_results.read().drop(*RUN), tuples(report.tests.results))
+    assert_rows(lake.monthly_runs.read().select("batch_month", "error_text"), [(5, report.errors[MAY]), (6, None)])
+    assert len({row.run_id for table in (lake.test_results, lake.monthly_runs) for row in table.read().collect()}) == 1
+
+
+def test_a_month_that_passes_the_gate_but_cannot_be_cleaned_stops_alone(spark, lake):
+    # May's file is damaged on purpose, behind an intact footer.
+    sound = parquet_bytes(delivered_table(TRIPS[:2]))
+    may = landing_table(spark, [sound[:4] + b"\xff" * 300 + sound[304:]], MAY)
+    june = landing_table(spark, [parquet_bytes(delivered_table(TRIPS[2:]))])
+    zone_lines = literal_table(spark, [("1,a,b,c",), ("2,a,b,c",)], {"line_text": "string"})
+
+    report = run_months(lake, may.union(june), zone_lines, [MAY, JUNE])
+    outcomes = report.outcomes.drop(*RUN, "error_text")
+    assert_rows(outcomes, [(*MAY, "success", *[None] * 4), (*JUNE, "success", 3, 1, 2, 0)])
+    assert report.tests.passed and not report.succeeded and report.errors[MAY].startswith("not cleaned")
+    assert [lake.progress.reached(month) for month in (MAY, JUNE)] == [Stage.RAW, Stage.MODELLED]
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_can_be_published_from_a_lakehouse(spark, mixed_run, name):
     lake, _ = mixed_run
@@ -140,7 +163,7 @@ def test_a_backfill_equals_running_the_months_one_by_one(spark, filled, tmp_path
     together, apart = (lake.cleaned.read().drop("pipeline_timestamp") for lake in (filled, one_by_one))
     assert_rows(together, tuples(apart))
     assert_rows(metrics.selectExpr("batch_month", "input_rows", "run_seconds > 0"), [(5, 2, True), (6, 3, True)])
-    assert one_by_one.run_metrics.read().select("run_id").distinct().count() == 3
+    assert one_by_one.backfills.read().select("run_id").distinct().count() == 3
 
 
 def test_a_month_changes_when_values_or_repeats_move_but_not_when_rows_do(spark):

@@ -1,5 +1,6 @@
 """Each job gets its input in portions, is restarted for every one, and is stopped once before a commit."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterhouse.cleaning.trips import valid_trips
+from meterhouse.plans.stages import resume
 from meterhouse.schemas import LANDING_FILES, SILVER, TRIP_KEY, ZONES
 from meterhouse.sources.tables import literal_table
 from meterhouse.streaming.cleaning import TripCleaningStream
@@ -20,51 +22,56 @@ LAST_YEAR = datetime(2025, 3, 9, 2, 30)
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, lake, tmp_path):
     def run(job_type, *portions):
         class StopsBeforeCommit(job_type):
             def store(self, portion, portion_id):
                 super().store(portion, portion_id)
                 raise InterruptedError("stopped before the commit")
 
-        inbox, root = str(tmp_path / "inbox"), str(tmp_path / "job")
+        inbox = str(tmp_path / "inbox")
         for number, rows in enumerate(portions):
             frame(spark, rows, job_type.arriving_columns).coalesce(2).write.mode("append").parquet(inbox)
             if number == 1:
                 with pytest.raises(StreamingQueryException, match="stopped before the commit"):
-                    StopsBeforeCommit(spark, root).catch_up(inbox)
-            job_type(spark, root).catch_up(inbox)
-        return job_type(spark, root)
+                    StopsBeforeCommit(lake).catch_up(inbox)
+            job_type(lake).catch_up(inbox)
+        return job_type(lake)
 
     return run
 
 
-def test_streamed_cleaning_keeps_every_row_once(spark, feed):
+def test_streamed_cleaning_keeps_every_row_once(spark, lake, feed):
     first = [trip(), trip(fare_amount=-1.0)]
     second = [trip(), trip(LAST_YEAR, passenger_count=0.0, total_amount=None), trip(None)]
     job = feed(TripCleaningStream, first, second)
 
-    assert job.silver.read().dtypes == list(SILVER.items())
-    assert_rows(job.silver.read(), tuples(valid_trips(frame(spark, first + second))))
-    assert_rows(job.quarantine.read().select("rejection_reason"), [("negative fare_amount",)])
+    assert lake.silver.read().dtypes == list(SILVER.items())
+    assert_rows(lake.silver.read(), tuples(valid_trips(frame(spark, first + second))))
+    assert_rows(lake.quarantine.read().select("rejection_reason"), [("negative fare_amount",)])
     assert_rows(job.portion_counts.read(), [(0, 2, 1, 1), (1, 3, 3, 0)])
     assert_rows(job.monthly_totals(), [(2026, 6, 3, 0, 1, 37.5), (2025, 3, 1, 1, 0, None)])
+    resume(lake)
+    assert lake.fact_trips.read().count() == 4
 
 
-def test_streamed_files_are_judged_alone_and_promoted_once(feed):
+def test_streamed_files_are_judged_alone_and_promoted_once(lake, feed):
     usual = delivered_table([trip()] * 2)
     good, drifted = parquet_bytes(usual), parquet_bytes(retyped(usual, VendorID=pa.int64()))
     # The rejected contents are made up to be broken.
     deliveries = [(1, 6, good), (2, 6, None), (3, 6, drifted), (4, 5, good[:50]), (5, 6, good)]
-    rows = [dict(zip(LANDING_FILES, (n, "../same.parquet", 2026, month, data), strict=True)) for n, month, data in deliveries]
+    rows = [
+        dict(zip(LANDING_FILES, (file_id, "../same.parquet", 2026, month, content), strict=True))
+        for file_id, month, content in deliveries
+    ]
     job = feed(FileIngestStream, rows[:2], rows[2:])
 
     assert_rows(job.monthly_totals(), [(2026, 6, 3, 1, 6), (2026, 5, 0, 1, 0)])
-    assert sorted(data_files(job.bronze.path).values()) == sorted([good, good, drifted])
+    assert sorted(data_files(lake.bronze.path).values()) == sorted([good, good, drifted])
     assert_rows(job.file_log.read().where("reason LIKE 'not readable%'").select("file_id"), [(2,), (4,)])
 
 
-def test_the_newest_issue_wins_in_whatever_order_it_arrives(feed):
+def test_the_newest_issue_wins_in_whatever_order_it_arrives(lake, feed):
     may, april = datetime(2026, 5, 5), datetime(2026, 4, 4)
     job = feed(
         ReissueStream,
@@ -73,6 +80,8 @@ def test_the_newest_issue_wins_in_whatever_order_it_arrives(feed):
         [trip(issue_no=9, total_amount=4.0), trip(issue_no=10, total_amount=8.0)],
     )
     assert_rows(job.monthly_totals(), [(2026, 6, 10, 2, 10.0), (2026, 5, 2, 0, None), (2026, 4, 2, 1, 12.5)])
+    resume(lake)
+    assert_rows(lake.fact_trips.read().select("total_amount"), [(2.0,), (8.0,), (12.5,)])
 
 
 def test_late_trips_update_their_own_day_and_other_months_keep_their_files(spark, feed, tmp_path):
@@ -85,11 +94,39 @@ def test_late_trips_update_their_own_day_and_other_months_keep_their_files(spark
     late = (LAST_YEAR.date(), None, 2, 12.5, None)
     assert_rows(job.read(), [(day, 1, 2, 25.0, 2.0), (day, 2, 1, 12.5, 0.0), late])
 
-    of_last_year = {name for name in data_files(job.table.path) if "202503" in name}
+    of_last_year = {name for name in data_files(job.mart.path) if "202503" in name}
     frame(spark, [trip(payment_type=2)]).write.mode("append").parquet(str(tmp_path / "inbox"))
     job.catch_up(str(tmp_path / "inbox"))
     assert_rows(job.read(), [(day, 1, 2, 25.0, 2.0), (day, 2, 2, 25.0, 0.0), late])
-    assert of_last_year and of_last_year <= data_files(job.table.path).keys()
+    assert of_last_year and of_last_year <= data_files(job.mart.path).keys()
+
+
+def test_a_stop_in_the_middle_of_rewriting_a_month_loses_no_totals(spark, lake, tmp_path, monkeypatch):
+    inbox, job = str(tmp_path / "inbox"), DailyRevenueStream(lake)
+    frame(spark, [trip(), trip(payment_type=2)]).write.parquet(inbox)
+    job.catch_up(inbox)
+
+    def stop_with_the_old_rows_gone(rows):
+        job.mart.overwrite(rows.limit(0))
+        raise InterruptedError("stopped while rewriting")
+
+    monkeypatch.setattr(job.mart, "overwrite_partitions", stop_with_the_old_rows_gone)
+    frame(spark, [trip()]).write.mode("append").parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="stopped while rewriting"):
+        job.catch_up(inbox)
+    DailyRevenueStream(lake).catch_up(inbox)
+    assert_rows(job.read().select("payment_type", "trips"), [(1, 2), (2, 1)])
+
+
+def test_a_file_written_long_before_it_arrives_is_not_passed_over(spark, lake, tmp_path):
+    job = DistinctTripStream(lake)
+    frame(spark, [trip()]).write.parquet(str(tmp_path / "inbox/new"))
+    job.catch_up(str(tmp_path / "inbox"))
+    frame(spark, [trip(LAST_YEAR)]).write.parquet(str(tmp_path / "inbox/old"))
+    for file in (tmp_path / "inbox/old").iterdir():
+        os.utime(file, (LAST_YEAR.timestamp(),) * 2)
+    job.catch_up(str(tmp_path / "inbox"))
+    assert job.read().count() == 2
 
 
 def test_late_trips_count_in_the_hour_of_their_pickup(spark, feed):

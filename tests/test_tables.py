@@ -63,6 +63,19 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, table):
     assert data_files(table.path) == before
 
 
+def test_a_prepared_append_that_stops_halfway_through_its_commit_adds_each_row_once(spark, table, tmp_path):
+    rows = spark.range(40, numPartitions=4).selectExpr("string(id) AS note", "2026 AS batch_year", "6 AS batch_month")
+    prepared = table.prepare(rows, str(tmp_path / "workspace"))
+    assert table.read().count() == 3
+    first_file = min(prepared.folder.glob("*/*/*.parquet"))
+    prepared.folder.move(first_file, f"{table.folder.uri}/{first_file}")
+
+    for _ in range(2):
+        table.commit(table.prepare(rows.repartition(3), str(tmp_path / "workspace")))
+        assert_rows(table.read([JUNE]).select("note"), zip(["june", "june", *map(str, range(40))]))
+    assert prepared.partitions() == [JUNE]
+
+
 def test_reading_a_month_touches_only_its_files(table):
     files = table.read([JUNE]).inputFiles()
     assert files and all("batch_month=6" in path for path in files)

@@ -12,7 +12,7 @@ from meterhouse.operators.checks import AcceptedValues, Holds, NotNull, Relation
 from meterhouse.schemas import STAGING, ZONES
 from meterhouse.sources.tables import literal_table
 from meterhouse.warehouse import models, queries
-from meterhouse.warehouse.data_tests import run_data_tests
+from meterhouse.warehouse.data_tests import repeated_trip_ids, run_data_tests
 from meterhouse.warehouse.staging import load_month, seed_zones
 from meterhouse.warehouse.star_schema import build_star_schema, derive_models
 from tests.support import assert_rows, frame, trip, tuples
@@ -31,6 +31,13 @@ def test_the_trip_id_is_the_md5_of_eight_fields(spark):
     assert models.stg_trips(valid_trips(frame(spark, [row]))).first().trip_id == hashlib.md5(text).hexdigest()
 
 
+def test_trips_with_the_same_values_in_different_fields_share_an_id(spark):
+    shifted = [trip(None, pulocationid=None), trip(None, pulocationid=2, dolocationid=None, batch_month=1)]
+    trips = valid_trips(frame(spark, [*shifted, trip(), trip(tip_amount=1.0), trip(minutes=11)]))
+    ids = [row.trip_id for row in models.stg_trips(trips).collect()]
+    assert_rows(repeated_trip_ids(trips), [(ids[0], 2, 2), (ids[2], 2, 1)])
+
+
 def test_the_calendar_has_margins_and_iso_weeks(spark):
     days = tuples(models.dim_date(valid_trips(frame(spark, [trip(datetime(2027, 1, 1))]))))
     assert [day[0] for day in days] == [20261229, 20261230, 20261231, 20270101, 20270102, 20270103, 20270104]
@@ -38,7 +45,7 @@ def test_the_calendar_has_margins_and_iso_weeks(spark):
 
 
 def test_loading_again_keeps_repeats_and_doubles_nothing(spark, lake):
-    lake.bronze.store(frame(spark, [trip(), trip(), trip(datetime(2026, 5, 5))]), [MAY, JUNE])
+    lake.bronze.store(frame(spark, [trip(), trip(), trip(datetime(2026, 5, 5))]))
     clean_months(lake, [MAY, JUNE])
     for month in (MAY, JUNE, JUNE):
         load_month(lake, *month)
@@ -83,8 +90,17 @@ def test_each_kind_of_check_counts_its_planted_failures(spark):
     child = literal_table(spark, zip([1, 1, 1, 2, 8, 8, 9, None, None]), {"code": "int"})
     parent = literal_table(spark, zip([1, 1, 2, None]), {"id": "bigint"})
     checks = [NotNull(), Unique(), AcceptedValues((1, 2)), Relationship("parent", "id"), Holds("code < 9")]
-    run = run_checks(spark, {"child": child, "parent": parent}, {"child": {"code": checks}, "parent": {"id": [Holds("id > 0")]}})
+    declarations = {"child": {"code": checks}, "parent": {"id": [Holds("id > 0")]}}
+    run = run_checks(spark, {"child": child, "parent": parent}, declarations)
     assert not run.passed and len(run.failed) == 5
     failures = {"not_null": 2, "unique": 2, "accepted_values": 2, "relationships": 3, "expression": 1}
     expected = [("child", "code", kind, count, "fail") for kind, count in failures.items()]
     assert_rows(run.results, [*expected, ("parent", "id", "expression", 0, "pass")])
+
+
+def test_relationships_of_different_types_do_not_borrow_each_other_s_keys(spark):
+    child = literal_table(spark, [(1, "2"), (2, "1"), (2, None), (None, "x")], {"number": "int", "text": "string"})
+    parent = literal_table(spark, [(1.0, "2"), (2.5, "x"), (1e30, None)], {"size": "double", "label": "string"})
+    declarations = {"child": {"number": [Relationship("parent", "size")], "text": [Relationship("parent", "label")]}}
+    results = run_checks(spark, {"child": child, "parent": parent}, declarations).results
+    assert_rows(results.select("column_name", "failures"), [("number", 2), ("text", 1)])
