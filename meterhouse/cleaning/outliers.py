@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import SUSPICIOUS_ABOVE, timed_trips
 from meterhouse.operators.clipping import sigma_clip
+from meterhouse.operators.frequencies import count_values
 from meterhouse.operators.quantiles import exact_quantiles, histogram
 from meterhouse.schemas import BATCH, PICKUP, ROUTE
 from meterhouse.sources.scratch import materialize
@@ -17,7 +18,7 @@ def outlier_fences(trips: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("occurrences")).otherwise(0))
 
     keys = [*BATCH, "column_name"]
-    counts = histogram(trips.unpivot(list(BATCH), list(SUSPICIOUS_ABOVE), "column_name", "value"), keys)
+    counts = materialize(count_values(trips, list(SUSPICIOUS_ABOVE), by=BATCH).dropna())
     fences = exact_quantiles(counts, keys, {"q1": 0.25, "q3": 0.75}).selectExpr(
         "*",
         "round(q1 - 1.5D * (q3 - q1), 6) AS lower_fence",

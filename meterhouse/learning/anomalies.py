@@ -64,19 +64,21 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     """
     observations = [
         F.struct(
-            signal.peer_group().alias("peer_group"), F.rint(F.col(signal.measure) * _STEPS_PER_UNIT).alias("step")
-        ).alias(name)
-        for name, signal in SIGNALS.items()
+            F.lit(number).alias("number"),
+            signal.peer_group().alias("peer_group"),
+            F.rint(F.col(signal.measure) * _STEPS_PER_UNIT).alias("step"),
+        )
+        for number, signal in enumerate(SIGNALS.values())
     ]
     quartiles = F.percentile(F.col("step") / _STEPS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
     spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS, F.lit(_LEAST_SPREAD))
     return (
         _with_logs(trips)
-        .unpivot([], observations, "signal", "observed")
-        .groupBy("signal", "observed.peer_group", "observed.step")
-        .count()
+        .select(F.inline(F.array(*observations)))
         .dropna()
-        .groupBy("signal", "peer_group")
+        .groupBy("number", "peer_group", "step")
+        .count()
+        .groupBy(F.get(F.lit(list(SIGNALS)), "number").alias("signal"), "peer_group")
         .agg(F.sum("count").alias("peers"), quartiles[1].alias("usual"), spread.alias("spread"))
         .where(F.col("peers") >= MIN_PEERS)
     )
@@ -89,17 +91,17 @@ def score_trips(trips: DataFrame, norms: DataFrame | None = None) -> DataFrame:
     that can't be measured or has too few peers adds nothing. Norms are learnt from `trips` unless given.
     """
     norms = materialize(learn_norms(trips)) if norms is None else norms
-    compared = _with_logs(trips)
+    # Computing between the joins would make the stage's generated code too long for the JVM to compile.
+    peer_groups = {f"{name}_peers": signal.peer_group() for name, signal in SIGNALS.items()}
+    compared, deviations = _with_logs(trips).withColumns(peer_groups), {}
     for name, signal in SIGNALS.items():
-        own_norms = norms.where(F.col("signal") == name)
-        compared = compared.withColumn("peer_group", signal.peer_group())
-        compared = lookup(compared, "peer_group", own_norms, "peer_group", usual="usual", spread="spread")
-        deviation = F.abs(F.col(signal.measure) - F.col("usual")) / F.col("spread")
-        compared = compared.withColumn(name, F.zeroifnull(deviation)).drop("usual", "spread")
+        usual, spread, own_norms = f"{name}_usual", f"{name}_spread", norms.where(F.col("signal") == name)
+        compared = lookup(compared, f"{name}_peers", own_norms, "peer_group", **{usual: "usual", spread: "spread"})
+        deviations[name] = F.zeroifnull(F.abs(F.col(signal.measure) - F.col(usual)) / F.col(spread))
 
     score, largest = F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), F.greatest(*SIGNALS)
-    main_signal = F.coalesce(*(F.when(F.col(name) == largest, name) for name in SIGNALS))
-    return compared.select(
+    main_signal = F.get(F.lit(list(SIGNALS)), F.array_position(F.array(*SIGNALS), largest).cast("int") - 1)
+    return compared.withColumns(deviations).select(
         trip_id().alias("trip_id"),
         *BATCH,
         PICKUP,

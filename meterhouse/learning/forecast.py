@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOURS_PER_WEEK = 168
-RECENT_DAYS = 28
+RECENT_WEEKS = 4
 
-# How many trips' worth of weight the long-run figure gets against the direct evidence: for a zone's share
-# of the city's recent trips, and for how far an hour of the day stands out in a zone.
-_SHARE_PRIOR_TRIPS = 20_000
+# How many trips' worth of weight the expected figure gets against the direct evidence: for a zone's recent
+# volume, and for how far an hour of the day stands out in a zone.
+_VOLUME_PRIOR_TRIPS = 100
 _RHYTHM_PRIOR_TRIPS = 8
 
+# For how many weeks a flood, such as a festival or a month loaded many times, may last without being learnt:
+# in the whole history, and in the recent weeks, where a longer one is a new level.
+_FLOOD_WEEKS, _RECENT_FLOOD_WEEKS = 5, 1
+
 
 def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
     """Predicted and actual pickups per zone for the 168 hours from `first_day`, learnt only from before it.
 
-    A prediction is the city's recent weekly volume, times the zone's share of it, times the city's share of
-    that hour of the week, times how far the hour of day stands out in the zone. Quiet zones lean on the
-    city's pattern.
+    A prediction is the zone's recent weekly volume, times the city's share of that hour of the week, times how
+    far the hour of day stands out in the zone. Quiet zones lean on their usual share and the city's pattern.
     """
     # Every slot has one row for each zone, so adding up a slot's rows gives a figure for the whole city.
     all_zones = Window.partitionBy("slot")
@@ -27,12 +30,12 @@ def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
     def in_city(name: str) -> Column:
         return F.sum(name).over(all_zones)
 
-    days_seen = F.least(F.max("zone_days").over(all_zones), F.lit(RECENT_DAYS))
-    weekly_volume = in_city("zone_recent") * 7 / days_seen
+    recent_weeks = F.least(F.max("weeks_seen").over(all_zones), F.lit(RECENT_WEEKS))
     usual_share = F.col("zone_past") / in_city("zone_past")
-    zone_share = _smoothed(F.col("zone_recent"), in_city("zone_recent"), usual_share, _SHARE_PRIOR_TRIPS)
+    usual_volume = in_city("zone_recent") * usual_share
+    weekly_volume = usual_volume * _ratio(F.col("zone_recent"), usual_volume, _VOLUME_PRIOR_TRIPS) / recent_weeks
     slot_share = in_city("past") / in_city("zone_past")
-    rhythm = _smoothed(F.col("zone_at_hour"), in_city("zone_at_hour") * usual_share, F.lit(1), _RHYTHM_PRIOR_TRIPS)
+    rhythm = _ratio(F.col("zone_at_hour"), in_city("zone_at_hour") * usual_share, _RHYTHM_PRIOR_TRIPS)
 
     same_hour_of_day = Window.partitionBy("pulocationid", F.col("slot") % 24)
     grid = _weekly_grid(trips, first_day).withColumn("zone_at_hour", F.sum("past").over(same_hour_of_day))
@@ -40,32 +43,46 @@ def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
         "pulocationid",
         (F.lit(first_day).cast("timestamp_ntz") + F.make_dt_interval(hours="slot")).alias("hour_start"),
         "actual_trips",
-        (weekly_volume * zone_share * slot_share * rhythm).alias("predicted_trips"),
+        (weekly_volume * slot_share * rhythm).alias("predicted_trips"),
     )
 
 
-def _smoothed(seen: Column, out_of: Column, prior: Column, prior_trips: int) -> Column:
-    return (seen + prior * prior_trips) / (out_of + prior_trips)
+def _ratio(seen: Column, expected: Column, prior_trips: int) -> Column:
+    """`seen` over `expected`, drawn towards 1 where both are small."""
+    return (seen + prior_trips) / (expected + prior_trips)
+
+
+def _sum_without_floods(weekly_counts: str, flood_weeks: int) -> Column:
+    """The sum of the counts, with the few highest held down to about twice the next highest."""
+    doubted = F.least(F.col("weeks_seen") / 2, F.lit(flood_weeks)).cast("int")
+    limit = F.zeroifnull(F.get(F.sort_array(weekly_counts, asc=False), doubted)) * 2 + 3
+    return F.aggregate(weekly_counts, F.lit(0).cast("bigint"), lambda total, count: total + F.least(count, limit))
 
 
 def _weekly_grid(trips: DataFrame, first_day: date) -> DataFrame:
     """One row per zone with a past and `slot`, the hour of the week: its past and actual pickups."""
-    day = F.datediff("pickup_date", F.lit(first_day))
+    day, weeks_back, count = F.datediff("pickup_date", F.lit(first_day)), F.col("weeks_back"), F.col("count")
     counts = (
         trips.where(F.isnotnull("pulocationid") & (day < 7))
-        .groupBy("pulocationid", (F.pmod(day, 7) * 24 + F.col("pickup_hour")).alias("slot"))
+        .withColumns({"slot": F.pmod(day, 7) * 24 + F.col("pickup_hour"), "weeks_back": -F.floor(day / 7)})
+        .groupBy("pulocationid", "slot", weeks_back)
+        .count()
+        .groupBy("pulocationid", "slot")
         .agg(
-            F.count_if(day < 0).alias("past"),
-            F.count_if(day.between(-RECENT_DAYS, -1)).alias("recent"),
-            F.count_if(day >= 0).alias("actual"),
-            F.max(-day).alias("days_back"),
+            F.collect_list(F.when(weeks_back > 0, count)).alias("past_weeks"),
+            F.collect_list(F.when(weeks_back.between(1, RECENT_WEEKS), count)).alias("recent_weeks"),
+            F.sum(F.when(weeks_back == 0, count)).alias("actual"),
+            F.max(weeks_back).alias("weeks_back"),
         )
+        .withColumn("weeks_seen", F.max(weeks_back).over(Window.partitionBy("slot")))
+        .withColumn("past", _sum_without_floods("past_weeks", _FLOOD_WEEKS))
+        .withColumn("recent", _sum_without_floods("recent_weeks", _RECENT_FLOOD_WEEKS))
     )
     zones = counts.groupBy("pulocationid").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", F.struct("past", "actual")))).alias("by_slot"),
         F.sum("past").alias("zone_past"),
         F.sum("recent").alias("zone_recent"),
-        F.max("days_back").alias("zone_days"),
+        F.max("weeks_seen").alias("weeks_seen"),
     )
     in_slot = F.try_element_at("by_slot", "slot")
     return (

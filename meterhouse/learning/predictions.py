@@ -44,8 +44,8 @@ DEFAULT_MINUTES_PER_MILE = 5.0
 
 # Categories are hashed to this many features, which bounds the size of a model whatever ids the data holds.
 _FEATURES = 1 << 15
-# The penalty on a category's effect, as the weight of this many trips without that effect.
-_PENALTY_TRIPS = 2.0
+# Without a light ridge penalty, a rare zone whose few trips were all tipped would get an infinite effect.
+_PENALTY = 0.01
 
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel:
@@ -108,8 +108,7 @@ def _fit(
     defaults = [(label, 1) for label in default_labels]
     uncategorised = literal_table(cells.sparkSession, defaults, {"label": "double", "count": "bigint"})
     cells = materialize(cells.unionByName(uncategorised, allowMissingColumns=True))
-    [trip_count] = cells.agg(F.sum("count")).first()
 
     hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=names, categoricalCols=names, outputCol="features")
-    estimator.setParams(weightCol="count", regParam=_PENALTY_TRIPS / trip_count, standardization=False, tol=1e-4)
+    estimator.setParams(weightCol="count", regParam=_PENALTY, tol=1e-3)
     return PipelineModel([categorise, hasher, estimator.fit(hasher.transform(cells))])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import signed_log
 from meterhouse.months import batch_start
+from meterhouse.operators.frequencies import count_values
 from meterhouse.schemas import BATCH
 
 WATCHED_AMOUNTS = ("trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount")
@@ -29,17 +30,13 @@ def distribution_drift(
 
     Every code is a bin, amounts fall in bins that grow with their size, and null is a bin of its own.
     """
-    bins = [*(F.floor(signed_log(name) * 2).alias(name) for name in amounts), *codes]
-    shares = (
-        trips.unpivot(list(BATCH), bins, "column_name", "bin")
-        .groupBy(*BATCH, "column_name", "bin")
-        .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(*BATCH, "column_name")))
-    )
+    bins = {name: F.floor(signed_log(name) * 2) for name in amounts} | {name: F.col(name) for name in codes}
+    share = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy(*BATCH, "column_name"))
+    shares = count_values(trips, bins, by=BATCH).withColumn("share", share)
     # Each month appears twice: as itself, and as the month before its successor.
     paired = (
         shares.withColumn("months_ago", F.explode(F.lit([0, 1])))
-        .groupBy(F.add_months(batch_start(), "months_ago").alias("month"), "column_name", "bin")
+        .groupBy(F.add_months(batch_start(), "months_ago").alias("month"), "column_name", "value")
         .agg(
             F.max(F.when(F.col("months_ago") == 0, F.col("share"))).alias("now"),
             F.max(F.when(F.col("months_ago") == 1, F.col("share"))).alias("before"),

@@ -5,8 +5,10 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.operators.frequencies import count_values
 from meterhouse.operators.joins import side_by_side
-from meterhouse.operators.quantiles import exact_quantiles, histogram
+from meterhouse.operators.quantiles import exact_quantiles
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -37,7 +39,7 @@ def null_profile(rows: DataFrame, groups: Collection[str], columns: Collection[s
 def numeric_profile(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Per column, the count, mean, sample standard deviation, extremes and exact quartiles of its values."""
     keys, value, weight = ["column_name"], F.col("value"), F.col("occurrences")
-    counts = histogram(rows.unpivot([], list(columns), "column_name", "value"), keys)
+    counts = materialize(count_values(rows, {name: F.col(name).cast("double") for name in columns}).dropna())
     means = counts.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("mean_value"))
     squares = F.sum((value - F.col("mean_value")) ** 2 * weight)
     spreads = (
@@ -89,9 +91,5 @@ def approx_quantile_profile(
 def value_counts(rows: DataFrame, code_columns: Collection[str]) -> DataFrame:
     """For columns of codes, each code's rows and its rank by frequency; null is a code of its own."""
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc_nulls_last("code_value"))
-    return (
-        rows.unpivot([], list(code_columns), "column_name", "code_value")
-        .groupBy("column_name", "code_value")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("frequency_rank", F.row_number().over(by_frequency))
-    )
+    counts = count_values(rows, code_columns).toDF("column_name", "code_value", "row_count")
+    return counts.withColumn("frequency_rank", F.row_number().over(by_frequency))

@@ -10,7 +10,8 @@ from meterhouse.sources.lakehouse import Lakehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any step that passes wall-clock times through the session's zone.

@@ -127,6 +127,17 @@ def test_the_forecast_does_not_see_its_own_week(spark):
     assert_rows(busy_hours, [(1, NOON, 0, 1.0), (1, NOON + timedelta(hours=1), 5, 0.0)])
 
 
+@pytest.mark.parametrize(
+    ("flooded_weeks", "least", "most"), [([2], 15, 30), ([7, 8, 9, 10, 11], 15, 30), ([1, 2, 3], 700, 1000)]
+)
+def test_the_forecast_ignores_a_passing_flood_but_follows_a_new_level(spark, flooded_weeks, least, most):
+    usual = [trip(NOON - timedelta(weeks=back), pulocationid=zone) for back in range(1, 17) for zone in (1, 2)] * 20
+    flood = [trip(NOON - timedelta(weeks=back)) for back in flooded_weeks] * 1000
+    result = forecast_week(valid_trips(frame(spark, usual + flood)), date(2026, 6, 15))
+    [(predicted,)] = tuples(result.where("pulocationid = 1 AND predicted_trips > 0").select("predicted_trips"))
+    assert least <= predicted <= most
+
+
 def test_zone_clusters_are_tighter_than_one_cluster(spark, medium_data, trips):
     counts = pd.crosstab(trips.pulocationid, trips.pickup_hour)
     counts = counts[counts.sum(axis=1) >= 30]
