@@ -6,7 +6,7 @@ Functions that take `raw` look at uncleaned trips; those that take `trips` expec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import INVALID, SUSPICIOUS, UNEXPECTED_NULLS, is_valid, with_time_fields
+from meterhouse.cleaning.trips import STANDARD_RULES, UNEXPECTED_NULLS, CleaningRules, is_valid, with_time_fields
 from meterhouse.functions.columns import all_present
 from meterhouse.operators.rules import RuleSet
 from meterhouse.schemas import BATCH, CHARGES, DROPOFF, PICKUP
@@ -33,9 +33,9 @@ def rule_hit_counts(raw: DataFrame, rules: RuleSet = CANDIDATE_RULES) -> DataFra
     return raw.groupBy(*BATCH).agg(F.count("*").alias("input_rows"), *rules.hit_counts())
 
 
-def rejection_reason_counts(raw: DataFrame) -> DataFrame:
+def rejection_reason_counts(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per batch, the rows rejected for each combination of reasons, and their share of the batch."""
-    reason = F.when(INVALID.any_hit(), INVALID.hit_names())
+    reason = F.when(rules.invalid.any_hit(), rules.invalid.hit_names())
     return (
         raw.groupBy(*BATCH, reason.alias("rejection_reason"))
         .agg(F.count("*").alias("rejected_rows"))
@@ -44,11 +44,11 @@ def rejection_reason_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_trip_summary(trips: DataFrame) -> DataFrame:
+def suspicious_trip_summary(trips: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per batch and vendor, how many kept trips are flagged, for which reasons, and their revenue."""
     return trips.groupBy(*BATCH, "vendorid").agg(
         F.count("*").alias("trips"),
-        *SUSPICIOUS.hit_counts(),
+        *rules.suspicious.hit_counts(),
         F.count_if("is_suspicious").alias("suspicious_trips"),
         F.sum(F.when(F.col("is_suspicious"), F.col("total_amount"))).alias("suspicious_revenue"),
     )
@@ -96,7 +96,7 @@ def charge_reconciliation(trips: DataFrame) -> DataFrame:
     )
 
 
-def check_assertions(raw: DataFrame) -> DataFrame:
+def check_assertions(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per batch, whether revenue and duration are non-negative in Bronze and among the trips that are kept.
 
     Zeros pass, and are counted apart.
@@ -115,7 +115,7 @@ def check_assertions(raw: DataFrame) -> DataFrame:
     ]
     return (
         with_time_fields(raw)
-        .withColumn("is_valid", is_valid())
+        .withColumn("is_valid", is_valid(rules))
         .groupBy(*BATCH)
         .agg(F.array(*results).alias("results"))
         .select(*BATCH, F.inline("results"))

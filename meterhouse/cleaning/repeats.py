@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import is_valid
+from meterhouse.cleaning.trips import STANDARD_RULES, CleaningRules, is_valid
 from meterhouse.functions.columns import all_present, labels_where
 from meterhouse.months import months_of
 from meterhouse.operators.copies import drop_unique_keys, repeated_keys
@@ -85,7 +85,7 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue_bridge(raw: DataFrame) -> DataFrame:
+def net_revenue_bridge(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per batch, the steps from the revenue that the warehouse reports to what was really earned.
 
     Cleaning keeps a charge that was sent twice, and quarantines a reversal but keeps the charge it cancels.
@@ -94,7 +94,7 @@ def net_revenue_bridge(raw: DataFrame) -> DataFrame:
     these fields can't be recognised and always count.
     """
     charges = _by_charge(raw).agg(
-        F.count_if(is_valid()).alias("kept"),
+        F.count_if(is_valid(rules)).alias("kept"),
         F.bool_or(F.col("total_amount") < 0).alias("is_reversed"),
     )
     amount, kept = F.col("amount"), F.col("kept")

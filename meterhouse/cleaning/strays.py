@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import INVALID, OUT_OF_WINDOW, valid_trips
+from meterhouse.cleaning.trips import OUT_OF_WINDOW, STANDARD_RULES, CleaningRules, valid_trips
 from meterhouse.months import in_months, months_of
 from meterhouse.operators.joins import join_groups
 from meterhouse.schemas import BATCH, PICKUP, SILVER, TRIP, TRIP_KEY
@@ -12,22 +12,22 @@ from meterhouse.sources.scratch import materialize
 _PICKUP_MONTH = ["pickup_year", "pickup_month"]
 
 
-def _strays(raw: DataFrame) -> DataFrame:
+def _strays(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     day = F.to_date(PICKUP)
-    strays = raw.where(INVALID.conditions[OUT_OF_WINDOW])
+    strays = raw.where(rules.invalid.conditions[OUT_OF_WINDOW])
     return strays.withColumns({"pickup_year": F.year(day), "pickup_month": F.month(day)})
 
 
-def out_of_window_trips(raw: DataFrame) -> DataFrame:
+def out_of_window_trips(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per batch, the calendar months that its implausible pickups fall in.
 
     Otherwise valid trips from a nearby month that has a batch of its own are late deliveries; those from
     decades away are broken clocks.
     """
-    otherwise_valid = ~INVALID.without(OUT_OF_WINDOW).any_hit()
+    otherwise_valid = ~rules.invalid.without(OUT_OF_WINDOW).any_hit()
     batches = raw.select(*BATCH).distinct().toDF(*_PICKUP_MONTH).withColumn("is_batch", F.lit(True))
     return (
-        _strays(raw)
+        _strays(raw, rules)
         .groupBy(*BATCH, *_PICKUP_MONTH)
         .agg(F.count("*").alias("trips"), F.count_if(otherwise_valid).alias("otherwise_valid"))
         .join(batches, _PICKUP_MONTH, "left")
@@ -42,15 +42,15 @@ def out_of_window_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def recoverable_trips(raw: DataFrame) -> DataFrame:
+def recoverable_trips(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The quarantined trips that only came in the wrong file, as the Silver rows of the month they belong to.
 
     That month must have a batch, which rules out broken clocks, and no kept trip may have the same key, so
     adding these rows doubles nothing that is already counted. Exact copies among them are given once.
     """
-    refiled = _strays(raw).selectExpr(*TRIP, "pickup_year AS batch_year", "pickup_month AS batch_month")
-    candidates = materialize(valid_trips(refiled.where(in_months(months_of(raw)))).distinct())
+    refiled = _strays(raw, rules).selectExpr(*TRIP, "pickup_year AS batch_year", "pickup_month AS batch_month")
+    candidates = materialize(valid_trips(refiled.where(in_months(months_of(raw))), rules).distinct())
     # Narrowing the kept trips down first spares them a shuffle for as long as the candidates are few.
-    kept_keys = valid_trips(raw).select(*TRIP_KEY)
+    kept_keys = valid_trips(raw, rules).select(*TRIP_KEY)
     already_kept = join_groups(kept_keys, candidates.select(*TRIP_KEY), TRIP_KEY, "left_semi").distinct()
     return join_groups(candidates, already_kept, TRIP_KEY, "left_anti").selectExpr(*SILVER)

@@ -4,6 +4,9 @@ An invalid trip can't have happened and goes to quarantine. A suspicious one is
 is kept and flagged. A rule with a null input is not broken, and nothing is filled, trimmed or deduplicated.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from meterhouse.functions.columns import all_present
 from meterhouse.functions.times import SECONDS_PER_DAY, epoch_seconds_sql
 from meterhouse.operators.rules import RuleSet
 from meterhouse.schemas import DROPOFF, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, PICKUP, ROUTE, SILVER
+from meterhouse.sources.settings import Settings
 
 # A monthly file may hold pickups from this many days before and after its month.
 WINDOW_MARGIN_DAYS = 3
@@ -52,9 +56,24 @@ UNEXPECTED_NULLS = RuleSet(
 )
 
 
-def is_valid() -> Column:
+@dataclass(frozen=True)
+class CleaningRules:
+    """The rules that reject a trip, on its raw columns, and those that flag it, which may also use time fields."""
+
+    invalid: RuleSet = INVALID
+    suspicious: RuleSet = SUSPICIOUS
+
+    @classmethod
+    def from_settings(cls, settings: Settings) -> Self:
+        return cls(INVALID | RuleSet(settings.invalid), SUSPICIOUS | RuleSet(settings.suspicious))
+
+
+STANDARD_RULES = CleaningRules()
+
+
+def is_valid(rules: CleaningRules = STANDARD_RULES) -> Column:
     """Whether a raw trip breaks no rule; never null."""
-    return ~INVALID.any_hit()
+    return ~rules.invalid.any_hit()
 
 
 def with_time_fields(raw: DataFrame) -> DataFrame:
@@ -69,13 +88,13 @@ def with_time_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_trips(raw: DataFrame) -> DataFrame:
+def valid_trips(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The raw trips that break no rule, with the columns of Silver."""
-    kept = with_time_fields(raw.where(is_valid()))
-    return kept.withColumn("is_suspicious", SUSPICIOUS.any_hit()).selectExpr(*SILVER)
+    kept = with_time_fields(raw.where(is_valid(rules)))
+    return kept.withColumn("is_suspicious", rules.suspicious.any_hit()).selectExpr(*SILVER)
 
 
-def judge_trips(raw: DataFrame, invalid: RuleSet = INVALID, suspicious: RuleSet = SUSPICIOUS) -> DataFrame:
+def judge_trips(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Every raw trip with its `layer`, silver or quarantine, and that layer's columns; the other's are null.
 
     Each row is judged against its own batch, so any number of months can be cleaned at once.
@@ -83,11 +102,12 @@ def judge_trips(raw: DataFrame, invalid: RuleSet = INVALID, suspicious: RuleSet
     is_invalid = F.col("is_invalid")
     verdict = {
         "layer": F.when(is_invalid, "quarantine").otherwise("silver"),
-        "is_suspicious": F.when(~is_invalid, suspicious.any_hit()),
-        "rejection_reason": F.when(is_invalid, invalid.hit_names()),
+        "is_suspicious": F.when(~is_invalid, rules.suspicious.any_hit()),
+        "rejection_reason": F.when(is_invalid, rules.invalid.hit_names()),
         "pipeline_timestamp": F.when(is_invalid, F.current_timestamp()),
     }
-    return with_time_fields(raw).withColumn("is_invalid", invalid.any_hit()).withColumns(verdict).drop("is_invalid")
+    judged = with_time_fields(raw.withColumn("is_invalid", rules.invalid.any_hit()))
+    return judged.withColumns(verdict).drop("is_invalid")
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:

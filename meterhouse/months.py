@@ -42,6 +42,11 @@ class Month(namedtuple("Month", "year month")):
     def file_name(self) -> str:
         return MONTH_FILE_FORMAT % self
 
+    def plus(self, months: int) -> Self:
+        """The month that many later, or earlier for a negative number."""
+        year, index = divmod(self.year * 12 + self.month - 1 + months, 12)
+        return type(self)(year, index + 1)
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -50,8 +55,12 @@ def month_range(first: Month, last: Month) -> list[Month]:
     """Every month from `first` through `last`."""
     if last < first:
         raise ValueError(f"The range {first} to {last} ends before it starts")
-    serials = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return [Month(serial // 12, serial % 12 + 1) for serial in serials]
+    return [first.plus(step) for step in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+
+
+def with_neighbours(months: Iterable[Month]) -> list[Month]:
+    """The months and those directly before and after each: all whose valid pickups can fall on the same days."""
+    return sorted({month.plus(step) for month in months for step in (-1, 0, 1)})
 
 
 def in_months(months: Iterable[Month]) -> Column:

@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column
@@ -24,7 +22,8 @@ class RuleSet:
 
     def any_hit(self) -> Column:
         """Whether a row hits at least one rule; never null."""
-        return F.coalesce(reduce(or_, self._columns().values(), F.lit(False)), F.lit(False))
+        any_true = " OR ".join(f"({condition})" for condition in self.conditions.values()) or "false"
+        return F.expr(f"coalesce({any_true}, false)")
 
     def hit_names(self, separator: str = ", ") -> Column:
         """The names of all the rules that a row hits, in order."""

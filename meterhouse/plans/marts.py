@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterhouse.cleaning import audits, outliers, repeats, strays
+from meterhouse.cleaning.trips import CleaningRules
 from meterhouse.ingestion import attempts
 from meterhouse.learning import anomalies, rhythms, tariff
 from meterhouse.monitoring import completeness, drift
@@ -11,7 +12,7 @@ from meterhouse.reports import demand, geography, network, revenue
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.warehouse import data_tests
 
-# The reports, by the layers of the lakehouse that they take as arguments.
+# The reports, by what they take as arguments: layers of the lakehouse, and its cleaning rules.
 _REPORTS_BY_INPUTS = {
     ("log",): (attempts.latest_attempts, attempts.ingest_history),
     ("log", "bronze"): (attempts.reconcile_log_with_bronze,),
@@ -24,12 +25,14 @@ _REPORTS_BY_INPUTS = {
         profiles.null_cluster_profile,
         profiles.request_source_profile,
         audits.rule_hit_counts,
+        repeats.duplicate_trips,
+        repeats.reversal_matching,
+    ),
+    ("bronze", "rules"): (
         audits.rejection_reason_counts,
         audits.check_assertions,
         strays.out_of_window_trips,
         strays.recoverable_trips,
-        repeats.duplicate_trips,
-        repeats.reversal_matching,
         repeats.net_revenue_bridge,
     ),
     ("staging",): (
@@ -47,7 +50,6 @@ _REPORTS_BY_INPUTS = {
         network.zone_flow_rank,
         network.zone_catchments,
         network.fastest_zone_paths,
-        audits.suspicious_trip_summary,
         audits.unexpected_null_trips,
         audits.zero_length_trips,
         audits.charge_reconciliation,
@@ -67,6 +69,7 @@ _REPORTS_BY_INPUTS = {
         rhythms.cluster_zones,
         anomalies.score_trips,
     ),
+    ("staging", "rules"): (audits.suspicious_trip_summary,),
     ("staging", "dim_zone"): (
         revenue.revenue_by_zone_payment,
         revenue.revenue_drilldown,
@@ -83,4 +86,6 @@ REPORTS = {report.__name__: (report, layers) for layers, reports in _REPORTS_BY_
 def publish_report(lake: Lakehouse, name: str) -> DataFrame:
     """Run one of the `REPORTS`, store it under `marts/<name>`, and return the stored rows."""
     report, layers = REPORTS[name]
-    return lake.publish_mart(name, report(*(getattr(lake, layer).read() for layer in layers)))
+    rules = CleaningRules.from_settings(lake.settings)
+    arguments = [rules if layer == "rules" else getattr(lake, layer).read() for layer in layers]
+    return lake.publish_mart(name, report(*arguments))

@@ -11,8 +11,10 @@ from meterhouse.months import count_by_month, months_of
 from meterhouse.operators.joins import lookup, side_by_side
 from meterhouse.plans import reissues
 from meterhouse.plans.backfill import backfill
+from meterhouse.plans.dashboards import refresh_totals
 from meterhouse.plans.monthly_run import run_months
 from meterhouse.plans.stages import resume
+from meterhouse.reports.demand import daily_trip_metrics
 from meterhouse.schemas import BATCH, RUN
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
@@ -85,3 +87,13 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = days.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     dated = lookup(totals, "pickup_date_key", lake.dim_date.read(), "date_key", is_weekend="is_weekend")
     return dated.select(*BATCH, "pickup_date_key", "is_weekend", "trips", "revenue")
+
+
+def refresh_daily_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up every staged month, then only the republished ones again, and write the daily mart from the totals."""
+    lake = scratch_lakehouse(spark)
+    lake.staging.overwrite(read_valid_trips(spark, data_dir))
+    refresh_totals(lake, lake.staging.months())
+    issues = reissues.stage_newest_issues(lake.staging, read_input(spark, data_dir, "reissued_trips"))
+    refresh_totals(lake, sorted(issues))
+    return lake.publish_mart("daily_trip_metrics", daily_trip_metrics(lake.hourly_totals.read()))

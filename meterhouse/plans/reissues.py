@@ -11,7 +11,7 @@ from meterhouse.months import Month, count_by_month, in_months, months_of
 from meterhouse.operators.joins import side_by_side
 from meterhouse.operators.row_diff import changed_rows, content_digest
 from meterhouse.plans.stages import resume
-from meterhouse.schemas import BATCH, TRIP
+from meterhouse.schemas import BATCH, REISSUED_TRIPS, TRIP, ddl
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import MonthlyTable, literal_table
@@ -19,6 +19,11 @@ from meterhouse.sources.tables import MonthlyTable, literal_table
 Issues = dict[Month, int]
 
 
+def read_issues(spark: SparkSession, path: str) -> DataFrame:
+    """Republished trips with their batch and `issue_no`. Columns that the warehouse doesn't know are left out."""
+    return spark.read.schema(ddl(REISSUED_TRIPS)).parquet(path)
+
+
 def newest_issues(reissued: DataFrame) -> Issues:
     """The highest issue number of each month."""
     newest = reissued.groupBy(*BATCH).max("issue_no").collect()

@@ -1,10 +1,15 @@
 """Profiles of trip records."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import starmap
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import all_null, all_present
 from meterhouse.functions.keys import row_hash
+from meterhouse.functions.times import SECONDS_PER_HOUR, time_slot
 from meterhouse.months import batch_key
 from meterhouse.profiling import columns
 from meterhouse.schemas import BATCH, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, PICKUP, ROUTE, TRIP, TRIP_KEY
@@ -18,9 +23,24 @@ AMOUNT_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
 _SKETCH_BITS = 15
 
 
-def preview_trips(raw: DataFrame) -> DataFrame:
-    """The first ten rows of each batch, by pickup time."""
-    return columns.preview(raw, BATCH, PICKUP)
+def preview_trips(raw: DataFrame, limit: int = 10) -> DataFrame:
+    """The first rows of each batch, by pickup time.
+
+    Counting pickups by the hour shows by when a batch has had enough of them. Later rows can't be among the
+    first, so the scan skips them and they are never sorted.
+    """
+    hours = raw.groupBy(*BATCH, time_slot(PICKUP, SECONDS_PER_HOUR)).agg(
+        F.count(PICKUP).alias("pickups"), F.max(PICKUP).alias("last_pickup")
+    )
+    so_far = F.sum("pickups").over(Window.partitionBy(*BATCH).orderBy("last_pickup"))
+    enough_by = F.min(F.when(F.col("so_far") >= limit, F.col("last_pickup")))
+    cutoffs = hours.withColumn("so_far", so_far).groupBy(*BATCH).agg(enough_by.cast("string")).collect()
+
+    def early_rows(year: int, month: int, cutoff: str | None) -> Column:
+        in_time = f"{PICKUP} <= TIMESTAMP_NTZ '{cutoff}'" if cutoff else "true"
+        return F.expr(f"batch_year = {year} AND batch_month = {month} AND {in_time}")
+
+    return columns.preview(raw.where(reduce(or_, starmap(early_rows, cutoffs), F.lit(False))), BATCH, PICKUP, limit)
 
 
 def profile_nulls(raw: DataFrame) -> DataFrame:

@@ -2,4 +2,5 @@
 
 `trips` are rows of Silver or the staging table, and `zones` are rows of the zone dimension. Trips are always
 aggregated before they meet a join or a window, so a busy zone or day weighs no more there than a quiet one.
+The reports listed in `plans.dashboards` also accept the stored totals in place of `trips`.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.times import date_key, is_weekend, month_key
 from meterhouse.operators.overlap import daily_peak_overlap
-from meterhouse.reports.measures import measures, totals_of
+from meterhouse.reports.measures import measures, summarise
 from meterhouse.schemas import DROPOFF, PICKUP
 from meterhouse.sources.tables import literal_table
 
@@ -14,7 +14,7 @@ WEEKDAYS = range(1, 8)
 
 
 def _per_day(trips: DataFrame, *names: str) -> DataFrame:
-    return trips.where(F.isnotnull(PICKUP)).groupBy("pickup_date").agg(*measures(*names))
+    return summarise(trips.where("pickup_date IS NOT NULL"), ["pickup_date"], *names)
 
 
 def daily_trip_metrics(trips: DataFrame) -> DataFrame:
@@ -56,27 +56,28 @@ def daily_trend(trips: DataFrame) -> DataFrame:
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips, revenue and averages for each of the 24 hours of the day."""
     hours = literal_table(trips.sparkSession, zip(HOURS), {"pickup_hour": "int"})
-    demand = trips.groupBy("pickup_hour").agg(*measures("trips", "revenue", "avg_fare", "avg_duration_minutes"))
+    demand = summarise(trips, ["pickup_hour"], "trips", "revenue", "avg_fare", "avg_duration_minutes")
     return hours.join(demand, "pickup_hour", "left").fillna({"trips": 0})
 
 
 def weekday_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue for each day of the week (Sunday is 1), also per day on which there were trips."""
-    day = F.col("pickup_date")
-    return (
-        _per_day(trips, "trips", "revenue")
-        .groupBy(F.dayofweek(day).alias("pickup_weekday"), F.date_format(day, "EEEE").alias("day_name"))
-        .agg(*totals_of("trips", "revenue"), F.count("*").alias("active_days"), F.avg("trips").alias("trips_per_day"))
+    days = _per_day(trips, "trips", "revenue")
+    weekday = F.dayofweek("pickup_date").alias("pickup_weekday")
+    day_name = F.date_format("pickup_date", "EEEE").alias("day_name")
+    return days.groupBy(weekday, day_name).agg(
+        *measures(days, "trips", "revenue"),
+        F.count("*").alias("active_days"),
+        F.avg("trips").alias("trips_per_day"),
     )
 
 
 def monthly_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue per calendar month, with growth over the month directly before if that had trips."""
     month_before = Window.orderBy(F.col("pickup_year") * 12 + F.col("pickup_month")).rangeBetween(-1, -1)
+    month = [F.year("pickup_date").alias("pickup_year"), "pickup_month"]
     return (
-        trips.where(F.isnotnull(PICKUP))
-        .groupBy(F.year("pickup_date").alias("pickup_year"), "pickup_month")
-        .agg(*measures("trips", "revenue"))
+        summarise(trips.where("pickup_date IS NOT NULL"), month, "trips", "revenue")
         .withColumn("previous_trips", F.max("trips").over(month_before))
         .withColumn("trip_growth", (F.col("trips") - F.col("previous_trips")) / F.col("previous_trips"))
     )
@@ -85,7 +86,7 @@ def monthly_demand(trips: DataFrame) -> DataFrame:
 def weekday_hour_heatmap(trips: DataFrame) -> DataFrame:
     """Pickups in a grid of seven weekday rows (Sunday is 1) and the hour columns `h00` to `h23`."""
     weekdays = literal_table(trips.sparkSession, zip(WEEKDAYS), {"pickup_weekday": "int"})
-    cells = trips.groupBy("pickup_weekday").pivot("pickup_hour", list(HOURS)).count()
+    cells = trips.groupBy("pickup_weekday").pivot("pickup_hour", list(HOURS)).agg(*measures(trips, "trips"))
     grid = weekdays.join(cells, "pickup_weekday", "left").fillna(0)
     return grid.toDF("pickup_weekday", *(f"h{hour:02d}" for hour in HOURS))
 

@@ -6,29 +6,27 @@ from pyspark.sql import functions as F
 from meterhouse.cleaning.trips import timed_trips
 from meterhouse.functions.columns import all_present
 from meterhouse.operators.joins import lookup
-from meterhouse.reports.measures import measures, totals_of
+from meterhouse.reports.measures import measures, summarise
 from meterhouse.schemas import ROUTE
 
 
 def route_totals(trips: DataFrame, *names: str) -> DataFrame:
     """The named measures for each ordered pair of zones, known or not."""
-    return trips.where(all_present(ROUTE)).groupBy(*ROUTE).agg(*measures(*names))
+    return summarise(trips.where(all_present(ROUTE)), ROUTE, *names)
 
 
-def both_ends(routes: DataFrame, *kept: str) -> DataFrame:
+def both_ends(routes: DataFrame) -> DataFrame:
     """Every row twice, with the `location_id` of the `zone_role` pickup and with that of dropoff."""
     ends = [F.col("pulocationid").alias("pickup"), F.col("dolocationid").alias("dropoff")]
-    return routes.unpivot(list(kept), ends, "zone_role", "location_id")
+    return routes.unpivot("*", ends, "zone_role", "location_id")
 
 
 def zone_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For every known zone, its pickups and dropoffs, and revenue and averages of the trips starting there."""
-    ends = both_ends(trips, "total_amount", "fare_amount", "trip_distance")
-    totals = ends.groupBy("location_id").agg(
-        F.count_if(F.col("zone_role") == "pickup").alias("pickups"),
-        F.count_if(F.col("zone_role") == "dropoff").alias("dropoffs"),
-        *measures("revenue", "avg_fare", "avg_distance", where="zone_role = 'pickup'"),
-    )
+    pickups, *earnings = measures(trips, "trips", "revenue", "avg_fare", "avg_distance", where="zone_role = 'pickup'")
+    [dropoffs] = measures(trips, "trips", where="zone_role = 'dropoff'")
+    ends = both_ends(trips).groupBy("location_id")
+    totals = ends.agg(pickups.alias("pickups"), dropoffs.alias("dropoffs"), *earnings)
     known = zones.selectExpr("location_id", "borough", "zone AS zone_name")
     return known.join(totals, "location_id", "left").fillna({"pickups": 0, "dropoffs": 0})
 
@@ -37,10 +35,7 @@ def top_zones(trips: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
     """The busiest pickup zones and the busiest dropoff zones. Unknown ids compete; ties go to the lower id."""
     busiest_first = Window.partitionBy("zone_role").orderBy(F.desc("trips"), "location_id")
     top = (
-        both_ends(trips)
-        .where("location_id IS NOT NULL")
-        .groupBy("zone_role", "location_id")
-        .agg(*measures("trips"))
+        summarise(both_ends(trips).where("location_id IS NOT NULL"), ["zone_role", "location_id"], "trips")
         .withColumn("zone_rank", F.row_number().over(busiest_first))
         .where(F.col("zone_rank") <= limit)
     )
@@ -75,10 +70,10 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Missing and unknown zones form one borough, null, so every trip is counted.
     """
     boroughs = ("pickup_borough", "dropoff_borough")
-    routes = trips.groupBy(*ROUTE).agg(*measures("trips", "revenue"))
+    routes = summarise(trips, ROUTE, "trips", "revenue")
     routes = lookup(routes, "pulocationid", zones, "location_id", pickup_borough="borough")
     routes = lookup(routes, "dolocationid", zones, "location_id", dropoff_borough="borough")
-    flows = routes.groupBy(*boroughs).agg(*totals_of("trips", "revenue"))
+    flows = summarise(routes, boroughs, "trips", "revenue")
     opposite = F.sum("trips").over(Window.partitionBy(F.sort_array(F.array(*boroughs)))) - F.col("trips")
     return flows.withColumn("net_trips", F.when(F.equal_null(*boroughs), 0).otherwise(F.col("trips") - opposite))
 
@@ -86,5 +81,5 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def approx_route_durations(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each route's typical (median) and slow (90th percentile) minutes, from bounded, mergeable sketches."""
     estimates = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], round(1 / rank_error))
-    routes = timed_trips(trips).groupBy(*ROUTE).agg(*measures("trips"), estimates.alias("minutes"))
+    routes = timed_trips(trips).groupBy(*ROUTE).agg(F.count("*").alias("trips"), estimates.alias("minutes"))
     return routes.selectExpr(*ROUTE, "trips", "minutes[0] AS p50_minutes", "minutes[1] AS p90_minutes")

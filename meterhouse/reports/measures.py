@@ -1,27 +1,53 @@
-"""The business measures, defined once. Sums and means skip nulls and are null without values."""
+"""The business measures, defined once. Sums and means skip nulls and are null without values.
 
-from pyspark.sql import Column
+A measure can be taken from trips, or from *totals*: rows that hold the counts and sums of finer groups of trips.
+The result is the same, so a report that only uses measures can read a small stored table in place of all trips.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFINITIONS = {
+COUNTS = {
     "trips": "count(*)",
     "tipped_trips": "count_if(tip_amount > 0)",
+    "trips_with_fare": "count(fare_amount)",
+    "trips_with_distance": "count(trip_distance)",
+    "trips_with_duration": "count(trip_duration_minutes)",
+}
+SUMS = {
     "revenue": "sum(total_amount)",
     "fares": "sum(fare_amount)",
     "tips": "sum(tip_amount)",
     "tolls": "sum(tolls_amount)",
-    "avg_fare": "avg(fare_amount)",
-    "avg_distance": "avg(trip_distance)",
-    "avg_duration_minutes": "avg(trip_duration_minutes)",
+    "miles": "sum(trip_distance)",
+    "minutes": "sum(trip_duration_minutes)",
+}
+# Each mean is one of the sums divided by one of the counts.
+MEANS = {
+    "avg_fare": ("fares", "trips_with_fare"),
+    "avg_distance": ("miles", "trips_with_distance"),
+    "avg_duration_minutes": ("minutes", "trips_with_duration"),
 }
 
 
-def measures(*names: str, where: str | None = None) -> list[Column]:
-    """The named measures as aggregates, over all rows of a group or those that meet a SQL condition."""
+def measures(rows: DataFrame, *names: str, where: str | None = None) -> list[Column]:
+    """The named measures as aggregates over trips or totals: all `rows` of a group, or those that meet `where`."""
+    are_totals = "trips" in rows.columns
     only = f" FILTER (WHERE {where})" if where else ""
-    return [F.expr(DEFINITIONS[name] + only).alias(name) for name in names]
+
+    def aggregate(name: str) -> str:
+        if name in MEANS:
+            total, count = MEANS[name]
+            return f"try_divide({aggregate(total)}, {aggregate(count)})"
+        if not are_totals:
+            return (COUNTS | SUMS)[name] + only
+        return f"coalesce(sum({name}){only}, 0)" if name in COUNTS else f"sum({name}){only}"
+
+    return [F.expr(f"{aggregate(name)} AS {name}") for name in names]
 
 
-def totals_of(*names: str) -> list[Column]:
-    """Aggregates that add up counts and sums of finer groups under the same names."""
-    return [F.sum(name).alias(name) for name in names]
+def summarise(rows: DataFrame, groups: Iterable[str | Column], *names: str) -> DataFrame:
+    """The named measures for each group of trips or totals."""
+    return rows.groupBy(*groups).agg(*measures(rows, *names))

@@ -20,7 +20,7 @@ def zone_flow_rank(trips: DataFrame) -> DataFrame:
     """Each zone's PageRank: how much of all traffic flows towards it, directly and through other zones."""
     flows = materialize(route_totals(trips, "trips"))
     scores = pagerank(flows.toDF("source", "target", "weight")).toDF("location_id", "flow_score")
-    traffic = both_ends(flows, "trips").groupBy("location_id").pivot("zone_role", ["pickup", "dropoff"]).sum("trips")
+    traffic = both_ends(flows).groupBy("location_id").pivot("zone_role", ["pickup", "dropoff"]).sum("trips")
     return scores.join(traffic.toDF("location_id", "trips_out", "trips_in").fillna(0), "location_id")
 
 
@@ -29,7 +29,7 @@ def zone_catchments(trips: DataFrame) -> DataFrame:
 
     A catchment is named after its lowest zone id.
     """
-    ends = both_ends(route_totals(trips.where(BETWEEN_ZONES), "trips"), "trips", "dolocationid")
+    ends = both_ends(route_totals(trips.where(BETWEEN_ZONES), "trips"))
     strongest = F.min(F.when(F.col("zone_role") == "pickup", F.struct(-F.col("trips"), "dolocationid")))
     zones = materialize(ends.groupBy("location_id").agg(strongest["dolocationid"].alias("main_destination")))
     ties = zones.select("location_id", F.coalesce("main_destination", "location_id")).toDF("source", "target")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup
-from meterhouse.reports.measures import measures, totals_of
+from meterhouse.reports.measures import measures, summarise
 from meterhouse.schemas import PICKUP
 from meterhouse.warehouse.models import dim_payment
 
@@ -15,7 +15,7 @@ KPI_SCOPES = {"all": None, "not_suspicious": "NOT is_suspicious"}
 def kpi_overview(trips: DataFrame) -> DataFrame:
     """Trips, revenue and average fare, distance and duration, with and without the suspicious trips."""
     scopes = [
-        F.struct(F.lit(scope).alias("trip_scope"), *measures(*KPIS, where=condition))
+        F.struct(F.lit(scope).alias("trip_scope"), *measures(trips, *KPIS, where=condition))
         for scope, condition in KPI_SCOPES.items()
     ]
     return trips.agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
@@ -24,7 +24,7 @@ def kpi_overview(trips: DataFrame) -> DataFrame:
 def revenue_by_zone_payment(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and tips per pickup zone and payment type, null and unknown codes included."""
     names = ("trips", "revenue", "tips")
-    totals = trips.groupBy("pulocationid", "payment_type").agg(*measures(*names))
+    totals = summarise(trips, ["pulocationid", "payment_type"], *names)
     totals = lookup(totals, "pulocationid", zones, "location_id", zone_name="zone")
     payments = dim_payment(trips.sparkSession)
     totals = lookup(totals, "payment_type", payments, "payment_type_id", payment_type_name="payment_type_name")
@@ -34,19 +34,19 @@ def revenue_by_zone_payment(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def revenue_drilldown(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue and its main parts in `total`, per `borough` and per pickup `zone`; each level adds up."""
     names = ("trips", "revenue", "fares", "tips", "tolls")
-    per_zone = trips.groupBy("pulocationid").agg(*measures(*names))
+    per_zone = summarise(trips, ["pulocationid"], *names)
     level = F.when(F.grouping("borough") == 1, "total").when(F.grouping("pulocationid") == 1, "borough")
     return (
         lookup(per_zone, "pulocationid", zones, "location_id", borough="borough")
         .rollup("borough", "pulocationid")
-        .agg(level.otherwise("zone").alias("drill_level"), *totals_of(*names))
+        .agg(level.otherwise("zone").alias("drill_level"), *measures(per_zone, *names))
         .select("drill_level", "borough", "pulocationid", *names)
     )
 
 
 def tip_rate(trips: DataFrame) -> DataFrame:
     """All tips as a fraction of all fares, per payment type because cash tips are not recorded."""
-    totals = trips.groupBy("payment_type").agg(*measures("trips", "tipped_trips", "tips", "fares"))
+    totals = summarise(trips, ["payment_type"], "trips", "tipped_trips", "tips", "fares")
     return totals.withColumn("tip_rate", F.try_divide("tips", "fares"))
 
 
@@ -56,17 +56,10 @@ def revenue_change_split(trips: DataFrame, zones: DataFrame) -> DataFrame:
     `volume_effect` is what the change in trips would have brought at the old revenue per trip, and
     `price_effect` is the rest. All three are null if the borough had no trips in the month before.
     """
-    per_zone = (
-        trips.where(F.isnotnull(PICKUP))
-        .groupBy(F.year("pickup_date").alias("pickup_year"), "pickup_month", "pulocationid")
-        .agg(*measures("trips", "revenue"))
-    )
-    months = (
-        lookup(per_zone, "pulocationid", zones, "location_id", borough="borough")
-        .groupBy("pickup_year", "pickup_month", "borough")
-        .agg(*totals_of("trips", "revenue"))
-        .fillna({"revenue": 0})
-    )
+    dated = trips.where(F.isnotnull(PICKUP)).withColumn("pickup_year", F.year("pickup_date"))
+    per_zone = summarise(dated, ["pickup_year", "pickup_month", "pulocationid"], "trips", "revenue")
+    placed = lookup(per_zone, "pulocationid", zones, "location_id", borough="borough")
+    months = summarise(placed, ["pickup_year", "pickup_month", "borough"], "trips", "revenue").fillna({"revenue": 0})
     serial = F.col("pickup_year") * 12 + F.col("pickup_month")
     month_before = Window.partitionBy("borough").orderBy(serial).rangeBetween(-1, -1)
     old_trips, old_revenue = (F.max(name).over(month_before) for name in ("trips", "revenue"))

@@ -111,6 +111,31 @@ FACT_TRIPS = {
     **BATCH,
 }
 
+# Dashboards read these counts and sums, which are kept for each batch by the hour and by the route.
+TOTALS = {
+    "trips": "bigint",
+    "tipped_trips": "bigint",
+    "trips_with_fare": "bigint",
+    "trips_with_distance": "bigint",
+    "trips_with_duration": "bigint",
+    "revenue": "double",
+    "fares": "double",
+    "tips": "double",
+    "tolls": "double",
+    "miles": "double",
+    "minutes": "double",
+}
+HOURLY_TOTALS = {
+    "pickup_date": "date",
+    "pickup_hour": "int",
+    "pickup_weekday": "int",
+    "pickup_month": "int",
+    "is_suspicious": "boolean",
+    **TOTALS,
+    **BATCH,
+}
+ROUTE_TOTALS = {"pulocationid": "bigint", "dolocationid": "bigint", "payment_type": "bigint", **TOTALS, **BATCH}
+
 CLEANING_METRICS = BATCH | {
     "input_rows": "bigint",
     "valid_rows": "bigint",

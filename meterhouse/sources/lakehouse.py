@@ -1,12 +1,16 @@
 """Where each layer of the lakehouse is stored."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import schemas
+from meterhouse.months import Month
 from meterhouse.sources.attempt_log import AttemptLog
 from meterhouse.sources.bronze import Bronze, RawTable
 from meterhouse.sources.progress import Progress
 from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.settings import Settings, read_settings
 from meterhouse.sources.tables import MonthlyTable, Table
 
 
@@ -36,11 +40,21 @@ class Lakehouse:
         self.dim_zone = Table(spark, f"{root}/warehouse/dim_zone", schemas.ZONES)
         self.dim_payment = Table(spark, f"{root}/warehouse/dim_payment", schemas.DIM_PAYMENT)
         self.dim_vendor = Table(spark, f"{root}/warehouse/dim_vendor", schemas.DIM_VENDOR)
+        self.hourly_totals = MonthlyTable(spark, f"{root}/warehouse/hourly_totals", schemas.HOURLY_TOTALS)
+        self.route_totals = MonthlyTable(spark, f"{root}/warehouse/route_totals", schemas.ROUTE_TOTALS)
 
         self.backfills = Table(spark, f"{root}/monitoring/backfills", schemas.RUN | schemas.CLEANING_METRICS)
         self.monthly_runs = Table(spark, f"{root}/monitoring/monthly_runs", schemas.RUN | schemas.MONTH_OUTCOMES)
         self.test_results = Table(spark, f"{root}/monitoring/test_results", schemas.RUN | schemas.TEST_RESULTS)
 
+    @cached_property
+    def settings(self) -> Settings:
+        return read_settings(self.spark, self.root)
+
+    def months(self) -> list[Month]:
+        """Every month that is in Bronze or that a stream has fed into a later layer."""
+        return sorted({*self.bronze.months(), *self.progress.months()})
+
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report for dashboards in place of its earlier content, and return the stored rows."""
         mart = Table(self.spark, f"{self.root}/marts/{name}", dict(rows.dtypes))

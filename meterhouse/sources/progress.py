@@ -17,6 +17,7 @@ class Stage(IntEnum):
     CLEANED = 1
     LOADED = 2
     MODELLED = 3
+    SUMMARISED = 4
 
 
 class Progress:

@@ -1,5 +1,6 @@
 """Parquet tables with declared columns, replaced whole or partition by partition."""
 
+import uuid
 from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 
@@ -70,7 +71,7 @@ class Table:
         """
         prepared = Table(self.spark, workspace, self.columns, self.partition_by)
         if not prepared.folder.exists(_COMPLETE):
-            prepared.overwrite(rows)
+            prepared.overwrite_in_place(rows)
             prepared.folder.write_text(_COMPLETE, "")
         return prepared
 
@@ -80,8 +81,24 @@ class Table:
             prepared.folder.move(file, f"{self.folder.uri}/{file}")
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace all content. The rows are written beside the table first, so a failed write changes nothing."""
+        if not self.folder.exists():
+            self.append(rows)
+            return
+        workspace = Folder(self.spark, f"{self.path}/../_incoming-{uuid.uuid4().hex}")
+        workspace.create_temporary()
+        prepared = self.prepare(rows, workspace.uri)
+        self.clear()
+        self.commit(prepared)
+
+    def overwrite_in_place(self, rows: DataFrame) -> None:
+        """Replace all content of a working table, whose old rows are not missed if the write fails."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
+    def clear(self) -> None:
+        """Replace all content with no rows."""
+        self.overwrite_in_place(literal_table(self.spark, [], self.columns))
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for.
 
@@ -100,8 +117,7 @@ class Table:
         in_files = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
         for subfolder, old_file in old_files.items():
             if old_file and self.folder.exists(old_file):
-                no_rows = literal_table(self.spark, [], in_files)
-                Table(self.spark, f"{self.path}/{subfolder}", in_files).overwrite(no_rows)
+                Table(self.spark, f"{self.path}/{subfolder}", in_files).clear()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
@@ -128,7 +144,7 @@ class MonthlyTable(Table):
         return [Month(*partition) for partition in self.partitions()]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all content. Unlike a plain overwrite, a failed write leaves the old rows in place."""
+        """Replace all content, swapping it in month by month. A failed write changes nothing."""
         super().replace(rows, self.months())
 
     def replace(self, rows: DataFrame, partitions: Collection[Month]) -> None:

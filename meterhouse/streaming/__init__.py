@@ -1 +1,19 @@
 """Structured Streaming versions of the jobs, for data that arrives in portions and in any order."""
+
+from meterhouse.streaming.cleaning import TripCleaningStream
+from meterhouse.streaming.distinct import DistinctTripStream
+from meterhouse.streaming.ingest import FileIngestStream
+from meterhouse.streaming.reissues import ReissueStream
+from meterhouse.streaming.totals import DailyRevenueStream, HourlyZoneDemandStream
+
+STREAMS = {
+    job.name: job
+    for job in (
+        FileIngestStream,
+        TripCleaningStream,
+        ReissueStream,
+        HourlyZoneDemandStream,
+        DailyRevenueStream,
+        DistinctTripStream,
+    )
+}

@@ -28,7 +28,7 @@ class TripCleaningStream(StreamingJob):
         self.portion_counts = Table(self.spark, f"{lake.root}/monitoring/cleaned_portions", PORTION_COUNTS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return judge_trips(arrivals)
+        return judge_trips(arrivals, self.rules)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
         cleaned = self.lake.cleaned.prepare(portion, self.workspace(portion_id, "cleaned"))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.functions.times import month_key
+from meterhouse.functions.times import date_key
 from meterhouse.schemas import TRIP, TRIP_KEY
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.tables import Table
 from meterhouse.streaming.job import StreamingJob
 
-SEEN_KEYS = {name: TRIP[name] for name in TRIP_KEY} | {"period": "int"}
+# `day` is the pickup date as yyyyMMdd and `period` its month as yyyyMM; both are 0 without a pickup.
+SEEN_KEYS = {name: TRIP[name] for name in TRIP_KEY} | {"day": "int", "period": "int"}
 
 
 class DistinctTripStream(StreamingJob):
@@ -18,7 +19,7 @@ class DistinctTripStream(StreamingJob):
 
     The output is also the memory of what was seen. A repeat may come months later, so a state store would
     have to hold every key for ever. The output is filed by pickup month instead, which is part of the key,
-    and a portion is only compared with the months that it has trips in.
+    and a portion is only compared with the days that it has trips on.
     """
 
     name = "distinct_trips"
@@ -28,14 +29,19 @@ class DistinctTripStream(StreamingJob):
         self.output = Table(self.spark, f"{lake.root}/marts/{self.name}", SEEN_KEYS, ["period"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return valid_trips(arrivals).select(*TRIP_KEY, F.zeroifnull(month_key("pickup_date")).alias("period"))
+        return valid_trips(arrivals, self.rules).select(*TRIP_KEY, F.zeroifnull(date_key("pickup_date")).alias("day"))
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        seen = self.output.read(portion.select("period").distinct().collect())
+        days = [row.day for row in portion.select("day").distinct().collect()]
+        if not days:
+            return
+        their_months = self.output.read({(day // 100,) for day in days})
+        seen = their_months.where(f"day IN ({', '.join(map(str, days))})").drop("period")
         both = seen.withColumn("is_new", F.lit(False)).union(portion.withColumn("is_new", F.lit(True)))
-        first_seen = both.groupBy(*SEEN_KEYS).agg(F.every("is_new").alias("is_new")).where("is_new")
-        self.output.commit(self.output.prepare(first_seen, self.workspace(portion_id, "keys")))
+        first_seen = both.groupBy(*TRIP_KEY, "day").agg(F.every("is_new").alias("is_new")).where("is_new")
+        filed = first_seen.withColumn("period", F.expr("int(day DIV 100)"))
+        self.output.commit(self.output.prepare(filed, self.workspace(portion_id, "keys")))
 
     def read(self) -> DataFrame:
         """All keys passed on so far."""
-        return self.output.read().drop("period")
+        return self.output.read().select(*TRIP_KEY)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from meterhouse.cleaning.trips import CleaningRules
 from meterhouse.schemas import RAW_TRIPS, Columns, ddl
 from meterhouse.sources.lakehouse import Lakehouse
 
@@ -25,6 +26,7 @@ class StreamingJob(ABC):
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.spark = lake.spark
+        self.rules = CleaningRules.from_settings(lake.settings)
         self.home = f"{lake.root}/streams/{self.name}"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

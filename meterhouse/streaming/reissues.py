@@ -1,10 +1,10 @@
 """Keeping the staging table current from a stream of republished months."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.months import Month
-from meterhouse.plans.reissues import Issues, issue_table
+from meterhouse.plans.reissues import issue_table, newest_issues, rows_of_issues
 from meterhouse.schemas import BATCH, REISSUED_TRIPS
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
@@ -12,13 +12,15 @@ from meterhouse.sources.tables import Table
 from meterhouse.streaming.job import StreamingJob
 from meterhouse.warehouse.staging import describe_batches
 
+STAGED_ISSUES = BATCH | {"issue_no": "int", "portion_id": "bigint"}
+
 
 class ReissueStream(StreamingJob):
     """Makes each month of the staging table the valid rows received so far of its highest issue.
 
-    An issue may be spread over portions and may arrive after a newer one. All rows are therefore first filed
-    by month and issue, and a month is staged again whenever a portion adds to its newest issue. It is then
-    marked as loaded, so `resume` refreshes it in the fact table.
+    An issue may be spread over portions and may arrive after a newer one. The first rows of a newer issue
+    replace their month, further rows of that issue are appended, and those of older issues are passed over, so
+    no row is written twice. A changed month is marked as loaded, and `resume` refreshes it in the fact table.
     """
 
     name = "replace_batches"
@@ -26,24 +28,27 @@ class ReissueStream(StreamingJob):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self.received = Table(self.spark, f"{self.home}/received", REISSUED_TRIPS, (*BATCH, "issue_no"))
+        self.staged_issues = Table(self.spark, f"{self.home}/staged_issues", STAGED_ISSUES)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        filed = self.received.prepare(portion, self.workspace(portion_id, "received"))
-        self.received.commit(filed)
-
-        arrived = filed.partitions()
-        if grown := {month: number for month, number in self.newest_issues().items() if (*month, number) in arrived}:
-            rows = self.received.read([(*month, number) for month, number in grown.items()])
-            self.lake.staging.replace(valid_trips(rows), grown)
-            self.lake.progress.record(grown, Stage.LOADED)
-
-    def newest_issues(self) -> Issues:
-        """The highest issue seen for each month, whether or not it has a valid row."""
-        return {Month(year, month): number for year, month, number in self.received.partitions()}
+        # Only earlier portions count, so a portion that is replayed decides as it did the first time.
+        staged = newest_issues(self.staged_issues.read().where(F.col("portion_id") < portion_id))
+        arrived = newest_issues(portion)
+        newer = {month: number for month, number in arrived.items() if month not in staged or number > staged[month]}
+        continued = {month: number for month, number in arrived.items() if number == staged.get(month)}
+
+        staging = self.lake.staging
+        if newer:
+            staging.replace(valid_trips(rows_of_issues(portion, newer), self.rules), newer)
+            entries = issue_table(self.spark, newer).withColumn("portion_id", F.lit(portion_id).cast("bigint"))
+            self.staged_issues.append(entries.coalesce(1))
+        if continued:
+            further_rows = valid_trips(rows_of_issues(portion, continued), self.rules)
+            staging.commit(staging.prepare(further_rows, self.workspace(portion_id, "staging")))
+        self.lake.progress.record([*newer, *continued], Stage.LOADED)
 
     def monthly_totals(self) -> DataFrame:
-        """Per republished batch, its newest issue and the rows and revenue now staged."""
-        issues = self.newest_issues()
+        """Per republished batch, its newest issue, whether or not that has a valid row, and what is now staged."""
+        issues = newest_issues(self.staged_issues.read())
         staged = issue_table(self.spark, issues).join(describe_batches(self.lake.staging, issues), list(BATCH))
         return staged.selectExpr(*BATCH, "issue_no", "rows_loaded AS staged_rows", "revenue")

@@ -7,7 +7,7 @@ from meterhouse.cleaning.trips import valid_trips
 from meterhouse.functions.columns import all_present
 from meterhouse.functions.times import hour_start, month_key
 from meterhouse.operators.joins import join_groups, lookup
-from meterhouse.reports.measures import measures
+from meterhouse.reports.measures import summarise
 from meterhouse.schemas import PICKUP, Columns
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.tables import Table
@@ -42,7 +42,7 @@ class RunningTotals(StreamingJob):
             drafted = f"_portion_{portion_id}"
             if not self._draft.folder.exists(drafted):
                 unchanged = join_groups(self.mart.read(periods), changes.select(*self.keys), self.keys, "left_anti")
-                self._draft.overwrite(unchanged.unionByName(changes).hint("rebalance", "period"))
+                self._draft.overwrite_in_place(unchanged.unionByName(changes).hint("rebalance", "period"))
                 self._draft.folder.write_text(drafted, "")
         finally:
             changes.unpersist()
@@ -61,7 +61,7 @@ class DailyRevenueStream(RunningTotals):
     totals = {"trips": "bigint", "revenue": "double", "tips": "double"}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return valid_trips(arrivals).where(F.isnotnull(PICKUP)).groupBy(*self.keys).agg(*measures(*self.totals))
+        return summarise(valid_trips(arrivals, self.rules).where(F.isnotnull(PICKUP)), self.keys, *self.totals)
 
 
 class HourlyZoneDemandStream(RunningTotals):
@@ -72,8 +72,8 @@ class HourlyZoneDemandStream(RunningTotals):
     totals = {"trips": "bigint", "revenue": "double"}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        located = valid_trips(arrivals).where(all_present([PICKUP, "pulocationid"]))
-        return located.groupBy(hour_start(PICKUP).alias("hour_start"), "pulocationid").agg(*measures(*self.totals))
+        located = valid_trips(arrivals, self.rules).where(all_present([PICKUP, "pulocationid"]))
+        return summarise(located, [hour_start(PICKUP).alias("hour_start"), "pulocationid"], *self.totals)
 
     def with_boroughs(self, zones: DataFrame) -> DataFrame:
         """The totals with each zone's borough, looked up on reading so that a new zone list applies at once."""

@@ -1,6 +1,7 @@
 """Builders for small inputs and comparisons of results."""
 
 import math
+import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -41,6 +42,39 @@ def trip(pickup: datetime | None = NOON, minutes: float = 10, **changes) -> dict
     }
 
 
+def awkward_trips(count: int, seed: int) -> list[dict]:
+    """Trips crowded around month ends and a daylight-saving gap, full of ties, nulls, copies and reversals."""
+    rng = random.Random(seed)
+    anchors = [
+        ((2025, 12), datetime(2026, 1, 3, 23, 59, 50)),
+        ((2026, 1), datetime(2025, 12, 28, 23, 59, 50)),
+        ((2026, 1), datetime(2026, 1, 3, 23, 59, 50)),
+        ((2026, 3), datetime(2026, 3, 8, 1, 59, 50)),
+    ]
+    rows = []
+    for _ in range(count):
+        (year, month), anchor = rng.choice(anchors)
+        row = trip(
+            anchor + timedelta(seconds=rng.randrange(60), microseconds=rng.choice([0, 0, 1, 500_000])),
+            minutes=rng.choice([-0.005, 0, 0.005, 10, 10, 10.05, 10.1, 45, 3000]),
+            batch_year=year,
+            batch_month=month,
+            vendorid=rng.choice([1, 2, 2, 9]),
+            pulocationid=rng.choice([1, 1, 2, 3, 999]),
+            dolocationid=rng.choice([1, 2, 2, -4]),
+            payment_type=rng.choice([0, 1, 1, 2, 7]),
+            passenger_count=rng.choice([-1.0, 0.0, *[1.0] * 9]),
+            trip_distance=rng.choice([-2.5, 0.0, 0.0004, 2.0, 2.0, 100.0, 100.01, 12345678.9]),
+            fare_amount=rng.choice([-3.0, 0.0, 12.5, 12.5, 12.5, 10.0, 500.0, 500.5]),
+            total_amount=rng.choice([-15.0, 0.0, 15.0, 15.0, 15.0, 20.1]),
+            tip_amount=rng.choice([-1.0, 0.0, 2.5]),
+            request_source=rng.choice([None, "", " ", "\\N", "null", 'a,"b"\r\nc', "é", "🚕", "\\"]),
+        )
+        row |= {name: None for name in schemas.TRIP if rng.random() < 0.04}
+        rows += [row] * rng.choice([1, 1, 1, 3])
+    return rows
+
+
 def frame(spark: SparkSession, rows: Iterable[Mapping], columns: schemas.Columns = schemas.RAW_TRIPS) -> DataFrame:
     return literal_table(spark, [[row[name] for name in columns] for row in rows], columns)
 

@@ -8,7 +8,7 @@ from meterhouse.cleaning import queries
 from meterhouse.cleaning.clean import RowsLostError, clean_month, clean_months
 from meterhouse.cleaning.repeats import net_revenue_bridge
 from meterhouse.cleaning.strays import recoverable_trips
-from meterhouse.cleaning.trips import SUSPICIOUS, UNEXPECTED_NULLS, judge_trips, valid_trips
+from meterhouse.cleaning.trips import SUSPICIOUS, UNEXPECTED_NULLS, CleaningRules, judge_trips, valid_trips
 from meterhouse.months import Month
 from tests.support import NOON, assert_rows, data_files, frame, trip, tuples
 
@@ -64,7 +64,7 @@ def test_only_values_beyond_the_thresholds_are_suspicious(spark):
 
 def test_unexpected_nulls_can_be_made_suspicious(spark):
     rows = [trip(airport_fee=None, payment_type=code) for code in (0, 1, None)]
-    stricter = judge_trips(frame(spark, rows), suspicious=SUSPICIOUS | UNEXPECTED_NULLS)
+    stricter = judge_trips(frame(spark, rows), CleaningRules(suspicious=SUSPICIOUS | UNEXPECTED_NULLS))
     assert tuples(stricter.select("is_suspicious")) == [(False,), (True,), (False,)]
 
 

@@ -1,7 +1,10 @@
 import pytest
 
 from meterhouse import cli
+from meterhouse.plans.stages import StageOrderError
+from meterhouse.schemas import REISSUED_TRIPS
 from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.streaming import STREAMS
 from tests.support import delivered_table, frame, parquet_bytes, trip
 
 
@@ -25,6 +28,11 @@ def test_a_run_succeeds_and_its_warehouse_can_be_queried(command, inputs, capsys
     shown = {
         ("sql", "SELECT pickup_zone_name FROM int_trip_enriched"): "Pier, East",
         ("report", "top_zones"): "Hill",
+        ("status",): "2026-06 modelled",
+        ("test", "2026-06"): "accepted_values",
+        ("learn", "trip_duration", "2026-01", "2026-06"): "Stored version",
+        ("predict", "trip_duration", "2026-06"): "predicted_minutes",
+        ("forecast", "2026-06-22"): "2026-06-22 12:00:00",
         ("history", "2026-06"): "success",
         ("audit", "2026-05", "2026-06"): "true",
         ("pending", "2026-05", "2026-06"): "yellow_tripdata_2026-05.parquet",
@@ -45,10 +53,44 @@ def test_stages_run_one_by_one_and_the_status_tells_when_to_stop(command, inputs
     assert "".join(path.read_text() for path in (inputs / "export").glob("*.csv")).endswith(",false,2026,6\n")
 
 
+def test_a_month_that_was_never_ingested_is_not_cleaned(command):
+    with pytest.raises(StageOrderError, match="Not yet ingested: 2026-06"):
+        command("clean", "2026-06")
+
+
+def test_nothing_is_predicted_before_a_model_is_learnt(command):
+    with pytest.raises(FileNotFoundError, match="card_tip"):
+        command("predict", "card_tip", "2026-06")
+
+
+def test_inspecting_files_finds_broken_and_mislabelled_ones_and_ingests_nothing(command, inputs, capsys):
+    assert command("inspect-files", "2026-06", "2026-06", "--landing", inputs) == 0
+    (inputs / "yellow_tripdata_2026-07.parquet").write_bytes(parquet_bytes(delivered_table([trip()])))
+    (inputs / "yellow_tripdata_2026-08.parquet").write_bytes(b"")
+    for month in ("2026-07", "2026-08"):
+        capsys.readouterr()
+        assert command("inspect-files", month, month, "--landing", inputs) == 1
+        assert f"yellow_tripdata_{month}.parquet" in capsys.readouterr().out
+    assert not (inputs / "lake").exists()
+
+
+def test_issues_and_zone_lists_can_be_inspected_before_they_are_loaded(spark, command, inputs, capsys):
+    frame(spark, [trip(issue_no=1)], REISSUED_TRIPS).write.parquet(str(inputs / "issues"))
+    shown = [
+        (("inspect-issues", "--issues", inputs / "issues"), "has_gaps"),
+        (("republish", "--issues", inputs / "issues"), "Replaced: 2026-06"),
+        (("inspect-issues", "--issues", inputs / "issues"), "unchanged"),
+        (("inspect-zones", "--zones", inputs / "zones.csv"), "added"),
+    ]
+    for words, expected in shown:
+        capsys.readouterr()
+        assert command(*words) == 0 and expected in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_stops(spark, command, tmp_path):
     frame(spark, [trip(), trip()]).write.parquet(str(tmp_path / "inbox"))
     assert command("stream", "distinct_trips", "--inbox", tmp_path / "inbox", "--max-files", 1) == 0
-    assert cli.STREAMS["distinct_trips"](Lakehouse(spark, f"{tmp_path}/lake")).read().count() == 1
+    assert STREAMS["distinct_trips"](Lakehouse(spark, f"{tmp_path}/lake")).read().count() == 1
 
 
 @pytest.mark.parametrize("words", [["clean"], ["clean", "2026-13"], ["clean", "2026"]])

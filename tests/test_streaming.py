@@ -84,6 +84,17 @@ def test_the_newest_issue_wins_in_whatever_order_it_arrives(lake, feed):
     assert_rows(lake.fact_trips.read().select("total_amount"), [(2.0,), (8.0,), (12.5,)])
 
 
+def test_further_rows_of_an_issue_are_appended_once_and_its_earlier_files_stay(spark, lake, feed, tmp_path):
+    job = feed(ReissueStream, [trip(issue_no=1)], [trip(issue_no=1), trip(issue_no=1, minutes=-1)])
+    assert_rows(job.monthly_totals(), [(2026, 6, 1, 2, 25.0)])
+
+    earlier = data_files(lake.staging.path).keys()
+    frame(spark, [trip(issue_no=1)], job.arriving_columns).write.mode("append").parquet(str(tmp_path / "inbox"))
+    job.catch_up(str(tmp_path / "inbox"))
+    assert_rows(job.monthly_totals(), [(2026, 6, 1, 3, 37.5)])
+    assert earlier < data_files(lake.staging.path).keys()
+
+
 def test_late_trips_update_their_own_day_and_other_months_keep_their_files(spark, feed, tmp_path):
     job = feed(
         DailyRevenueStream,

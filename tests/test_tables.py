@@ -14,7 +14,7 @@ from meterhouse.schemas import BATCH
 from meterhouse.sources.bulk_csv import read_bulk_csv, write_bulk_csv
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.scratch import materialize, scratch_folder, shared_folder
-from meterhouse.sources.tables import MonthlyTable, literal_table
+from meterhouse.sources.tables import MonthlyTable, Table, literal_table
 from meterhouse.sources.zone_csv import parse_zones
 from tests.support import assert_rows, data_files
 
@@ -63,6 +63,15 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, table):
     assert data_files(table.path) == before
 
 
+def test_a_whole_table_survives_a_failed_overwrite_and_can_be_rewritten_from_itself(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"), {"id": "bigint"})
+    table.overwrite(spark.range(3))
+    with pytest.raises(PySparkException, match="disk on fire"):
+        table.overwrite(spark.range(100).selectExpr("IF(id = 99, raise_error('disk on fire'), id) AS id"))
+    table.overwrite(table.read().selectExpr("id * 2 AS id"))
+    assert_rows(table.read(), [(0,), (2,), (4,)])
+
+
 def test_a_prepared_append_that_stops_halfway_through_its_commit_adds_each_row_once(spark, table, tmp_path):
     rows = spark.range(40, numPartitions=4).selectExpr("string(id) AS note", "2026 AS batch_year", "6 AS batch_month")
     prepared = table.prepare(rows, str(tmp_path / "workspace"))
