@@ -3,10 +3,18 @@
 Functions that take `raw` look at uncleaned trips; those that take `trips` expect the columns of Silver.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import STANDARD_RULES, UNEXPECTED_NULLS, CleaningRules, is_valid, with_time_fields
+from meterhouse.cleaning.trips import (
+    INVALID,
+    STANDARD_RULES,
+    SUSPICIOUS,
+    UNEXPECTED_NULLS,
+    CleaningRules,
+    is_valid,
+    with_time_fields,
+)
 from meterhouse.functions.columns import all_present
 from meterhouse.operators.rules import RuleSet
 from meterhouse.schemas import BATCH, CHARGES, DROPOFF, PICKUP
@@ -22,6 +30,14 @@ CANDIDATE_RULES = RuleSet(
     }
 )
 
+# The standard rules, extended by what the audits below show to slip through them.
+STRICTER_RULES = CleaningRules(
+    INVALID | RuleSet({"negative trip_distance": "trip_distance < 0", "negative tip_amount": "tip_amount < 0"}),
+    SUSPICIOUS
+    | UNEXPECTED_NULLS
+    | RuleSet({"meter_only": "trip_distance = 0 AND fare_amount > 0", "zero_duration": "trip_duration_minutes = 0"}),
+)
+
 # The measures that must never be negative, by the name of their assertion.
 ASSERTED_MEASURES = {"positive_revenue": "total_amount", "valid_trip_duration": "trip_duration_minutes"}
 
@@ -44,6 +60,21 @@ def rejection_reason_counts(raw: DataFrame, rules: CleaningRules = STANDARD_RULE
     )
 
 
+def rule_change_impact(raw: DataFrame, current: CleaningRules, proposed: CleaningRules) -> DataFrame:
+    """Per batch, the trips and revenue that other rules would move between `kept`, `flagged` and `rejected`."""
+
+    def verdict(rules: CleaningRules) -> Column:
+        return F.when(rules.invalid.any_hit(), "rejected").when(rules.suspicious.any_hit(), "flagged").otherwise("kept")
+
+    return (
+        with_time_fields(raw)
+        .groupBy(*BATCH, verdict(current).alias("current_verdict"), verdict(proposed).alias("proposed_verdict"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+        .withColumn("batch_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(*BATCH)))
+        .where("current_verdict != proposed_verdict")
+    )
+
+
 def suspicious_trip_summary(trips: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per batch and vendor, how many kept trips are flagged, for which reasons, and their revenue."""
     return trips.groupBy(*BATCH, "vendorid").agg(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.cleaning import audits, outliers, repeats, strays
-from meterhouse.cleaning.clean import clean_months
-from meterhouse.cleaning.trips import valid_trips
+from meterhouse.cleaning.clean import clean_months, quarantine_months
+from meterhouse.cleaning.trips import STANDARD_RULES, valid_trips
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
 
@@ -23,9 +23,9 @@ def clean_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every month and return the written quarantine: each invalid trip with all the rules it breaks."""
+    """Write every month's quarantine and return it: each invalid trip with all the rules it breaks."""
     lake = scratch_lakehouse(spark, read_input(spark, data_dir, "raw_trips"))
-    clean_months(lake, lake.bronze.months())
+    quarantine_months(lake, lake.bronze.months())
     return lake.quarantine.read().drop("pipeline_timestamp")
 
 
@@ -39,6 +39,11 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rejection_reason_counts(read_input(spark, data_dir, "raw_trips"))
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips and how much revenue the stricter rules would newly flag or reject in each month."""
+    return audits.rule_change_impact(read_input(spark, data_dir, "raw_trips"), STANDARD_RULES, audits.STRICTER_RULES)
+
+
 def out_of_window_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where pickups outside their file's month really belong."""
     return strays.out_of_window_trips(read_input(spark, data_dir, "raw_trips"))
@@ -89,6 +94,11 @@ def key_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.key_collision_report(read_valid_trips(spark, data_dir))
 
 
+def trip_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields to add to vendor, times and zones, and in which order, to tell the most trips apart."""
+    return repeats.trip_key_search(read_valid_trips(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records that were probably sent again with a drifting clock."""
     return repeats.near_duplicate_groups(read_valid_trips(spark, data_dir))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import STANDARD_RULES, CleaningRules, is_valid
-from meterhouse.functions.columns import all_present, labels_where
+from meterhouse.functions.columns import all_present, varying_columns
 from meterhouse.months import months_of
 from meterhouse.operators.copies import drop_unique_keys, repeated_keys
+from meterhouse.operators.key_search import extend_key
 from meterhouse.operators.near_matches import chain_near_intervals
 from meterhouse.schemas import BATCH, DROPOFF, PICKUP, RIDE_KEY, ROUTE, TRIP, TRIP_KEY
 from meterhouse.sources.scratch import materialize
@@ -51,11 +52,13 @@ def key_collision_levels(trips: DataFrame) -> DataFrame:
 
 def key_collision_report(trips: DataFrame) -> DataFrame:
     """Each vendor, times and zones that several trips share, with the fields in which they differ."""
-    varies = {
-        name: (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in TELLING_FIELDS
-    }
-    rides = trips.groupBy(*RIDE_KEY).agg(F.count("*").alias("trips"), labels_where(varies).alias("differing_fields"))
-    return rides.where("trips > 1")
+    differing_fields = varying_columns(TELLING_FIELDS).alias("differing_fields")
+    return trips.groupBy(*RIDE_KEY).agg(F.count("*").alias("trips"), differing_fields).where("trips > 1")
+
+
+def trip_key_search(trips: DataFrame) -> DataFrame:
+    """The fields that best tell apart trips with the same vendor, times and zones, to review the trip key by."""
+    return extend_key(trips, RIDE_KEY, [name for name in TRIP if name not in RIDE_KEY])
 
 
 def near_duplicate_groups(trips: DataFrame, seconds: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import all_present
-from meterhouse.functions.times import SECONDS_PER_DAY, epoch_seconds_sql
+from meterhouse.functions.times import SECONDS_PER_DAY, epoch_seconds_sql, run_time_where
 from meterhouse.operators.rules import RuleSet
 from meterhouse.schemas import DROPOFF, FLEX_FARE_BLANKS, FLEX_FARE_PAYMENT, PICKUP, ROUTE, SILVER
 from meterhouse.sources.settings import Settings
@@ -104,7 +104,7 @@ def judge_trips(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
         "layer": F.when(is_invalid, "quarantine").otherwise("silver"),
         "is_suspicious": F.when(~is_invalid, rules.suspicious.any_hit()),
         "rejection_reason": F.when(is_invalid, rules.invalid.hit_names()),
-        "pipeline_timestamp": F.when(is_invalid, F.current_timestamp()),
+        "pipeline_timestamp": run_time_where(is_invalid),
     }
     judged = with_time_fields(raw.withColumn("is_invalid", rules.invalid.any_hit()))
     return judged.withColumns(verdict).drop("is_invalid")

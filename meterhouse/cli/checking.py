@@ -4,6 +4,8 @@ from argparse import Namespace
 
 from pyspark.sql import functions as F
 
+from meterhouse.cleaning.audits import rule_change_impact
+from meterhouse.cleaning.trips import CleaningRules
 from meterhouse.cli.command import Commands, show
 from meterhouse.ingestion import attempts, files, gate
 from meterhouse.monitoring.completeness import month_coverage
@@ -15,6 +17,7 @@ from meterhouse.schemas import BATCH
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.landing import list_landing_folder, read_footers
 from meterhouse.sources.scratch import materialize
+from meterhouse.sources.settings import read_settings
 from meterhouse.sources.zone_csv import parse_zones, read_zone_lines
 from meterhouse.warehouse.zone_editions import zone_list_changes
 
@@ -52,10 +55,11 @@ def inspect_files(lake: Lakehouse, args: Namespace) -> bool:
 
 @commands.taking("--issues")
 def inspect_issues(lake: Lakehouse, args: Namespace) -> None:
-    """Show which republished months differ from Bronze, and which days each issue lacks."""
+    """Show which republished months differ from Bronze and how, and which days each issue lacks."""
     reissued = reissues.read_issues(lake.spark, args.issues)
     raw = lake.bronze.read(reissues.newest_issues(reissued))
     show(reissues.detect_changed_months(raw, reissued).orderBy(*BATCH))
+    show(reissues.reissue_corrections(raw, reissued).orderBy(*BATCH, F.desc("rides")))
     show(month_coverage(reissued).orderBy(*BATCH, "issue_no"))
 
 
@@ -66,6 +70,15 @@ def inspect_zones(lake: Lakehouse, args: Namespace) -> None:
     show(zone_list_changes(lake.staging.read(), lake.zone_seed.read(), edition).orderBy(F.desc("trips")))
 
 
+@commands.taking("first", "last", "--settings")
+def inspect_rules(lake: Lakehouse, args: Namespace) -> None:
+    """Show which trips of a range of months other cleaning rules would judge differently."""
+    current = CleaningRules.from_settings(lake.settings)
+    proposed = CleaningRules.from_settings(read_settings(lake.spark, args.settings))
+    raw = lake.bronze.read(month_range(args.first, args.last))
+    show(rule_change_impact(raw, current, proposed).orderBy(*BATCH, F.desc("trips")))
+
+
 @commands.taking()
 def status(lake: Lakehouse, args: Namespace) -> None:
     """List the last stage that each month has finished."""

@@ -28,6 +28,7 @@ ARGUMENTS = {
     "--landing": {"required": True, "help": "the folder that files are delivered to"},
     "--zones": {"required": True, "help": "the zone list's CSV file"},
     "--issues": {"required": True, "help": "Parquet with raw trips, their batch and an issue_no"},
+    "--settings": {"required": True, "help": "a settings file with the proposed rules"},
     "--json": {"required": True, "help": "the file with the earlier attempts"},
     "--to": {"required": True, "help": "a folder that doesn't exist yet"},
     "--inbox": {"required": True, "help": "the folder that Parquet files arrive in"},

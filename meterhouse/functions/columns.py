@@ -23,6 +23,12 @@ def labels_where(conditions: Mapping[str, Column], separator: str = ",") -> Colu
     return F.concat_ws(separator, *(F.when(condition, label) for label, condition in conditions.items()))
 
 
+def varying_columns(columns: Iterable[str]) -> Column:
+    """An aggregate that names the columns with more than one value in a group; null counts as a value."""
+    varies = "min(`{0}`) < max(`{0}`) OR count(`{0}`) NOT IN (0, count(*))"
+    return labels_where({name: F.expr(varies.format(name)) for name in columns})
+
+
 def signed_log(number: str | Column) -> Column:
     """A logarithmic scale that keeps the order of all numbers, zero and negative ones included."""
     return F.signum(number) * F.log1p(F.abs(number))

@@ -54,3 +54,12 @@ def parse_utc(text: str) -> Column:
     local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, group) for group in range(1, 5))
     offset = [F.zeroifnull(F.concat(sign, part).try_cast("int")) for part in (hours, minutes)]
     return F.translate(local, ",", ".").try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), *offset)
+
+
+def run_time_where(condition: Column) -> Column:
+    """The instant at which the query started where the condition holds, and null elsewhere.
+
+    Spark would write a bare timestamp into the stage's generated code, which the JVM would then have to compile
+    again for every run and streamed portion. Inside an array it is passed to the same code as data.
+    """
+    return F.get(F.array(F.current_timestamp()), F.when(condition, 0))

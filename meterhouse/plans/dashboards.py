@@ -5,7 +5,7 @@ not with the trips, and every dashboard is computed from them.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,15 +46,14 @@ def dashboard_reports(by_hour: DataFrame, by_route: DataFrame, zones: DataFrame)
     }
 
 
-def refresh_totals(lake: Lakehouse, months: Sequence[Month]) -> None:
-    """Replace these batches in both tables of totals, from the staging table."""
-    trips = lake.staging.read(months)
+def replace_totals(lake: Lakehouse, trips: DataFrame, months: Collection[Month]) -> None:
+    """Replace these batches in both tables of totals with the totals of valid `trips`."""
 
-    def refresh(table: MonthlyTable) -> None:
+    def replace(table: MonthlyTable) -> None:
         grain = [name for name in table.columns if name not in TOTALS]
         table.replace(summarise(trips, grain, *TOTALS).hint("rebalance", *BATCH), months)
 
-    run_together(lake.spark, partial(refresh, lake.hourly_totals), partial(refresh, lake.route_totals))
+    run_together(lake.spark, partial(replace, lake.hourly_totals), partial(replace, lake.route_totals))
 
 
 def refresh_dashboards(lake: Lakehouse) -> list[Month]:
@@ -64,7 +63,7 @@ def refresh_dashboards(lake: Lakehouse) -> list[Month]:
     """
     changed = [month for month in lake.progress.months() if lake.progress.reached(month) == Stage.MODELLED]
     with advancing(lake, changed, Stage.SUMMARISED):
-        refresh_totals(lake, changed)
+        replace_totals(lake, lake.staging.read(changed), changed)
 
     reports = dashboard_reports(lake.hourly_totals.read(), lake.route_totals.read(), lake.dim_zone.read())
     run_together(lake.spark, *(partial(lake.publish_mart, name, rows) for name, rows in reports.items()))

@@ -23,6 +23,7 @@ _REPORTS_BY_INPUTS = {
         profiles.approx_numeric_profile,
         profiles.value_counts,
         profiles.null_cluster_profile,
+        profiles.null_patterns,
         profiles.request_source_profile,
         audits.rule_hit_counts,
         repeats.duplicate_trips,
@@ -55,6 +56,7 @@ _REPORTS_BY_INPUTS = {
         audits.charge_reconciliation,
         repeats.key_collision_levels,
         repeats.key_collision_report,
+        repeats.trip_key_search,
         repeats.near_duplicate_groups,
         outliers.outlier_fences,
         outliers.clipped_fare_bounds,

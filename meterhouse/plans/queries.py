@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.queries import read_valid_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.concurrency import run_together
 from meterhouse.monitoring import layers
@@ -11,7 +10,7 @@ from meterhouse.months import count_by_month, months_of
 from meterhouse.operators.joins import lookup, side_by_side
 from meterhouse.plans import reissues
 from meterhouse.plans.backfill import backfill
-from meterhouse.plans.dashboards import refresh_totals
+from meterhouse.plans.dashboards import replace_totals
 from meterhouse.plans.monthly_run import run_months
 from meterhouse.plans.stages import resume
 from meterhouse.reports.demand import daily_trip_metrics
@@ -19,15 +18,16 @@ from meterhouse.schemas import BATCH, RUN
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
 from meterhouse.sources.scratch import materialize
-from meterhouse.warehouse.star_schema import refresh_facts
+from meterhouse.warehouse.star_schema import replace_facts
 
 
 def monthly_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the folder's Bronze rows and log, run every known month, and give each month's outcome."""
-    lake, deliveries = scratch_lakehouse(spark), read_input(spark, data_dir, "landing_files")
+    lake = scratch_lakehouse(spark, read_input(spark, data_dir, "raw_trips"))
+    deliveries = read_input(spark, data_dir, "landing_files")
     in_bronze, delivered, _ = run_together(
         spark,
-        lambda: lake.bronze.store(read_input(spark, data_dir, "raw_trips")),
+        lake.bronze.months,
         lambda: months_of(deliveries),
         lambda: lake.log.start_from(read_input(spark, data_dir, "ingestion_log")),
     )
@@ -63,6 +63,12 @@ def reissue_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissues.reissue_row_changes(raw, reissued)
 
 
+def reissue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each republished month corrected, added and removed, and the amounts involved."""
+    raw, reissued = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "reissued_trips")
+    return reissues.reissue_corrections(raw, reissued)
+
+
 def replace_reissued_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the valid trips, replace the republished months, and give each batch's rows before and after."""
     raw, staging = read_input(spark, data_dir, "raw_trips"), scratch_lakehouse(spark).staging
@@ -77,11 +83,11 @@ def replace_reissued_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table, refresh only its republished months, and sum it up by batch and pickup day."""
+    raw, reissued = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "reissued_trips")
+    months, issues = run_together(spark, lambda: months_of(raw), lambda: reissues.newest_issues(reissued))
     lake = scratch_lakehouse(spark)
-    lake.staging.overwrite(read_valid_trips(spark, data_dir))
-    refresh_facts(lake, lake.staging.months())
-    issues = reissues.stage_newest_issues(lake.staging, read_input(spark, data_dir, "reissued_trips"))
-    refresh_facts(lake, sorted(issues))
+    replace_facts(lake, valid_trips(raw), months)
+    replace_facts(lake, valid_trips(reissues.rows_of_issues(reissued, issues)), issues)
 
     days = lake.fact_trips.read().groupBy(*BATCH, "pickup_date_key")
     totals = days.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
@@ -90,10 +96,10 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_daily_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up every staged month, then only the republished ones again, and write the daily mart from the totals."""
+    """Sum up every month, then only the republished ones again, and write the daily mart from the totals."""
+    raw, reissued = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "reissued_trips")
+    months, issues = run_together(spark, lambda: months_of(raw), lambda: reissues.newest_issues(reissued))
     lake = scratch_lakehouse(spark)
-    lake.staging.overwrite(read_valid_trips(spark, data_dir))
-    refresh_totals(lake, lake.staging.months())
-    issues = reissues.stage_newest_issues(lake.staging, read_input(spark, data_dir, "reissued_trips"))
-    refresh_totals(lake, sorted(issues))
+    replace_totals(lake, valid_trips(raw), months)
+    replace_totals(lake, valid_trips(reissues.rows_of_issues(reissued, issues)), issues)
     return lake.publish_mart("daily_trip_metrics", daily_trip_metrics(lake.hourly_totals.read()))

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
+from meterhouse.functions.columns import varying_columns
 from meterhouse.months import Month, count_by_month, in_months, months_of
 from meterhouse.operators.joins import side_by_side
 from meterhouse.operators.row_diff import changed_rows, content_digest
 from meterhouse.plans.stages import resume
-from meterhouse.schemas import BATCH, REISSUED_TRIPS, TRIP, ddl
+from meterhouse.schemas import BATCH, REISSUED_TRIPS, RIDE_KEY, TRIP, ddl
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import MonthlyTable, literal_table
@@ -75,6 +76,28 @@ def reissue_row_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     return changed_rows(raw.where(in_months(issues)), rows_of_issues(reissued, issues), [*BATCH, *TRIP])
 
 
+def reissue_corrections(raw: DataFrame, reissued: DataFrame) -> DataFrame:
+    """Per month, the rides that its newest issue has `added`, `removed` or `corrected`, and what that does to totals.
+
+    A ride is a vendor, both times and both zones. It is corrected if some of its records went and others came,
+    and `corrected_fields` then names the columns in which they differ.
+    """
+    gained, fields = F.col("new_copies") - F.col("old_copies"), [name for name in TRIP if name not in RIDE_KEY]
+    change_kind = F.when(F.min(gained) > 0, "added").when(F.max(gained) < 0, "removed").otherwise("corrected")
+    return (
+        reissue_row_changes(raw, reissued)
+        .groupBy(*BATCH, *RIDE_KEY)
+        .agg(
+            change_kind.alias("change_kind"),
+            F.when(change_kind == "corrected", varying_columns(fields)).alias("corrected_fields"),
+            F.sum(gained).alias("row_change"),
+            F.sum(gained * F.zeroifnull("total_amount")).alias("amount_change"),
+        )
+        .groupBy(*BATCH, "change_kind", "corrected_fields")
+        .agg(F.count("*").alias("rides"), *(F.sum(name).alias(name) for name in ("row_change", "amount_change")))
+    )
+
+
 def stage_newest_issues(staging: MonthlyTable, reissued: DataFrame) -> Issues:
     """Replace each reissued month of a staging table with the valid rows of its newest issue, even if none."""
     issues = newest_issues(reissued)

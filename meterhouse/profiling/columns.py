@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.columns import labels_where
 from meterhouse.operators.frequencies import count_values
 from meterhouse.operators.joins import side_by_side
 from meterhouse.operators.quantiles import exact_quantiles
@@ -93,3 +94,30 @@ def value_counts(rows: DataFrame, code_columns: Collection[str]) -> DataFrame:
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc_nulls_last("code_value"))
     counts = count_values(rows, code_columns).toDF("column_name", "code_value", "row_count")
     return counts.withColumn("frequency_rank", F.row_number().over(by_frequency))
+
+
+def null_patterns(rows: DataFrame, columns: Collection[str], code_columns: Collection[str]) -> DataFrame:
+    """Each combination of `null_columns` that occurs, and the code whose rows coincide best with its rows.
+
+    `pattern_share` is the share of the combination's rows that have the code, and `code_share` the share of the
+    code's rows that have the combination. Where both are near 1, the nulls are a habit of the source and no defect.
+    """
+    patterned = rows.withColumn("null_columns", labels_where({name: F.isnull(name) for name in columns}))
+    together, row_count, code_rows = F.col("occurrences"), F.col("row_count"), F.col("code_rows")
+    explanation = F.struct(
+        (-together / (row_count + code_rows - together)).alias("misfit"),
+        F.col("column_name").alias("code_column"),
+        F.col("value").alias("code_value"),
+        (together / row_count).alias("pattern_share"),
+        (together / code_rows).alias("code_share"),
+    )
+    return (
+        count_values(patterned, code_columns, by=["null_columns"])
+        .withColumn("code_rows", F.sum(together).over(Window.partitionBy("column_name", "value")))
+        .where("null_columns != ''")
+        .withColumn("row_count", F.sum(together).over(Window.partitionBy("null_columns", "column_name")))
+        .groupBy("null_columns", "row_count")
+        .agg(F.min(F.when(F.isnotnull("value"), explanation)).alias("best"))
+        .select("null_columns", "row_count", "best.*")
+        .drop("misfit")
+    )

@@ -44,6 +44,11 @@ def null_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.null_cluster_profile(read_input(spark, data_dir, "raw_trips"))
 
 
+def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns are null together, and which payment, rate or vendor code goes with each such pattern."""
+    return trips.null_patterns(read_input(spark, data_dir, "raw_trips"))
+
+
 def request_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the undocumented request source, and when and with whom they appear."""
     return trips.request_source_profile(read_input(spark, data_dir, "raw_trips"))

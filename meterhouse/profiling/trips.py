@@ -79,6 +79,11 @@ def null_cluster_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def null_patterns(raw: DataFrame) -> DataFrame:
+    """Every combination of trip columns that are null together, with the code that explains it best."""
+    return columns.null_patterns(raw, TRIP, CODE_COLUMNS)
+
+
 def request_source_profile(raw: DataFrame) -> DataFrame:
     """Each request source, exactly as written: its rows, flex fares, vendors, and first and last batch."""
     return raw.groupBy("request_source").agg(

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # This is also the least that a scan gives one task, and a megabyte of Parquet holds 40,000 trips.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs milliseconds each.

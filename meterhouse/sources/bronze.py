@@ -27,15 +27,23 @@ class Bronze:
 
     Within a month, files lie in one subfolder per layout. A month is assembled under `_incoming` and shows
     only once it is whole. Bronze loses nothing: a replaced month keeps its earlier files under `_superseded`.
+
+    Bronze can start from an `inherited` table of raw trips. That table is never copied or changed, and it serves
+    each of its months until Bronze gets files of its own for that month.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self._files = self._table(path, DECLARED_LAYOUT)
+        self._inherited = inherited
+
+    @cached_property
+    def _inherited_months(self) -> list[Month]:
+        return [] if self._inherited is None else months_of(self._inherited)
 
     def months(self) -> list[Month]:
-        return _months_in(self._files)
+        return sorted({*_months_in(self._files), *self._inherited_months})
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """The raw trips of all months or of some, under lower-case names. Only their files are touched."""
@@ -44,6 +52,10 @@ class Bronze:
             if wanted is None or (year, month) in wanted:
                 months_by_layout[layout].append(Month(year, month))
         scans = [self._scan(layout, own) for layout, own in months_by_layout.items()]
+        if self._inherited is not None:
+            replaced = set().union(*months_by_layout.values())
+            is_current = ~in_months(replaced) if wanted is None else in_months(wanted - replaced)
+            scans.append(self._inherited.where(is_current).selectExpr(*RAW_TRIPS))
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], RAW_TRIPS)
 
     def store(self, raw: DataFrame) -> list[Month]:
@@ -89,23 +101,6 @@ class Bronze:
         return months
 
 
-class RawTable:
-    """Raw trips in a table that is managed elsewhere, serving as a read-only Bronze."""
-
-    def __init__(self, raw: DataFrame):
-        self._raw = raw
-
-    @cached_property
-    def _months(self) -> list[Month]:
-        return months_of(self._raw)
-
-    def months(self) -> list[Month]:
-        return list(self._months)
-
-    def read(self, months: Iterable[Month] | None = None) -> DataFrame:
-        return self._raw if months is None else self._raw.where(in_months(months))
-
-
 def _months_in(files: Table) -> list[Month]:
     return sorted({Month(year, month) for year, month, _ in files.partitions()})
 

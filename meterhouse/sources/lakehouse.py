@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import schemas
 from meterhouse.months import Month
 from meterhouse.sources.attempt_log import AttemptLog
-from meterhouse.sources.bronze import Bronze, RawTable
+from meterhouse.sources.bronze import Bronze
+from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.progress import Progress
 from meterhouse.sources.scratch import scratch_folder
-from meterhouse.sources.settings import Settings, read_settings
+from meterhouse.sources.settings import SETTINGS_FILE, Settings, read_settings
 from meterhouse.sources.tables import MonthlyTable, Table
 
 
 class Lakehouse:
     """All layers under one root folder. Making the object writes nothing; one job may write at a time.
 
-    With `raw`, that table serves as Bronze, and nothing can be ingested.
+    With `raw`, Bronze starts as that table of raw trips, which is read where it lies.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw: DataFrame | None = None):
@@ -25,7 +26,7 @@ class Lakehouse:
         self.root = root
         self.log = AttemptLog(spark, f"{root}/ingestion_log")
         self.progress = Progress(spark, f"{root}/progress")
-        self.bronze = Bronze(spark, f"{root}/bronze") if raw is None else RawTable(raw)
+        self.bronze = Bronze(spark, f"{root}/bronze", raw)
 
         # Silver and quarantine are the two halves of one dataset, so that one pass over Bronze writes both.
         self.cleaned = Table(spark, f"{root}/cleaned", schemas.CLEANED, ("layer", *schemas.BATCH))
@@ -49,7 +50,10 @@ class Lakehouse:
 
     @cached_property
     def settings(self) -> Settings:
-        return read_settings(self.spark, self.root)
+        """What the root folder's settings file adds to the standard rules and tests, if there is one."""
+        if not Folder(self.spark, self.root).exists(SETTINGS_FILE):
+            return Settings()
+        return read_settings(self.spark, f"{self.root}/{SETTINGS_FILE}")
 
     def months(self) -> list[Month]:
         """Every month that is in Bronze or that a stream has fed into a later layer."""

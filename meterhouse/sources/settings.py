@@ -25,10 +25,9 @@ class Settings:
     tests: Sequence[Mapping[str, Any]] = ()
 
 
-def read_settings(spark: SparkSession, root: str) -> Settings:
-    """The settings of the lakehouse under `root`. Without a file there are none; a misspelt section is refused."""
-    folder = Folder(spark, root)
-    sections = tomllib.loads(folder.read_text(SETTINGS_FILE)) if folder.exists(SETTINGS_FILE) else {}
+def read_settings(spark: SparkSession, path: str) -> Settings:
+    """The settings in a TOML file. A misspelt section is refused, since it would silently change nothing."""
+    sections = tomllib.loads(Folder(spark, path).read_text("."))
     if unknown := sections.keys() - {section.name for section in fields(Settings)}:
-        raise ValueError(f"Unknown sections in {folder.uri}/{SETTINGS_FILE}: {', '.join(sorted(unknown))}")
+        raise ValueError(f"Unknown sections in {path}: {', '.join(sorted(unknown))}")
     return Settings(**sections)

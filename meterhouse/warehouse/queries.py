@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.queries import read_valid_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.concurrency import run_together
@@ -22,10 +21,9 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and load every month, load the latest once more, and measure each batch of the staging table."""
-    lake = scratch_lakehouse(spark, read_input(spark, data_dir, "raw_trips"))
-    months = lake.bronze.months()
-    clean_months(lake, months)
+    """Write Silver, load every month, load the latest once more, and measure each batch of the staging table."""
+    lake, raw = scratch_lakehouse(spark), read_input(spark, data_dir, "raw_trips")
+    months, _ = run_together(spark, lambda: months_of(raw), lambda: lake.silver.overwrite(valid_trips(raw)))
     staging.load_months(lake, months)
     if months:
         staging.load_month(lake, *months[-1])

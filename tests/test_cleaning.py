@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 
 from meterhouse.cleaning import queries
-from meterhouse.cleaning.clean import RowsLostError, clean_month, clean_months
-from meterhouse.cleaning.repeats import net_revenue_bridge
+from meterhouse.cleaning.clean import RowsLostError, clean_month, clean_months, quarantine_months
+from meterhouse.cleaning.repeats import net_revenue_bridge, trip_key_search
 from meterhouse.cleaning.strays import recoverable_trips
 from meterhouse.cleaning.trips import SUSPICIOUS, UNEXPECTED_NULLS, CleaningRules, judge_trips, valid_trips
 from meterhouse.months import Month
-from tests.support import NOON, assert_rows, data_files, frame, trip, tuples
+from meterhouse.schemas import RIDE_KEY, TRIP
+from tests.support import NOON, assert_rows, awkward_trips, data_files, frame, trip, tuples
 
 MAY, JUNE = Month(2026, 5), Month(2026, 6)
 TICK = timedelta(microseconds=1)
@@ -92,6 +93,13 @@ def test_cleaning_again_replaces_only_that_month_even_where_a_layer_becomes_empt
     assert of_may <= data_files(lake.cleaned.path).keys()
 
 
+def test_quarantining_alone_writes_no_silver_and_empties_a_month_that_became_sound(spark, lake):
+    for rows, reasons in (([trip(), trip(fare_amount=-1.0)], [("negative fare_amount", True)]), ([trip()], [])):
+        quarantine_months(lake, lake.bronze.store(frame(spark, rows)))
+        assert_rows(lake.quarantine.read().selectExpr("rejection_reason", "pipeline_timestamp <= now()"), reasons)
+    assert lake.silver.months() == []
+
+
 def test_cleaning_fails_when_the_stored_layers_do_not_add_up(spark, lake, monkeypatch):
     lake.bronze.store(frame(spark, [trip(), trip(fare_amount=-1.0)]))
     write = lake.cleaned.overwrite_partitions
@@ -115,6 +123,23 @@ def test_net_revenue_counts_a_resent_charge_once_and_a_reversed_one_not_at_all(s
     assert_rows(bridge, [(*JUNE, 223.0, 102.0, 100.0, 21.0)])
 
 
+@pytest.mark.parametrize("count", [1500, 0])
+def test_the_key_search_equals_trying_every_field_on_every_trip(spark, count):
+    rides = [row | {"tpep_pickup_datetime": None} for row in awkward_trips(count, seed=5)]
+    signed_zeros = [trip(extra=0.0), trip(extra=-0.0, tip_amount=1.0)][:count]
+    trips = valid_trips(frame(spark, rides + signed_zeros))
+    rows = trips.toArrow().to_pylist()
+
+    def surplus(*fields: str) -> int:
+        return len(rows) - len({tuple(row[name] for name in fields) for row in rows})
+
+    key, expected = list(RIDE_KEY), [(len(RIDE_KEY), None, surplus(*RIDE_KEY))]
+    while surplus(*key) > surplus(*TRIP):
+        key.append(min(TRIP, key=lambda name: surplus(*key, name)))
+        expected.append((len(key), key[-1], surplus(*key)))
+    assert_rows(trip_key_search(trips), expected)
+
+
 def test_clipped_fare_bounds_equal_clipping_the_fares_one_by_one(spark, medium_data):
     fares_by_code = {}
     for code, fare in tuples(queries.read_valid_trips(spark, medium_data).select("ratecodeid", "fare_amount")):

@@ -74,13 +74,15 @@ def test_inspecting_files_finds_broken_and_mislabelled_ones_and_ingests_nothing(
     assert not (inputs / "lake").exists()
 
 
-def test_issues_and_zone_lists_can_be_inspected_before_they_are_loaded(spark, command, inputs, capsys):
+def test_issues_zone_lists_and_rules_can_be_inspected_before_they_are_used(spark, command, inputs, capsys):
+    (inputs / "proposed.toml").write_text('suspicious = { high_fare = "fare_amount > 10" }')
     frame(spark, [trip(issue_no=1)], REISSUED_TRIPS).write.parquet(str(inputs / "issues"))
     shown = [
         (("inspect-issues", "--issues", inputs / "issues"), "has_gaps"),
         (("republish", "--issues", inputs / "issues"), "Replaced: 2026-06"),
         (("inspect-issues", "--issues", inputs / "issues"), "unchanged"),
         (("inspect-zones", "--zones", inputs / "zones.csv"), "added"),
+        (("inspect-rules", "2026-06", "2026-06", "--settings", inputs / "proposed.toml"), "flagged"),
     ]
     for words, expected in shown:
         capsys.readouterr()

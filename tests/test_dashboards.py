@@ -6,7 +6,7 @@ import pytest
 
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
-from meterhouse.plans.dashboards import dashboard_reports, refresh_dashboards, refresh_totals
+from meterhouse.plans.dashboards import dashboard_reports, refresh_dashboards, replace_totals
 from meterhouse.plans.reissues import republish
 from meterhouse.plans.stages import resume
 from meterhouse.schemas import REISSUED_TRIPS, ZONES
@@ -19,7 +19,7 @@ APRIL, MAY, JUNE = Month(2026, 4), Month(2026, 5), Month(2026, 6)
 @pytest.mark.parametrize("count", [600, 0])
 def test_every_dashboard_is_the_same_from_totals_as_from_trips(spark, lake, count):
     lake.staging.overwrite(valid_trips(frame(spark, awkward_trips(count, seed=4))).coalesce(1))
-    refresh_totals(lake, lake.staging.months())
+    replace_totals(lake, lake.staging.read(), lake.staging.months())
     trips, zones = lake.staging.read(), literal_table(spark, [(1, "North", "Pier", "C"), (2, None, "Hill", "C")], ZONES)
 
     from_totals = dashboard_reports(lake.hourly_totals.read(), lake.route_totals.read(), zones)

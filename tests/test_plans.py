@@ -166,6 +166,14 @@ def test_a_backfill_equals_running_the_months_one_by_one(spark, filled, tmp_path
     assert one_by_one.backfills.read().select("run_id").distinct().count() == 3
 
 
+def test_an_inherited_table_serves_each_month_until_bronze_has_its_own(spark, lake):
+    bronze = Lakehouse(spark, lake.root, raw=frame(spark, TRIPS)).bronze
+    bronze.store(frame(spark, [trip(), trip(datetime(2026, 7, 7))]))
+    assert bronze.months() == [MAY, JUNE, JULY]
+    assert_rows(bronze.read().groupBy("batch_month").count(), [(5, 2), (6, 1), (7, 1)])
+    assert_rows(bronze.read([MAY, JUNE]).groupBy("batch_month").count(), [(5, 2), (6, 1)])
+
+
 def test_a_month_changes_when_values_or_repeats_move_but_not_when_rows_do(spark):
     a, b = trip(), trip(tip_amount=None, tolls_amount=1.0)
     issues = [

@@ -63,6 +63,17 @@ def test_a_report_reads_only_the_columns_that_it_and_the_rules_need(spark, small
     assert len(columns.split(",")) == 9 and "request_source" not in columns
 
 
+def test_every_cleaning_run_generates_the_same_code(spark, small_data, explain):
+    raw = read_input(spark, small_data, "raw_trips")
+    first, second = (explain(judge_trips(raw), "codegen").partition("Generated code:")[2] for _ in range(2))
+    assert first and first == second
+
+
+def test_a_preview_tells_the_scan_to_skip_the_later_pickups(spark, small_data, explain):
+    [filters] = re.findall(r"PushedFilters: (.*)", explain(profiling.preview_trips(spark, small_data), "formatted"))
+    assert "LessThanOrEqual(tpep_pickup_datetime" in filters
+
+
 def test_months_and_issues_are_picked_in_the_scan(spark, small_data, explain):
     old, new = re.findall(r"PushedFilters: (.*)", explain(plans.reissue_row_changes(spark, small_data), "formatted"))
     assert "In(batch_month" in old and "EqualTo(issue_no" in new
