@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import all_present, signed_log
 from meterhouse.operators.joins import lookup
-from meterhouse.schemas import BATCH, PICKUP, ROUTE
+from meterhouse.schemas import BATCH, ROUTE, TRIP_KEY
 from meterhouse.sources.scratch import materialize
-from meterhouse.warehouse.models import trip_id
 
 
 class Signal(NamedTuple):
@@ -85,7 +84,7 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 
 
 def score_trips(trips: DataFrame, norms: DataFrame | None = None) -> DataFrame:
-    """Every trip with its `anomaly_score` and the signal that contributes most to it.
+    """Every trip's key fields with its `anomaly_score` and the signal that contributes most to it.
 
     The score is the length of the trip's deviations from its peers, each in units of their spread. A signal
     that can't be measured or has too few peers adds nothing. Norms are learnt from `trips` unless given.
@@ -102,11 +101,10 @@ def score_trips(trips: DataFrame, norms: DataFrame | None = None) -> DataFrame:
     score, largest = F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), F.greatest(*SIGNALS)
     main_signal = F.get(F.lit(list(SIGNALS)), F.array_position(F.array(*SIGNALS), largest).cast("int") - 1)
     return compared.withColumns(deviations).select(
-        trip_id().alias("trip_id"),
         *BATCH,
-        PICKUP,
-        *ROUTE,
-        *LOG_MEASURES.values(),
+        *TRIP_KEY,
+        "trip_duration_minutes",
+        "total_amount",
         "is_suspicious",
         score.alias("anomaly_score"),
         (score >= ANOMALY_SCORE).alias("is_anomaly"),

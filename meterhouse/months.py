@@ -1,9 +1,7 @@
 """The calendar month: the unit in which trips are delivered, cleaned, loaded and replaced."""
 
-from collections import defaultdict, namedtuple
+from collections import namedtuple
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -65,11 +63,14 @@ def with_neighbours(months: Iterable[Month]) -> list[Month]:
 
 def in_months(months: Iterable[Month]) -> Column:
     """True for the rows of these batches, in a form that reaches the Parquet scan."""
-    by_year = defaultdict(list)
-    for year, month in sorted(months):
-        by_year[year].append(month)
-    years = [(F.col("batch_year") == year) & F.col("batch_month").isin(own) for year, own in by_year.items()]
-    return reduce(or_, years, F.lit(False))
+    wanted = set(months)
+    firsts = sorted((year, month) for year, month in wanted if (year, month - 1) not in wanted)
+    lasts = sorted((year, month) for year, month in wanted if (year, month + 1) not in wanted)
+    ranges = [
+        f"(batch_year = {year} AND batch_month BETWEEN {first} AND {last})"
+        for (year, first), (_, last) in zip(firsts, lasts, strict=True)
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def before_month(month: Month) -> Column:

@@ -84,8 +84,11 @@ def reissue_corrections(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     """
     gained, fields = F.col("new_copies") - F.col("old_copies"), [name for name in TRIP if name not in RIDE_KEY]
     change_kind = F.when(F.min(gained) > 0, "added").when(F.max(gained) < 0, "removed").otherwise("corrected")
+    # The least and greatest of a text would make Spark sort the rows in order to aggregate them.
+    hashed_texts = {name: F.xxhash64(name) for name in fields if TRIP[name] == "string"}
     return (
         reissue_row_changes(raw, reissued)
+        .withColumns(hashed_texts)
         .groupBy(*BATCH, *RIDE_KEY)
         .agg(
             change_kind.alias("change_kind"),

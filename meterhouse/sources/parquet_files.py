@@ -79,6 +79,8 @@ def type_name(arrow_type: pa.DataType) -> str:
 
 def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     """The same values in another type. Times keep their wall clock; what the type can't hold becomes null."""
+    if values.type == target:
+        return values
     if pa.types.is_timestamp(values.type) and values.type.tz:
         values = pc.local_timestamp(values)
     try:
@@ -95,8 +97,9 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
 def trip_batches(content: pa.NativeFile, wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
     """A file's rows with the wanted trip columns, found by name in any case; those it lacks are null."""
     file = pq.ParquetFile(content)
-    spellings = {name.lower(): name for name in reversed(file.schema_arrow.names)}
-    spellings |= {name: usual for name, usual in SOURCE_NAMES.items() if usual in file.schema_arrow.names}
+    stored_names = file.schema_arrow.names
+    spellings = {name.lower(): name for name in reversed(stored_names)}
+    spellings |= {name: usual for name, usual in SOURCE_NAMES.items() if usual in stored_names}
     present = [spellings[name] for name in wanted.names if name in spellings]
     for batch in file.iter_batches(columns=present, use_threads=False):
         stored = dict(zip(batch.schema.names, batch.columns, strict=True))

@@ -27,11 +27,8 @@ class TripCleaningStream(StreamingJob):
         super().__init__(lake)
         self.portion_counts = Table(self.spark, f"{lake.root}/monitoring/cleaned_portions", PORTION_COUNTS)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return judge_trips(arrivals, self.rules)
-
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        cleaned = self.lake.cleaned.prepare(portion, self.workspace(portion_id, "cleaned"))
+        cleaned = self.lake.cleaned.prepare(judge_trips(portion, self.rules), self.workspace(portion_id, "cleaned"))
         counts = cleaned.read().agg(
             F.lit(portion_id).cast("bigint").alias("portion_id"),
             F.count("*").alias("input_rows"),

@@ -76,7 +76,8 @@ def test_a_preview_tells_the_scan_to_skip_the_later_pickups(spark, small_data, e
 
 def test_months_and_issues_are_picked_in_the_scan(spark, small_data, explain):
     old, new = re.findall(r"PushedFilters: (.*)", explain(plans.reissue_row_changes(spark, small_data), "formatted"))
-    assert "In(batch_month" in old and "EqualTo(issue_no" in new
+    assert "GreaterThanOrEqual(batch_month" in old and "LessThanOrEqual(batch_month" in old
+    assert "EqualTo(issue_no" in new
 
 
 @pytest.mark.parametrize("query", [warehouse.enriched_trips, learning.score_trip_anomalies])
