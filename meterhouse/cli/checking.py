@@ -14,6 +14,7 @@ from meterhouse.months import in_months, month_range
 from meterhouse.plans import reissues
 from meterhouse.plans.monthly_run import check_warehouse
 from meterhouse.schemas import BATCH
+from meterhouse.session import widen_shuffles
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.landing import list_landing_folder, read_footers
 from meterhouse.sources.scratch import materialize
@@ -27,6 +28,7 @@ commands = Commands()
 @commands.taking("months")
 def test(lake: Lakehouse, args: Namespace) -> bool:
     """Run the warehouse's data tests."""
+    widen_shuffles(lake.spark, lake.staging.path)
     tests = check_warehouse(lake, args.months or None)
     show(tests.results)
     return tests.passed
@@ -56,6 +58,7 @@ def inspect_files(lake: Lakehouse, args: Namespace) -> bool:
 @commands.taking("--issues")
 def inspect_issues(lake: Lakehouse, args: Namespace) -> None:
     """Show which republished months differ from Bronze and how, and which days each issue lacks."""
+    widen_shuffles(lake.spark, args.issues)
     reissued = reissues.read_issues(lake.spark, args.issues)
     raw = lake.bronze.read(reissues.newest_issues(reissued))
     show(reissues.detect_changed_months(raw, reissued).orderBy(*BATCH))

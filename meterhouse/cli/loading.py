@@ -6,6 +6,7 @@ from meterhouse.cli.command import Commands, show
 from meterhouse.ingestion.ingest import ingest_month
 from meterhouse.plans import monthly_run, reissues, stages
 from meterhouse.plans.backfill import backfill as backfill_range
+from meterhouse.session import widen_shuffles
 from meterhouse.sources.attempt_log import FAILED, read_unnumbered_log
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
@@ -19,6 +20,7 @@ commands = Commands()
 @commands.taking("month", "--landing", "--zones", "--test-month-only")
 def run(lake: Lakehouse, args: Namespace) -> bool:
     """Take one month from its delivered files to a tested star schema."""
+    widen_shuffles(lake.spark, lake.staging.path, args.landing)
     test_all_months = not args.test_month_only
     report = monthly_run.run_month(lake, args.landing, args.zones, *args.month, test_all_months)
     show(report.outcomes)

@@ -8,6 +8,7 @@ from meterhouse.months import month_range
 from meterhouse.plans import predictors
 from meterhouse.plans.dashboards import refresh_dashboards
 from meterhouse.plans.marts import publish_report
+from meterhouse.session import widen_shuffles
 from meterhouse.sources.bulk_csv import write_bulk_csv
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.warehouse.catalog import publish_to_catalog
@@ -25,6 +26,7 @@ def dashboards(lake: Lakehouse, args: Namespace) -> None:
 @commands.taking("reports")
 def report(lake: Lakehouse, args: Namespace) -> None:
     """Run reports on all trips, store them as marts and show their first rows."""
+    widen_shuffles(lake.spark, lake.bronze.path, lake.staging.path)
     for name in args.reports:
         show(publish_report(lake, name))
 
@@ -32,6 +34,7 @@ def report(lake: Lakehouse, args: Namespace) -> None:
 @commands.taking("statement")
 def sql(lake: Lakehouse, args: Namespace) -> None:
     """Query the warehouse's models by name."""
+    widen_shuffles(lake.spark, lake.staging.path)
     register_models(lake)
     show(lake.spark.sql(args.statement))
 

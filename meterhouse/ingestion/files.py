@@ -10,6 +10,7 @@ from meterhouse.ingestion.gate import judge_files
 from meterhouse.months import batch_start
 from meterhouse.schemas import BATCH, DELIVERED_TRIP, PICKUP, TRIP
 from meterhouse.sources.landing import FILE_LABEL, decode_trips
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -81,7 +82,8 @@ def decode_into_table(deliveries: DataFrame, path: str) -> DecodedFiles:
     table = Table(deliveries.sparkSession, path, FILE_LABEL | TRIP | {"read_error": "string"})
     table.append(decode_trips(deliveries))
     stored = table.read()
-    unreadable = stored.where("read_error IS NOT NULL").select(*FILE_LABEL, "read_error")
+    errors = stored.where("read_error IS NOT NULL").groupBy(*FILE_LABEL)
+    unreadable = materialize(errors.agg(F.min("read_error").alias("read_error")))
     if broken := unreadable.count():
         log.warning("%d delivered files could not be read; see read_error in %s", broken, path)
-    return DecodedFiles(stored.where("read_error IS NULL").drop("read_error"), unreadable)
+    return DecodedFiles(stored.drop("read_error").join(unreadable, "file_id", "left_anti"), unreadable)

@@ -1,10 +1,6 @@
 """Profiles of trip records."""
 
-from functools import reduce
-from itertools import starmap
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import all_null, all_present
@@ -36,11 +32,11 @@ def preview_trips(raw: DataFrame, limit: int = 10) -> DataFrame:
     enough_by = F.min(F.when(F.col("so_far") >= limit, F.col("last_pickup")))
     cutoffs = hours.withColumn("so_far", so_far).groupBy(*BATCH).agg(enough_by.cast("string")).collect()
 
-    def early_rows(year: int, month: int, cutoff: str | None) -> Column:
+    early_rows = []
+    for year, month, cutoff in cutoffs:
         in_time = f"{PICKUP} <= TIMESTAMP_NTZ '{cutoff}'" if cutoff else "true"
-        return F.expr(f"batch_year = {year} AND batch_month = {month} AND {in_time}")
-
-    return columns.preview(raw.where(reduce(or_, starmap(early_rows, cutoffs), F.lit(False))), BATCH, PICKUP, limit)
+        early_rows.append(f"(batch_year = {year} AND batch_month = {month} AND {in_time})")
+    return columns.preview(raw.where(" OR ".join(early_rows) or "false"), BATCH, PICKUP, limit)
 
 
 def profile_nulls(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from meterhouse.sources.filesystem import Folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,8 +18,29 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Shuffled trips take about three times their size in Parquet.
+_PARQUET_BYTES_PER_PARTITION = 64 << 20
+# Beyond this many partitions, keeping track of them costs more than spilling does.
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and shuffle width stay the cluster's unless given here."""
     builder = SparkSession.builder.appName("meterhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def widen_shuffles(spark: SparkSession, *folders: str) -> None:
+    """Give shuffles enough partitions for all the trips in these folders, unless the session already says how many.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an aggregation, and
+    Spark's default of 200 would make each of them hundreds of gigabytes for a large lakehouse.
+    """
+    if spark.conf.get(SHUFFLE_WIDTH_SETTING, None):
+        return
+    size = sum(Folder(spark, folder).size_bytes() for folder in folders)
+    needed = min(size // _PARQUET_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, needed)

@@ -79,8 +79,10 @@ class Bronze:
         if layout == IRREGULAR:
             paths = [f"{self.path}/{_MONTH_FOLDER.format(*month)}/layout={layout}" for month in months]
             files = self.spark.read.format("binaryFile").option("basePath", self.path).load(paths)
-            deliveries = files.withColumnRenamed("path", "file_path")
-            return decode_trips(deliveries, labels=BATCH, strict=True).selectExpr(*RAW_TRIPS)
+            deliveries = files.selectExpr(
+                "xxhash64(path) AS file_id", *BATCH, "path AS file_name", "path AS file_path", "length AS size_bytes"
+            )
+            return decode_trips(deliveries, strict=True).selectExpr(*RAW_TRIPS)
         stored = self._table(self.path, layout).read([(*month, layout) for month in months])
         casts = [f"try_cast({SOURCE_NAMES[name]} AS {kind}) AS {name}" for name, kind in TRIP.items()]
         return stored.selectExpr(*casts, *BATCH)

@@ -29,6 +29,10 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._root)
 
+    def size_bytes(self) -> int:
+        """The size of all files under this folder; 0 if it is missing."""
+        return self._system.getContentSummary(self._root).getLength() if self.exists() else 0
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a Hadoop glob pattern."""
         matches = self._system.globStatus(self._path_class(f"{self.uri.translate(_GLOB_ESCAPES)}/{pattern}"))

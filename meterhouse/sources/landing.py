@@ -5,6 +5,7 @@ A delivery has `file_id`, `file_name`, its batch, and either `file_path` (a file
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.months import Month
+from meterhouse.months import MONTH_FILE_FORMAT, Month
 from meterhouse.schemas import BATCH, TRIP, Columns, ddl
 from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.parquet_files import (
@@ -31,14 +32,19 @@ from meterhouse.sources.tables import literal_table
 FILE_LABEL = {"file_id": "bigint"} | BATCH
 FOOTER = FILE_LABEL | {
     "file_name": "string",
+    "file_path": "string",
     "size_bytes": "bigint",
     "row_count": "bigint",
+    "row_groups": "int",
     "column_names": "array<string>",
     "column_types": "array<string>",
     "read_error": "string",
 }
 _LISTING = BATCH | {"file_name": "string", "file_path": "string", "size_bytes": "bigint"}
 
+# Where the path of a delivered file gives its month: in its subfolder, or else in the published name.
+_MONTH_PLACES = (r"/(\d{4}-\d{2})/[^/]+$", "/" + MONTH_FILE_FORMAT.replace("%04d-%02d", r"(\d{4}-\d{2})") + "$")
+
 
 def list_landing_folder(spark: SparkSession, path: str, months: Iterable[Month]) -> DataFrame:
     """The files now delivered for `months`: a month's published file and all in its `YYYY-MM` subfolder.
@@ -67,6 +73,20 @@ def list_landing_folder(spark: SparkSession, path: str, months: Iterable[Month])
     return labelled.repartition(spark.sparkContext.defaultParallelism, "file_id")
 
 
+def label_landed_files(files: DataFrame) -> DataFrame:
+    """The deliveries among the `path` and `length` of files in a landing folder: those whose place names a month."""
+    label = F.coalesce(*(F.nullif(F.regexp_extract("path", place, 1), F.lit("")) for place in _MONTH_PLACES))
+    first_day = F.try_to_date(label, "yyyy-MM")
+    return files.where(first_day.isNotNull()).select(
+        F.xxhash64("path").alias("file_id"),
+        F.year(first_day).alias("batch_year"),
+        F.month(first_day).alias("batch_month"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("path").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def content_column(deliveries: DataFrame) -> str:
     """The column through which the deliveries' content is reached."""
     return "file_path" if "file_path" in deliveries.columns else "file_bytes"
@@ -83,6 +103,7 @@ def read_footers(deliveries: DataFrame) -> DataFrame:
             schema = file.schema_arrow
             return delivery | {
                 "row_count": file.metadata.num_rows,
+                "row_groups": file.num_row_groups,
                 "column_names": schema.names,
                 "column_types": [type_name(arrow_type) for arrow_type in schema.types],
             }
@@ -106,34 +127,49 @@ def _footer(content: str) -> Column:
     return F.substr(content, -F.least(claimed, F.length(content)).cast("int"))
 
 
-def decode_trips(
-    deliveries: DataFrame, columns: Columns = TRIP, labels: Columns = FILE_LABEL, strict: bool = False
-) -> DataFrame:
-    """The trips inside the files, with fixed names and types and their file's `labels`.
+def decode_trips(deliveries: DataFrame, columns: Columns = TRIP, strict: bool = False) -> DataFrame:
+    """The trips inside the files, with fixed names and types and their file's label.
 
-    A broken file gives no trips but one row with a `read_error`, for which each file is decoded whole before
-    any of it is passed on. With `strict`, files are streamed and a broken one fails the job.
+    A piece of a file that is broken gives no trips but one row with a `read_error`, for which each piece is
+    decoded whole before any of it is passed on. With `strict`, pieces are streamed and a broken one fails the job.
     """
-    output = {**labels, **columns, "read_error": "string"}
+    output = {**FILE_LABEL, **columns, "read_error": "string"}
     schema, wanted = arrow_schema(output), arrow_schema(columns)
 
-    def labelled(delivery: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        constants = [pa.scalar(delivery[name], schema.field(name).type) for name in labels]
-        for trips in trip_batches(content, wanted):
+    def labelled(piece: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        constants = [pa.scalar(piece[name], schema.field(name).type) for name in FILE_LABEL]
+        for trips in trip_batches(content, wanted, piece.get("row_group")):
             repeated = [pa.repeat(constant, trips.num_rows) for constant in constants]
             no_errors = pa.nulls(trips.num_rows, pa.string())
             yield pa.record_batch([*repeated, *trips.columns, no_errors], schema=schema)
 
-    def whole_or_error(delivery: dict, content: pa.NativeFile) -> list[pa.RecordBatch]:
-        fetched = pa.BufferReader(content.read_buffer())
+    def whole_or_error(piece: dict, content: pa.NativeFile) -> list[pa.RecordBatch]:
+        if piece.get("read_error"):
+            return [pa.RecordBatch.from_pylist([piece], schema)]
+        with suppress(*BROKEN_FILE_ERRORS):
+            return list(labelled(piece, content))
+        # Arrow reports a storage outage like a broken file, so the file is only blamed once it has been fetched.
+        fetched = pa.BufferReader(content.read_at(content.size(), 0))
         try:
-            return list(labelled(delivery, fetched))
+            return list(labelled(piece, fetched))
         except BROKEN_FILE_ERRORS as error:
-            return [pa.RecordBatch.from_pylist([delivery | {"read_error": str(error)}], schema)]
+            return [pa.RecordBatch.from_pylist([piece | {"read_error": str(error)}], schema)]
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for delivery in (row for batch in batches for row in batch.to_pylist()):
-            with open_delivery(delivery) as content:
-                yield from labelled(delivery, content) if strict else whole_or_error(delivery, content)
-
-    return deliveries.select(*labels, content_column(deliveries)).mapInArrow(decode_all, ddl(output))
+        for piece in (row for batch in batches for row in batch.to_pylist()):
+            with open_delivery(piece) as content:
+                yield from labelled(piece, content) if strict else whole_or_error(piece, content)
+
+    return _pieces(deliveries).mapInArrow(decode_all, ddl(output))
+
+
+def _pieces(deliveries: DataFrame) -> DataFrame:
+    """What tasks decode: each file of a table, or each row group of a file in a folder, which may be of any size."""
+    if content_column(deliveries) == "file_bytes":
+        return deliveries.select(*FILE_LABEL, "file_bytes")
+    numbers = F.when(F.col("row_groups") > 0, F.sequence(F.lit(0), F.col("row_groups") - 1))
+    return (
+        read_footers(deliveries)
+        .select(*FILE_LABEL, "file_path", "read_error", F.explode_outer(numbers).alias("row_group"))
+        .repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id", "row_group")
+    )

@@ -94,14 +94,15 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
         return pa.concat_arrays([convert(values[:half], target), convert(values[half:], target)])
 
 
-def trip_batches(content: pa.NativeFile, wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A file's rows with the wanted trip columns, found by name in any case; those it lacks are null."""
+def trip_batches(content: pa.NativeFile, wanted: pa.Schema, row_group: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The wanted trip columns of a file or of one row group, found by name in any case; those it lacks are null."""
     file = pq.ParquetFile(content)
     stored_names = file.schema_arrow.names
     spellings = {name.lower(): name for name in reversed(stored_names)}
     spellings |= {name: usual for name, usual in SOURCE_NAMES.items() if usual in stored_names}
     present = [spellings[name] for name in wanted.names if name in spellings]
-    for batch in file.iter_batches(columns=present, use_threads=False):
+    row_groups = None if row_group is None else [row_group]
+    for batch in file.iter_batches(row_groups=row_groups, columns=present, use_threads=False):
         stored = dict(zip(batch.schema.names, batch.columns, strict=True))
         absent = pa.nulls(batch.num_rows)
         columns = [convert(stored.get(spellings.get(field.name), absent), field.type) for field in wanted]

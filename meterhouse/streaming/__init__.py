@@ -2,7 +2,7 @@
 
 from meterhouse.streaming.cleaning import TripCleaningStream
 from meterhouse.streaming.distinct import DistinctTripStream
-from meterhouse.streaming.ingest import FileIngestStream
+from meterhouse.streaming.ingest import FileIngestStream, LandingFolderStream
 from meterhouse.streaming.reissues import ReissueStream
 from meterhouse.streaming.totals import DailyRevenueStream, HourlyZoneDemandStream
 
@@ -10,6 +10,7 @@ STREAMS = {
     job.name: job
     for job in (
         FileIngestStream,
+        LandingFolderStream,
         TripCleaningStream,
         ReissueStream,
         HourlyZoneDemandStream,

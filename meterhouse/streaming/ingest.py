@@ -8,7 +8,7 @@ from meterhouse.months import count_by_month, months_of
 from meterhouse.operators.joins import side_by_side
 from meterhouse.schemas import BATCH, LANDING_FILES
 from meterhouse.sources.lakehouse import Lakehouse
-from meterhouse.sources.landing import FILE_LABEL, read_footers
+from meterhouse.sources.landing import FILE_LABEL, label_landed_files, read_footers
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import Table
 from meterhouse.streaming.job import StreamingJob
@@ -17,7 +17,7 @@ FILE_LOG = FILE_LABEL | {"file_name": "string", "verdict": "string", "reason": "
 
 
 class FileIngestStream(StreamingJob):
-    """Logs the gate's verdict on every arriving file, and adds the accepted ones to Bronze.
+    """Logs the gate's verdict on every file that arrives in a landing table, and adds the accepted ones to Bronze.
 
     Unlike the monthly ingest, each file stands alone: a broken one holds up neither its month nor the stream.
     A month that gains a file is marked as raw, so `resume` cleans and loads it again.
@@ -42,3 +42,17 @@ class FileIngestStream(StreamingJob):
         batches, is_ok = self.file_log.read().groupBy(*BATCH), F.col("verdict") == OK
         files = batches.agg(F.count_if(is_ok).alias("accepted_files"), F.count_if(~is_ok).alias("rejected_files"))
         return side_by_side(BATCH, files, count_by_month(self.lake.bronze.read(), "bronze_rows")).fillna(0)
+
+
+class LandingFolderStream(FileIngestStream):
+    """The same for a landing folder, which is then the inbox. Only paths pass through the stream.
+
+    Spark passes over files of zero bytes, so these get no verdict.
+    """
+
+    name = "ingest_folder"
+    arriving_format = "binaryFile"
+    arriving_columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return label_landed_files(arrivals)

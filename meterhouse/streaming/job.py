@@ -1,4 +1,4 @@
-"""What all streaming jobs share: an inbox of Parquet files, a checkpoint, and writes that can be repeated."""
+"""What all streaming jobs share: an inbox of files, a checkpoint, and writes that can be repeated."""
 
 from abc import ABC, abstractmethod
 
@@ -20,6 +20,7 @@ class StreamingJob(ABC):
     """
 
     name: str
+    arriving_format = "parquet"
     arriving_columns: Columns = RAW_TRIPS
     output_mode = "append"
 
@@ -46,12 +47,12 @@ class StreamingJob(ABC):
 
         `max_files` bounds the size of a portion. Files must appear in the inbox whole, for instance by rename.
         """
-        reader = self.spark.readStream.schema(ddl(self.arriving_columns))
+        reader = self.spark.readStream.format(self.arriving_format).schema(ddl(self.arriving_columns))
         # A moved file keeps its time, and by default Spark passes over files a week older than the newest.
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.transform(reader.parquet(inbox)).writeStream.outputMode(self.output_mode)
+        writer = self.transform(reader.load(inbox)).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.home}/checkpoint").foreachBatch(self.store).start()
 

@@ -1,5 +1,6 @@
 """Making the stored tables and marts known to Spark's catalog, where dashboards and notebooks look for them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from meterhouse.schemas import ddl
@@ -24,14 +25,14 @@ def publish_to_catalog(lake: Lakehouse, database: str) -> list[str]:
         _declare(f"{database}.{name}", table)
 
     marts = Folder(spark, f"{lake.root}/marts")
-    mart_names = sorted(marts.glob("[a-z]*"))
-    for name in mart_names:
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", f"{marts.uri}/{name}", "parquet")
+    published = list(tables)
+    for name in sorted(marts.glob("[a-z]*")):
+        if _declare_mart(spark, f"{database}.{name}", f"{marts.uri}/{name}"):
+            published.append(name)
 
-    for name in (*tables, *mart_names):
+    for name in published:
         _discover_files(spark, f"{database}.{name}")
-    return [*tables, *mart_names]
+    return published
 
 
 def _declare(name: str, table: Table) -> None:
@@ -42,6 +43,18 @@ def _declare(name: str, table: Table) -> None:
     table.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name})
 
 
+def _declare_mart(spark: SparkSession, name: str, path: str) -> bool:
+    """Declare a mart with the columns of its files. False if it has none, as when a stream has passed on nothing."""
+    try:
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path, "parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return False
+    return True
+
+
 def _discover_files(spark: SparkSession, name: str) -> None:
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)

@@ -27,3 +27,10 @@ def test_catalog_tables_follow_the_lakehouse_and_dropping_them_deletes_nothing(s
 
     spark.sql("DROP DATABASE trips CASCADE")
     assert lake.fact_trips.read().count() == 2
+
+
+def test_a_stream_s_mart_is_left_out_while_it_has_no_rows(spark, lake, tmp_path):
+    frame(spark, [trip(minutes=-1)]).write.parquet(str(tmp_path / "inbox"))
+    DailyRevenueStream(lake).catch_up(str(tmp_path / "inbox"))
+    assert "daily_revenue" not in publish_to_catalog(lake, "no_trips")
+    assert spark.table("no_trips.fact_trips").isEmpty()

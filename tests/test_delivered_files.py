@@ -5,10 +5,12 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from meterhouse.ingestion import files, gate, queries
+from meterhouse.months import Month
 from meterhouse.schemas import DELIVERED_TRIP, TRIP
-from meterhouse.sources.landing import decode_trips, read_footers
+from meterhouse.sources.landing import decode_trips, list_landing_folder, read_footers
 from meterhouse.sources.parquet_files import arrow_schema
 from tests.file_facts import delivered_files, files_by_month
 from tests.support import NOON, assert_rows, delivered_table, landing_table, parquet_bytes, retyped, trip
@@ -81,6 +83,22 @@ def test_unreadable_files_are_reported_and_give_no_trips(spark, tmp_path, caplog
     assert "2 delivered files could not be read" in caplog.text
 
 
+def test_a_file_in_a_folder_is_shared_among_tasks_and_still_counts_whole_or_not_at_all(spark, tmp_path):
+    fares = [float(fare) for fare in range(40)]
+    whole = parquet_bytes(delivered_table([trip(fare_amount=fare) for fare in fares]), row_group_size=2)
+    first_row_group_damaged = whole[:4] + b"\xff" * 300 + whole[304:]
+    contents = {1: whole, 2: first_row_group_damaged, 3: whole[:-9], 4: b"", 5: parquet_bytes(USUAL.slice(0, 0))}
+    for month, content in contents.items():
+        (tmp_path / Month(2026, month).file_name).write_bytes(content)
+    deliveries = list_landing_folder(spark, str(tmp_path), [Month(2026, month) for month in contents])
+
+    decoded = files.decode_into_table(deliveries, str(tmp_path / "trips"))
+    assert_rows(decoded.trips.select("batch_month", "fare_amount"), [(1, fare) for fare in fares])
+    assert_rows(decoded.unreadable.select("batch_month"), [(2,), (3,), (4,)])
+    tasks = decode_trips(deliveries).where("batch_month = 1").select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_the_earliest_month_wins_a_tie_for_a_file_s_content(spark):
     tied = delivered_table([trip(NOON), trip(datetime(2025, 12, 31)), trip(None)])
     deliveries = landing_table(spark, [parquet_bytes(tied), parquet_bytes(delivered_table([trip(None)]))])

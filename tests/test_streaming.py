@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterhouse.cleaning.trips import valid_trips
+from meterhouse.ingestion.ingest import ingest_month
 from meterhouse.plans.stages import resume
 from meterhouse.schemas import LANDING_FILES, SILVER, TRIP_KEY, ZONES
 from meterhouse.sources.tables import literal_table
 from meterhouse.streaming.cleaning import TripCleaningStream
 from meterhouse.streaming.distinct import DistinctTripStream
-from meterhouse.streaming.ingest import FileIngestStream
+from meterhouse.streaming.ingest import FileIngestStream, LandingFolderStream
 from meterhouse.streaming.reissues import ReissueStream
 from meterhouse.streaming.totals import DailyRevenueStream, HourlyZoneDemandStream
 from tests.support import NOON, assert_rows, data_files, delivered_table, frame, parquet_bytes, retyped, trip, tuples
@@ -71,6 +72,20 @@ def test_streamed_files_are_judged_alone_and_promoted_once(lake, feed):
     assert_rows(job.file_log.read().where("reason LIKE 'not readable%'").select("file_id"), [(2,), (4,)])
 
 
+def test_a_landing_folder_is_streamed_without_doubling_what_was_ingested_before(lake, tmp_path):
+    landing, good = tmp_path / "landing folder", parquet_bytes(delivered_table([trip()] * 2))
+    (landing / "2026-06").mkdir(parents=True)
+    (landing / "yellow_tripdata_2026-06.parquet").write_bytes(good)
+    ingest_month(lake, str(landing), 2026, 6)
+
+    # The cut-off file and the impossible month are made up for the test.
+    arrivals = {"2026-06/late.parquet": good, "2026-06/cut.parquet": good[:50], "yellow_tripdata_2026-13.parquet": good}
+    for name, content in arrivals.items():
+        (landing / name).write_bytes(content)
+        LandingFolderStream(lake).catch_up(str(landing))
+    assert_rows(LandingFolderStream(lake).monthly_totals(), [(2026, 6, 2, 1, 4)])
+
+
 def test_the_newest_issue_wins_in_whatever_order_it_arrives(lake, feed):
     may, april = datetime(2026, 5, 5), datetime(2026, 4, 4)
     job = feed(
