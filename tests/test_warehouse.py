@@ -104,3 +104,13 @@ def test_relationships_of_different_types_do_not_borrow_each_other_s_keys(spark)
     declarations = {"child": {"number": [Relationship("parent", "size")], "text": [Relationship("parent", "label")]}}
     results = run_checks(spark, {"child": child, "parent": parent}, declarations).results
     assert_rows(results.select("column_name", "failures"), [("number", 2), ("text", 1)])
+
+
+@pytest.mark.parametrize("others", [[], [Unique()], [Relationship("parent", "id")] * 2, [AcceptedValues((1,))]])
+def test_nulls_are_counted_once_whichever_checks_share_their_column(spark, others):
+    child = literal_table(spark, zip([1, 2, 2, None, None, None]), {"code": "int"})
+    tables = {"child": child, "parent": spark.range(2)}
+    results = run_checks(spark, tables, {"child": {"code": [NotNull(), *others]}}).results
+    failures = {"unique": 1, "relationships": 2, "accepted_values": 1}
+    expected = [("not_null", 3), *((check.kind, failures[check.kind]) for check in others)]
+    assert_rows(results.select("test_kind", "failures"), expected)
