@@ -26,8 +26,9 @@ def outlier_fences(trips: DataFrame) -> DataFrame:
     )
     value = F.col("value")
     threshold = F.coalesce(*(F.when(F.col("column_name") == name, limit) for name, limit in SUSPICIOUS_ABOVE.items()))
+    # There are two rows of fences per calendar month, however many trips there are.
     return (
-        counts.join(fences, keys)
+        counts.join(F.broadcast(fences), keys)
         .groupBy(*fences.columns)
         .agg(
             values_where(value < F.col("lower_fence")).alias("below_fence"),

@@ -7,7 +7,7 @@ from meterhouse.learning.forecast import forecast_week
 from meterhouse.months import month_range
 from meterhouse.plans import predictors
 from meterhouse.plans.dashboards import refresh_dashboards
-from meterhouse.plans.marts import publish_report
+from meterhouse.plans.marts import REPORTS, publish_report
 from meterhouse.session import widen_shuffles
 from meterhouse.sources.bulk_csv import write_bulk_csv
 from meterhouse.sources.lakehouse import Lakehouse
@@ -31,6 +31,13 @@ def report(lake: Lakehouse, args: Namespace) -> None:
         show(publish_report(lake, name))
 
 
+@commands.taking()
+def list_reports(lake: Lakehouse, args: Namespace) -> None:
+    """Say what each report shows."""
+    for name, (function, _) in sorted(REPORTS.items()):
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 @commands.taking("statement")
 def sql(lake: Lakehouse, args: Namespace) -> None:
     """Query the warehouse's models by name."""

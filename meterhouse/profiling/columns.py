@@ -43,8 +43,9 @@ def numeric_profile(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     counts = materialize(count_values(rows, {name: F.col(name).cast("double") for name in columns}).dropna())
     means = counts.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("mean_value"))
     squares = F.sum((value - F.col("mean_value")) ** 2 * weight)
+    # There is one mean per column, however many rows there are.
     spreads = (
-        counts.join(means, keys)
+        counts.join(F.broadcast(means), keys)
         .groupBy(*means.columns)
         .agg(
             F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std_value"),

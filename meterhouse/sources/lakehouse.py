@@ -61,6 +61,8 @@ class Lakehouse:
 
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report for dashboards in place of its earlier content, and return the stored rows."""
+        if not name.isidentifier():
+            raise ValueError(f"A mart's name is made of letters, digits and underscores, unlike {name!r}")
         mart = Table(self.spark, f"{self.root}/marts/{name}", dict(rows.dtypes))
         mart.overwrite(rows)
         return mart.read()

@@ -28,6 +28,7 @@ def test_a_run_succeeds_and_its_warehouse_can_be_queried(command, inputs, capsys
     shown = {
         ("sql", "SELECT pickup_zone_name FROM int_trip_enriched"): "Pier, East",
         ("report", "top_zones"): "Hill",
+        ("list-reports",): "top_zones: The busiest",
         ("status",): "2026-06 modelled",
         ("test", "2026-06"): "accepted_values",
         ("learn", "trip_duration", "2026-01", "2026-06"): "Stored version",

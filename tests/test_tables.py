@@ -85,6 +85,12 @@ def test_a_prepared_append_that_stops_halfway_through_its_commit_adds_each_row_o
     assert prepared.partitions() == [JUNE]
 
 
+@pytest.mark.parametrize("name", ["", "../bronze"])
+def test_a_mart_cannot_be_published_over_another_folder(spark, lake, name):
+    with pytest.raises(ValueError, match="mart's name"):
+        lake.publish_mart(name, spark.range(1))
+
+
 def test_reading_a_month_touches_only_its_files(table):
     files = table.read([JUNE]).inputFiles()
     assert files and all("batch_month=6" in path for path in files)
