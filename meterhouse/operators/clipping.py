@@ -1,89 +1,68 @@
 """Sigma clipping: discarding values far from their group's mean, again and again, until none is left."""
 
 from collections.abc import Sequence
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_groups
-from meterhouse.schemas import ddl
-from meterhouse.sources.scratch import materialize
-
-# A group with no more distinct values than this takes 16 megabytes and is clipped inside one task.
-SMALL_GROUP_VALUES = 1_000_000
+from meterhouse.sources.scratch import Steps
 
 # Keeps rounding errors from discarding a value that lies on the limit.
 SLACK = 1e-6
 
-_SUMMARY = {
-    "value_count": "bigint",
-    "rounds": "int",
-    "kept_count": "bigint",
-    "kept_mean": "double",
-    "kept_min": "double",
-    "kept_max": "double",
-}
+# A variance taken around a point more deviations than this from the mean has lost too many digits.
+_FURTHEST_CENTRE = 1000
 
 
-def sigma_clip(
-    counts: DataFrame, keys: Sequence[str], deviations: float = 3.0, small_group: int = SMALL_GROUP_VALUES
-) -> DataFrame:
-    """From a `histogram`, what remains of each group, and in how many passes something was discarded.
+def sigma_clip(counts: DataFrame, keys: Sequence[str], deviations: float = 3.0) -> DataFrame:
+    """From a `histogram`, what remains of each group, and in how many `rounds` something was discarded.
 
     A pass discards all values more than `deviations` population standard deviations from the mean of those
-    remaining. The groups are measured first; if one is large, every pass is a Spark aggregation.
+    remaining. What remains is always an interval, so only its ends are carried from pass to pass, and each pass
+    is one aggregation of the histogram.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation can discard every value")
-    if counts.groupBy(*keys).count().where(F.col("count") > small_group).isEmpty():
-        return _clip_in_tasks(counts, keys, deviations)
-    return _clip_with_joins(counts, keys, deviations)
-
-
-def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        values, weights = group["value"].to_numpy(), group["occurrences"].to_numpy()
-        value_count, passes = weights.sum(), 0
-        while True:
-            mean = np.average(values, weights=weights)
-            spread = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-            near = np.abs(values - mean) <= deviations * spread + SLACK
-            if near.all():
-                break
-            values, weights, passes = values[near], weights[near], passes + 1
-        summary = (value_count, np.int32(passes), weights.sum(), mean, values.min(), values.max())
-        columns = [*group.select(list(keys)).slice(0, 1).columns, *(np.array([figure]) for figure in summary)]
-        return pa.table(columns, [*keys, *_SUMMARY])
-
-    return counts.groupBy(*keys).applyInArrow(clip, ddl(dict(counts.select(*keys).dtypes) | _SUMMARY))
-
-
-def _clip_with_joins(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    value, is_kept = F.col("value"), F.isnull("discarded_in")
-    weight = F.when(is_kept, F.col("occurrences"))
-
-    def kept_mean(of: Column) -> Column:
-        return F.sum(of * weight) / F.sum(weight)
-
-    state = counts.withColumn("discarded_in", F.lit(None).cast("int"))
-    distance = F.abs(value - F.col("mean"))
-    for pass_no in count(1):
-        means = materialize(state.groupBy(*keys).agg(kept_mean(value).alias("mean")))
-        reach = F.sqrt(kept_mean(distance**2)) * deviations + SLACK
-        limits = materialize(join_groups(state, means, keys).groupBy(*keys, "mean").agg(reach.alias("reach")))
-        verdict = F.coalesce("discarded_in", F.when(distance > F.col("reach"), pass_no))
-        state = materialize(join_groups(state, limits, keys).select(*counts.columns, verdict.alias("discarded_in")))
-        if state.where(F.col("discarded_in") == pass_no).isEmpty():
-            break
-
-    return state.groupBy(*keys).agg(
+    whole = counts.groupBy(*keys).agg(
         F.sum("occurrences").alias("value_count"),
-        F.coalesce(F.max("discarded_in"), F.lit(0)).alias("rounds"),
-        F.sum(weight).alias("kept_count"),
-        kept_mean(value).alias("kept_mean"),
-        F.min(F.when(is_kept, value)).alias("kept_min"),
-        F.max(F.when(is_kept, value)).alias("kept_max"),
+        F.lit(0).alias("rounds"),
+        F.expr("sum(value * occurrences) / sum(occurrences)").alias("kept_mean"),
+        F.min("value").alias("kept_min"),
+        F.max("value").alias("kept_max"),
+    )
+    with Steps() as steps:
+        intervals = steps.store("intervals", whole)
+        while True:
+            intervals = steps.store("intervals", _narrow(counts, intervals, keys, deviations))
+            if intervals.where("NOT settled").isEmpty():
+                steps.keep("intervals")
+                return intervals.drop("settled")
+
+
+def _narrow(counts: DataFrame, intervals: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    """One pass. Moments are taken around the previous mean; if that proves too far off, the pass only corrects it."""
+    remaining = join_groups(counts, intervals, keys).where("value BETWEEN kept_min AND kept_max")
+    moments = remaining.groupBy(*keys, "value_count", "rounds", "kept_mean").agg(
+        F.sum("occurrences").alias("kept_count"),
+        F.expr("sum((value - kept_mean) * occurrences) / sum(occurrences)").alias("shift"),
+        F.expr("sum(pow(value - kept_mean, 2) * occurrences) / sum(occurrences)").alias("square"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+    shift = F.col("shift")
+    mean, spread = F.col("kept_mean") + shift, F.sqrt(F.greatest(F.col("square") - shift * shift, F.lit(0.0)))
+    is_precise = F.abs(shift) <= spread * _FURTHEST_CENTRE + SLACK
+    reach = F.when(is_precise, spread * deviations + SLACK)
+    low, high = F.greatest("lowest", mean - reach), F.least("highest", mean + reach)
+    discards = (low > F.col("lowest")) | (high < F.col("highest"))
+    return moments.select(
+        *keys,
+        "value_count",
+        (F.col("rounds") + discards.cast("int")).alias("rounds"),
+        "kept_count",
+        mean.alias("kept_mean"),
+        low.alias("kept_min"),
+        high.alias("kept_max"),
+        (is_precise & ~discards).alias("settled"),
     )

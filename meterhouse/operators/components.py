@@ -1,55 +1,37 @@
-"""Connected components by repeated contraction."""
+"""Connected components by hooking and shortcutting (Liu and Tarjan, 2019)."""
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup
-from meterhouse.sources.scratch import materialize
-
-# This many edges take 32 megabytes.
-EDGES_PER_TASK = 2_000_000
-
-_ROOTS = "node bigint, root bigint"
+from meterhouse.sources.scratch import Steps
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected (`source`, `target`) edges, the lowest node of its `component`.
 
-    The edges are cut into ranges of bounded size, which also splits the edges of a hub. Each task contracts
-    what is connected within its range to one root. A node seen by several tasks ties their roots together,
-    and these ties form the much smaller graph of the next level.
+    In every pass each node takes its lowest neighbour as parent. Its edge to that parent moves up to the
+    grandparent, and any other edge moves to the parents of its ends. Paths so halve until each component is a
+    star around its lowest node. A hub's edges are combined before the shuffle and split in the joins.
     """
-    higher, lower = F.greatest("source", "target"), F.least("source", "target")
-    edges = materialize(edges.select(higher.alias("source"), lower.alias("target")))
-    tasks = math.ceil(edges.count() / edges_per_task)
-    if tasks <= 1:
-        return edges.coalesce(1).mapInArrow(_contract, _ROOTS).toDF("node", "component")
-
-    roots = materialize(edges.repartitionByRange(tasks, "source", "target").mapInArrow(_contract, _ROOTS))
-    lowest = materialize(roots.groupBy("node").agg(F.min("root").alias("lowest_root")))
-    ties = roots.join(lowest, "node").where("root != lowest_root").select("root", "lowest_root").distinct()
-    merged = connected_components(ties.toDF("source", "target"), edges_per_task)
-    resolved = lookup(lowest, "lowest_root", merged, "node", merged_root="component")
-    return resolved.select("node", F.coalesce("merged_root", "lowest_root").alias("component"))
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher end of every edge to the lower and flatten the trees, until no edge joins two of them."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-    left, right = indices.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        left, right = parent[left], parent[right]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+    with Steps() as steps:
+        while True:
+            ordered = edges.selectExpr("greatest(source, target) AS higher", "least(source, target) AS lower")
+            ordered = steps.store("edges", ordered.distinct())
+            parents = steps.store("parents", _parents(ordered))
+            if parents.where("NOT in_star").isEmpty():
+                steps.keep("parents")
+                return parents.select("node", F.col("parent").alias("component"))
+            hooked = lookup(ordered, "higher", parents, "node", above_higher="parent")
+            edges = lookup(hooked, "lower", parents, "node", above_lower="parent").selectExpr(
+                "IF(lower = above_higher, higher, above_higher) AS source", "above_lower AS target"
+            )
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's `parent`, and whether it is `in_star`: a centre without lower neighbours, or a leaf."""
+    ends = edges.selectExpr("stack(2, higher, lower, lower, higher) AS (node, neighbour)")
+    return ends.groupBy("node").agg(
+        F.min(F.least("node", "neighbour")).alias("parent"),
+        F.expr("count_if(neighbour < node) = 0 OR count_if(neighbour != node) = 1").alias("in_star"),
+    )

@@ -1,65 +1,44 @@
 """Weighted PageRank (Page, Brin, Motwani and Winograd, 1999)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.sources.scratch import materialize
-
-# A graph with no more edges than this takes a few dozen megabytes and is iterated inside one task.
-SMALL_GRAPH_EDGES = 1_000_000
+from meterhouse.operators.joins import side_by_side
+from meterhouse.sources.scratch import Steps
 
-_SCORES = "node bigint, score double"
+# This many iterations run as one query. Only then are the scores stored and tested for convergence.
+_CHAINED_ITERATIONS = 12
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_graph: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The `score` of each `node` of the (`source`, `target`, `weight`) edges; scores add up to 1.
 
-    A node without outgoing edges spreads its score evenly. Iteration ends when the scores change by less
-    than `tolerance` in all. The edges are counted first: a large graph takes one join per iteration.
+    A node without outgoing edges spreads its score evenly. Iteration ends when a whole chain of iterations
+    changes the scores by less than `tolerance` in all; the error that is left is several times smaller.
     """
-    if edges.count() <= small_graph:
-        return _iterate_in_task(edges, damping, tolerance)
-    return _iterate_with_joins(edges, damping, tolerance)
-
-
-def _iterate_in_task(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def iterate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        sources, targets, weights = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        nodes, indices = np.unique([sources, targets], return_inverse=True)
-        sources, targets = indices.reshape(2, -1)
-        shares = weights / np.bincount(sources, weights)[sources]
-        scores, change = np.full(len(nodes), 1 / len(nodes)), 1.0
+    with Steps() as steps:
+        ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
+        nodes = steps.store("nodes", ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+        weighed = edges.withColumnRenamed("source", "node").join(nodes, "node")
+        shares = steps.store("shares", weighed.selectExpr("node", "target", "weight / out_weight AS share"))
+
+        node_count = max(nodes.count(), 1)
+        scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+        even_part, change = (1 - damping) / node_count, 1.0
         while change >= tolerance:
-            received = damping * np.bincount(targets, shares * scores[sources], len(nodes))
-            updated = received + (1 - received.sum()) / len(nodes)
-            scores, change = updated, np.abs(updated - scores).sum()
-        yield pa.record_batch({"node": nodes, "score": scores})
-
-    return edges.select("source", "target", "weight").coalesce(1).mapInArrow(iterate, _SCORES)
-
-
-def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-    shares = materialize(edges.join(totals, "source").selectExpr("source AS node", "target", "weight / total AS share"))
-
-    # A score is what the node received along edges plus an even part that is the same for every node.
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = materialize(nodes.withColumn("received", F.lit(0.0)))
-    node_count = state.count()
-    even_part, change = 1 / node_count, 1.0
-    while change >= tolerance:
-        passed_on = (F.col("received") + even_part) * F.col("share") * damping
-        sent = shares.join(state, "node").select("target", passed_on, F.lit(0.0)).toDF("node", "now", "before")
-        both = sent.union(state.select("node", F.lit(0.0), "received"))
-        state = materialize(both.groupBy("node").agg(F.sum("now").alias("received"), F.sum("before").alias("before")))
-        total, change = state.selectExpr("sum(received)", "sum(abs(received - before))").first()
-        even_part = (1 - total) / node_count
-    return state.select("node", (F.col("received") + even_part).alias("score"))
+            later = _iterate(scores, shares, nodes.select("node", F.lit(even_part).alias("score")), damping)
+            state = steps.store("scores", side_by_side(["node"], later, scores.toDF("node", "before"), nodes))
+            sums = state.selectExpr("sum(score)", "sum(score * sign(out_weight))", "sum(abs(score - before))")
+            total, passed_on, change = (figure or 0.0 for figure in sums.first())
+            scores = state.select("node", F.try_divide("score", F.lit(total)).alias("score"))
+            # Any even part leads to a multiple of the true scores. This one keeps their sum at 1.
+            even_part = (1 - damping * passed_on / (total or 1)) / node_count
+        steps.keep("scores")
+        return scores
+
+
+def _iterate(scores: DataFrame, shares: DataFrame, even_parts: DataFrame, damping: float) -> DataFrame:
+    for _ in range(_CHAINED_ITERATIONS):
+        sent = shares.join(scores, "node").selectExpr("target", f"score * share * {damping}D")
+        scores = even_parts.union(sent).groupBy("node").agg(F.sum("score").alias("score"))
+    return scores

@@ -1,56 +1,27 @@
 """Least-cost paths between all nodes of a directed graph with positive costs."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.sources.scratch import materialize
-
-# A graph with no more edges than this takes 24 megabytes at most and is broadcast.
-BROADCAST_EDGES = 1_000_000
+from meterhouse.sources.scratch import Steps
 
 
-def shortest_paths(edges: DataFrame, broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """From (`source`, `target`, `cost`) edges, the least total `cost` from each node to each other it reaches.
 
-    The edges are counted first. A small graph is broadcast and the start nodes are divided among tasks; in a
-    large one, the paths that just got cheaper are extended by one join at a time.
+    Every pass continues the paths that just got cheaper with all known paths. That doubles the number of edges
+    a path can have, so the passes grow with the logarithm of the longest path.
     """
-    edges = edges.select("source", "target", "cost")
-    paths = _search_per_start(edges) if edges.count() <= broadcast_edges else _extend_with_joins(edges)
-    return paths.where("source != target")
-
-
-def _search_per_start(edges: DataFrame) -> DataFrame:
-    spark = edges.sparkSession
-    sources, targets, costs = (column.to_numpy() for column in edges.toArrow().columns)
-    nodes, indices = np.unique([sources, targets], return_inverse=True)
-    graph = spark.sparkContext.broadcast((nodes, *indices.reshape(2, -1), costs))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, tails, heads, edge_costs = graph.value
-        for start in (index for batch in batches for index in batch["id"].to_numpy()):
-            known = np.full(len(ids), np.inf)
-            best = np.where(np.arange(len(ids)) == start, 0.0, np.inf)
-            while (improved := best < known).any():
-                known, live = best.copy(), improved[tails]
-                np.minimum.at(best, heads[live], known[tails[live]] + edge_costs[live])
-            reached = np.isfinite(best)
-            origin = np.full(reached.sum(), ids[start])
-            yield pa.record_batch({"source": origin, "target": ids[reached], "cost": best[reached]})
-
-    return spark.range(len(nodes)).mapInArrow(search, "source bigint, target bigint, cost double")
-
-
-def _extend_with_joins(edges: DataFrame) -> DataFrame:
-    onward = edges.toDF("target", "next_node", "next_cost")
-    paths = materialize(edges.withColumn("improved", F.lit(True)))
-    while not (frontier := paths.where("improved")).isEmpty():
-        longer = frontier.join(onward, "target").selectExpr("source", "next_node", "cost + next_cost", "improved")
-        both = paths.withColumn("improved", F.lit(False)).union(longer)
-        cheapest = both.groupBy("source", "target").agg(F.min(F.struct("cost", "improved")).alias("best"))
-        paths = materialize(cheapest.select("source", "target", "best.*"))
-    return paths.drop("improved")
+    with Steps() as steps:
+        paths = steps.store("paths", edges.selectExpr("source", "target", "cost", "true AS improved"))
+        while not (frontier := paths.where("improved")).isEmpty():
+            onward = paths.drop("improved").toDF("target", "next_node", "next_cost")
+            longer = frontier.join(onward, "target").selectExpr("source", "next_node", "cost + next_cost", "improved")
+            both = paths.withColumn("improved", F.lit(False)).union(longer)
+            cheapest = both.groupBy("source", "target").agg(
+                F.min("cost").alias("cost"),
+                F.expr("NOT min(cost) <=> min(IF(improved, NULL, cost))").alias("improved"),
+            )
+            paths = steps.store("paths", cheapest)
+        steps.keep("paths")
+        return paths.where("source != target").drop("improved")

@@ -15,6 +15,7 @@ class Folder:
         self._root = self._system.makeQualified(root)
         # The folder's full address, which means the same on every machine.
         self.uri: str = self._root.toString()
+        self._is_temporary = False
 
     def exists(self, relative: str = ".") -> bool:
         return self._system.exists(self._resolve(relative))
@@ -28,6 +29,15 @@ class Folder:
             raise FileExistsError(self.uri)
         self.create()
         self._system.deleteOnExit(self._root)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder that `create_temporary` made, without waiting for the application to end."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.uri} was not made as a temporary folder")
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)
+        self._is_temporary = False
 
     def size_bytes(self) -> int:
         """The size of all files under this folder; 0 if it is missing."""

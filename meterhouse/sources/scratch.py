@@ -1,7 +1,7 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
-import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,21 +11,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Without one, a single-machine session works in its warehouse."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/meterhouse-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder that lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.uri
+    return _new_folder(spark, purpose).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +31,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells Spark the table's true size. A later join therefore broadcasts it
     only while it is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles beyond that.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _new_folder(rows.sparkSession, "step"))
+
+
+class Steps:
+    """The intermediate tables of one job. They are stored like `materialize` does, and removed when it ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, Folder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._folders:
+            self._folders.popitem()[1].remove_temporary()
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store `rows`, then remove the previous table of this name, from which they may have been computed."""
+        folder = _new_folder(rows.sparkSession, name)
+        stored = _write_and_read(rows, folder)
+        if name in self._folders:
+            self._folders[name].remove_temporary()
+        self._folders[name] = folder
+        return stored
+
+    def keep(self, *names: str) -> None:
+        """Let these tables last until the application ends, because the job's result reads them."""
+        for name in names:
+            del self._folders[name]
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

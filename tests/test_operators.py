@@ -1,4 +1,4 @@
-"""The general operators against brute force, on both sides of each size check."""
+"""The general operators against brute force."""
 
 import itertools
 import random
@@ -47,18 +47,22 @@ def test_exact_quantiles_interpolate_like_numpy(spark, band_width):
     assert_rows(quantiles, expected, tolerance=1e-12)
 
 
-@pytest.mark.parametrize("small_group", [1000, 0])
-def test_sigma_clipping_repeats_until_nothing_is_far(spark, small_group):
+def test_sigma_clipping_repeats_until_nothing_is_far(spark):
     groups = {"flat": [0.1] * 30, None: [3.0], "tailed": [9.0, 10.0, 11.0] * 20 + [40.0, 500.0, 1e5]}
     rows = literal_table(spark, [(label, value) for label, values in groups.items() for value in values], VALUES)
     assert_rows(
-        sigma_clip(histogram(rows, ["label"]), ["label"], small_group=small_group),
+        sigma_clip(histogram(rows, ["label"]), ["label"]),
         [("flat", 30, 0, 30, 0.1, 0.1, 0.1), (None, 1, 0, 1, 3.0, 3.0, 3.0), ("tailed", 63, 3, 60, 10.0, 9.0, 11.0)],
     )
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 40])
-def test_components_of_paths_hubs_and_random_edges(spark, edges_per_task):
+def test_sigma_clipping_stays_exact_after_a_huge_outlier(spark):
+    values = [9.0, 10.0, 11.0] * 20 + [13.0, 1e15]
+    rows = literal_table(spark, [("fares", value) for value in values], VALUES)
+    assert_rows(sigma_clip(histogram(rows, ["label"]), ["label"]), [("fares", 62, 2, 60, 10.0, 9.0, 11.0)])
+
+
+def test_components_of_paths_hubs_and_random_edges(spark):
     rng = random.Random(2)
     edges = [
         *itertools.pairwise(range(150)),
@@ -67,24 +71,22 @@ def test_components_of_paths_hubs_and_random_edges(spark, edges_per_task):
         *((rng.randrange(-200, 0), rng.randrange(-200, 0)) for _ in range(120)),
         (2**62, 2**62),
     ]
-    components = connected_components(literal_table(spark, edges, EDGES), edges_per_task)
+    components = connected_components(literal_table(spark, edges, EDGES))
     assert_rows(components, brute_force.components(edges).items())
 
 
-@pytest.mark.parametrize("small_graph", [1000, 0])
-def test_pagerank_reaches_the_fixed_point(spark, small_graph):
+def test_pagerank_reaches_the_fixed_point(spark):
     edges = [(1, 1, 2), (1, 2, 5), (2, 1, 1), (2, 2, 1), (2, 30, 2), (1, 30, 1), (-4, 1, 9)]
-    scores = pagerank(literal_table(spark, edges, EDGES | {"weight": "bigint"}), small_graph=small_graph)
+    scores = pagerank(literal_table(spark, edges, EDGES | {"weight": "bigint"}))
     assert_rows(scores, brute_force.pagerank(edges).items())
 
 
-@pytest.mark.parametrize("broadcast_edges", [1000, 0])
-def test_shortest_paths_follow_chains_of_any_length(spark, broadcast_edges):
+def test_shortest_paths_follow_chains_of_any_length(spark):
     rng = random.Random(3)
     costs = {(rng.randrange(12), rng.randrange(12)): rng.uniform(5, 50) for _ in range(30)}
     costs |= dict.fromkeys(itertools.pairwise(range(8, 16)), 0.5) | {(90, 91): 1.0}
     edges = [(*pair, cost) for pair, cost in costs.items()]
-    paths = shortest_paths(literal_table(spark, edges, EDGES | {"cost": "double"}), broadcast_edges)
+    paths = shortest_paths(literal_table(spark, edges, EDGES | {"cost": "double"}))
     assert_rows(paths, [(*pair, cost) for pair, cost in brute_force.shortest_paths(edges).items()])
 
 

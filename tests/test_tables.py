@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from meterhouse.months import Month
 from meterhouse.schemas import BATCH
 from meterhouse.sources.bulk_csv import read_bulk_csv, write_bulk_csv
+from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.progress import Stage
-from meterhouse.sources.scratch import materialize, scratch_folder, shared_folder
+from meterhouse.sources.scratch import Steps, materialize, scratch_folder, shared_folder
 from meterhouse.sources.tables import MonthlyTable, Table, literal_table
 from meterhouse.sources.zone_csv import parse_zones
 from tests.support import assert_rows, data_files
@@ -102,6 +103,29 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_job_removes_its_steps_except_those_it_keeps(spark):
+    def is_stored(rows) -> bool:
+        return Folder(spark, rows.inputFiles()[0]).exists()
+
+    with Steps() as steps:
+        helper, first = steps.store("helper", spark.range(2)), steps.store("state", spark.range(3))
+        second = steps.store("state", first.union(helper))
+        assert [is_stored(rows) for rows in (helper, first, second)] == [True, False, True]
+        steps.keep("state")
+    assert not is_stored(helper) and second.count() == 5
+
+
+def test_only_a_folder_made_as_temporary_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
+
+
+def test_a_single_machine_without_a_shared_folder_works_in_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    assert shared_folder(session) == "file:/tables/meterhouse-scratch"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
