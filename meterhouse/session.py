@@ -32,8 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def widen_shuffles(spark: SparkSession, *folders: str) -> None:
-    """Give shuffles enough partitions for all the trips in these folders, unless the session already says how many.
+    """Give shuffles enough partitions for all the rows in these folders, unless the session already says how many.
 
     Adaptive execution merges partitions that turn out small, but never splits those of an aggregation, and
     Spark's default of 200 would make each of them hundreds of gigabytes for a large lakehouse.
@@ -42,5 +47,5 @@ def widen_shuffles(spark: SparkSession, *folders: str) -> None:
         return
     size = sum(Folder(spark, folder).size_bytes() for folder in folders)
     needed = min(size // _PARQUET_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    if needed > shuffle_width(spark):
         spark.conf.set(SHUFFLE_WIDTH_SETTING, needed)
