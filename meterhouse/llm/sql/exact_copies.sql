@@ -1,0 +1,15 @@
+WITH normalised AS (
+    SELECT
+        doc_id,
+        length(coalesce(text, '')) AS chars,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT
+    doc_id,
+    first_value(doc_id) OVER ranking AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER ranking = 1 AS kept,
+    sha256(content) AS text_sha256
+FROM normalised
+WINDOW ranking AS (PARTITION BY content ORDER BY chars DESC, doc_id NULLS LAST)
