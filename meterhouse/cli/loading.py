@@ -36,8 +36,6 @@ def ingest(lake: Lakehouse, args: Namespace) -> bool:
 @commands.taking("month")
 def clean(lake: Lakehouse, args: Namespace) -> None:
     """Clean one Bronze month into Silver and quarantine."""
-    if args.month not in lake.bronze.months():
-        raise stages.StageOrderError(f"Not yet ingested: {args.month}")
     stages.run_stage(lake, [args.month], Stage.CLEANED)
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from meterhouse.cleaning.clean import clean_months
 from meterhouse.monitoring.runs import Run
 from meterhouse.months import Month, month_range
-from meterhouse.plans.stages import advancing, run_stage
 from meterhouse.sources.lakehouse import Lakehouse
-from meterhouse.sources.progress import Stage
+from meterhouse.warehouse.staging import load_months
 
 
 def backfill(lake: Lakehouse, first: Month, last: Month) -> DataFrame:
@@ -18,7 +17,6 @@ def backfill(lake: Lakehouse, first: Month, last: Month) -> DataFrame:
     """
     run = Run()
     months = sorted(set(month_range(first, last)) & set(lake.bronze.months()))
-    with advancing(lake, months, Stage.CLEANED):
-        metrics = clean_months(lake, months)
-    run_stage(lake, months, Stage.LOADED)
+    metrics = clean_months(lake, months)
+    load_months(lake, months)
     return run.record(lake.backfills, metrics)

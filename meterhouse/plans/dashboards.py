@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from meterhouse.concurrency import run_together
 from meterhouse.months import Month
-from meterhouse.plans.stages import advancing
 from meterhouse.reports import demand, geography, network, revenue
 from meterhouse.reports.measures import summarise
 from meterhouse.schemas import BATCH, TOTALS
@@ -61,8 +60,8 @@ def refresh_dashboards(lake: Lakehouse) -> list[Month]:
 
     A month that is partway through a run keeps its earlier totals. Returns the months that were summed up.
     """
-    changed = [month for month in lake.progress.months() if lake.progress.reached(month) == Stage.MODELLED]
-    with advancing(lake, changed, Stage.SUMMARISED):
+    changed = [month for month, stage in lake.progress.stages().items() if stage == Stage.MODELLED]
+    with lake.progress.advancing(changed, Stage.SUMMARISED):
         replace_totals(lake, lake.staging.read(changed), changed)
 
     reports = dashboard_reports(lake.hourly_totals.read(), lake.route_totals.read(), lake.dim_zone.read())

@@ -53,6 +53,8 @@ TIME_FIELDS = {
 
 RAW_TRIPS = TRIP | BATCH
 REISSUED_TRIPS = RAW_TRIPS | {"issue_no": "int"}
+# The issues that have replaced a month. A stream notes the portion that began one; a whole issue has no portion.
+APPLIED_ISSUES = BATCH | {"issue_no": "int", "portion_id": "bigint"}
 SILVER = TRIP | TIME_FIELDS | {"is_suspicious": "boolean"} | BATCH
 QUARANTINE = TRIP | TIME_FIELDS | {"rejection_reason": "string", "pipeline_timestamp": "timestamp"} | BATCH
 CLEANED = SILVER | QUARANTINE | {"layer": "string"}

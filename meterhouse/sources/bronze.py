@@ -61,10 +61,16 @@ class Bronze:
     def store(self, raw: DataFrame) -> list[Month]:
         """Replace months with rows that come from a table and not from files; return these months."""
         delivery_id = uuid.uuid4().hex
-        rows = raw.selectExpr(*RAW_TRIPS).toDF(*BRONZE_TRIP, *BATCH).withColumn("layout", F.lit(DECLARED_LAYOUT))
-        self._incoming(delivery_id).append(rows)
+        self._incoming(delivery_id).append(_as_stored(raw))
         return self._publish(delivery_id)
 
+    def append(self, raw: DataFrame, workspace: str) -> None:
+        """Add rows to their months, exactly once however often this is tried with the same workspace."""
+        prepared = self._files.prepare(_as_stored(raw), workspace)
+        if hidden := set(_months_in(prepared)) & (set(self._inherited_months) - set(_months_in(self._files))):
+            raise ValueError(f"Adding rows would hide the inherited trips of {min(hidden)}")
+        self._files.commit(prepared)
+
     def promote(self, deliveries: DataFrame) -> list[Month]:
         """Replace months with their delivered files; return these months."""
         delivery_id = uuid.uuid4().hex
@@ -103,6 +109,10 @@ class Bronze:
         return months
 
 
+def _as_stored(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*RAW_TRIPS).toDF(*BRONZE_TRIP, *BATCH).withColumn("layout", F.lit(DECLARED_LAYOUT))
+
+
 def _months_in(files: Table) -> list[Month]:
     return sorted({Month(year, month) for year, month, _ in files.partitions()})
 

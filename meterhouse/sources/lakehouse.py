@@ -27,6 +27,7 @@ class Lakehouse:
         self.log = AttemptLog(spark, f"{root}/ingestion_log")
         self.progress = Progress(spark, f"{root}/progress")
         self.bronze = Bronze(spark, f"{root}/bronze", raw)
+        self.applied_issues = Table(spark, f"{root}/applied_issues", schemas.APPLIED_ISSUES)
 
         # Silver and quarantine are the two halves of one dataset, so that one pass over Bronze writes both.
         self.cleaned = Table(spark, f"{root}/cleaned", schemas.CLEANED, ("layer", *schemas.BATCH))
@@ -56,8 +57,8 @@ class Lakehouse:
         return read_settings(self.spark, f"{self.root}/{SETTINGS_FILE}")
 
     def months(self) -> list[Month]:
-        """Every month that is in Bronze or that a stream has fed into a later layer."""
-        return sorted({*self.bronze.months(), *self.progress.months()})
+        """Every month that is in Bronze or has been taken further."""
+        return sorted({*self.bronze.months(), *self.progress.stages()})
 
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report for dashboards in place of its earlier content, and return the stored rows."""

@@ -1,6 +1,7 @@
 """How far each month has come through the lakehouse, stored so that a stopped run can be resumed."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from enum import IntEnum
 from functools import cached_property
 
@@ -20,8 +21,15 @@ class Stage(IntEnum):
     SUMMARISED = 4
 
 
+class StageOrderError(RuntimeError):
+    """A stage was asked to run on months that have not finished the stage before it."""
+
+
 class Progress:
-    """One small file per month naming its stage. A missing or torn file means that nothing is finished."""
+    """One empty file per month, named like `2026-06.LOADED`. Without one, nothing is finished.
+
+    A month moves on by renaming its file, so a stop at any moment leaves either the old stage or the new one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,18 +39,33 @@ class Progress:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def months(self) -> list[Month]:
-        """The months for which anything was recorded."""
-        return sorted(map(Month.parse, self._folder.glob("????-??")))
+    def stages(self) -> dict[Month, Stage]:
+        """The stage of every month for which one was recorded, in calendar order."""
+        names = (name.split(".", 1) for name in sorted(self._folder.glob("????-??.*")))
+        return {Month.parse(month): Stage[stage] for month, stage in names if stage in Stage.__members__}
 
     def reached(self, month: Month) -> Stage:
-        name = self._folder.read_text(str(month)) if self._folder.exists(str(month)) else ""
-        return Stage.__members__.get(name, Stage.RAW)
+        return self.stages().get(month, Stage.RAW)
 
     def record(self, months: Iterable[Month], stage: Stage) -> None:
-        for month in months:
-            self._folder.write_text(str(month), stage.name)
+        stages = self.stages()
+        for month in set(months):
+            if month not in stages:
+                self._folder.write_text(f"{month}.{stage.name}", "")
+            elif stages[month] != stage:
+                self._folder.move(f"{month}.{stages[month].name}", f"{month}.{stage.name}")
 
     def step_back(self, months: Iterable[Month], stage: Stage) -> None:
         """Mark every layer after `stage` as out of date for these months."""
-        self.record([month for month in months if self.reached(month) > stage], stage)
+        stages = self.stages()
+        self.record([month for month in months if stages.get(month, Stage.RAW) > stage], stage)
+
+    @contextmanager
+    def advancing(self, months: Collection[Month], stage: Stage) -> Iterator[None]:
+        """Guard the work that brings `months` to `stage`, and record it if it ends without an error."""
+        before, stages = Stage(stage - 1), self.stages()
+        if unready := [str(month) for month in months if stages.get(month, Stage.RAW) < before]:
+            raise StageOrderError(f"Not yet {before.name.lower()}: {', '.join(unready)}")
+        self.step_back(months, before)
+        yield
+        self.record(months, stage)

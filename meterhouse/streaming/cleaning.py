@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.cleaning.trips import judge_trips
 from meterhouse.months import Month
 from meterhouse.schemas import BATCH
+from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import Table
@@ -15,10 +16,10 @@ PORTION_COUNTS = {"portion_id": "bigint", "input_rows": "bigint", "kept_rows": "
 
 
 class TripCleaningStream(StreamingJob):
-    """Appends each portion's valid trips to Silver and the others to quarantine, and records their numbers.
+    """Appends each portion to Bronze, its valid trips to Silver and the others to quarantine, and counts them.
 
-    For the months that it feeds, it takes the place of ingesting and cleaning. They are marked as cleaned
-    whenever they grow, so `resume` carries them on to the fact table.
+    For the months that it feeds, it takes the place of ingesting and cleaning, and `resume` carries them on to the
+    fact table. A month that had uncleaned rows, or whose portion was interrupted, is left for `resume` to clean again.
     """
 
     name = "clean_trips"
@@ -28,7 +29,9 @@ class TripCleaningStream(StreamingJob):
         self.portion_counts = Table(self.spark, f"{lake.root}/monitoring/cleaned_portions", PORTION_COUNTS)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        cleaned = self.lake.cleaned.prepare(judge_trips(portion, self.rules), self.workspace(portion_id, "cleaned"))
+        workspace = self.workspace(portion_id, "cleaned")
+        was_interrupted = Folder(self.spark, workspace).exists()
+        cleaned = self.lake.cleaned.prepare(judge_trips(portion, self.rules), workspace)
         counts = cleaned.read().agg(
             F.lit(portion_id).cast("bigint").alias("portion_id"),
             F.count("*").alias("input_rows"),
@@ -37,9 +40,14 @@ class TripCleaningStream(StreamingJob):
         )
         counted = self.portion_counts.prepare(counts, self.workspace(portion_id, "counts"))
 
+        months, stages = {Month(year, month) for _, year, month in cleaned.partitions()}, self.lake.progress.stages()
+        uncleaned = {month for month in self.lake.bronze.months() if stages.get(month, Stage.RAW) == Stage.RAW}
+        self.lake.progress.step_back(months, Stage.RAW)
+        self.lake.bronze.append(portion, self.workspace(portion_id, "raw"))
         self.lake.cleaned.commit(cleaned)
         self.portion_counts.commit(counted)
-        self.lake.progress.record({Month(year, month) for _, year, month in cleaned.partitions()}, Stage.CLEANED)
+        if not was_interrupted:
+            self.lake.progress.record(months - uncleaned, Stage.CLEANED)
 
     def monthly_totals(self) -> DataFrame:
         """Per batch, the rows now in both layers, and the flagged rows and the revenue of Silver."""

@@ -10,6 +10,7 @@ from meterhouse.schemas import STAGING
 from meterhouse.sources.bulk_csv import read_bulk_csv, write_bulk_csv
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.lakehouse import scratch_lakehouse
+from meterhouse.sources.progress import Stage
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.zone_csv import parse_zones
 from meterhouse.warehouse import data_tests, models, staging, star_schema, usage, zone_editions
@@ -24,6 +25,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver, load every month, load the latest once more, and measure each batch of the staging table."""
     lake, raw = scratch_lakehouse(spark), read_input(spark, data_dir, "raw_trips")
     months, _ = run_together(spark, lambda: months_of(raw), lambda: lake.silver.overwrite(valid_trips(raw)))
+    lake.progress.record(months, Stage.CLEANED)
     staging.load_months(lake, months)
     if months:
         staging.load_month(lake, *months[-1])

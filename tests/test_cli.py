@@ -1,9 +1,9 @@
 import pytest
 
 from meterhouse import cli
-from meterhouse.plans.stages import StageOrderError
 from meterhouse.schemas import REISSUED_TRIPS
 from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.progress import StageOrderError
 from meterhouse.streaming import STREAMS
 from tests.support import delivered_table, frame, parquet_bytes, trip
 

@@ -14,11 +14,11 @@ from meterhouse.plans.backfill import backfill
 from meterhouse.plans.marts import REPORTS, publish_report
 from meterhouse.plans.monthly_run import RunReport, run_months
 from meterhouse.plans.reissues import detect_changed_months, republish
-from meterhouse.plans.stages import StageOrderError, rebuild, resume, run_stage
+from meterhouse.plans.stages import rebuild, resume, run_stage
 from meterhouse.schemas import RAW_TRIPS, REISSUED_TRIPS, RUN
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.parquet_files import arrow_schema
-from meterhouse.sources.progress import Stage
+from meterhouse.sources.progress import Stage, StageOrderError
 from meterhouse.sources.tables import literal_table
 from tests.file_facts import files_by_month, logged_as_ingested
 from tests.support import (

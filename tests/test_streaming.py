@@ -2,15 +2,20 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.ingestion.ingest import ingest_month
+from meterhouse.months import Month
+from meterhouse.plans.backfill import backfill
 from meterhouse.plans.stages import resume
 from meterhouse.schemas import LANDING_FILES, SILVER, TRIP_KEY, ZONES
+from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import literal_table
 from meterhouse.streaming.cleaning import TripCleaningStream
 from meterhouse.streaming.distinct import DistinctTripStream
@@ -56,6 +61,19 @@ def test_streamed_cleaning_keeps_every_row_once(spark, lake, feed):
     assert lake.fact_trips.read().count() == 4
 
 
+def test_streamed_trips_survive_being_cleaned_again_and_hide_no_uncleaned_ones(spark, lake, feed):
+    june, march = Month(2026, 6), Month(2025, 3)
+    lake.bronze.store(frame(spark, [trip(LAST_YEAR)]))
+    feed(TripCleaningStream, [trip()] * 5 + [trip(LAST_YEAR)])
+    assert [lake.progress.reached(month) for month in (june, march)] == [Stage.CLEANED, Stage.RAW]
+    backfill(lake, march, june)
+    assert_rows(lake.staging.read().groupBy("batch_month").count(), [(6, 5), (3, 2)])
+
+    lake.bronze.store(frame(spark, [trip()]))
+    [superseded] = Path(lake.bronze.path, "_superseded").iterdir()
+    assert sum(pq.read_metadata(file).num_rows for file in superseded.rglob("*.parquet")) == 5
+
+
 def test_streamed_files_are_judged_alone_and_promoted_once(lake, feed):
     usual = delivered_table([trip()] * 2)
     good, drifted = parquet_bytes(usual), parquet_bytes(retyped(usual, VendorID=pa.int64()))

@@ -132,9 +132,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_torn_progress_file_counts_as_no_progress(lake):
-    lake.progress.record([MAY, JUNE], Stage.LOADED)
-    lake.progress._folder.write_text(str(JUNE), "LOA")
+def test_a_stop_while_progress_is_recorded_leaves_the_earlier_stage(lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    lake.progress.record([MAY], Stage.LOADED)
+    Path(lake.progress.path, "2026-06.LOA").touch()
+    monkeypatch.setattr(Folder, "move", stop)
+    with pytest.raises(InterruptedError):
+        lake.progress.record([MAY], Stage.MODELLED)
     assert [lake.progress.reached(month) for month in (MAY, JUNE)] == [Stage.LOADED, Stage.RAW]
 
 

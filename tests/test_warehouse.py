@@ -10,6 +10,7 @@ from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
 from meterhouse.operators.checks import AcceptedValues, Holds, NotNull, Relationship, Unique, run_checks
 from meterhouse.schemas import STAGING, ZONES
+from meterhouse.sources.progress import StageOrderError
 from meterhouse.sources.tables import literal_table
 from meterhouse.warehouse import models, queries
 from meterhouse.warehouse.data_tests import repeated_trip_ids, run_data_tests
@@ -53,6 +54,20 @@ def test_loading_again_keeps_repeats_and_doubles_nothing(spark, lake):
     assert_rows(lake.staging.read(), tuples(lake.silver.read()))
 
 
+def test_a_month_whose_input_is_absent_keeps_its_rows_but_one_cleaned_to_nothing_is_emptied(spark, lake):
+    for table in (lake.silver, lake.staging):
+        table.overwrite(valid_trips(frame(spark, [trip()] * 3)))
+    with pytest.raises(StageOrderError, match="Not yet ingested: 2026-06"):
+        clean_months(lake, [JUNE])
+    with pytest.raises(StageOrderError, match="Not yet cleaned: 2026-06"):
+        load_month(lake, *JUNE)
+    assert lake.silver.read().count() == lake.staging.read().count() == 3
+
+    clean_months(lake, lake.bronze.store(frame(spark, [trip(minutes=-1)])))
+    load_month(lake, *JUNE)
+    assert lake.staging.read().isEmpty()
+
+
 def test_seeding_replaces_the_earlier_zones(spark, lake):
     for line in ("1,a,b,c", "2,d,e,f"):
         seed_zones(lake, literal_table(spark, [(line,)], {"line_text": "string"}))
