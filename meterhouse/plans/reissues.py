@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import valid_trips
+from meterhouse.cleaning.trips import STANDARD_RULES, CleaningRules, valid_trips
 from meterhouse.functions.columns import varying_columns
 from meterhouse.months import Month, count_by_month, in_months, months_of
 from meterhouse.operators.joins import side_by_side
@@ -101,19 +101,31 @@ def reissue_corrections(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
-def stage_newest_issues(staging: MonthlyTable, reissued: DataFrame) -> Issues:
+def stage_newest_issues(staging: MonthlyTable, reissued: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Issues:
     """Replace each reissued month of a staging table with the valid rows of its newest issue, even if none."""
     issues = newest_issues(reissued)
-    staging.replace(valid_trips(rows_of_issues(reissued, issues)), issues)
+    staging.replace(valid_trips(rows_of_issues(reissued, issues), rules), issues)
     return issues
 
 
 def republish(lake: Lakehouse, reissued: DataFrame) -> list[Month]:
-    """Take the months that are new or really changed through every layer, and return them."""
-    issues = newest_issues(reissued)
-    comparison = detect_changed_months(lake.bronze.read(issues), reissued)
+    """Take the months that are new or really changed through every layer, and return them.
+
+    An issue is passed over if a newer one has been applied to its month, by this job or by the stream.
+    """
+    applied = newest_issues(lake.applied_issues.read())
+    offered = newest_issues(reissued)
+    issues = {month: number for month, number in offered.items() if number >= applied.get(month, number)}
+    comparison = detect_changed_months(lake.bronze.read(issues), rows_of_issues(reissued, issues))
     changed = months_of(comparison.where("change_kind IN ('new', 'changed')"))
     lake.progress.step_back(changed, Stage.RAW)
     lake.bronze.store(rows_of_issues(reissued, {month: issues[month] for month in changed}))
+    record_issues(lake, issues)
     resume(lake, sorted(issues))
     return changed
+
+
+def record_issues(lake: Lakehouse, issues: Issues, portion_id: int | None = None) -> None:
+    """Note that these issues have replaced their months: whole, or from this portion of a stream on."""
+    entries = issue_table(lake.spark, issues).withColumn("portion_id", F.lit(portion_id).cast("bigint"))
+    lake.applied_issues.append(entries.coalesce(1))

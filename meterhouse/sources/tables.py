@@ -1,6 +1,5 @@
 """Parquet tables with declared columns, replaced whole or partition by partition."""
 
-import uuid
 from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 
@@ -52,6 +51,7 @@ class Table:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. The files of the others are not even listed."""
         if partitions is None:
+            self._restore()
             paths = [self.path] if self.folder.exists() else []
         else:
             paths = [f"{self.path}/{subfolder}" for subfolder in self._stored(partitions)]
@@ -81,15 +81,25 @@ class Table:
             prepared.folder.move(file, f"{self.folder.uri}/{file}")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all content. The rows are written beside the table first, so a failed write changes nothing."""
+        """Replace all content. If that fails or is stopped at any point, the table keeps its earlier rows.
+
+        The rows are written to a spare folder, which then changes places with the table's. So the spare holds the
+        previous version until the next overwrite.
+        """
+        self._restore()
         if not self.folder.exists():
             self.append(rows)
             return
-        workspace = Folder(self.spark, f"{self.path}/../_incoming-{uuid.uuid4().hex}")
-        workspace.create_temporary()
-        prepared = self.prepare(rows, workspace.uri)
-        self.clear()
-        self.commit(prepared)
+        spare, outgoing = self._beside("spare"), self._beside("outgoing")
+        if self.folder.exists(outgoing):
+            self.folder.move(outgoing, spare)
+        Table(self.spark, spare, self.columns, self.partition_by).overwrite_in_place(rows)
+        self.folder.move(self.folder.uri, outgoing)
+        try:
+            self.folder.move(spare, self.folder.uri)
+        finally:
+            self._restore()
+        self.folder.move(outgoing, spare)
 
     def overwrite_in_place(self, rows: DataFrame) -> None:
         """Replace all content of a working table, whose old rows are not missed if the write fails."""
@@ -119,6 +129,15 @@ class Table:
             if old_file and self.folder.exists(old_file):
                 Table(self.spark, f"{self.path}/{subfolder}", in_files).clear()
 
+    def _restore(self) -> None:
+        """Bring the earlier rows back if an overwrite has moved them out and has not moved the new ones in."""
+        if not self.folder.exists() and self.folder.exists(outgoing := self._beside("outgoing")):
+            self.folder.move(outgoing, self.folder.uri)
+
+    def _beside(self, role: str) -> str:
+        parent, _, name = self.folder.uri.rpartition("/")
+        return f"{parent}/_{role}/{name}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
 

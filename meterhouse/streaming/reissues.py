@@ -1,54 +1,49 @@
-"""Keeping the staging table current from a stream of republished months."""
+"""Keeping Bronze and the staging table current from a stream of republished months."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
-from meterhouse.plans.reissues import issue_table, newest_issues, rows_of_issues
+from meterhouse.plans.reissues import issue_table, newest_issues, record_issues, rows_of_issues
 from meterhouse.schemas import BATCH, REISSUED_TRIPS
-from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
-from meterhouse.sources.tables import Table
 from meterhouse.streaming.job import StreamingJob
 from meterhouse.warehouse.staging import describe_batches
 
-STAGED_ISSUES = BATCH | {"issue_no": "int", "portion_id": "bigint"}
-
 
 class ReissueStream(StreamingJob):
-    """Makes each month of the staging table the valid rows received so far of its highest issue.
+    """Makes each month of Bronze the rows received so far of its highest issue, and stages the valid ones.
 
-    An issue may be spread over portions and may arrive after a newer one. The first rows of a newer issue
-    replace their month, further rows of that issue are appended, and those of older issues are passed over, so
-    no row is written twice. A changed month is marked as loaded, and `resume` refreshes it in the fact table.
+    An issue may be spread over portions and may arrive after a newer one. The first rows of a newer issue replace
+    their month, and further rows of that issue are appended. Older issues are passed over, and so is one that
+    `republish` has applied whole. A changed month is marked as raw, so `resume` takes it through the other layers.
     """
 
     name = "replace_batches"
     arriving_columns = REISSUED_TRIPS
 
-    def __init__(self, lake: Lakehouse):
-        super().__init__(lake)
-        self.staged_issues = Table(self.spark, f"{self.home}/staged_issues", STAGED_ISSUES)
-
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        # Only earlier portions count, so a portion that is replayed decides as it did the first time.
-        staged = newest_issues(self.staged_issues.read().where(F.col("portion_id") < portion_id))
+        lake, entries = self.lake, self.lake.applied_issues.read()
+        # The portion's own entries don't count, so one that is replayed decides as it did the first time.
+        applied = newest_issues(entries.where(f"NOT portion_id <=> {portion_id}"))
+        unfinished = applied.items() - newest_issues(entries.where("portion_id IS NULL")).items()
         arrived = newest_issues(portion)
-        newer = {month: number for month, number in arrived.items() if month not in staged or number > staged[month]}
-        continued = {month: number for month, number in arrived.items() if number == staged.get(month)}
+        newer = {month: number for month, number in arrived.items() if month not in applied or number > applied[month]}
+        continued = dict(arrived.items() & unfinished)
 
-        staging = self.lake.staging
+        lake.progress.step_back([*newer, *continued], Stage.RAW)
         if newer:
-            staging.replace(valid_trips(rows_of_issues(portion, newer), self.rules), newer)
-            entries = issue_table(self.spark, newer).withColumn("portion_id", F.lit(portion_id).cast("bigint"))
-            self.staged_issues.append(entries.coalesce(1))
+            first_rows = rows_of_issues(portion, newer)
+            lake.bronze.store(first_rows)
+            lake.staging.replace(valid_trips(first_rows, self.rules), newer)
+            record_issues(lake, newer, portion_id)
         if continued:
-            further_rows = valid_trips(rows_of_issues(portion, continued), self.rules)
-            staging.commit(staging.prepare(further_rows, self.workspace(portion_id, "staging")))
-        self.lake.progress.record([*newer, *continued], Stage.LOADED)
+            further_rows = rows_of_issues(portion, continued)
+            lake.bronze.append(further_rows, self.workspace(portion_id, "raw"))
+            staged = lake.staging.prepare(valid_trips(further_rows, self.rules), self.workspace(portion_id, "staging"))
+            lake.staging.commit(staged)
 
     def monthly_totals(self) -> DataFrame:
         """Per republished batch, its newest issue, whether or not that has a valid row, and what is now staged."""
-        issues = newest_issues(self.staged_issues.read())
+        issues = newest_issues(self.lake.applied_issues.read())
         staged = issue_table(self.spark, issues).join(describe_batches(self.lake.staging, issues), list(BATCH))
         return staged.selectExpr(*BATCH, "issue_no", "rows_loaded AS staged_rows", "revenue")

@@ -13,6 +13,7 @@ from meterhouse.cleaning.trips import valid_trips
 from meterhouse.ingestion.ingest import ingest_month
 from meterhouse.months import Month
 from meterhouse.plans.backfill import backfill
+from meterhouse.plans.reissues import republish
 from meterhouse.plans.stages import resume
 from meterhouse.schemas import LANDING_FILES, SILVER, TRIP_KEY, ZONES
 from meterhouse.sources.progress import Stage
@@ -117,6 +118,22 @@ def test_the_newest_issue_wins_in_whatever_order_it_arrives(lake, feed):
     assert_rows(lake.fact_trips.read().select("total_amount"), [(2.0,), (8.0,), (12.5,)])
 
 
+def test_the_stream_and_the_batch_jobs_agree_on_the_newest_issue(spark, lake, feed):
+    def issue(number: int) -> list[dict]:
+        return [trip(issue_no=number, total_amount=float(number))]
+
+    june = Month(2026, 6)
+    lake.bronze.store(frame(spark, [trip()] * 3))
+    job = feed(ReissueStream, issue(2))
+    backfill(lake, june, june)
+    assert republish(lake, frame(spark, issue(1), job.arriving_columns)) == []
+    assert_rows(lake.staging.read().select("total_amount"), [(2.0,)])
+
+    assert republish(lake, frame(spark, issue(4), job.arriving_columns)) == [june]
+    feed(ReissueStream, issue(3) + issue(4))
+    assert_rows(job.monthly_totals(), [(*june, 4, 1, 4.0)])
+
+
 def test_further_rows_of_an_issue_are_appended_once_and_its_earlier_files_stay(spark, lake, feed, tmp_path):
     job = feed(ReissueStream, [trip(issue_no=1)], [trip(issue_no=1), trip(issue_no=1, minutes=-1)])
     assert_rows(job.monthly_totals(), [(2026, 6, 1, 2, 25.0)])

@@ -1,5 +1,6 @@
 """Replacing months, scratch space, and the CSV formats."""
 
+import itertools
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -73,6 +74,24 @@ def test_a_whole_table_survives_a_failed_overwrite_and_can_be_rewritten_from_its
     assert_rows(table.read(), [(0,), (2,), (4,)])
 
 
+@pytest.mark.parametrize(("working_renames", "rows"), [(0, 3), (1, 3), (2, 5)])
+def test_a_table_is_whole_at_whichever_rename_its_overwrite_fails(spark, tmp_path, monkeypatch, working_renames, rows):
+    table, move, tried = Table(spark, str(tmp_path / "numbers"), {"id": "bigint"}), Folder.move, itertools.count()
+    table.overwrite(spark.range(3))
+
+    def move_or_fail(*arguments):
+        if next(tried) >= working_renames:
+            raise OSError("the store is gone")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(Folder, "move", move_or_fail)
+        table.overwrite(spark.range(5))
+    assert table.read().count() == rows
+    table.overwrite(spark.range(7))
+    assert table.read().count() == 7
+
+
 def test_a_prepared_append_that_stops_halfway_through_its_commit_adds_each_row_once(spark, table, tmp_path):
     rows = spark.range(40, numPartitions=4).selectExpr("string(id) AS note", "2026 AS batch_year", "6 AS batch_month")
     prepared = table.prepare(rows, str(tmp_path / "workspace"))
