@@ -22,3 +22,8 @@ def mark_possible_matches(rows: DataFrame, others: DataFrame, keys: Collection[s
     cells = others.select(row_hash(keys).alias("_hash")).groupBy(cell).agg(F.bit_or(mask).alias("_bits"))
     probed = rows.withColumn("_hash", row_hash(keys)).select("*", cell).join(F.broadcast(cells), "_cell", "left")
     return probed.select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias("may_match"))
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> DataFrame:
+    """The rows that `mark_possible_matches` marks. Join these, and the rest of a large table is never shuffled."""
+    return mark_possible_matches(rows, others, keys).where("may_match").drop("may_match")
