@@ -55,12 +55,12 @@ class Network(NamedTuple):
         return self._classify(self._run(_both_ways(symbols)), symbols)
 
     def gradients(self, symbols: np.ndarray, targets: np.ndarray) -> "Network":
-        """Backpropagate through time the mean cross-entropy of all positions against their window's class."""
+        """Backpropagate through time the mean cross-entropy of all positions against their target classes."""
         rows, trace = _both_ways(symbols), []
         states = self._run(rows, trace)
         is_text = symbols != PADDING
         errors = self._classify(states, symbols).transpose(1, 2, 0)
-        errors[:, np.arange(len(targets)), targets] -= is_text
+        errors[*np.indices(targets.shape), targets] -= is_text
         errors = np.stack([errors, errors[::-1]], axis=1) / int(is_text.sum())
 
         from_outputs, returning = errors @ self.outputs.mT, self.recurrent.mT.copy()
@@ -110,13 +110,17 @@ class Network(NamedTuple):
 
 
 def train(symbols: np.ndarray, targets: np.ndarray, classes: int, settings: Training = Training()) -> Network:
-    """Fit a network to windows of symbols, by time and window, whose positions all have the window's target class."""
-    rng = np.random.default_rng(settings.seed)
+    """Fit a network to windows of symbols, by time and window, each of one target class.
+
+    Half of the windows in a batch get the start of another spliced on, so the network learns where a class changes.
+    """
+    rng, time = np.random.default_rng(settings.seed), np.arange(len(symbols))[:, None]
     network = Network.random(settings.hidden, classes, rng)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, settings.steps + 1):
-        chosen = rng.integers(len(targets), size=settings.batch)
-        gradients = network.gradients(symbols[:, chosen], targets[chosen])
+        start, rest = rng.integers(len(targets), size=(2, settings.batch))
+        chosen = np.where(time < rng.integers(-len(time), len(time), settings.batch), start, rest)
+        gradients = network.gradients(symbols[time, chosen], targets[chosen])
         clip = 1 / max(1.0, float(np.sqrt(sum((gradient**2).sum() for gradient in gradients))))
         rate = settings.learning_rate * min(1, 2 * (1 - (step - 1) / settings.steps))
         rate *= (1 - _SCALE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
