@@ -1,7 +1,5 @@
 """The corpus operators with their standard settings, each on the tables of a data folder."""
 
-from importlib.resources import files
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,23 @@ from meterhouse.llm.quality import ACCEPTED_FROM, fit_quality_model, quality_sco
 from meterhouse.llm.tokenizing import standard_vocabulary
 
 # A second statement of `exact_copies`, in DuckDB's SQL, that the tests compare it with.
-EXACT_COPIES_SQL = (files(__package__) / "sql" / "exact_copies.sql").read_text(encoding="utf-8")
+EXACT_COPIES_SQL = r"""
+WITH normalised AS (
+    SELECT
+        doc_id,
+        length(coalesce(text, '')) AS chars,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT
+    doc_id,
+    first_value(doc_id) OVER ranking AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER ranking = 1 AS kept,
+    sha256(content) AS text_sha256
+FROM normalised
+WINDOW ranking AS (PARTITION BY content ORDER BY chars DESC, doc_id NULLS LAST)
+"""
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
