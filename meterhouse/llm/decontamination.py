@@ -92,7 +92,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: Contamination = Contamination()
 ) -> DataFrame:
     """The documents in which `find_leaks` finds no item."""
-    return without(documents, materialize(find_leaks(documents, benchmark, settings).select(*DOCUMENT_KEY)))
+    return without(documents, find_leaks(documents, benchmark, settings).select(*DOCUMENT_KEY))
 
 
 def _distinct_items(benchmark: DataFrame, width: int) -> DataFrame:

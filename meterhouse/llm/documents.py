@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.bloom import mark_possible_matches
+from meterhouse.operators.joins import join_groups
 from meterhouse.sources.scratch import materialize
 
 # A verdict names its document by id and by a hash of the text. Rows that agree in both are repeats of each other.
@@ -16,32 +18,29 @@ def or_empty(text: Column | str) -> Column:
 
 def keyed(documents: DataFrame) -> DataFrame:
     """The `DOCUMENT_KEY` and the non-null `text` of every row, and no other column."""
-    return documents.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64(or_empty("text")).alias("text_key"), or_empty("text").alias("text")
-    )
+    return documents.select(*_key_columns(), or_empty("text").alias("text"))
 
 
 def without(documents: DataFrame, named: DataFrame) -> DataFrame:
     """The documents whose `DOCUMENT_KEY` is not in `named`, with all their columns."""
-    return _join_named(documents, named, "left_anti")
+    untouched, suspects = _set_apart(documents, named)
+    return untouched.union(join_groups(suspects, named, DOCUMENT_KEY, "left_anti").select("row.*"))
 
 
 def one_row_each(documents: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
-    """From a verdict per row, one row of each document for which any says that it `stays`, with all its columns.
-
-    Only the rows that go and those that repeat are looked up, so the others are not shuffled if those are few.
-    """
+    """From a verdict per row, one row of each document for which any says that it `stays`, with all its columns."""
     fates = verdicts.groupBy(*DOCUMENT_KEY).agg(F.bool_or(stays).alias("stays"), F.count("*").alias("rows"))
     affected = materialize(fates.where("NOT stays OR rows > 1").drop("rows"))
-    repeats = _join_named(documents, materialize(affected.where("stays")), "left_semi")
-    any_repeat = repeats.groupBy("doc_id", or_empty("text")).agg(F.first(F.struct("*")).alias("row"))
-    return without(documents, affected).union(any_repeat.select("row.*"))
-
-
-def _join_named(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    named = named.select(*DOCUMENT_KEY).toDF("named_id", "named_text")
-    same = [
-        documents["doc_id"].eqNullSafe(named["named_id"]),
-        F.xxhash64(or_empty(documents["text"])) == named["named_text"],
-    ]
-    return documents.join(named, same, how)
+    untouched, suspects = _set_apart(documents, affected)
+    staying = join_groups(suspects, affected.where("NOT stays"), DOCUMENT_KEY, "left_anti")
+    return untouched.union(staying.dropDuplicates(list(DOCUMENT_KEY)).select("row.*"))
+
+
+def _key_columns() -> list[Column]:
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_key")]
+
+
+def _set_apart(documents: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that are certainly not `named` and need no shuffle, and the key and whole `row` of the others."""
+    marked = mark_possible_matches(documents.select(*_key_columns(), F.struct("*").alias("row")), named, DOCUMENT_KEY)
+    return marked.where("NOT may_match").select("row.*"), marked.where("may_match")
