@@ -16,10 +16,14 @@ from meterhouse.sources.scratch import materialize
 
 
 class Signal(NamedTuple):
-    """A measure of a trip, and the SQL expressions in which the trips that it is compared with agree."""
+    """A measure of a trip, and the SQL expressions in which the trips that it is compared with agree.
+
+    The oddest trips are the ones without peers. They are compared with the whole city, by the `citywide` measure.
+    """
 
     measure: str
     peers: tuple[str, ...]
+    citywide: str = "double(NULL)"
 
     def peer_group(self) -> Column:
         shared = [F.expr(peer) for peer in self.peers]
@@ -36,11 +40,11 @@ LOG_MEASURES = {
 _LIKE_DISTANCE, _LIKE_FARE = "floor(log_miles * 6)", "floor(log_fare * 6)"
 
 SIGNALS = {
-    "fare_for_distance": Signal("log_fare", ("coalesce(ratecodeid, -1)", _LIKE_DISTANCE)),
-    "time_for_distance": Signal("log_minutes", (_LIKE_DISTANCE,)),
-    "distance_for_route": Signal("log_miles", ROUTE),
+    "fare_for_distance": Signal("log_fare", ("coalesce(ratecodeid, -1)", _LIKE_DISTANCE), "log_fare - log_miles"),
+    "time_for_distance": Signal("log_minutes", (_LIKE_DISTANCE,), "log_minutes - log_miles"),
+    "distance_for_route": Signal("log_miles", ROUTE, "log_miles"),
     "distance_for_fare": Signal("log_miles", (_LIKE_FARE,)),
-    "total_for_fare": Signal("log_total", (_LIKE_FARE,)),
+    "total_for_fare": Signal("log_total", (_LIKE_FARE,), "log_total - log_fare"),
 }
 
 # A score from which a trip is marked as an anomaly.
@@ -59,44 +63,52 @@ _LEAST_SPREAD = 0.1
 def learn_norms(trips: DataFrame) -> DataFrame:
     """For each signal and peer group, the `usual` value of its measure and the `spread` around that.
 
-    They come from the quartiles, so the anomalies in the data don't blur them.
+    They come from the quartiles, so the anomalies in the data don't blur them. The whole city's peer group is null.
     """
     observations = [
         F.struct(
             F.lit(number).alias("number"),
-            signal.peer_group().alias("peer_group"),
-            F.rint(F.col(signal.measure) * _STEPS_PER_UNIT).alias("step"),
+            peer_group.cast("bigint").alias("peer_group"),
+            F.rint(value * _STEPS_PER_UNIT).alias("step"),
         )
         for number, signal in enumerate(SIGNALS.values())
+        for peer_group, value in (
+            (signal.peer_group(), F.when(signal.peer_group().isNotNull(), F.col(signal.measure))),
+            (F.lit(None), F.expr(signal.citywide)),
+        )
     ]
     quartiles = F.percentile(F.col("step") / _STEPS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
     spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS, F.lit(_LEAST_SPREAD))
     return (
         _with_logs(trips)
         .select(F.inline(F.array(*observations)))
-        .dropna()
+        .dropna(subset="step")
         .groupBy("number", "peer_group", "step")
         .count()
         .groupBy(F.get(F.lit(list(SIGNALS)), "number").alias("signal"), "peer_group")
         .agg(F.sum("count").alias("peers"), quartiles[1].alias("usual"), spread.alias("spread"))
-        .where(F.col("peers") >= MIN_PEERS)
+        .where((F.col("peers") >= MIN_PEERS) | F.isnull("peer_group"))
     )
 
 
 def score_trips(trips: DataFrame, norms: DataFrame | None = None) -> DataFrame:
     """Every trip's key fields with its `anomaly_score` and the signal that contributes most to it.
 
-    The score is the length of the trip's deviations from its peers, each in units of their spread. A signal
-    that can't be measured or has too few peers adds nothing. Norms are learnt from `trips` unless given.
+    The score is the length of the trip's deviations from its peers, or from the city where it has too few, each in
+    units of their spread. A signal that can't be measured adds nothing. Norms are learnt from `trips` unless given.
     """
     norms = materialize(learn_norms(trips)) if norms is None else norms
+    city_norms = {norm.signal: (norm.usual, norm.spread) for norm in norms.where("peer_group IS NULL").collect()}
     # Computing between the joins would make the stage's generated code too long for the JVM to compile.
     peer_groups = {f"{name}_peers": signal.peer_group() for name, signal in SIGNALS.items()}
     compared, deviations = _with_logs(trips).withColumns(peer_groups), {}
     for name, signal in SIGNALS.items():
         usual, spread, own_norms = f"{name}_usual", f"{name}_spread", norms.where(F.col("signal") == name)
         compared = lookup(compared, f"{name}_peers", own_norms, "peer_group", **{usual: "usual", spread: "spread"})
-        deviations[name] = F.zeroifnull(F.abs(F.col(signal.measure) - F.col(usual)) / F.col(spread))
+        city_usual, city_spread = city_norms.get(name, (None, None))
+        from_city = (F.expr(signal.citywide) - F.lit(city_usual)) / F.lit(city_spread)
+        from_peers = (F.col(signal.measure) - F.col(usual)) / F.col(spread)
+        deviations[name] = F.abs(F.coalesce(from_peers, from_city, F.lit(0.0)))
 
     score, largest = F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), F.greatest(*SIGNALS)
     main_signal = F.get(F.lit(list(SIGNALS)), F.array_position(F.array(*SIGNALS), largest).cast("int") - 1)

@@ -183,3 +183,15 @@ def test_anomalies_are_rare_and_include_the_absurd_distances(spark, medium_data,
     scores = pandas(queries.score_trip_anomalies(spark, medium_data))
     assert len(scores) == len(trips) and 0 < scores.is_anomaly.mean() < 0.05
     assert scores.query("trip_distance > 1000").is_anomaly.all()
+
+
+def test_absurd_trips_without_any_peers_are_anomalies(spark, medium_data):
+    rare = {"minutes": 1, "vendorid": 77, "pulocationid": 901, "dolocationid": 902}
+    planted = [
+        trip(**rare, trip_distance=95.0, fare_amount=490.0, total_amount=9000.0),
+        trip(**rare, trip_distance=80.0, fare_amount=450.0, total_amount=1.0),
+        trip(**rare | {"minutes": 95}, trip_distance=60.0, fare_amount=220.0, total_amount=260.0),
+    ]
+    scores = score_trips(read_valid_trips(spark, medium_data).union(valid_trips(frame(spark, planted))))
+    verdicts = scores.where("vendorid = 77").select("trip_distance", "is_anomaly")
+    assert_rows(verdicts, [(95.0, True), (80.0, True), (60.0, False)])
