@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import STANDARD_RULES, CleaningRules, is_valid
 from meterhouse.functions.columns import all_present, varying_columns
-from meterhouse.months import months_of
+from meterhouse.months import batch_start, months_of
+from meterhouse.operators.bloom import mark_possible_matches
 from meterhouse.operators.copies import drop_unique_keys, repeated_keys
 from meterhouse.operators.key_search import extend_key
 from meterhouse.operators.near_matches import chain_near_intervals
@@ -72,10 +73,15 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
     """Per batch, how many negative charges cancel a trip, and how much revenue that takes back.
 
     A reversal cancels one row of its batch with the same vendor, times and zones and the opposite total.
-    Counting both signs per such key gives the number of pairs without forming any.
+    Counting both signs per such key gives the number of pairs without forming any. Reversals are rare, so rows
+    that can't have one lose their key before the shuffle and are counted as one group per batch.
     """
     total, pairs = F.col("total_amount"), F.col("pairs")
-    signs = _by_charge(raw).agg(F.count_if(total < 0).alias("refunds"), F.count_if(total > 0).alias("charges"))
+    charge = [*RIDE_KEY, "amount"]
+    rows = raw.select(*BATCH, *RIDE_KEY, total, F.abs(total).alias("amount"))
+    marked = mark_possible_matches(rows, rows.where(total < 0), [*BATCH, *charge])
+    groups = marked.groupBy(*BATCH, *(F.when(F.col("may_match"), F.col(name)).alias(name) for name in charge))
+    signs = groups.agg(F.count_if(total < 0).alias("refunds"), F.count_if(total > 0).alias("charges"))
     return (
         signs.withColumn("pairs", F.when(all_present(RIDE_KEY), F.least("refunds", "charges")).otherwise(0))
         .groupBy(*BATCH)
@@ -92,24 +98,29 @@ def net_revenue_bridge(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
     """Per batch, the steps from the revenue that the warehouse reports to what was really earned.
 
     Cleaning keeps a charge that was sent twice, and quarantines a reversal but keeps the charge it cancels.
-    Kept rows with the same vendor, times, zones and total count as one charge, the others being
-    `resent_revenue`; that one is `reversed_revenue` if the batch holds its reversal. Rows that lack one of
-    these fields can't be recognised and always count.
+    Kept rows with the same vendor, times, zones and total count as one charge, in whichever batches they came. It
+    belongs to the earliest of them, and the others are `resent_revenue` of their own batch. That one charge is
+    `reversed_revenue` if any batch holds its reversal. Rows that lack one of these fields always count.
     """
-    charges = _by_charge(raw).agg(
-        F.count_if(is_valid(rules)).alias("kept"),
-        F.bool_or(F.col("total_amount") < 0).alias("is_reversed"),
+    total, amount = F.col("total_amount"), F.col("amount")
+    kept = F.when(is_valid(rules), total)
+    rows = raw.select(*RIDE_KEY, batch_start().alias("start"), F.abs(total).alias("amount"), kept.alias("kept"), total)
+    recognised = F.when(all_present(RIDE_KEY), F.col("kept"))
+    charge = [*RIDE_KEY, "amount"]
+    # One pass and one shuffle give both a row per charge and a row per batch.
+    groups = rows.groupingSets([charge, ["start"]], *charge, "start").agg(
+        F.sum("kept").alias("reported"),
+        F.sum(recognised).alias("recognised"),
+        F.min(F.when(recognised.isNotNull(), F.col("start"))).alias("first_start"),
+        F.bool_or(total < 0).alias("is_reversed"),
     )
-    amount, kept = F.col("amount"), F.col("kept")
-    recognised = all_present(RIDE_KEY) & (kept > 0)
-    steps = charges.groupBy(*BATCH).agg(
-        F.sum(kept * amount).alias("reported_revenue"),
-        F.sum(F.when(recognised, (kept - 1) * amount)).alias("resent_revenue"),
-        F.sum(F.when(recognised & F.col("is_reversed"), amount)).alias("reversed_revenue"),
+    is_batch, start = F.isnotnull("start"), F.coalesce("start", "first_start")
+    batches = groups.where(start.isNotNull()).groupBy(
+        F.year(start).alias("batch_year"), F.month(start).alias("batch_month")
+    )
+    steps = batches.agg(
+        F.sum(F.when(is_batch, F.col("reported"))).alias("reported_revenue"),
+        F.round(F.sum(F.when(is_batch, F.col("recognised")).otherwise(-amount)), 6).alias("resent_revenue"),
+        F.sum(F.when(F.col("is_reversed"), amount)).alias("reversed_revenue"),
     )
     return steps.fillna(0).selectExpr("*", "reported_revenue - resent_revenue - reversed_revenue AS net_revenue")
-
-
-def _by_charge(raw: DataFrame) -> GroupedData:
-    """Group every charge with its copies and its reversals."""
-    return raw.groupBy(*RIDE_KEY, *BATCH, F.abs("total_amount").alias("amount"))

@@ -5,14 +5,15 @@ WITH numbered AS (
         vendorid + pulocationid + dolocationid + trip_duration_minutes IS NOT NULL AS is_recognised,
         row_number() OVER (
             PARTITION BY
-                batch_year, batch_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
-                dolocationid, total_amount, rejection_reason
+                vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, total_amount,
+                rejection_reason
+            ORDER BY batch_year, batch_month
         ) AS copy_no
     FROM judged_trips
 ),
 reversals AS (
     SELECT DISTINCT
-        batch_year, batch_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+        vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
         -total_amount AS total_amount, true AS is_reversed
     FROM raw_trips
     WHERE raw_trips.total_amount < 0
@@ -25,7 +26,6 @@ SELECT
     coalesce(sum(total_amount) FILTER (is_kept AND is_reversed AND copy_no = 1), 0) AS reversed_revenue,
     reported_revenue - resent_revenue - reversed_revenue AS net_revenue
 FROM numbered LEFT JOIN reversals USING (
-    batch_year, batch_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
-    total_amount
+    vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, total_amount
 )
 GROUP BY 1, 2

@@ -7,6 +7,7 @@ from meterhouse.functions.columns import all_present
 from meterhouse.functions.times import hour_start
 from meterhouse.months import batch_start
 from meterhouse.schemas import BATCH, PICKUP
+from meterhouse.sources.scratch import materialize
 
 # A day counts as missing if it has less than this share of the pickups of its month's average day.
 THIN_DAY_SHARE = 0.2
@@ -46,6 +47,9 @@ def vendor_feed_gaps(trips: DataFrame) -> DataFrame:
 
     Measured in the others' trips, a quiet night is no gap. `expected_trips` applies the vendor's share of the
     batch to them. `silent_from` is null for a gap at the start of the batch, `silent_until` at its end.
+
+    A vendor has a row in every batch from its first on. If it never fell silent, `other_trips` is 0. If it sent
+    nothing at all, the gap is the whole batch, and its share is that of its last batch with trips.
     """
     batch, vendor = Window.partitionBy(*BATCH), Window.partitionBy(*BATCH, "vendorid")
     by_end = F.sum("count").over(batch.orderBy("hour"))
@@ -67,16 +71,33 @@ def vendor_feed_gaps(trips: DataFrame) -> DataFrame:
     all_by_return = F.coalesce(F.lead("all_by_start").over(in_order), "batch_trips")
     after = _gap(all_by_return - F.col("all_by_end"), F.expr("hour + INTERVAL 1 HOUR"), F.lead("hour").over(in_order))
     before_first = F.when(F.row_number().over(in_order) == 1, _gap(F.col("all_by_start"), F.lit(None), F.col("hour")))
-    expected = (F.col("gap.other_trips") * F.col("share")).alias("expected_trips")
-    return (
+    longest = F.max(F.when(F.col("gap.other_trips") > 0, F.col("gap")))
+    present = (
         hours.withColumn("gap", F.greatest(after, before_first))
-        .where("gap.other_trips > 0")
-        .groupBy(*BATCH, "vendorid", "share")
-        .agg(F.max("gap").alias("gap"))
-        .select(*BATCH, "vendorid", "gap.silent_from", "gap.silent_until", "gap.other_trips", expected)
+        .groupBy(*BATCH, "vendorid", "share", "batch_trips")
+        .agg(F.coalesce(longest, _gap(F.lit(0), F.lit(None), F.lit(None))).alias("gap"))
+    )
+    present = materialize(present.select("*", "gap.*").drop("gap"))
+    expected = (F.col("other_trips") * F.col("share")).alias("expected_trips")
+    return (
+        present.unionByName(_absences(present), allowMissingColumns=True)
+        .select(*BATCH, "vendorid", "silent_from", "silent_until", "other_trips", expected)
         .withColumn("is_outage", F.col("expected_trips") >= OUTAGE_EXPECTED_TRIPS)
     )
 
 
+def _absences(present: DataFrame) -> DataFrame:
+    """From one row per batch and vendor, the later batches that lack a vendor, with the share that it last had."""
+    after_last = F.add_months(F.max(batch_start()).over(Window.partitionBy()), 1)
+    returns = F.coalesce(F.lead(batch_start()).over(Window.partitionBy("vendorid").orderBy(*BATCH)), after_last)
+    batches = present.select(*BATCH, batch_start().alias("start"), F.col("batch_trips").alias("other_trips"))
+    return (
+        present.select("vendorid", "share", batch_start().alias("last_seen"), returns.alias("seen_again"))
+        .withColumn("start", F.explode(F.expr("sequence(last_seen, seen_again, INTERVAL 1 MONTH)")))
+        .where("start > last_seen AND start < seen_again")
+        .join(batches.distinct(), "start")
+    )
+
+
 def _gap(other_trips: Column, start: Column, end: Column) -> Column:
     return F.struct(other_trips.alias("other_trips"), start.alias("silent_from"), end.alias("silent_until"))

@@ -23,15 +23,37 @@ measured AS (
 ),
 shares AS (
     SELECT
-        batch_year,
-        batch_month,
+        batch_year * 100 + batch_month AS batch,
         vendorid,
         sum(trips) / sum(sum(trips)) OVER (PARTITION BY batch_year, batch_month) AS share
     FROM hours
-    GROUP BY 1, 2, 3
+    GROUP BY batch_year, batch_month, vendorid
+),
+batches AS (
+    SELECT batch_year, batch_month, batch_year * 100 + batch_month AS batch, sum(trips)::BIGINT AS batch_trips
+    FROM hours
+    GROUP BY 1, 2
+),
+expectations AS (
+    SELECT
+        batch_year,
+        batch_month,
+        vendorid,
+        arg_max(share, shares.batch) AS share,
+        IF(max(shares.batch) = batches.batch, 0, batch_trips) AS trips_while_absent
+    FROM batches JOIN shares ON shares.batch <= batches.batch
+    GROUP BY batch_year, batch_month, vendorid, batches.batch, batch_trips
 )
-SELECT measured.*, other_trips * share AS expected_trips, expected_trips >= 15 AS is_outage
-FROM measured JOIN shares USING (batch_year, batch_month, vendorid)
+SELECT
+    batch_year,
+    batch_month,
+    vendorid,
+    silent_from,
+    silent_until,
+    coalesce(measured.other_trips, trips_while_absent) AS other_trips,
+    coalesce(measured.other_trips, trips_while_absent) * share AS expected_trips,
+    expected_trips >= 15 AS is_outage
+FROM expectations LEFT JOIN measured USING (batch_year, batch_month, vendorid)
 QUALIFY row_number() OVER (
-    PARTITION BY batch_year, batch_month, vendorid ORDER BY other_trips DESC, silent_from DESC NULLS LAST
+    PARTITION BY batch_year, batch_month, vendorid ORDER BY measured.other_trips DESC, silent_from DESC NULLS LAST
 ) = 1

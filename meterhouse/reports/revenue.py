@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import lookup
+from meterhouse.operators.joins import lookup, side_by_side
 from meterhouse.reports.measures import measures, summarise
 from meterhouse.schemas import PICKUP
+from meterhouse.sources.scratch import materialize
 from meterhouse.warehouse.models import dim_payment
 
 KPIS = ("trips", "revenue", "avg_fare", "avg_distance", "avg_duration_minutes")
@@ -54,15 +55,34 @@ def revenue_change_split(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup borough and calendar month, the change in revenue against the month before, split by cause.
 
     `volume_effect` is what the change in trips would have brought at the old revenue per trip, and
-    `price_effect` is the rest. All three are null if the borough had no trips in the month before.
+    `price_effect` is the rest. A borough without trips in one of the two months counts as zero there, so the
+    changes add up to the city's. All three are null if the whole city had no trips in the month before.
     """
     dated = trips.where(F.isnotnull(PICKUP)).withColumn("pickup_year", F.year("pickup_date"))
     per_zone = summarise(dated, ["pickup_year", "pickup_month", "pulocationid"], "trips", "revenue")
     placed = lookup(per_zone, "pulocationid", zones, "location_id", borough="borough")
-    months = summarise(placed, ["pickup_year", "pickup_month", "borough"], "trips", "revenue").fillna({"revenue": 0})
-    serial = F.col("pickup_year") * 12 + F.col("pickup_month")
-    month_before = Window.partitionBy("borough").orderBy(serial).rangeBetween(-1, -1)
-    old_trips, old_revenue = (F.max(name).over(month_before) for name in ("trips", "revenue"))
-    change = F.col("revenue") - old_revenue
-    volume = (F.col("trips") - old_trips) * old_revenue / old_trips
-    return months.withColumns({"revenue_change": change, "volume_effect": volume, "price_effect": change - volume})
+    per_borough = summarise(placed, ["pickup_year", "pickup_month", "borough"], "trips", "revenue")
+    months = materialize(per_borough.fillna({"revenue": 0}))
+    month = F.make_date("pickup_year", "pickup_month", F.lit(1))
+    before = months.select(F.add_months(month, 1), "borough", "trips", "revenue")
+    both = side_by_side(
+        ["month", "borough"],
+        months.select(month.alias("month"), "borough", "trips", "revenue"),
+        before.toDF("month", "borough", "old_trips", "old_revenue"),
+    )
+    city = Window.partitionBy("month")
+    filled = both.withColumns(
+        {name: F.when(F.count(name).over(city) > 0, F.zeroifnull(name)) for name in both.columns[2:]}
+    )
+    change, old_trips = F.col("revenue") - F.col("old_revenue"), F.col("old_trips")
+    volume = F.coalesce(F.try_divide((F.col("trips") - old_trips) * F.col("old_revenue"), old_trips), change)
+    return filled.where("trips IS NOT NULL").select(
+        F.year("month").alias("pickup_year"),
+        F.month("month").alias("pickup_month"),
+        "borough",
+        "trips",
+        "revenue",
+        change.alias("revenue_change"),
+        volume.alias("volume_effect"),
+        (change - volume).alias("price_effect"),
+    )

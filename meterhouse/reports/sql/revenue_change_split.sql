@@ -7,16 +7,31 @@ WITH months AS (
     FROM valid_trips LEFT JOIN zone_lookup ON locationid = pulocationid
     WHERE pickup_date IS NOT NULL
     GROUP BY ALL
+),
+grid AS (
+    SELECT month, borough FROM months
+    UNION
+    SELECT month + INTERVAL 1 MONTH, borough FROM months WHERE month + INTERVAL 1 MONTH IN (SELECT month FROM months)
+),
+compared AS (
+    SELECT
+        grid.*,
+        coalesce(this.trips, 0) AS trips,
+        coalesce(this.revenue, 0) AS revenue,
+        earlier.trips AS old_trips,
+        IF(grid.month - INTERVAL 1 MONTH IN (SELECT month FROM months), coalesce(earlier.revenue, 0), NULL) AS old_revenue
+    FROM grid
+    LEFT JOIN months AS this ON this.borough IS NOT DISTINCT FROM grid.borough AND this.month = grid.month
+    LEFT JOIN months AS earlier
+        ON earlier.borough IS NOT DISTINCT FROM grid.borough AND earlier.month + INTERVAL 1 MONTH = grid.month
 )
 SELECT
-    year(this.month)::INT AS pickup_year,
-    month(this.month)::INT AS pickup_month,
-    this.borough,
-    this.trips,
-    this.revenue,
-    this.revenue - earlier.revenue AS revenue_change,
-    (this.trips - earlier.trips) * earlier.revenue / earlier.trips AS volume_effect,
-    (this.revenue / this.trips - earlier.revenue / earlier.trips) * this.trips AS price_effect
-FROM months AS this
-LEFT JOIN months AS earlier
-    ON earlier.borough IS NOT DISTINCT FROM this.borough AND earlier.month + INTERVAL 1 MONTH = this.month
+    year(month)::INT AS pickup_year,
+    month(month)::INT AS pickup_month,
+    borough,
+    trips,
+    revenue,
+    revenue - old_revenue AS revenue_change,
+    coalesce((trips - old_trips) * old_revenue / old_trips, revenue_change) AS volume_effect,
+    revenue_change - volume_effect AS price_effect
+FROM compared

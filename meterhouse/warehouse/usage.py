@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.cleaning.trips import is_valid
+from meterhouse.cleaning.trips import STANDARD_RULES, CleaningRules, is_valid
 from meterhouse.operators.joins import lookup
 from meterhouse.schemas import BATCH
 from meterhouse.warehouse.models import VENDORS
@@ -15,12 +15,12 @@ def payment_usage(dim_payment: DataFrame, trips: DataFrame) -> DataFrame:
     return lookup(dim_payment, "payment_type_id", counts, "payment_type", trips="count").fillna({"trips": 0})
 
 
-def vendor_usage(dim_vendor: DataFrame, raw: DataFrame) -> DataFrame:
+def vendor_usage(dim_vendor: DataFrame, raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """For every batch of `raw` and every documented vendor, its valid trips and share of all valid trips."""
     own_trips = [F.count_if(F.col("is_valid") & (F.col("vendorid") == code)) for code in VENDORS]
     by_vendor = F.map_from_arrays(F.lit(list(VENDORS)), F.array(*own_trips))
     return (
-        raw.withColumn("is_valid", is_valid())
+        raw.withColumn("is_valid", is_valid(rules))
         .groupBy(*BATCH)
         .agg(by_vendor.alias("by_vendor"), F.count_if("is_valid").alias("batch_trips"))
         .select("*", F.explode("by_vendor").alias("vendor_id", "trips"))

@@ -123,6 +123,14 @@ def test_net_revenue_counts_a_resent_charge_once_and_a_reversed_one_not_at_all(s
     assert_rows(bridge, [(*JUNE, 223.0, 102.0, 100.0, 21.0)])
 
 
+def test_a_charge_that_is_resent_or_reversed_in_the_next_batch_is_still_recognised(spark):
+    last_of_may = datetime(2026, 5, 31, 22)
+    in_may = [trip(last_of_may, total_amount=amount) for amount in (1.0, 10.0)]
+    in_june = [trip(last_of_may, batch_month=6, total_amount=amount) for amount in (1.0, -10.0, 100.0)]
+    bridge = net_revenue_bridge(frame(spark, in_june + in_may))
+    assert_rows(bridge, [(*MAY, 11.0, 0.0, 10.0, 1.0), (*JUNE, 101.0, 1.0, 0.0, 100.0)])
+
+
 @pytest.mark.parametrize("count", [1500, 0])
 def test_the_key_search_equals_trying_every_field_on_every_trip(spark, count):
     rides = [row | {"tpep_pickup_datetime": None} for row in awkward_trips(count, seed=5)]
