@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.functions.times import date_key
+from meterhouse.operators.bloom import possible_matches
 from meterhouse.schemas import TRIP, TRIP_KEY
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.tables import Table
@@ -19,7 +20,8 @@ class DistinctTripStream(StreamingJob):
 
     The output is also the memory of what was seen. A repeat may come months later, so a state store would
     have to hold every key for ever. The output is filed by pickup month instead, which is part of the key,
-    and a portion is only compared with the days that it has trips on.
+    and a portion is only compared with the days that it has trips on. Of their keys, a Bloom filter lets just
+    those into the shuffle that the portion may repeat, so the shuffle doesn't grow with the history.
     """
 
     name = "distinct_trips"
@@ -36,7 +38,8 @@ class DistinctTripStream(StreamingJob):
         if not days:
             return
         their_months = self.output.read({(day // 100,) for day in days})
-        seen = their_months.where(f"day IN ({', '.join(map(str, days))})").drop("period")
+        their_days = their_months.where(f"day IN ({', '.join(map(str, days))})").drop("period")
+        seen = possible_matches(their_days, portion, TRIP_KEY)
         both = seen.withColumn("is_new", F.lit(False)).union(portion.withColumn("is_new", F.lit(True)))
         first_seen = both.groupBy(*TRIP_KEY, "day").agg(F.every("is_new").alias("is_new")).where("is_new")
         filed = first_seen.withColumn("period", F.expr("int(day DIV 100)"))

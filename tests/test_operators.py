@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from meterhouse.months import Month, month_range
+from meterhouse.operators.bloom import mark_possible_matches
 from meterhouse.operators.clipping import sigma_clip
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.copies import drop_unique_keys, repeated_keys
@@ -165,6 +166,15 @@ def test_dropping_unique_keys_keeps_every_repeat_with_nulls_and_signed_zeros(spa
     assert_rows(drop_unique_keys(rows, VALUES), repeated)
 
 
+def test_the_bloom_filter_passes_every_match_and_hardly_any_other_row(spark):
+    strangers = spark.range(200_000).selectExpr("'z' AS label", "double(id) AS value")
+    matching = [("a", -0.0), (None, None), ("b", None), ("z", 7.0)]
+    others = literal_table(spark, [("a", 0.0), *matching[1:]], VALUES).union(strangers.selectExpr("'y'", "value"))
+    marked = mark_possible_matches(literal_table(spark, matching[:3], VALUES).union(strangers), others, VALUES)
+    passed = tuples(marked.where("may_match").drop("may_match"))
+    assert set(matching) <= set(passed) and len(passed) < 100
+
+
 @pytest.fixture(scope="module")
 def population(spark):
     """Strata of 60,000, 39,750, 249 and 1 rows. A third of all rows are copies of one."""
