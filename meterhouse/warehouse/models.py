@@ -29,6 +29,37 @@ VENDORS = {
 # The date dimension reaches this many days beyond the first and the last pickup.
 CALENDAR_MARGIN_DAYS = 3
 
+_STAGED_COLUMNS = (
+    "trip_id",
+    "vendorid AS vendor_id",
+    "tpep_pickup_datetime AS pickup_datetime",
+    "tpep_dropoff_datetime AS dropoff_datetime",
+    "pulocationid AS pickup_location_id",
+    "dolocationid AS dropoff_location_id",
+    "ratecodeid AS ratecode_id",
+    "payment_type",
+    *MEASURES,
+    "pickup_date",
+    "pickup_hour",
+    "pickup_weekday",
+    "pickup_month",
+    "is_suspicious",
+    *BATCH,
+)
+_FACT_COLUMNS = (
+    "trip_id",
+    "vendor_id",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_date_key",
+    "pickup_location_id AS pickup_zone_id",
+    "dropoff_location_id AS dropoff_zone_id",
+    "payment_type AS payment_type_id",
+    *MEASURES,
+    "is_suspicious",
+    *BATCH,
+)
+
 
 def trip_id() -> Column:
     """Providers send no trip id, so one is made from the fields that tell trips apart."""
@@ -37,23 +68,7 @@ def trip_id() -> Column:
 
 def stg_trips(staging: DataFrame) -> DataFrame:
     """The staging table under warehouse names, with a `trip_id`. Trips whose ids collide are all kept."""
-    return staging.withColumn("trip_id", trip_id()).selectExpr(
-        "trip_id",
-        "vendorid AS vendor_id",
-        "tpep_pickup_datetime AS pickup_datetime",
-        "tpep_dropoff_datetime AS dropoff_datetime",
-        "pulocationid AS pickup_location_id",
-        "dolocationid AS dropoff_location_id",
-        "ratecodeid AS ratecode_id",
-        "payment_type",
-        *MEASURES,
-        "pickup_date",
-        "pickup_hour",
-        "pickup_weekday",
-        "pickup_month",
-        "is_suspicious",
-        *BATCH,
-    )
+    return staging.withColumn("trip_id", trip_id()).selectExpr(*_STAGED_COLUMNS)
 
 
 def stg_zones(zone_lookup: DataFrame) -> DataFrame:
@@ -74,19 +89,15 @@ def fact_trips(staged: DataFrame) -> DataFrame:
 
     No join is needed: `dim_date` covers every pickup date, so the date key can be computed.
     """
-    return staged.withColumn("pickup_date_key", date_key("pickup_date")).selectExpr(
-        "trip_id",
-        "vendor_id",
-        "pickup_datetime",
-        "dropoff_datetime",
-        "pickup_date_key",
-        "pickup_location_id AS pickup_zone_id",
-        "dropoff_location_id AS dropoff_zone_id",
-        "payment_type AS payment_type_id",
-        *MEASURES,
-        "is_suspicious",
-        *BATCH,
-    )
+    return staged.withColumn("pickup_date_key", date_key("pickup_date")).selectExpr(*_FACT_COLUMNS)
+
+
+def trips_under_all_names(staging: DataFrame) -> DataFrame:
+    """The staging table with the columns of `stg_trips` and `fact_trips` as well, so that one scan serves all three."""
+    rows = staging.withColumns({"trip_id": trip_id(), "pickup_date_key": date_key("pickup_date")})
+    for columns in (_STAGED_COLUMNS, _FACT_COLUMNS):
+        rows = rows.selectExpr("*", *(column for column in columns if column not in rows.columns))
+    return rows
 
 
 def dim_date(trips: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def dim_vendor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure count and verdict of each declared data test."""
     derived = star_schema.derive_models(read_valid_trips(spark, data_dir), read_zones(spark, data_dir))
-    return data_tests.run_data_tests(spark, derived).results
+    return data_tests.run_data_tests(spark, star_schema.sharing_scans(derived, are_stored=False)).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's foreign key values that have no row in their dimension."""
     derived = star_schema.derive_models(read_valid_trips(spark, data_dir), read_zones(spark, data_dir))
-    return data_tests.orphan_keys(derived)
+    return data_tests.orphan_keys(star_schema.sharing_scans(derived, are_stored=False))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from meterhouse.months import Month
 from meterhouse.plans import queries
 from meterhouse.plans.backfill import backfill
 from meterhouse.plans.marts import REPORTS, publish_report
-from meterhouse.plans.monthly_run import RunReport, run_months
+from meterhouse.plans.monthly_run import RunReport, check_warehouse, run_months
 from meterhouse.plans.reissues import detect_changed_months, republish
 from meterhouse.plans.stages import rebuild, resume, run_stage
 from meterhouse.schemas import RAW_TRIPS, REISSUED_TRIPS, RUN
@@ -153,6 +153,14 @@ def test_no_stage_runs_on_a_month_whose_rerun_was_stopped(filled, monkeypatch):
         rebuild(filled)
 
 
+def test_testing_one_month_finds_a_repeat_without_a_pickup_in_a_distant_month(spark, lake):
+    january = datetime(2026, 1, 5)
+    lake.bronze.store(frame(spark, [trip(None), trip(None, batch_month=1), trip(january), trip(january)]))
+    resume(lake)
+    repeats = check_warehouse(lake, [JUNE]).results.where("column_name = 'trip_id' AND test_kind = 'unique'")
+    assert_rows(repeats.select("model_name", "failures"), [("stg_trips", 1), ("fact_trips", 1)])
+
+
 def test_a_backfill_equals_running_the_months_one_by_one(spark, filled, tmp_path):
     one_by_one = Lakehouse(spark, str(tmp_path / "other"), raw=frame(spark, TRIPS))
     for month in (JUNE, MAY, JUNE):

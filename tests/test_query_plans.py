@@ -38,7 +38,6 @@ def test_cleaning_and_modelling_shuffle_no_trips(spark, small_data, explain):
     [
         cleaning.duplicate_trips,
         cleaning.key_collision_report,
-        cleaning.reversal_matching,
         cleaning.net_revenue_bridge,
         warehouse.check_unique,
         profiling.profile_nulls,
@@ -58,6 +57,26 @@ def test_trips_are_read_once_and_combined_before_they_are_shuffled(spark, small_
     assert "partial_" in above_the_scan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(("query", "scans"), [(warehouse.run_data_tests, 2), (warehouse.check_relationships, 1)])
+def test_the_data_tests_share_their_scans_of_the_trips(spark, small_data, monkeypatch, query, scans):
+    trips, rows_read = cleaning.read_valid_trips(spark, small_data), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(warehouse, "read_valid_trips", lambda *_: trips.mapInArrow(count_rows, trips.schema))
+    query(spark, small_data).collect()
+    assert rows_read.value == scans * trips.count()
+
+
+def test_only_trips_that_may_have_a_reversal_keep_their_key_for_the_shuffle(spark, small_data, explain):
+    plan = explain(cleaning.reversal_matching(spark, small_data), "formatted")
+    assert len(re.findall(r"\) Scan parquet", plan)) == 2 and "LessThan(total_amount,0.0)" in plan
+    assert "BroadcastHashJoin" in plan and "THEN tpep_pickup_datetime" in plan
+
+
 def test_a_report_reads_only_the_columns_that_it_and_the_rules_need(spark, small_data, explain):
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", explain(reports.tip_rate(spark, small_data), "formatted"))
     assert len(columns.split(",")) == 9 and "request_source" not in columns
