@@ -13,6 +13,7 @@ from meterhouse.sources.lakehouse import Lakehouse
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
     parser.add_argument("--root", required=True, help="the lakehouse's folder")
+    parser.add_argument("--output", help="a new folder for the whole results as Parquet, in place of printing some")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, arguments in (loading.commands | checking.commands | serving.commands).items():
         subparser = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)

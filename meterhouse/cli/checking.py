@@ -16,7 +16,7 @@ from meterhouse.plans.monthly_run import check_warehouse
 from meterhouse.schemas import BATCH
 from meterhouse.session import widen_shuffles
 from meterhouse.sources.lakehouse import Lakehouse
-from meterhouse.sources.landing import list_landing_folder, read_footers
+from meterhouse.sources.landing import decode_trips, list_landing_folder, read_footers
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.settings import read_settings
 from meterhouse.sources.zone_csv import parse_zones, read_zone_lines
@@ -30,29 +30,37 @@ def test(lake: Lakehouse, args: Namespace) -> bool:
     """Run the warehouse's data tests."""
     widen_shuffles(lake.spark, lake.staging.path)
     tests = check_warehouse(lake, args.months or None)
-    show(tests.results)
+    show(args, tests=tests.results)
     return tests.passed
 
 
 @commands.taking("first", "last")
 def audit(lake: Lakehouse, args: Namespace) -> bool:
-    """Check that every step passed on exactly the trips it was given, for a range of months."""
-    steps = lake.publish_mart("audit_layers", audit_layers(lake, month_range(args.first, args.last)))
-    show(steps.orderBy("is_intact", *BATCH, "step"))
-    return steps.where("NOT is_intact").isEmpty()
+    """Check that every step passed on exactly the trips and values it was given, for a range of months."""
+    months = month_range(args.first, args.last)
+    steps = lake.publish_mart("audit_layers", audit_layers(lake, months))
+    drifted = lake.bronze.drifted_files(months)
+    lost = materialize(drifted.select("file_id", "file_name").join(files.lost_values(decode_trips(drifted)), "file_id"))
+    show(args, steps=steps.orderBy("is_intact", *BATCH, "step"), lost_values=lost)
+    return steps.where("NOT is_intact").isEmpty() and lost.isEmpty()
 
 
 @commands.taking("first", "last", "--landing")
 def inspect_files(lake: Lakehouse, args: Namespace) -> bool:
-    """Show the delivered files that would fail the gate, drift from the schema or hold another month."""
+    """Show the delivered files that would fail the gate, drift from the schema, lose values or hold another month."""
     deliveries = list_landing_folder(lake.spark, args.landing, month_range(args.first, args.last))
     footers = materialize(read_footers(deliveries))
     rejected = gate.judge_files(footers).where(F.col("verdict") != gate.OK)
     mislabelled = materialize(files.file_month_mismatch(deliveries).where("is_mislabelled"))
-    show(rejected.select(*BATCH, "file_name", "verdict", "reason"))
-    show(files.schema_drift_report(footers))
-    show(footers.select("file_id", "file_name").join(mislabelled, "file_id").drop("file_id"))
-    return rejected.isEmpty() and mislabelled.isEmpty()
+    lost, names = materialize(files.lost_values(decode_trips(deliveries))), footers.select("file_id", "file_name")
+    show(
+        args,
+        rejected=rejected.select(*BATCH, "file_name", "verdict", "reason"),
+        drift=files.schema_drift_report(footers),
+        lost_values=names.join(lost, "file_id").drop("file_id"),
+        mislabelled=names.join(mislabelled, "file_id").drop("file_id"),
+    )
+    return rejected.isEmpty() and lost.isEmpty() and mislabelled.isEmpty()
 
 
 @commands.taking("--issues")
@@ -61,16 +69,19 @@ def inspect_issues(lake: Lakehouse, args: Namespace) -> None:
     widen_shuffles(lake.spark, args.issues)
     reissued = reissues.read_issues(lake.spark, args.issues)
     raw = lake.bronze.read(reissues.newest_issues(reissued))
-    show(reissues.detect_changed_months(raw, reissued).orderBy(*BATCH))
-    show(reissues.reissue_corrections(raw, reissued).orderBy(*BATCH, F.desc("rides")))
-    show(month_coverage(reissued).orderBy(*BATCH, "issue_no"))
+    show(
+        args,
+        months=reissues.detect_changed_months(raw, reissued).orderBy(*BATCH),
+        corrections=reissues.reissue_corrections(raw, reissued).orderBy(*BATCH, F.desc("rides")),
+        coverage=month_coverage(reissued).orderBy(*BATCH, "issue_no"),
+    )
 
 
 @commands.taking("--zones")
 def inspect_zones(lake: Lakehouse, args: Namespace) -> None:
     """Show what loading a new zone list would change, and how many trips that touches."""
     edition = parse_zones(read_zone_lines(lake.spark, args.zones))
-    show(zone_list_changes(lake.staging.read(), lake.zone_seed.read(), edition).orderBy(F.desc("trips")))
+    show(args, changes=zone_list_changes(lake.staging.read(), lake.zone_seed.read(), edition).orderBy(F.desc("trips")))
 
 
 @commands.taking("first", "last", "--settings")
@@ -79,7 +90,7 @@ def inspect_rules(lake: Lakehouse, args: Namespace) -> None:
     current = CleaningRules.from_settings(lake.settings)
     proposed = CleaningRules.from_settings(read_settings(lake.spark, args.settings))
     raw = lake.bronze.read(month_range(args.first, args.last))
-    show(rule_change_impact(raw, current, proposed).orderBy(*BATCH, F.desc("trips")))
+    show(args, impact=rule_change_impact(raw, current, proposed).orderBy(*BATCH, F.desc("trips")))
 
 
 @commands.taking()
@@ -92,10 +103,10 @@ def status(lake: Lakehouse, args: Namespace) -> None:
 @commands.taking("first", "last")
 def pending(lake: Lakehouse, args: Namespace) -> None:
     """List the months of a range that still need ingesting."""
-    show(attempts.pending_months(lake.log.read(), args.first, args.last).orderBy("expected_file"))
+    show(args, months=attempts.pending_months(lake.log.read(), args.first, args.last).orderBy("expected_file"))
 
 
 @commands.taking("month")
 def history(lake: Lakehouse, args: Namespace) -> None:
     """List the attempts to ingest one month."""
-    show(attempts.ingest_history(lake.log.read().where(in_months([args.month]))).orderBy("attempt_no"))
+    show(args, attempts=attempts.ingest_history(lake.log.read().where(in_months([args.month]))).orderBy("attempt_no"))

@@ -11,6 +11,7 @@ from meterhouse.plans.marts import REPORTS
 from meterhouse.plans.predictors import PREDICTORS
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.streaming import STREAMS
+from meterhouse.streaming.job import FILES_PER_PORTION
 
 SHOWN_ROWS = 100
 
@@ -33,8 +34,8 @@ ARGUMENTS = {
     "--to": {"required": True, "help": "a folder that doesn't exist yet"},
     "--inbox": {"required": True, "help": "the folder that Parquet files arrive in"},
     "--every": {"help": "keep running and look this often, like '1 minute'; otherwise catch up and stop"},
-    "--max-files": {"type": int, "help": "the most files in one portion"},
-    "--test-month-only": {"action": "store_true", "help": "test the month and its neighbours, not all months"},
+    "--max-files": {"type": int, "default": FILES_PER_PORTION, "help": "the most files in one portion"},
+    "--test-all-months": {"action": "store_true", "help": "test the whole history and not just this month"},
 }
 
 # A command has failed if it returns False.
@@ -52,5 +53,11 @@ class Commands(dict[Command, tuple[str, ...]]):
         return declare
 
 
-def show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def show(args: Namespace, **results: DataFrame) -> None:
+    """Print the first rows of each result. With `--output`, all its rows go to a subfolder of its name."""
+    for name, rows in results.items():
+        if args.output:
+            rows.write.parquet(f"{args.output}/{name}")
+            print(f"Wrote {args.output}/{name}")
+        else:
+            rows.show(SHOWN_ROWS, truncate=False)

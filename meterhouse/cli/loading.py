@@ -17,13 +17,12 @@ from meterhouse.warehouse.staging import seed_zones
 commands = Commands()
 
 
-@commands.taking("month", "--landing", "--zones", "--test-month-only")
+@commands.taking("month", "--landing", "--zones", "--test-all-months")
 def run(lake: Lakehouse, args: Namespace) -> bool:
     """Take one month from its delivered files to a tested star schema."""
     widen_shuffles(lake.spark, lake.staging.path, args.landing)
-    test_all_months = not args.test_month_only
-    report = monthly_run.run_month(lake, args.landing, args.zones, *args.month, test_all_months)
-    show(report.outcomes)
+    report = monthly_run.run_month(lake, args.landing, args.zones, *args.month, args.test_all_months)
+    show(args, outcomes=report.outcomes)
     return report.succeeded
 
 
@@ -66,7 +65,7 @@ def resume(lake: Lakehouse, args: Namespace) -> None:
 @commands.taking("first", "last")
 def backfill(lake: Lakehouse, args: Namespace) -> None:
     """Clean and load a range of Bronze months in one run."""
-    show(backfill_range(lake, args.first, args.last))
+    show(args, counts=backfill_range(lake, args.first, args.last))
 
 
 @commands.taking("--issues")

@@ -28,7 +28,7 @@ def report(lake: Lakehouse, args: Namespace) -> None:
     """Run reports on all trips, store them as marts and show their first rows."""
     widen_shuffles(lake.spark, lake.bronze.path, lake.staging.path)
     for name in args.reports:
-        show(publish_report(lake, name))
+        show(args, **{name: publish_report(lake, name)})
 
 
 @commands.taking()
@@ -43,7 +43,7 @@ def sql(lake: Lakehouse, args: Namespace) -> None:
     """Query the warehouse's models by name."""
     widen_shuffles(lake.spark, lake.staging.path)
     register_models(lake)
-    show(lake.spark.sql(args.statement))
+    show(args, rows=lake.spark.sql(args.statement))
 
 
 @commands.taking("database")
@@ -67,10 +67,10 @@ def learn(lake: Lakehouse, args: Namespace) -> None:
 @commands.taking("model", "month")
 def predict(lake: Lakehouse, args: Namespace) -> None:
     """Apply the newest version of a model to a staged month and store the result as a mart."""
-    show(predictors.predict(lake, args.model, args.month))
+    show(args, predictions=predictors.predict(lake, args.model, args.month))
 
 
 @commands.taking("day")
 def forecast(lake: Lakehouse, args: Namespace) -> None:
     """Forecast a week of hourly pickups for every zone and store it as a mart."""
-    show(lake.publish_mart("demand_forecast", forecast_week(lake.staging.read(), args.day)))
+    show(args, forecast=lake.publish_mart("demand_forecast", forecast_week(lake.staging.read(), args.day)))

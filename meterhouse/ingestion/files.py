@@ -10,6 +10,7 @@ from meterhouse.ingestion.gate import judge_files
 from meterhouse.months import batch_start
 from meterhouse.schemas import BATCH, DELIVERED_TRIP, PICKUP, TRIP
 from meterhouse.sources.landing import FILE_LABEL, decode_trips
+from meterhouse.sources.parquet_files import LOST_BITS
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import Table
 
@@ -17,10 +18,11 @@ log = logging.getLogger(__name__)
 
 
 class DecodedFiles(NamedTuple):
-    """The trips of the files that could be read, and one row with a `read_error` for each of the others."""
+    """The trips of the readable files, a row with a `read_error` for each of the others, and the `lost_values`."""
 
     trips: DataFrame
     unreadable: DataFrame
+    lost_values: DataFrame
 
 
 def file_inventory(footers: DataFrame) -> DataFrame:
@@ -74,16 +76,27 @@ def file_month_mismatch(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def lost_values(decoded: DataFrame) -> DataFrame:
+    """From `decode_trips`, per file and column the number of values that the column's type can't hold."""
+    names = F.filter(F.lit(list(TRIP)), lambda _, bit: F.bit_get(LOST_BITS, bit) == 1)
+    losses = decoded.where(F.col(LOST_BITS) > 0).select(*FILE_LABEL, F.explode(names).alias("column_name"))
+    return losses.groupBy(*losses.columns).agg(F.count("*").alias("lost_values"))
+
+
 def decode_into_table(deliveries: DataFrame, path: str) -> DecodedFiles:
     """Append the trips in files of any spelling, column order and number types to one table, without a gate.
 
-    Files that can't be read don't fail the job; they are counted in a warning and listed in the result.
+    Files that can't be read don't fail the job, nor do values that don't convert and become null. Both are counted
+    in a warning and listed in the result.
     """
-    table = Table(deliveries.sparkSession, path, FILE_LABEL | TRIP | {"read_error": "string"})
+    table = Table(deliveries.sparkSession, path, FILE_LABEL | TRIP | {LOST_BITS: "int", "read_error": "string"})
     table.append(decode_trips(deliveries))
     stored = table.read()
     errors = stored.where("read_error IS NOT NULL").groupBy(*FILE_LABEL)
     unreadable = materialize(errors.agg(F.min("read_error").alias("read_error")))
     if broken := unreadable.count():
         log.warning("%d delivered files could not be read; see read_error in %s", broken, path)
-    return DecodedFiles(stored.drop("read_error").join(unreadable, "file_id", "left_anti"), unreadable)
+    lost = materialize(lost_values(stored))
+    if nulled := lost.agg(F.sum("lost_values")).first()[0]:
+        log.warning("%d delivered values did not convert and are null; see %s in %s", nulled, LOST_BITS, path)
+    return DecodedFiles(stored.drop(LOST_BITS, "read_error").join(unreadable, "file_id", "left_anti"), unreadable, lost)

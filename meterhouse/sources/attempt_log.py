@@ -55,7 +55,12 @@ class AttemptLog:
         return self.spark.read.json(self.path, schema=ddl(INGESTION_LOG), multiLine=True, mode="FAILFAST")
 
     def start_from(self, history: DataFrame) -> None:
-        """Begin a new log with attempts that were recorded elsewhere. An existing log is refused."""
+        """Begin a new log with attempts that were recorded elsewhere.
+
+        An existing log is refused, and so is a history with an attempt that `append` would not take.
+        """
+        for year, month, status in history.select("batch_year", "batch_month", "status").distinct().collect():
+            Attempt(Month(year, month), status)
         records = F.sort_array(F.collect_list(F.struct(*INGESTION_LOG)))
         by_file = history.groupBy(F.floor(F.col("attempt_seq") / _ATTEMPTS_PER_FILE))
         arrays = by_file.agg(F.to_json(records, {"ignoreNullFields": "false"}).alias("value"))

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import cached_property, reduce
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from meterhouse.schemas import BATCH, BRONZE_TRIP, RAW_TRIPS, SOURCE_NAMES, TRIP
 from meterhouse.sources.landing import FILE_LABEL, content_column, decode_trips
 from meterhouse.sources.layouts import DECLARED_LAYOUT, IRREGULAR, layout_columns, layout_of
 from meterhouse.sources.parquet_files import copy_to, open_delivery
-from meterhouse.sources.tables import Table, literal_table
+from meterhouse.sources.tables import Partition, Table, literal_table
 
 _MONTH_FOLDER = "batch_year={}/batch_month={}"
 _NAME_LIMIT = 200
@@ -81,15 +81,26 @@ class Bronze:
         """Add files to their months. A file is stored under its id, so adding it again changes nothing."""
         _copy_files(deliveries, self._files.folder.uri)
 
+    def drifted_files(self, months: Collection[Month]) -> DataFrame:
+        """As deliveries, these months' files whose types are not the declared ones. Only they can lose values."""
+        stored = self._files.partitions()
+        return self._deliveries([part for part in stored if part[:2] in months and part[2] != DECLARED_LAYOUT])
+
+    def _deliveries(self, partitions: list[Partition]) -> DataFrame:
+        paths = [f"{self.path}/{_MONTH_FOLDER.format(*month)}/layout={layout}" for *month, layout in partitions]
+        if paths:
+            files = self.spark.read.format("binaryFile").option("basePath", self.path).load(paths)
+        else:
+            files = literal_table(self.spark, [], BATCH | {"path": "string", "length": "bigint"})
+        return files.selectExpr(
+            "xxhash64(path) AS file_id", *BATCH, "path AS file_name", "path AS file_path", "length AS size_bytes"
+        )
+
     def _scan(self, layout: str, months: list[Month]) -> DataFrame:
+        partitions = [(*month, layout) for month in months]
         if layout == IRREGULAR:
-            paths = [f"{self.path}/{_MONTH_FOLDER.format(*month)}/layout={layout}" for month in months]
-            files = self.spark.read.format("binaryFile").option("basePath", self.path).load(paths)
-            deliveries = files.selectExpr(
-                "xxhash64(path) AS file_id", *BATCH, "path AS file_name", "path AS file_path", "length AS size_bytes"
-            )
-            return decode_trips(deliveries, strict=True).selectExpr(*RAW_TRIPS)
-        stored = self._table(self.path, layout).read([(*month, layout) for month in months])
+            return decode_trips(self._deliveries(partitions), strict=True).selectExpr(*RAW_TRIPS)
+        stored = self._table(self.path, layout).read(partitions)
         casts = [f"try_cast({SOURCE_NAMES[name]} AS {kind}) AS {name}" for name, kind in TRIP.items()]
         return stored.selectExpr(*casts, *BATCH)
 

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.months import MONTH_FILE_FORMAT, Month
 from meterhouse.schemas import BATCH, TRIP, Columns, ddl
+from meterhouse.session import shuffle_width
 from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.parquet_files import (
     BROKEN_FILE_ERRORS,
+    LOST_BITS,
     TRAILER_BYTES,
     arrow_schema,
     fetch_footer,
@@ -70,14 +72,33 @@ def list_landing_folder(spark: SparkSession, path: str, months: Iterable[Month])
     wanted = literal_table(spark, places, BATCH | {"subfolder": "string", "published_name": "string"})
     listing = materialize(wanted.mapInArrow(list_files, ddl(_LISTING)))
     labelled = listing.withColumn("file_id", F.xxhash64("file_path"))
-    return labelled.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    return labelled.repartition(max(1, min(listing.count(), shuffle_width(spark))), "file_id")
+
+
+def list_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `length` of the files of zero bytes under a folder, which Spark's file sources pass over."""
+    folder = Folder(spark, path)
+    root = folder.uri
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = locate(root)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            entry = system.get_file_info(f"{base}/{name}")
+            below = fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
+            found = [entry] if entry.is_file else system.get_file_info(below)
+            empty = [file.path[len(base) :] for file in found if file.is_file and file.size == 0]
+            visible = [root + relative for relative in empty if "/." not in relative and "/_" not in relative]
+            yield pa.record_batch({"path": pa.array(visible, pa.string())})
+
+    entries = literal_table(spark, zip(folder.glob("*")), {"name": "string"})
+    return entries.mapInArrow(list_files, "path string").selectExpr("path", "0L AS length")
 
 
 def label_landed_files(files: DataFrame) -> DataFrame:
-    """The deliveries among the `path` and `length` of files in a landing folder: those whose place names a month."""
+    """Deliveries from the `path` and `length` of files in a landing folder; without a batch if no month is named."""
     label = F.coalesce(*(F.nullif(F.regexp_extract("path", place, 1), F.lit("")) for place in _MONTH_PLACES))
     first_day = F.try_to_date(label, "yyyy-MM")
-    return files.where(first_day.isNotNull()).select(
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         F.year(first_day).alias("batch_year"),
         F.month(first_day).alias("batch_month"),
@@ -128,12 +149,12 @@ def _footer(content: str) -> Column:
 
 
 def decode_trips(deliveries: DataFrame, columns: Columns = TRIP, strict: bool = False) -> DataFrame:
-    """The trips inside the files, with fixed names and types and their file's label.
+    """The trips inside the files, with fixed names and types, their `LOST_BITS` and their file's label.
 
     A piece of a file that is broken gives no trips but one row with a `read_error`, for which each piece is
     decoded whole before any of it is passed on. With `strict`, pieces are streamed and a broken one fails the job.
     """
-    output = {**FILE_LABEL, **columns, "read_error": "string"}
+    output = {**FILE_LABEL, **columns, LOST_BITS: "int", "read_error": "string"}
     schema, wanted = arrow_schema(output), arrow_schema(columns)
 
     def labelled(piece: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
@@ -171,5 +192,5 @@ def _pieces(deliveries: DataFrame) -> DataFrame:
     return (
         read_footers(deliveries)
         .select(*FILE_LABEL, "file_path", "read_error", F.explode_outer(numbers).alias("row_group"))
-        .repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id", "row_group")
+        .repartition(shuffle_width(deliveries.sparkSession), "file_id", "row_group")
     )

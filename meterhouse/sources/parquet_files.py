@@ -7,8 +7,10 @@ be trusted that far, so they are opened one by one with Arrow, in tasks that Spa
 import shutil
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -31,7 +33,18 @@ BROKEN_FILE_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 # A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes.
 TRAILER_BYTES = 8
 
+# Beside the converted columns, a number in which bit i is set if the row's value of column i did not convert.
+LOST_BITS = "lost_bits"
+
 _COPY_BUFFER_BYTES = 8 << 20
+_CAST_ERRORS = (pa.ArrowInvalid, pa.ArrowNotImplementedError)
+
+# The texts that can be read as each type.
+_TEXT_FORMS = {
+    **dict.fromkeys(["int", "bigint"], r"^[+-]?\d{1,20}(\.0{0,17})?$"),
+    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?$",
+    "timestamp_ntz": r"^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?$",
+}
 
 
 def arrow_schema(columns: Columns) -> pa.Schema:
@@ -81,21 +94,41 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     """The same values in another type. Times keep their wall clock; what the type can't hold becomes null."""
     if values.type == target:
         return values
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
     if pa.types.is_timestamp(values.type) and values.type.tz:
         values = pc.local_timestamp(values)
-    try:
-        return pc.cast(values, options=pc.CastOptions(target, allow_time_truncate=True))
-    except pa.ArrowNotImplementedError:
-        return pa.nulls(len(values), target)
-    except pa.ArrowInvalid:
-        if len(values) == 1:
-            return pa.nulls(1, target)
-        half = len(values) // 2
-        return pa.concat_arrays([convert(values[:half], target), convert(values[half:], target)])
+    options = pc.CastOptions(target, allow_time_truncate=True)
+    with suppress(*_CAST_ERRORS):
+        return pc.cast(values, options=options)
+    with suppress(*_CAST_ERRORS):
+        return pc.cast(_only_fitting(values, target), options=options)
+    return pa.nulls(len(values), target)
+
+
+def _only_fitting(values: pa.Array, target: pa.DataType) -> pa.Array:
+    """The values with null in place of each that would fail a cast, since Arrow fails it for all of them."""
+
+    def where(is_fitting: pa.Array) -> pa.Array:
+        return pc.if_else(is_fitting, values, None)
+
+    if type_name(values.type) == "string":
+        values = pc.utf8_trim_whitespace(values.cast(pa.string()))
+        values = where(pc.match_substring_regex(values, _TEXT_FORMS[type_name(target)]))
+        if pa.types.is_timestamp(target):
+            day = pc.utf8_slice_codeunits(values, 0, len("YYYY-MM-DD"))
+            return where(pc.equal(pc.strftime(pc.strptime(day, "%Y-%m-%d", "s", error_is_null=True), "%Y-%m-%d"), day))
+        values = values.cast(pa.decimal128(38, 0) if pa.types.is_integer(target) else target)
+    forced = values.cast(target, safe=False)
+    same_size = pc.equal(forced.cast(pa.float64(), safe=False), values.cast(pa.float64(), safe=False))
+    return pc.if_else(pc.and_(same_size, pc.equal(forced.cast(values.type, safe=False), values)), forced, None)
 
 
 def trip_batches(content: pa.NativeFile, wanted: pa.Schema, row_group: int | None = None) -> Iterator[pa.RecordBatch]:
-    """The wanted trip columns of a file or of one row group, found by name in any case; those it lacks are null."""
+    """The wanted trip columns of a file or of one row group, and their `LOST_BITS`.
+
+    Columns are found by name in any case, and those that the file lacks are null.
+    """
     file = pq.ParquetFile(content)
     stored_names = file.schema_arrow.names
     spellings = {name.lower(): name for name in reversed(stored_names)}
@@ -105,8 +138,13 @@ def trip_batches(content: pa.NativeFile, wanted: pa.Schema, row_group: int | Non
     for batch in file.iter_batches(row_groups=row_groups, columns=present, use_threads=False):
         stored = dict(zip(batch.schema.names, batch.columns, strict=True))
         absent = pa.nulls(batch.num_rows)
-        columns = [convert(stored.get(spellings.get(field.name), absent), field.type) for field in wanted]
-        yield pa.record_batch(columns, schema=wanted)
+        columns, lost_bits = [], np.zeros(batch.num_rows, np.int32)
+        for bit, field in enumerate(wanted):
+            original = stored.get(spellings.get(field.name), absent)
+            columns.append(convert(original, field.type))
+            if columns[-1].null_count > original.null_count:
+                lost_bits[pc.and_(original.is_valid(), columns[-1].is_null()).to_numpy(False)] |= 1 << bit
+        yield pa.record_batch([*columns, lost_bits], [*wanted.names, LOST_BITS])
 
 
 def copy_to(content: pa.NativeFile, folder_uri: str, name: str) -> None:

@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.ingestion.gate import OK, judge_files
 from meterhouse.months import count_by_month, months_of
 from meterhouse.operators.joins import side_by_side
 from meterhouse.schemas import BATCH, LANDING_FILES
 from meterhouse.sources.lakehouse import Lakehouse
-from meterhouse.sources.landing import FILE_LABEL, label_landed_files, read_footers
+from meterhouse.sources.landing import FILE_LABEL, label_landed_files, list_empty_files, read_footers
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import Table
-from meterhouse.streaming.job import StreamingJob
+from meterhouse.streaming.job import FILES_PER_PORTION, StreamingJob
 
+NO_MONTH = "no_month"
 FILE_LOG = FILE_LABEL | {"file_name": "string", "verdict": "string", "reason": "string", "row_count": "bigint"}
 
 
@@ -31,7 +33,14 @@ class FileIngestStream(StreamingJob):
         self.file_log = Table(self.spark, f"{lake.root}/monitoring/file_log", FILE_LOG)
 
     def store(self, portion: DataFrame, portion_id: int) -> None:
-        verdicts = self.file_log.prepare(judge_files(read_footers(portion)), self.workspace(portion_id, "verdicts"))
+        has_no_month = F.isnull("batch_month")
+        judged = judge_files(read_footers(portion)).withColumns(
+            {
+                "verdict": F.when(has_no_month, NO_MONTH).otherwise(F.col("verdict")),
+                "reason": F.when(has_no_month, "belongs to no month").otherwise(F.col("reason")),
+            }
+        )
+        verdicts = self.file_log.prepare(judged, self.workspace(portion_id, "verdicts"))
         accepted = verdicts.read().where(F.col("verdict") == OK)
         self.lake.bronze.add(portion.join(accepted, "file_id", "left_semi"))
         self.lake.progress.step_back(months_of(accepted), Stage.RAW)
@@ -41,18 +50,28 @@ class FileIngestStream(StreamingJob):
         """Per batch, the files accepted and rejected so far and the rows now in Bronze."""
         batches, is_ok = self.file_log.read().groupBy(*BATCH), F.col("verdict") == OK
         files = batches.agg(F.count_if(is_ok).alias("accepted_files"), F.count_if(~is_ok).alias("rejected_files"))
-        return side_by_side(BATCH, files, count_by_month(self.lake.bronze.read(), "bronze_rows")).fillna(0)
+        totals = side_by_side(BATCH, files, count_by_month(self.lake.bronze.read(), "bronze_rows"))
+        return totals.fillna(0, ["accepted_files", "rejected_files", "bronze_rows"])
 
 
 class LandingFolderStream(FileIngestStream):
     """The same for a landing folder, which is then the inbox. Only paths pass through the stream.
 
-    Spark passes over files of zero bytes, so these get no verdict.
+    A file whose place names no month is rejected. Spark starts a portion for a file of zero bytes but leaves the
+    file out of it, so those that have no verdict yet are looked up and added.
     """
 
     name = "ingest_folder"
     arriving_format = "binaryFile"
     arriving_columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
+    def start(self, inbox: str, every: str | None = None, max_files: int = FILES_PER_PORTION) -> StreamingQuery:
+        self.inbox = inbox
+        return super().start(inbox, every, max_files)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return label_landed_files(arrivals)
+
+    def store(self, portion: DataFrame, portion_id: int) -> None:
+        empty = label_landed_files(list_empty_files(self.spark, self.inbox))
+        super().store(portion.union(empty.join(self.file_log.read(), "file_id", "left_anti")), portion_id)

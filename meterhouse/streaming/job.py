@@ -9,6 +9,9 @@ from meterhouse.cleaning.trips import CleaningRules
 from meterhouse.schemas import RAW_TRIPS, Columns, ddl
 from meterhouse.sources.lakehouse import Lakehouse
 
+# A long backlog is taken in portions of this many files, so that each commit has a bounded number to move.
+FILES_PER_PORTION = 1000
+
 
 class StreamingJob(ABC):
     """A stream from the files that arrive in an inbox to tables of a lakehouse.
@@ -42,20 +45,18 @@ class StreamingJob(ABC):
         """The folder in which a portion's rows for one output are prepared."""
         return f"{self.home}/portions/{portion_id}/{output}"
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None, max_files: int = FILES_PER_PORTION) -> StreamingQuery:
         """Look for new files `every` so often, like `"1 minute"`; without it, take what is there and stop.
 
         `max_files` bounds the size of a portion. Files must appear in the inbox whole, for instance by rename.
         """
         reader = self.spark.readStream.format(self.arriving_format).schema(ddl(self.arriving_columns))
         # A moved file keeps its time, and by default Spark passes over files a week older than the newest.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=max_files)
         writer = self.transform(reader.load(inbox)).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.home}/checkpoint").foreachBatch(self.store).start()
 
-    def catch_up(self, inbox: str, max_files: int | None = None) -> None:
+    def catch_up(self, inbox: str, max_files: int = FILES_PER_PORTION) -> None:
         """Process all files that have arrived since the last run."""
         self.start(inbox, max_files=max_files).awaitTermination()

@@ -59,6 +59,11 @@ def test_a_month_that_was_never_ingested_is_not_cleaned(command):
         command("clean", "2026-06")
 
 
+def test_an_output_folder_receives_all_rows_of_a_result(spark, command, tmp_path):
+    assert command("--output", tmp_path / "out", "pending", "2009-01", "2026-12") == 0
+    assert spark.read.parquet(f"{tmp_path}/out/months").count() == 18 * 12
+
+
 def test_nothing_is_predicted_before_a_model_is_learnt(command):
     with pytest.raises(FileNotFoundError, match="card_tip"):
         command("predict", "card_tip", "2026-06")

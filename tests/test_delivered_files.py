@@ -5,13 +5,14 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.ingestion import files, gate, queries
 from meterhouse.months import Month
 from meterhouse.schemas import DELIVERED_TRIP, TRIP
 from meterhouse.sources.landing import decode_trips, list_landing_folder, read_footers
-from meterhouse.sources.parquet_files import arrow_schema
+from meterhouse.sources.parquet_files import arrow_schema, convert
 from tests.file_facts import delivered_files, files_by_month
 from tests.support import NOON, assert_rows, delivered_table, landing_table, parquet_bytes, retyped, trip
 
@@ -69,6 +70,33 @@ def test_a_value_that_its_column_cannot_hold_becomes_null(spark):
     assert_rows(decoded.select("vendorid", "payment_type"), [(1, 1), (None, None), (7, None)])
 
 
+@pytest.mark.parametrize(
+    ("values", "target", "converted"),
+    [
+        (["12,5", " 1.5", "-2e3", "", None], pa.float64(), [None, 1.5, -2000.0, None, None]),
+        (["7", "7.0", "7.5", str(2**40), "9" * 30], pa.int32(), [7, 7, None, None, None]),
+        ([1.0, 1.5, 1e30, float("nan")], pa.int64(), [1, None, None, None]),
+        ([2**53 + 1, 2**60, 3], pa.float64(), [None, 2.0**60, 3.0]),
+        (pa.array([2**63, 4], pa.uint64()), pa.int64(), [None, 4]),
+        (["2026-06-15 12:00:00", "2026-02-30 12:00:00", "noon"], pa.timestamp("us"), [NOON, None, None]),
+    ],
+)
+def test_only_the_values_that_do_not_fit_are_lost(values, target, converted):
+    assert convert(pa.array(values), target).to_pylist() == converted
+
+
+def test_lost_values_are_counted_per_file_and_column_also_in_bronze(spark, lake, tmp_path, caplog):
+    too_large = USUAL.set_column(0, "VendorID", pa.array([2**40, 2**41, None]))
+    as_text = USUAL.drop_columns("fare_amount").append_column("fare_amount", pa.array(["12,5", "12.5", None]))
+    deliveries = landing_table(spark, list(map(parquet_bytes, [too_large, as_text, USUAL])))
+    lost = files.decode_into_table(deliveries, str(tmp_path / "trips")).lost_values
+    assert_rows(lost, [(1, 2026, 6, "vendorid", 2), (2, 2026, 6, "fare_amount", 1)])
+    assert "3 delivered values did not convert" in caplog.text
+
+    in_bronze = files.lost_values(decode_trips(lake.bronze.drifted_files(lake.bronze.promote(deliveries))))
+    assert_rows(in_bronze.select("column_name", "lost_values"), [("vendorid", 2), ("fare_amount", 1)])
+
+
 def test_a_file_without_any_trip_column_still_gives_its_rows(spark):
     decoded = decode_trips(landing_table(spark, [parquet_bytes(pa.table({"other": [1, 2]}))]))
     assert_rows(decoded.select(*TRIP), [[None] * len(TRIP)] * 2)

@@ -7,8 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from meterhouse.ingestion.attempts import ingested_months, pending_months
-from meterhouse.ingestion.ingest import ingest_month, ingest_months
+from meterhouse.ingestion.attempts import ingested_months, log_listing, pending_months
+from meterhouse.ingestion.ingest import ingest_and_confirm, ingest_month, ingest_months
 from meterhouse.months import Month
 from meterhouse.schemas import RAW_TRIPS
 from meterhouse.sources.attempt_log import Attempt, read_unnumbered_log
@@ -58,6 +58,22 @@ def test_appending_keeps_earlier_attempts_and_stamps_new_ones_in_utc(lake):
     assert stamp.endswith("+00:00") and started <= datetime.fromisoformat(stamp) <= datetime.now(UTC)
 
 
+@pytest.mark.parametrize("fault", [{"status": "bogus"}, {"status": None}, {"month": 13}])
+def test_an_imported_attempt_is_checked_like_an_appended_one(spark, lake, tmp_path, fault):
+    (tmp_path / "old.json").write_text(json.dumps([{"year": 2026, "month": 6, "status": "success"} | fault]))
+    with pytest.raises(ValueError, match="not"):
+        lake.log.start_from(read_unnumbered_log(spark, str(tmp_path / "old.json")))
+    assert not Path(lake.log.path).exists()
+
+
+def test_a_confirmed_ingest_skips_its_successes_and_the_listing_marks_its_attempts(lake, landing):
+    (landing / JUNE.file_name).write_bytes(parquet_bytes(USUAL))
+    confirmed = ingest_and_confirm(lake, str(landing), [MAY, JUNE])
+    assert_rows(confirmed, [(*MAY, "failed", "no_file", None, "failed"), (*JUNE, "success", None, 2, "skipped")])
+    listing = log_listing(lake.log.read(), range(3, 4)).select("log_position", "batch_month", "status", "is_new")
+    assert_rows(listing, [(1, 5, "failed", False), (2, 6, "success", False), (3, 5, "failed", True)])
+
+
 def test_a_log_can_start_from_an_unnumbered_array(spark, lake, tmp_path):
     attempt = {"year": 2026, "month": 6, "row_count": None, "ingested_at": "2026-09-01T00:00:00", "error": None}
     (tmp_path / "old.json").write_text(json.dumps([attempt | {"status": s} for s in ("success", "failed")], indent=2))

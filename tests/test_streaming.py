@@ -99,10 +99,10 @@ def test_a_landing_folder_is_streamed_without_doubling_what_was_ingested_before(
 
     # The cut-off file and the impossible month are made up for the test.
     arrivals = {"2026-06/late.parquet": good, "2026-06/cut.parquet": good[:50], "yellow_tripdata_2026-13.parquet": good}
-    for name, content in arrivals.items():
+    for name, content in (arrivals | {"2026-06/empty.parquet": b""}).items():
         (landing / name).write_bytes(content)
         LandingFolderStream(lake).catch_up(str(landing))
-    assert_rows(LandingFolderStream(lake).monthly_totals(), [(2026, 6, 2, 1, 4)])
+    assert_rows(LandingFolderStream(lake).monthly_totals(), [(2026, 6, 2, 2, 4), (None, None, 0, 1, 0)])
 
 
 def test_the_newest_issue_wins_in_whatever_order_it_arrives(lake, feed):
