@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import map_groups
+from meterhouse.operators.bloom import possible_matches
 from meterhouse.sources.scratch import Steps, materialize
 
 
@@ -67,7 +68,8 @@ def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     probes = index.probes(signatures)
     with Steps() as steps:
         shared = steps.store("shared", probes.groupBy("bucket").count().where("count > 1").drop("count"))
-        members = steps.store("members", probes.join(shared, "bucket", "left_semi"))
+        likely = possible_matches(probes, shared, ["bucket"])
+        members = steps.store("members", likely.join(shared, "bucket", "left_semi"))
         contents = members.groupBy("bucket").agg(F.expr("(min(node), bit_xor(xxhash64(node))) AS content"))
         distinct = steps.store("distinct", contents.groupBy("content").agg(F.min("bucket").alias("bucket")))
         return materialize(members.join(distinct, "bucket", "left_semi"))

@@ -18,6 +18,7 @@ from meterhouse.llm.batches import Ragged, map_groups, portions
 from meterhouse.llm.documents import DOCUMENT_KEY, keyed, one_row_each
 from meterhouse.llm.hamming_join import MultiIndex, close_meetings, shared_buckets
 from meterhouse.llm.minhash import shingle_sets, sketch
+from meterhouse.operators.bloom import possible_matches
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import join_groups, lookup
 from meterhouse.sources.scratch import Steps, materialize
@@ -91,13 +92,15 @@ def _link_nodes(nodes: DataFrame, documents: DataFrame, settings: NearCopies, st
     buckets = shared_buckets(nodes, settings.index)
     blocks = steps.store("blocks", _deal_into_blocks(nodes, buckets, settings, steps))
     examples = steps.store("examples", blocks.select("node", "first.doc_id", "first.text_key"))
-    texts = steps.store("texts", join_groups(documents, examples, DOCUMENT_KEY).select("node", "text").distinct())
+    texts = steps.store("texts", possible_matches(documents, examples, DOCUMENT_KEY).distinct())
 
-    crowds = connected_components(_confirm(_crowd_meetings(blocks).join(texts, "node"), settings))
+    def confirm(meetings: DataFrame) -> DataFrame:
+        return _confirm(steps.store("meetings", meetings.join(examples, "node")), texts, settings)
+
+    crowds = connected_components(confirm(_crowd_meetings(blocks)))
     in_crowds = lookup(blocks, "node", crowds, "node", crowd="component")
     labelled = steps.store("labelled", in_crowds.withColumn("label", F.coalesce("crowd", "node")))
-    meetings = close_meetings(buckets, labelled, settings.index.radius, settings.block_rows)
-    return _confirm(meetings.join(texts, "node"), settings).union(crowds)
+    return confirm(close_meetings(buckets, labelled, settings.index.radius, settings.block_rows)).union(crowds)
 
 
 def _deal_into_blocks(nodes: DataFrame, buckets: DataFrame, settings: NearCopies, steps: Steps) -> DataFrame:
@@ -121,10 +124,11 @@ def _crowd_meetings(blocks: DataFrame) -> DataFrame:
     return visits.select(host.alias("lower_block"), host.alias("higher_block"), "node")
 
 
-def _confirm(meetings: DataFrame, settings: NearCopies) -> DataFrame:
-    """From the `node` and `text` of every meeting's nodes, an edge from each to one that it is connected with."""
+def _confirm(meetings: DataFrame, texts: DataFrame, settings: NearCopies) -> DataFrame:
+    """Bring each meeting the texts of its nodes, and get an edge from each to one that it is connected with."""
+    attended = join_groups(meetings, possible_matches(texts, meetings, DOCUMENT_KEY), DOCUMENT_KEY)
     link = partial(_link_meetings, settings)
-    return map_groups(meetings, ["lower_block", "higher_block"], link, "source bigint, target bigint")
+    return map_groups(attended, ["lower_block", "higher_block"], link, "source bigint, target bigint")
 
 
 def _link_meetings(settings: NearCopies, batch: pa.RecordBatch, meetings: list[slice]) -> pa.RecordBatch:
