@@ -17,6 +17,11 @@ from meterhouse.llm.batches import map_groups
 from meterhouse.operators.bloom import possible_matches
 from meterhouse.sources.scratch import Steps, materialize
 
+# A bucket is compared in slices of about this many signatures. Each node is copied once per slice of its bucket.
+SLICE_ROWS = 2048
+
+_ROWS_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -75,7 +80,7 @@ def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
         return materialize(members.join(distinct, "bucket", "left_semi"))
 
 
-def close_meetings(buckets: DataFrame, nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
+def close_meetings(buckets: DataFrame, nodes: DataFrame, radius: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Which nodes have to meet so that every close pair is looked at.
 
     Each of the `nodes` has a `signature`, a `block`, and a `label` that it shares with the nodes it is known to be
@@ -141,8 +146,7 @@ def _compare_tiles(radius: int, batch: pa.RecordBatch, tiles: list[slice]) -> pa
     lower, higher, met = [], [], []
     for tile in tiles:
         left, right = (tile.start + np.flatnonzero(side[tile]) for side in sides)
-        distances = (symbols[left, None] != symbols[right]).sum(axis=2, dtype=np.uint16)
-        close = (distances <= radius) & (label[left, None] != label[right])
+        close = (_distances(symbols[left], symbols[right]) <= radius) & (label[left, None] != label[right])
         for one in set(block[left[close.any(axis=1)]].tolist()):
             in_one = block[left] == one
             partners = close[in_one].any(axis=0)
@@ -154,3 +158,8 @@ def _compare_tiles(radius: int, batch: pa.RecordBatch, tiles: list[slice]) -> pa
                 met.append(np.union1d(node[involved], node[right[in_other]]))
     columns = [pa.array(lower, pa.int64()), pa.array(higher, pa.int64()), pa.array(met, pa.list_(pa.int64()))]
     return pa.record_batch(columns, ["lower_block", "higher_block", "nodes"])
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    parts = (left[start : start + _ROWS_AT_ONCE, None] for start in range(0, max(len(left), 1), _ROWS_AT_ONCE))
+    return np.concatenate([(part != right).sum(axis=2, dtype=np.uint16) for part in parts])

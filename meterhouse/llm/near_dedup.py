@@ -100,7 +100,7 @@ def _link_nodes(nodes: DataFrame, documents: DataFrame, settings: NearCopies, st
     crowds = connected_components(confirm(_crowd_meetings(blocks)))
     in_crowds = lookup(blocks, "node", crowds, "node", crowd="component")
     labelled = steps.store("labelled", in_crowds.withColumn("label", F.coalesce("crowd", "node")))
-    return confirm(close_meetings(buckets, labelled, settings.index.radius, settings.block_rows)).union(crowds)
+    return confirm(close_meetings(buckets, labelled, settings.index.radius)).union(crowds)
 
 
 def _deal_into_blocks(nodes: DataFrame, buckets: DataFrame, settings: NearCopies, steps: Steps) -> DataFrame:
