@@ -1,8 +1,8 @@
 """Grouping intervals of wall-clock time that nearly coincide, without comparing them pair by pair.
 
 An interval is a point on a grid of start and end whose cells are as wide as the allowed difference. All
-points of a cell then match each other, and matches can only lie in the same or a touching cell. One link from
-a point to each such cell is enough to connect a group, however many of that cell's points it matches.
+points of a cell then match each other, and matches can only lie in the same or a touching cell. So it is enough to
+link cells. No task sorts more than a fixed number of rows together, however many share a key, a cell or a time.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import all_present
 from meterhouse.functions.times import time_slot
+from meterhouse.operators.bloom import possible_matches
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import Steps
 
-# A point's own cell and half of the cells around it, as steps along start and end. The points of the other
-# half look this way themselves.
-_SEARCHED_CELLS = ((0, 0), (0, -1), (-1, -1), (-1, 0), (-1, 1))
+# Half of the cells around a cell, as steps along start and end. The other half look this way themselves.
+_SEARCHED_CELLS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 _CELLS_PER_BLOCK = 256
+_STRIPS_PER_SECOND = 500
 
 
 def chain_near_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str, seconds: int) -> DataFrame:
@@ -30,24 +31,35 @@ def chain_near_intervals(rows: DataFrame, keys: Sequence[str], start: str, end:
     are their ends. A group has its keys, `first_start`, `first_end` (the earliest end at that start),
     `last_start` and its number of `members`.
     """
-    reach = F.make_dt_interval(secs=F.lit(seconds))
-    points = (
-        rows.where(all_present([*keys, start, end]))
-        .groupBy(*keys, F.col(start).alias("start"), time_slot(end, seconds).alias("end_cell"))
-        .agg(F.min(end).alias("earliest_end"), F.max(end).alias("latest_end"), F.count("*").alias("members"))
-        .withColumn("start_cell", time_slot("start", seconds))
+    reach, place = F.make_dt_interval(secs=F.lit(seconds)), [*keys, "start_cell", "end_cell"]
+    complete = rows.where(all_present([*keys, start, end]))
+    placed = complete.select(*keys, time_slot(start, seconds), time_slot(end, seconds), start, end)
+    placed = placed.toDF(*place, "start", "end")
+    cells = placed.groupBy(*place).agg(
+        F.count("*").alias("members"),
+        *(F.min(time).alias(f"min_{time}") for time in ("start", "end")),
+        *(F.max(time).alias(f"max_{time}") for time in ("start", "end")),
     )
-    # The numbers are stored before they are used, so a task that runs again can't change them.
-    points = materialize(_drop_loners(points, keys, reach).withColumn("point", F.monotonically_increasing_id()))
-
-    components = connected_components(_link_points(points, keys, reach))
+    with Steps() as steps:
+        # The numbers are stored before they are used, so a task that runs again can't change them.
+        cells = _drop_loners(cells, keys, reach).withColumn("cell", F.monotonically_increasing_id())
+        cells = steps.store("cells", cells)
+        points = possible_matches(placed, cells, place).join(cells.select(*place, "cell"), place)
+        points = steps.store("points", points.select("cell", "start", "end"))
+        pairs = steps.store("pairs", _near_cells(cells, place, reach))
+
+        straight = pairs.where("slope = 0").select("source", "target")
+        components = connected_components(straight.union(_diagonal_links(pairs.where("slope != 0"), points, seconds)))
+        steps.keep("cells", "points")
+
+    firsts = points.groupBy("cell").agg(F.min(F.struct("start", "end")).alias("first"))
     return (
-        lookup(points, "point", components, "node", component="component")
-        .groupBy(*keys, F.coalesce("component", "point").alias("chain"))
+        lookup(cells.join(firsts, "cell"), "cell", components, "node", component="component")
+        .groupBy(*keys, F.coalesce("component", "cell").alias("chain"))
         .agg(
-            F.min("start").alias("first_start"),
-            F.min(F.struct("start", "earliest_end"))["earliest_end"].alias("first_end"),
-            F.max("start").alias("last_start"),
+            F.min("min_start").alias("first_start"),
+            F.min("first")["end"].alias("first_end"),
+            F.max("max_start").alias("last_start"),
             F.sum("members").alias("members"),
         )
         .where("members > 1")
@@ -55,48 +67,55 @@ def chain_near_intervals(rows: DataFrame, keys: Sequence[str], start: str, end:
     )
 
 
-def _drop_loners(points: DataFrame, keys: Sequence[str], reach: Column) -> DataFrame:
-    """Leave out single rows that no other row starts near.
+def _drop_loners(cells: DataFrame, keys: Sequence[str], reach: Column) -> DataFrame:
+    """Leave out cells of a single row that no other row starts near.
 
-    Starts are sorted in short blocks of time, so a busy key spreads over many tasks. Rows at the edge of a
+    Cells are sorted in square blocks of the grid, so a busy key spreads over many tasks. Cells at the edge of a
     block stay, since their neighbour may lie in the next.
     """
-    start, cell = F.col("start"), F.col("start_cell")
-    block = Window.partitionBy(F.floor(cell / _CELLS_PER_BLOCK), *keys).orderBy(start)
-    has_neighbour = (F.lag(start).over(block) + reach >= start) | (F.lead(start).over(block) - reach <= start)
-    at_edge = F.pmod(cell, _CELLS_PER_BLOCK).isin(0, _CELLS_PER_BLOCK - 1)
-    judged = points.withColumn("may_match", (F.col("members") > 1) | at_edge | has_neighbour)
-    return judged.where("may_match").drop("may_match")
+    start, along_start, along_end = F.col("min_start"), F.col("start_cell"), F.col("end_cell")
+    block = Window.partitionBy(*(F.floor(axis / _CELLS_PER_BLOCK) for axis in (along_start, along_end)), *keys)
+    in_order = block.orderBy(start)
+    latest_before = F.max("max_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    has_neighbour = (latest_before + reach >= start) | (F.lead(start).over(in_order) - reach <= start)
+    at_side, at_top = (F.pmod(axis + 1, _CELLS_PER_BLOCK) <= 1 for axis in (along_start, along_end))
+    judged = cells.withColumn("stays", (F.col("members") > 1) | at_side | at_top | has_neighbour)
+    return judged.where("stays").drop("stays")
 
 
-def _link_points(points: DataFrame, keys: Sequence[str], reach: Column) -> DataFrame:
-    """For each point and searched cell, an edge to one matching point of that cell, if there is any.
+def _near_cells(cells: DataFrame, place: Sequence[str], reach: Column) -> DataFrame:
+    """Touching cells whose extreme starts and ends are near, with the `slope` of the step from `source` to `target`.
 
-    A cell is swept from its latest start backwards. When a visiting point's turn comes, the sweep has passed
-    just the residents that start late enough, and of those only the earliest and latest end can be nearest.
+    Cells that share a side agree in one of the two times anyway, so for them, of slope 0, that proves a match.
     """
     steps = F.array(*(F.struct(F.lit(along_start), F.lit(along_end)) for along_start, along_end in _SEARCHED_CELLS))
-    end_step = F.col("end_step")
-    visitors = points.select("*", F.inline(steps).alias("start_step", "end_step")).withColumns(
-        {
-            "start_cell": F.col("start_cell") + F.col("start_step"),
-            "end_cell": F.col("end_cell") + end_step,
-            "start": F.col("start") - reach,
-        }
-    )
-    is_resident = end_step.isNull()
-    sweep = (
-        Window.partitionBy("start_cell", "end_cell", *keys)
-        .orderBy(F.desc("start"), is_resident.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looking = cells.select("*", F.inline(steps).alias("start_step", "end_step")).withColumns(
+        {f"{axis}_cell": F.col(f"{axis}_cell") + F.col(f"{axis}_step") for axis in ("start", "end")}
     )
-    swept = points.unionByName(visitors, allowMissingColumns=True).withColumns(
-        {
-            "lowest": F.min(F.when(is_resident, F.struct("earliest_end", "point"))).over(sweep),
-            "highest": F.max(F.when(is_resident, F.struct("latest_end", "point"))).over(sweep),
-        }
-    )
-    match_above = F.when(F.col("lowest.earliest_end") <= F.col("latest_end") + reach, F.col("lowest.point"))
-    match_below = F.when(F.col("highest.latest_end") >= F.col("earliest_end") - reach, F.col("highest.point"))
-    match = F.when(end_step > 0, match_above).when(end_step <= 0, match_below)
-    return swept.select("point", match).toDF("source", "target").where("source != target")
+    others = cells.select(*place, F.struct("cell", "min_start", "min_end", "max_end").alias("other"))
+    gap = F.expr("greatest(other.min_start - max_start, other.min_end - max_end, min_end - other.max_end)")
+    near = looking.join(others, list(place)).where(gap <= reach)
+    return near.selectExpr("cell AS source", "other.cell AS target", "start_step * end_step AS slope", "min_start")
+
+
+def _diagonal_links(pairs: DataFrame, points: DataFrame, seconds: int) -> DataFrame:
+    """Those of the cells that touch at a corner in which two points match.
+
+    With the target moved onto the source, and ends mirrored for a falling slope, a match is a target point with no
+    larger `x` and `y` than a source point. One sweep looks within each narrow strip of `x`, another across strips.
+    """
+
+    def offset(time: str) -> Column:
+        return (F.col(time) - F.col("min_start")).cast("decimal(18, 6)")
+
+    sides = pairs.select("*", F.posexplode(F.array("source", "target")).alias("side", "cell")).join(points, "cell")
+    side = F.col("side")
+    x, y = offset("start") - side * seconds, offset("end") * F.col("slope") - side * seconds
+    strip = F.floor(x * _STRIPS_PER_SECOND)
+    within = sides.select("source", "target", side, y.alias("y"), strip.alias("strip"), x.alias("x"))
+    # Across strips, a target point counts from the strip after its own.
+    across = sides.select("source", "target", side, y, F.lit(None), strip + side)
+    places = within.union(across).groupBy("source", "target", "strip", "x")
+    extremes = places.agg(F.expr("max(IF(side = 0, y, NULL)) AS highest"), F.expr("min(IF(side = 1, y, NULL)) AS low"))
+    lowest = F.min("low").over(Window.partitionBy("source", "target", "strip").orderBy("x"))
+    return extremes.withColumn("lowest", lowest).where("lowest <= highest").select("source", "target")

@@ -1,4 +1,4 @@
-"""Exact quantiles per group, without ever bringing a group's values into one task."""
+"""Exact quantiles per group, for which only the distinct values of a few narrow bands are sorted."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

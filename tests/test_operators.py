@@ -130,6 +130,17 @@ def test_a_microsecond_beyond_the_reach_breaks_a_chain(spark):
     assert_rows(found, [(0, start, start, start + reach, 2)])
 
 
+def test_cells_that_touch_at_a_corner_are_linked_only_by_two_points_that_match(spark):
+    def at(seconds: float) -> datetime:
+        return datetime(2026, 6, 1, 0, 1) + timedelta(seconds=seconds)
+
+    corner = [(1.0001, 3), (1.0003, 1)]
+    partners = [(6.0001, 8), (6.0002, 8), (6.0002, 6), (6.0002, -4), (6.0004, -4), (5, 8)]
+    spans = [(label, *map(at, times)) for label, partner in enumerate(partners) for times in (*corner, partner)]
+    found = chain_near_intervals(literal_table(spark, spans, SPANS), ["label"], "since", "until", 5)
+    assert_rows(found.select("label", "members"), enumerate([3, 2, 3, 3, 2, 3]))
+
+
 @pytest.mark.parametrize(
     ("origin", "step"),
     [
