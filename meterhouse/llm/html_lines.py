@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Hashable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -110,7 +111,7 @@ class _Reader:
     _open_tags: Counter = field(default_factory=Counter)
     _pieces: list[str] = field(default_factory=list)
     _has_unlinked_words: bool = False
-    _containers: int = PAGE
+    _containers: dict[Hashable, int] = field(default_factory=dict)
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_hidden:
@@ -170,7 +171,9 @@ class _Reader:
         words = _name_words(attributes)
         element.slot = hash((parent.slot, tag))
         if tag not in _PROSE or "class" in attributes:
-            element.container = self._containers = self._containers + 1
+            # Siblings of one class, like the paragraphs of a story, count as one container.
+            kind = (parent.container, tag, attributes["class"]) if "class" in attributes else object()
+            element.container = self._containers.setdefault(kind, len(self._containers) + 1)
         if tag == "main" or attributes.get("role") == "main":
             element.in_main, element.is_furniture = True, False
         elif tag == "article":

@@ -8,6 +8,7 @@ since adverts and teasers change from page to page.
 import itertools
 import os.path
 from bisect import bisect_left
+from collections import namedtuple
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -33,6 +34,10 @@ _EXTRACTED = pa.schema(
         "stray_lines": pa.int64(),
     }
 )
+_Extracted = namedtuple("_Extracted", _EXTRACTED.names)
+
+# A neighbour that leaves less than this share of what the other one leaves is a copy with, say, another advert.
+_LEAST_LEFT = 0.25
 
 
 class _Page(NamedTuple):
@@ -122,13 +127,21 @@ def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[list[_Page]]:
             yield [_Page(*fields, html_lines(html)) for *fields, html in rows]
 
 
-def _extract(page: _Page, adjacent: Iterable[_Page | None], separator: str) -> tuple:
-    neighbour_id, shared = None, set()
+def _extract(page: _Page, adjacent: Iterable[_Page | None], separator: str) -> _Extracted:
     on_host = [other for other in adjacent if other and page.host and other.host == page.host]
-    for other in sorted(on_host, key=lambda other: -len(os.path.commonprefix([page.path, other.path]))):
-        if (found := template_lines(page.lines, other.lines)) is not None:
-            neighbour_id, shared = other.page_id, found
-            break
+    nearest_first = sorted(on_host, key=lambda other: -len(os.path.commonprefix([page.path, other.path])))
+    differences = [
+        _delete_lines(page, other.page_id, shared, separator)
+        for other in nearest_first
+        if (shared := template_lines(page.lines, other.lines)) is not None
+    ]
+    if not differences:
+        return _delete_lines(page, None, set(), separator)
+    longest = max(len(difference.text) for difference in differences)
+    return next(difference for difference in differences if len(difference.text) >= longest * _LEAST_LEFT)
+
+
+def _delete_lines(page: _Page, neighbour_id: int | None, shared: set[int], separator: str) -> _Extracted:
     left = [line for at, line in enumerate(page.lines) if at not in shared]
     kept = [line.text for line in left if not line.is_furniture]
-    return page.page_id, page.url, separator.join(kept), neighbour_id, len(shared), len(left) - len(kept)
+    return _Extracted(page.page_id, page.url, separator.join(kept), neighbour_id, len(shared), len(left) - len(kept))

@@ -10,7 +10,7 @@ from meterhouse.llm.alignment import common_subsequence
 from meterhouse.llm.html_lines import html_lines
 from meterhouse.llm.page_diff import extract_main_text
 from tests.llm import brute_force
-from tests.llm.support import stored_rows, table
+from tests.llm.support import prose, stored_rows, table
 from tests.support import assert_rows
 
 ITEMS = st.lists(st.integers(0, 5), max_size=30)
@@ -70,6 +70,16 @@ def test_templates_without_telling_markup_go_by_differencing(spark, many_small_t
     )
 
 
+def test_a_copy_with_another_date_line_does_not_delete_the_story(spark):
+    def page(day: int, story: str) -> str:
+        return f'<div>Site</div><div>Day {day}</div><div class="part">{story}</div><div class="part">Quoted</div>'
+
+    story, other = prose(50, 1), prose(50, 2)
+    rows = [(1, "http://a.test/x", page(1, story)), (2, "http://a.test/x?2", page(2, story))]
+    found = extract_main_text(table(spark, "pages", [*rows, (3, "http://a.test/y", page(3, other))]))
+    assert_rows(found.where("page_id = 2").select("text", "neighbour_id"), [(f"Day 2\n{story}\nQuoted", 3)])
+
+
 def test_odd_rows(spark, long_text, many_small_tasks):
     copy = "<nav>Menu</nav><div>Site</div><div>Same story</div>"
     rows = {
