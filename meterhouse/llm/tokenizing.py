@@ -3,12 +3,14 @@
 import itertools
 import os
 from array import array
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from meterhouse.llm.batches import Ragged
@@ -18,16 +20,18 @@ TOKEN = np.dtype("<u4")
 
 # This many remembered words take about 80 megabytes.
 _REMEMBERED_WORDS = 500_000
-# The library's results take hundreds of bytes per token, so it gets few strings at a time.
-_STRINGS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# Without its punctuation a word is far more likely to be known already. Special tokens end in other marks.
+_TRAILING_MARKS = r'([A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&()*+,./:;=?@-]+)$'
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The JSON `definition` of a tokenizer, and the id that ends every document.
 
-    Set `word_by_word` if the tokenizer drops white space, so that a word's tokens never depend on its neighbours.
-    Each distinct word is then tokenized only once, which is several times faster.
+    Set `word_by_word` if the tokenizer drops white space, splits punctuation from letters and passes a to z on to its
+    model as they are. A word's tokens then never depend on its neighbours, so each distinct word is tokenized only
+    once, which is several times faster.
     """
 
     definition: str = field(repr=False)
@@ -60,28 +64,45 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, followed by the end id."""
-        if self._vocabulary.word_by_word:
-            codes, words = split_words(texts)
-            ids = codes.expand(_unpack(self._recall(words.to_numpy(False).tolist())))
-        else:
-            ids = _unpack(self._tokenize(texts.to_pylist()))
-        return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], self._vocabulary.end_id), ids.lengths + 1)
-
-    def _recall(self, words: list[str]) -> list[bytes]:
+        ids = self._encode_by_word(texts) if self._vocabulary.word_by_word else self._encode_whole(texts)
+        ended = np.insert(ids.values.astype(TOKEN, copy=False), ids.offsets[1:], self._vocabulary.end_id)
+        return Ragged.of_lengths(ended, ids.lengths + 1)
+
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return _unpack([array("I", encoding.ids).tobytes() for encoding in encodings])
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+        codes, spaced = split_words(texts)
+        parts, distinct = split_words(pc.replace_substring_regex(spaced, _TRAILING_MARKS, r"\1 \2"))
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        self._known.update(zip(unknown, self._tokenize(unknown), strict=True))
-        return [self._known[word] for word in words]
-
-    def _tokenize(self, strings: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in itertools.batched(strings, _STRINGS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+        words = distinct.to_numpy(False).tolist()
+        self._learn([word for word in words if word not in self._known])
+        return codes.expand(parts.expand(_unpack([self._known[word] for word in words])))
+
+    def _learn(self, words: list[str]) -> None:
+        """Words of a to z need no normalising or splitting, which cost more than the model does."""
+        model, others = self._tokenizer.model, []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                self._known[word] = array("I", [token.id for token in model.tokenize(word)]).tobytes()
+            else:
+                others.append(word)
+        for some in itertools.batched(others, _WORDS_PER_CALL):
+            self._learn_together(some)
+
+    def _learn_together(self, words: tuple[str, ...]) -> None:
+        """Tokenize words as one text, which halves the library's cost per word, and cut the ids where words start."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, token_starts = array("I", encoding.ids), [start for start, _ in encoding.offsets]
+        first = next_word = 0
+        for word in words:
+            next_word += len(word) + 1
+            last = bisect_left(token_starts, next_word, first)
+            self._known[word], first = ids[first:last].tobytes(), last
 
 
 def _unpack(rows: list[bytes]) -> Ragged:
-    ids = np.frombuffer(b"".join(rows), np.uint32).astype(TOKEN, copy=False)
-    return Ragged.of_lengths(ids, np.fromiter(map(len, rows), np.int64) // TOKEN.itemsize)
+    lengths = np.fromiter(map(len, rows), np.int64) // TOKEN.itemsize
+    return Ragged.of_lengths(np.frombuffer(b"".join(rows), np.uint32), lengths)

@@ -13,7 +13,7 @@ from meterhouse.llm.packing import binary_lengths, pack_sequences, write_buckets
 from meterhouse.llm.tokenizing import Encoder, Vocabulary, standard_vocabulary
 from tests.llm.support import prose, stored_rows, table
 
-FRAGMENTS = [*" \n\x0b\x1c\x85\xa0'sAİΣé\u0301.7中🚕", "'ll", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\x0b\x1c\x85\xa0'sAİΣé\u0301.,!7中🚕", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
