@@ -4,15 +4,15 @@ It filters by prefix, length and position (Xiao, Wang, Lin and Yu, 2008). With a
 first, a set that holds enough of a template must hold one of that template's first few tokens. Only those are joined.
 """
 
+import json
 import math
-from collections.abc import Sequence, Set
+from collections.abc import Iterable, Sequence, Set
 from fractions import Fraction
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.sources.tables import literal_table
+from meterhouse.schemas import Columns, ddl
 
 _PREFIXES = {
     "token": "int",
@@ -35,7 +35,7 @@ def containment_join(sets: DataFrame, templates: Sequence[Set[int]], threshold:
     rank = _frequency_ranks(sets, vocabulary_size=1 + max((max(tokens) for tokens in templates if tokens), default=0))
     prefixes = []
     for template, tokens in enumerate(templates):
-        ordered, needed = sorted(rank[list(tokens)].tolist()), math.ceil(len(tokens) * threshold)
+        ordered, needed = sorted(rank[token] for token in tokens), math.ceil(len(tokens) * threshold)
         for position, token in enumerate(ordered[: len(ordered) - needed + 1]):
             prefixes.append((token, template, len(ordered) - position, ordered, needed))
     least_needed = min((needed for *_, needed in prefixes), default=1)
@@ -47,7 +47,7 @@ def containment_join(sets: DataFrame, templates: Sequence[Set[int]], threshold:
     prefix = F.slice("tokens", 1, size - least_needed + 1)
     candidates = (
         ordered_sets.select("*", F.posexplode_outer(prefix).alias("position", "token"))
-        .join(F.broadcast(literal_table(sets.sparkSession, prefixes, _PREFIXES)), "token")
+        .join(constant_table(sets.sparkSession, prefixes, _PREFIXES), "token")
         .where(size >= F.col("needed"))
         .where(F.least(size - F.col("position"), "template_rest") >= F.col("needed"))
     )
@@ -59,9 +59,15 @@ def containment_join(sets: DataFrame, templates: Sequence[Set[int]], threshold:
     return verified.select(*sets.drop("tokens").columns, "template", containment.alias("containment"), "shared")
 
 
-def _frequency_ranks(sets: DataFrame, vocabulary_size: int) -> np.ndarray:
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
+    """Rows that the caller holds in memory, as one SQL literal that is broadcast."""
+    records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), f"array<struct<{ddl(columns)}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(parsed)))
+
+
+def _frequency_ranks(sets: DataFrame, vocabulary_size: int) -> list[int]:
     """Each token's rank by the number of all sets that hold it, from the rarest; ties go by token."""
-    counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().toArrow()
-    counts = np.zeros(vocabulary_size, np.int64)
-    counts[counted["token"].to_numpy()] = counted["count"].to_numpy()
-    return counts.argsort(kind="stable").argsort()
+    counts = dict(sets.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    rarest_first = sorted(range(vocabulary_size), key=lambda token: counts.get(token, 0))
+    return sorted(range(vocabulary_size), key=rarest_first.__getitem__)

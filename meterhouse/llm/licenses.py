@@ -7,13 +7,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.containment import containment_join
-from meterhouse.llm.documents import DOCUMENT_KEY, keyed
+from meterhouse.llm.containment import constant_table, containment_join
+from meterhouse.llm.documents import DOCUMENT_KEY, ascii_lower, keyed
 from meterhouse.llm.license_notices import PHRASES, TEMPLATES, Notice
-from meterhouse.llm.urls import ascii_lower
 from meterhouse.operators.joins import join_groups
 from meterhouse.sources.scratch import Steps, materialize
-from meterhouse.sources.tables import literal_table
 
 CONTAINMENT = Fraction(9, 10)
 
@@ -35,10 +33,9 @@ def find_notices(
     spark = documents.sparkSession
     vocabulary = sorted({word for template in templates for word in _words_of(template)})
     tokens = {word: token for token, word in enumerate(vocabulary)}
-    # Both tables come from the templates, which the caller holds in memory.
-    known = F.broadcast(literal_table(spark, tokens.items(), {"word": "string", "token": "int"}))
+    known = constant_table(spark, tokens.items(), {"word": "string", "token": "int"})
     labels = enumerate(template.label for template in templates)
-    labelled = F.broadcast(literal_table(spark, labels, {"template": "int", "label": "string"}))
+    labelled = constant_table(spark, labels, {"template": "int", "label": "string"})
 
     parts = F.posexplode(F.split(ascii_lower("text"), BLOCK_END)).alias("block", "text")
     blocks = keyed(documents).select(*DOCUMENT_KEY, parts)

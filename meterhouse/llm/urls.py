@@ -1,20 +1,15 @@
 """Parts and canonical forms of URLs, as column expressions that accept any text."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterhouse.llm.documents import ascii_lower
+
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = r"^(utm_\w+|fbclid|gclid)(=|$)"
 _DEFAULT_PORTS = {"http": 80, "https": 443}
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """The text with A to Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, in lower case; empty if there is no `://`."""
     return ascii_lower(_part(url, 1))
