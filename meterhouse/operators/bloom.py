@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import row_hash
 
-# The filter has at most this many cells of 64 bits, whatever the number of keys. That is what is broadcast. With
-# 10 million keys it lets 3 in 100 other rows pass, and with many more it only becomes less selective.
+# The filter has at most this many cells of 64 bits, whatever the number of keys, which bounds its broadcast at about
+# 100 megabytes. With 10 million keys it lets 3 in 100 other rows pass, and with more it only becomes less selective.
 _CELLS = 1 << 21
 
 
