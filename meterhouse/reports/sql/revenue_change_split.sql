@@ -19,7 +19,8 @@ compared AS (
         coalesce(this.trips, 0) AS trips,
         coalesce(this.revenue, 0) AS revenue,
         earlier.trips AS old_trips,
-        IF(grid.month - INTERVAL 1 MONTH IN (SELECT month FROM months), coalesce(earlier.revenue, 0), NULL) AS old_revenue
+        IF(grid.month - INTERVAL 1 MONTH IN (SELECT month FROM months), coalesce(earlier.revenue, 0), NULL)
+            AS old_revenue
     FROM grid
     LEFT JOIN months AS this ON this.borough IS NOT DISTINCT FROM grid.borough AND this.month = grid.month
     LEFT JOIN months AS earlier

@@ -50,8 +50,9 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. The files of the others are not even listed."""
+        if self._is_moved_out():
+            return Table(self.spark, self._beside("outgoing"), self.columns, self.partition_by).read(partitions)
         if partitions is None:
-            self._restore()
             paths = [self.path] if self.folder.exists() else []
         else:
             paths = [f"{self.path}/{subfolder}" for subfolder in self._stored(partitions)]
@@ -129,10 +130,13 @@ class Table:
             if old_file and self.folder.exists(old_file):
                 Table(self.spark, f"{self.path}/{subfolder}", in_files).clear()
 
+    def _is_moved_out(self) -> bool:
+        """Whether an overwrite has moved the earlier rows out and has not moved the new ones in."""
+        return not self.folder.exists() and self.folder.exists(self._beside("outgoing"))
+
     def _restore(self) -> None:
-        """Bring the earlier rows back if an overwrite has moved them out and has not moved the new ones in."""
-        if not self.folder.exists() and self.folder.exists(outgoing := self._beside("outgoing")):
-            self.folder.move(outgoing, self.folder.uri)
+        if self._is_moved_out():
+            self.folder.move(self._beside("outgoing"), self.folder.uri)
 
     def _beside(self, role: str) -> str:
         parent, _, name = self.folder.uri.rpartition("/")
