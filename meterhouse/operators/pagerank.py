@@ -20,13 +20,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
         nodes = steps.store("nodes", ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
         weighed = edges.withColumnRenamed("source", "node").join(nodes, "node")
-        shares = steps.store("shares", weighed.selectExpr("node", "target", "weight / out_weight AS share"))
+        shares = weighed.selectExpr("node", "target", "weight / out_weight AS share")
+        # A share of nothing for itself keeps a node that no edge leads to among the scores.
+        shares = steps.store("shares", shares.union(nodes.selectExpr("node", "node", "0D")))
 
         node_count = max(nodes.count(), 1)
         scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
         even_part, change = (1 - damping) / node_count, 1.0
         while change >= tolerance:
-            later = _iterate(scores, shares, nodes.select("node", F.lit(even_part).alias("score")), damping)
+            later = _iterate(scores, shares, even_part, damping)
             state = steps.store("scores", side_by_side(["node"], later, scores.toDF("node", "before"), nodes))
             sums = state.selectExpr("sum(score)", "sum(score * sign(out_weight))", "sum(abs(score - before))")
             total, passed_on, change = (figure or 0.0 for figure in sums.first())
@@ -37,8 +39,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return scores
 
 
-def _iterate(scores: DataFrame, shares: DataFrame, even_parts: DataFrame, damping: float) -> DataFrame:
+def _iterate(scores: DataFrame, shares: DataFrame, even_part: float, damping: float) -> DataFrame:
     for _ in range(_CHAINED_ITERATIONS):
-        sent = shares.join(scores, "node").selectExpr("target", f"score * share * {damping}D")
-        scores = even_parts.union(sent).groupBy("node").agg(F.sum("score").alias("score"))
+        received = shares.join(scores, "node").groupBy("target")
+        scores = received.agg(F.expr(f"sum(score * share) * {damping}D + {even_part}D")).toDF("node", "score")
     return scores
