@@ -18,6 +18,7 @@ from meterhouse.schemas import BATCH, TOTALS
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import MonthlyTable
+from meterhouse.warehouse.staging import staged_trips
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +56,22 @@ def replace_totals(lake: Lakehouse, trips: DataFrame, months: Collection[Month])
     run_together(lake.spark, partial(replace, lake.hourly_totals), partial(replace, lake.route_totals))
 
 
+def sum_up_changed_months(lake: Lakehouse) -> list[Month]:
+    """Replace the totals of the months that have reached the fact table since they were last summed up."""
+    changed = [month for month, stage in lake.progress.stages().items() if stage == Stage.MODELLED]
+    if changed:
+        trips = staged_trips(lake, changed)
+        with lake.progress.advancing(changed, Stage.SUMMARISED):
+            replace_totals(lake, trips, changed)
+    return changed
+
+
 def refresh_dashboards(lake: Lakehouse) -> list[Month]:
     """Sum up the months that have reached the fact table since the last refresh, and republish every dashboard.
 
     A month that is partway through a run keeps its earlier totals. Returns the months that were summed up.
     """
-    changed = [month for month, stage in lake.progress.stages().items() if stage == Stage.MODELLED]
-    with lake.progress.advancing(changed, Stage.SUMMARISED):
-        replace_totals(lake, lake.staging.read(changed), changed)
-
+    changed = sum_up_changed_months(lake)
     reports = dashboard_reports(lake.hourly_totals.read(), lake.route_totals.read(), lake.dim_zone.read())
     run_together(lake.spark, *(partial(lake.publish_mart, name, rows) for name, rows in reports.items()))
     log.info("Published %d dashboards after summing up %d changed months", len(reports), len(changed))

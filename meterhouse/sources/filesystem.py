@@ -48,11 +48,6 @@ class Folder:
         matches = self._system.globStatus(self._path_class(f"{self.uri.translate(_GLOB_ESCAPES)}/{pattern}"))
         return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches or ()]
 
-    def any_entry(self, relative: str) -> str | None:
-        """The relative path of one entry of a subfolder, without listing all of them."""
-        entries = self._system.listStatusIterator(self._resolve(relative))
-        return f"{relative}/{entries.next().getPath().getName()}" if entries.hasNext() else None
-
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist and may be a full address on the same file system."""
         destination = self._resolve(target)

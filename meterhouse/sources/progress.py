@@ -22,7 +22,18 @@ class Stage(IntEnum):
 
 
 class StageOrderError(RuntimeError):
-    """A stage was asked to run on months that have not finished the stage before it."""
+    """A stage was refused, before it changed anything, because the input of these `months` is unfinished or absent."""
+
+    def __init__(self, problem: str, months: Collection[Month]):
+        super().__init__(f"{problem}: {', '.join(map(str, sorted(months)))}")
+        self.problem = problem
+        self.months = months
+
+
+def require_months(months: Iterable[Month], present: Iterable[Month], problem: str) -> None:
+    """Refuse those of `months` that are not `present`. Read as empty, they would erase a step's earlier output."""
+    if absent := set(months) - set(present):
+        raise StageOrderError(problem, absent)
 
 
 class Progress:
@@ -60,12 +71,17 @@ class Progress:
         stages = self.stages()
         self.record([month for month in months if stages.get(month, Stage.RAW) > stage], stage)
 
+    def require(self, months: Collection[Month], stage: Stage) -> None:
+        """Refuse those of `months` that have not finished `stage`."""
+        stages = self.stages()
+        finished = [month for month in months if stages.get(month, Stage.RAW) >= stage]
+        require_months(months, finished, f"Not yet {stage.name.lower()}")
+
     @contextmanager
     def advancing(self, months: Collection[Month], stage: Stage) -> Iterator[None]:
         """Guard the work that brings `months` to `stage`, and record it if it ends without an error."""
-        before, stages = Stage(stage - 1), self.stages()
-        if unready := [str(month) for month in months if stages.get(month, Stage.RAW) < before]:
-            raise StageOrderError(f"Not yet {before.name.lower()}: {', '.join(unready)}")
+        before = Stage(stage - 1)
+        self.require(months, before)
         self.step_back(months, before)
         yield
         self.record(months, stage)

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from meterhouse.months import Month, in_months
 from meterhouse.schemas import BATCH, Columns, ddl
 from meterhouse.sources.filesystem import Folder
+from meterhouse.sources.swap import FolderSwap
 
 # Values of a table's partition columns, from the first on. A shorter tuple means all partitions under it.
 Partition = tuple[int | str, ...]
 
 _COMPLETE = "_complete"
+# An empty file that keeps the folder of a partition without rows, which is thereby told from one that is absent.
+_PRESENT = "_present"
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
@@ -43,25 +46,33 @@ class Table:
         """Make the table if it is absent."""
         self.folder.create()
 
+    def create_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Make those of these partitions that are absent, without rows."""
+        for subfolder in map(self._subfolder, partitions):
+            if not self.folder.exists(subfolder):
+                self.folder.write_text(f"{subfolder}/{_PRESENT}", "")
+
     def partitions(self) -> list[Partition]:
         """The stored partitions in order. Only folder names are read."""
-        pattern = self._subfolder(["*"] * len(self.partition_by))
-        return sorted(map(self._parse, self.folder.glob(pattern))) if self.partition_by else []
+        if self._swap.is_unfinished():
+            return sorted([*self._not_swapped(), *self._at(self._swap.outgoing).partitions()])
+        return self._listed()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. The files of the others are not even listed."""
+        """All rows, or those of some partitions. The files of the others are not even listed.
+
+        While a replacement is unfinished, these are the earlier rows, read from wherever it has moved them.
+        """
         if self._is_moved_out():
-            return Table(self.spark, self._beside("outgoing"), self.columns, self.partition_by).read(partitions)
-        if partitions is None:
-            paths = [self.path] if self.folder.exists() else []
-        else:
-            paths = [f"{self.path}/{subfolder}" for subfolder in self._stored(partitions)]
-        if not paths:
-            return literal_table(self.spark, [], self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.columns)
+            return self._at(self._beside("outgoing")).read(partitions)
+        if not self._swap.is_unfinished():
+            return self._scan(partitions)
+        wanted = self.partitions() if partitions is None else list(partitions)
+        in_place = [own for own in self._not_swapped() if any(own[: len(start)] == start for start in wanted)]
+        return self._scan(in_place).union(self._at(self._swap.outgoing).read(wanted))
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
     def prepare(self, rows: DataFrame, workspace: str) -> "Table":
@@ -70,7 +81,7 @@ class Table:
         The workspace is a folder for this one append on the table's file system. With the same workspace, the
         two steps can be stopped at any moment and tried again, and still append the rows exactly once.
         """
-        prepared = Table(self.spark, workspace, self.columns, self.partition_by)
+        prepared = self._at(workspace)
         if not prepared.folder.exists(_COMPLETE):
             prepared.overwrite_in_place(rows)
             prepared.folder.write_text(_COMPLETE, "")
@@ -78,6 +89,7 @@ class Table:
 
     def commit(self, prepared: "Table") -> None:
         """Move the files that are still in the workspace of `prepare` into this table."""
+        self.recover()
         for file in prepared.folder.glob("*/" * len(self.partition_by) + "*.parquet"):
             prepared.folder.move(file, f"{self.folder.uri}/{file}")
 
@@ -87,57 +99,82 @@ class Table:
         The rows are written to a spare folder, which then changes places with the table's. So the spare holds the
         previous version until the next overwrite.
         """
-        self._restore()
+        self.recover()
         if not self.folder.exists():
             self.append(rows)
             return
         spare, outgoing = self._beside("spare"), self._beside("outgoing")
         if self.folder.exists(outgoing):
             self.folder.move(outgoing, spare)
-        Table(self.spark, spare, self.columns, self.partition_by).overwrite_in_place(rows)
+        self._at(spare).overwrite_in_place(rows)
         self.folder.move(self.folder.uri, outgoing)
         try:
             self.folder.move(spare, self.folder.uri)
         finally:
-            self._restore()
+            self.recover()
         self.folder.move(outgoing, spare)
 
     def overwrite_in_place(self, rows: DataFrame) -> None:
         """Replace all content of a working table, whose old rows are not missed if the write fails."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
-    def clear(self) -> None:
-        """Replace all content with no rows."""
-        self.overwrite_in_place(literal_table(self.spark, [], self.columns))
-
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for.
 
-        Spark swaps them in only after every task has succeeded, so a failed write changes nothing.
+        A failed task changes nothing, but a stop during Spark's final renames can lose a partition. So this is for
+        callers that can write the same rows again; all others use `replace`.
         """
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make `rows` the whole content of `partitions`, also of those that it has no row for.
 
-        A dynamic overwrite passes over such a partition. That shows in an old file still being there, and
-        the partition is then overwritten with no rows.
+        If that fails or is stopped at any point, the table keeps all its earlier rows and shows no new one. The rows
+        may be computed from the table itself. The files that they displace are kept under `_replaced` beside it.
         """
-        old_files = {subfolder: self.folder.any_entry(subfolder) for subfolder in self._stored(partitions)}
-        self.overwrite_partitions(rows)
-        in_files = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        for subfolder, old_file in old_files.items():
-            if old_file and self.folder.exists(old_file):
-                Table(self.spark, f"{self.path}/{subfolder}", in_files).clear()
+        self.recover()
+        incoming = self._at(self._swap.incoming)
+        incoming.overwrite_in_place(rows)
+        incoming.create_partitions(partitions)
+        self.create()
+        self._swap.commit([self._subfolder(partition) for partition in incoming.partitions()])
+
+    def recover(self) -> None:
+        """Put back the earlier rows that a stopped replacement has moved away."""
+        if self._is_moved_out():
+            self.folder.move(self._beside("outgoing"), self.folder.uri)
+        self._swap.roll_back()
+
+    @property
+    def _swap(self) -> FolderSwap:
+        return FolderSwap(self.folder, self._beside("swap"), self._beside("replaced"))
+
+    def _at(self, path: str) -> "Table":
+        return Table(self.spark, path, self.columns, self.partition_by)
+
+    def _listed(self) -> list[Partition]:
+        pattern = self._subfolder(["*"] * len(self.partition_by))
+        return sorted(map(self._parse, self.folder.glob(pattern))) if self.partition_by else []
+
+    def _not_swapped(self) -> list[Partition]:
+        entered = self._swap.entered()
+        return [partition for partition in self._listed() if self._subfolder(partition) not in entered]
+
+    def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
+        if partitions is None:
+            return [self.path] if self.folder.exists() else []
+        return [f"{self.path}/{subfolder}" for subfolder in self._stored(partitions)]
+
+    def _scan(self, partitions: Iterable[Partition] | None) -> DataFrame:
+        if not (paths := self._paths(partitions)):
+            return literal_table(self.spark, [], self.columns)
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.columns)
 
     def _is_moved_out(self) -> bool:
         """Whether an overwrite has moved the earlier rows out and has not moved the new ones in."""
         return not self.folder.exists() and self.folder.exists(self._beside("outgoing"))
 
-    def _restore(self) -> None:
-        if self._is_moved_out():
-            self.folder.move(self._beside("outgoing"), self.folder.uri)
-
     def _beside(self, role: str) -> str:
         parent, _, name = self.folder.uri.rpartition("/")
         return f"{parent}/_{role}/{name}"
@@ -167,7 +204,7 @@ class MonthlyTable(Table):
         return [Month(*partition) for partition in self.partitions()]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all content, swapping it in month by month. A failed write changes nothing."""
+        """Replace all content. If that fails or is stopped at any point, the table keeps its earlier rows."""
         super().replace(rows, self.months())
 
     def replace(self, rows: DataFrame, partitions: Collection[Month]) -> None:

@@ -45,6 +45,7 @@ class TripCleaningStream(StreamingJob):
         self.lake.progress.step_back(months, Stage.RAW)
         self.lake.bronze.append(portion, self.workspace(portion_id, "raw"))
         self.lake.cleaned.commit(cleaned)
+        self.lake.silver.create_partitions(months)
         self.portion_counts.commit(counted)
         if not was_interrupted:
             self.lake.progress.record(months - uncleaned, Stage.CLEANED)

@@ -25,6 +25,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver, load every month, load the latest once more, and measure each batch of the staging table."""
     lake, raw = scratch_lakehouse(spark), read_input(spark, data_dir, "raw_trips")
     months, _ = run_together(spark, lambda: months_of(raw), lambda: lake.silver.overwrite(valid_trips(raw)))
+    lake.silver.create_partitions(months)
     lake.progress.record(months, Stage.CLEANED)
     staging.load_months(lake, months)
     if months:

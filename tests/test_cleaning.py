@@ -102,8 +102,8 @@ def test_quarantining_alone_writes_no_silver_and_empties_a_month_that_became_sou
 
 def test_cleaning_fails_when_the_stored_layers_do_not_add_up(spark, lake, monkeypatch):
     lake.bronze.store(frame(spark, [trip(), trip(fare_amount=-1.0)]))
-    write = lake.cleaned.overwrite_partitions
-    monkeypatch.setattr(lake.cleaned, "overwrite_partitions", lambda rows: write(rows.where("layer = 'silver'")))
+    write = lake.cleaned.replace
+    monkeypatch.setattr(lake.cleaned, "replace", lambda rows, months: write(rows.where("layer = 'silver'"), months))
     with pytest.raises(RowsLostError):
         clean_month(lake, 2026, 6)
 

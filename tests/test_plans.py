@@ -131,8 +131,8 @@ def test_a_restart_finishes_a_stopped_month_and_leaves_finished_ones(spark, fill
     finished = files_of(filled, MAY)
 
     stopped_table = getattr(filled, table)
-    write = stopped_table.overwrite_partitions
-    monkeypatch.setattr(stopped_table, "overwrite_partitions", lambda rows: stop(write(rows.limit(1))))
+    write = stopped_table.replace
+    monkeypatch.setattr(stopped_table, "replace", lambda rows, months: stop(write(rows.limit(1), months)))
     with pytest.raises(InterruptedError):
         resume(filled)
 
@@ -144,7 +144,7 @@ def test_a_restart_finishes_a_stopped_month_and_leaves_finished_ones(spark, fill
 
 def test_no_stage_runs_on_a_month_whose_rerun_was_stopped(filled, monkeypatch):
     resume(filled)
-    monkeypatch.setattr(filled.cleaned, "overwrite_partitions", stop)
+    monkeypatch.setattr(filled.cleaned, "replace", stop)
     with pytest.raises(InterruptedError):
         run_stage(filled, [JUNE], Stage.CLEANED)
     with pytest.raises(StageOrderError, match="2026-06"):
@@ -153,6 +153,17 @@ def test_no_stage_runs_on_a_month_whose_rerun_was_stopped(filled, monkeypatch):
         rebuild(filled)
 
 
+@pytest.mark.parametrize(("lost", "stage"), [("silver", Stage.LOADED), ("staging", Stage.MODELLED)])
+def test_a_stage_whose_input_folder_is_lost_fails_and_changes_nothing(filled, tmp_path, lost, stage):
+    resume(filled)
+    getattr(filled, lost).folder.move("batch_year=2026/batch_month=6", str(tmp_path / "mislaid"))
+    before = data_files(filled.root)
+    with pytest.raises(StageOrderError, match="Lost from .*: 2026-06$"):
+        run_stage(filled, [MAY, JUNE], stage)
+    assert data_files(filled.root) == before
+    assert set(filled.progress.stages().values()) == {Stage.MODELLED}
+
+
 def test_testing_one_month_finds_a_repeat_without_a_pickup_in_a_distant_month(spark, lake):
     january = datetime(2026, 1, 5)
     lake.bronze.store(frame(spark, [trip(None), trip(None, batch_month=1), trip(january), trip(january)]))

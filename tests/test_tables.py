@@ -92,6 +92,40 @@ def test_a_table_is_whole_at_whichever_rename_its_overwrite_fails(spark, tmp_pat
     assert table.read().count() == 7
 
 
+@pytest.mark.parametrize("store_comes_back", [True, False])
+@pytest.mark.parametrize("failing_rename", range(7))
+def test_all_months_are_as_before_at_whichever_rename_their_replacement_fails(
+    spark, table, monkeypatch, failing_rename, store_comes_back
+):
+    april, before, move, tried = Month(2026, 4), data_files(table.path), Folder.move, itertools.count()
+    new_rows = literal_table(spark, [("new", *april), ("new", *JUNE)], COLUMNS)
+
+    def move_or_fail(*arguments):
+        rename = next(tried)
+        if rename == failing_rename or (rename > failing_rename and not store_comes_back):
+            raise OSError("the store is gone")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(Folder, "move", move_or_fail)
+        table.replace(new_rows, [april, MAY, JUNE])
+
+    reopened = MonthlyTable(spark, table.path, COLUMNS)
+    assert reopened.months() == [MAY, JUNE]
+    assert_rows(reopened.read(), [("may", *MAY), ("june", *JUNE), ("june", *JUNE)])
+    assert_rows(reopened.read([april, MAY]), [("may", *MAY)])
+    assert not store_comes_back or data_files(table.path) == before
+
+    reopened.replace(new_rows, [JUNE])
+    assert_rows(reopened.read(), [("may", *MAY), ("new", *JUNE)])
+
+
+def test_a_month_without_rows_is_told_from_an_absent_one(spark, table):
+    table.replace(literal_table(spark, [], COLUMNS), [JUNE, Month(2026, 8)])
+    assert table.months() == [MAY, JUNE, Month(2026, 8)]
+    assert table.read([JUNE, Month(2026, 8)]).isEmpty()
+
+
 def test_a_prepared_append_that_stops_halfway_through_its_commit_adds_each_row_once(spark, table, tmp_path):
     rows = spark.range(40, numPartitions=4).selectExpr("string(id) AS note", "2026 AS batch_year", "6 AS batch_month")
     prepared = table.prepare(rows, str(tmp_path / "workspace"))
