@@ -24,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a month, a delivered file, a data test or an audit failed."""
+    """Run one command. The status is 1 if a month, a delivered file, an issue, a data test or an audit failed."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)

@@ -20,6 +20,7 @@ from meterhouse.sources.landing import decode_trips, list_landing_folder, read_f
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.settings import read_settings
 from meterhouse.sources.zone_csv import parse_zones, read_zone_lines
+from meterhouse.warehouse.lineage import origins_of
 from meterhouse.warehouse.zone_editions import zone_list_changes
 
 commands = Commands()
@@ -93,6 +94,12 @@ def inspect_rules(lake: Lakehouse, args: Namespace) -> None:
     show(args, impact=rule_change_impact(raw, current, proposed).orderBy(*BATCH, F.desc("trips")))
 
 
+@commands.taking("trip_ids")
+def trace(lake: Lakehouse, args: Namespace) -> None:
+    """Show the files and rows that these trips came from, in the months that `load-traced` has loaded."""
+    show(args, origins=origins_of(lake, args.trip_ids))
+
+
 @commands.taking()
 def status(lake: Lakehouse, args: Namespace) -> None:
     """List the last stage that each month has finished."""

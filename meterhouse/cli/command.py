@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from meterhouse.months import Month
 from meterhouse.plans.marts import REPORTS
 from meterhouse.plans.predictors import PREDICTORS
+from meterhouse.sources.compaction import TARGET_FILE_BYTES
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.streaming import STREAMS
 from meterhouse.streaming.job import FILES_PER_PORTION
@@ -26,6 +27,7 @@ ARGUMENTS = {
     "model": {"choices": sorted(PREDICTORS)},
     "database": {"help": "a database of Spark's catalog, which is made if it is absent"},
     "statement": {"help": "a Spark SQL query"},
+    "trip_ids": {"nargs": "+", "metavar": "TRIP_ID", "help": "ids from the fact table"},
     "--landing": {"required": True, "help": "the folder that files are delivered to"},
     "--zones": {"required": True, "help": "the zone list's CSV file"},
     "--issues": {"required": True, "help": "Parquet with raw trips, their batch and an issue_no"},
@@ -35,6 +37,8 @@ ARGUMENTS = {
     "--inbox": {"required": True, "help": "the folder that Parquet files arrive in"},
     "--every": {"help": "keep running and look this often, like '1 minute'; otherwise catch up and stop"},
     "--max-files": {"type": int, "default": FILES_PER_PORTION, "help": "the most files in one portion"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of file to aim for"},
+    "--force": {"action": "store_true", "help": "take each month's newest issue even if it lacks days"},
     "--test-all-months": {"action": "store_true", "help": "test the whole history and not just this month"},
 }
 

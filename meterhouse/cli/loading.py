@@ -4,13 +4,17 @@ from argparse import Namespace
 
 from meterhouse.cli.command import Commands, show
 from meterhouse.ingestion.ingest import ingest_month
-from meterhouse.plans import monthly_run, reissues, stages
+from meterhouse.months import month_range
+from meterhouse.plans import monthly_run, reissues, stages, upkeep
 from meterhouse.plans.backfill import backfill as backfill_range
+from meterhouse.plans.renewal import renew_warehouse
+from meterhouse.plans.traced_load import load_with_lineage
 from meterhouse.session import widen_shuffles
 from meterhouse.sources.attempt_log import FAILED, read_unnumbered_log
 from meterhouse.sources.lakehouse import Lakehouse
+from meterhouse.sources.landing import list_landing_folder
 from meterhouse.sources.progress import Stage
-from meterhouse.sources.zone_csv import read_zone_lines
+from meterhouse.sources.zone_csv import parse_zones, read_zone_lines
 from meterhouse.streaming import STREAMS
 from meterhouse.warehouse.staging import seed_zones
 
@@ -68,11 +72,47 @@ def backfill(lake: Lakehouse, args: Namespace) -> None:
     show(args, counts=backfill_range(lake, args.first, args.last))
 
 
-@commands.taking("--issues")
-def republish(lake: Lakehouse, args: Namespace) -> None:
-    """Replace, in every layer, the months whose newest issue differs from Bronze."""
-    replaced = reissues.republish(lake, reissues.read_issues(lake.spark, args.issues))
+@commands.taking("first", "last", "--landing")
+def load_traced(lake: Lakehouse, args: Namespace) -> bool:
+    """Take each sound file of a range of months to the fact table, recording the file and row of every trip."""
+    deliveries = list_landing_folder(lake.spark, args.landing, month_range(args.first, args.last))
+    turned_away = load_with_lineage(lake, deliveries)
+    show(args, turned_away=turned_away)
+    return turned_away.isEmpty()
+
+
+@commands.taking("--issues", "--force")
+def republish(lake: Lakehouse, args: Namespace) -> bool:
+    """Replace months with their newest complete issue in every layer, refusing cut-off or mislabelled issues."""
+    reissued = reissues.read_issues(lake.spark, args.issues)
+    if args.force:
+        replaced, all_accepted = reissues.republish(lake, reissued), True
+    else:
+        replaced, refused = reissues.offer_issues(lake, reissued)
+        show(args, refused=refused)
+        all_accepted = refused.isEmpty()
     print("Replaced:", ", ".join(map(str, replaced)) or "nothing")
+    return all_accepted
+
+
+@commands.taking("--zones")
+def renew(lake: Lakehouse, args: Namespace) -> None:
+    """Renew staging, the calendar, the fact table, the daily mart and the zones in turn, each whole or not at all."""
+    renew_warehouse(lake, parse_zones(read_zone_lines(lake.spark, args.zones)))
+
+
+@commands.taking()
+def reprocess(lake: Lakehouse, args: Namespace) -> bool:
+    """Clean and load again every month that the log calls ingested. A month whose input is lost fails alone."""
+    outcomes = upkeep.reprocess_ingested_months(lake)
+    show(args, outcomes=outcomes)
+    return outcomes.where(f"'{FAILED}' IN (clean_status, load_status)").isEmpty()
+
+
+@commands.taking("--file-bytes")
+def compact(lake: Lakehouse, args: Namespace) -> None:
+    """Merge the small files of every Silver month that has too many."""
+    show(args, months=upkeep.compact_silver(lake, args.file_bytes))
 
 
 @commands.taking("--json")

@@ -1,16 +1,20 @@
 """Noticing trips that are missing. No rule can, since every row of a file that was cut short is sound."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import all_present
 from meterhouse.functions.times import hour_start
 from meterhouse.months import batch_start
-from meterhouse.schemas import BATCH, PICKUP
+from meterhouse.schemas import BATCH, PICKUP, REFUSED_ISSUES
 from meterhouse.sources.scratch import materialize
 
 # A day counts as missing if it has less than this share of the pickups of its month's average day.
-THIN_DAY_SHARE = 0.2
+THIN_DAY_SHARE = Fraction(1, 5)
+# An issue is refused for a day with less than this share of its rows per calendar day, wherever those rows fall.
+REFUSED_DAY_SHARE = Fraction(1, 10)
 # By chance alone, a vendor stays silent where this many trips are expected once in three million times.
 OUTAGE_EXPECTED_TRIPS = 15
 
@@ -21,25 +25,35 @@ def month_coverage(issues: DataFrame) -> DataFrame:
     The `verdict` is `wrong_month` if fewer than half of the rows were picked up in the month, else `has_gaps`
     or `complete`.
     """
+    verdict = (
+        F.when(F.col("rows_in_month") * 2 < F.col("row_count"), "wrong_month")
+        .when(F.col("missing_days") != "", "has_gaps")
+        .otherwise("complete")
+    )
+    return _missing_days(issues, THIN_DAY_SHARE, "rows_in_month").withColumn("verdict", verdict)
+
+
+def incomplete_issues(issues: DataFrame) -> DataFrame:
+    """The issues that must not replace their month, being cut off or mislabelled, with their `missing_days`."""
+    return _missing_days(issues, REFUSED_DAY_SHARE, "row_count").where("missing_days != ''").select(*REFUSED_ISSUES)
+
+
+def _missing_days(issues: DataFrame, share: Fraction, basis: str) -> DataFrame:
+    """Per issue, its `row_count` and `rows_in_month`, and the days under `share` of the daily mean of one of these."""
     issue = [*BATCH, "issue_no"]
     day = F.datediff(F.to_date(PICKUP), batch_start()) + 1
     days_in_month = F.dayofmonth(F.last_day(batch_start()))
-    in_month = F.sum(F.when(F.isnotnull("day"), F.col("count")).otherwise(0))
-    is_covered = F.col("count") * days_in_month >= F.col("rows_in_month") * THIN_DAY_SHARE
-    coverage = (
+    in_month = F.when(F.isnotnull("day"), F.col("count")).otherwise(0)
+    whole = Window.partitionBy(*issue)
+    is_covered = F.col("count") * days_in_month * share.denominator >= F.col(basis) * share.numerator
+    missing = F.array_except(F.sequence(F.lit(1), days_in_month), F.collect_list(F.when(is_covered, F.col("day"))))
+    return (
         issues.groupBy(*issue, F.when(day.between(1, days_in_month), day).alias("day"))
         .count()
-        .withColumn("rows_in_month", in_month.over(Window.partitionBy(*issue)))
-        .groupBy(*issue, "rows_in_month")
-        .agg(F.sum("count").alias("row_count"), F.collect_list(F.when(is_covered, F.col("day"))).alias("covered"))
-        .withColumn("missing_days", F.array_join(F.array_except(F.sequence(F.lit(1), days_in_month), "covered"), ","))
-    )
-    verdict = (
-        F.when(F.col("rows_in_month") * 2 < F.col("row_count"), "wrong_month")
-        .when(F.col("missing_days") != "", "has_gaps")
-        .otherwise("complete")
+        .withColumns({"row_count": F.sum("count").over(whole), "rows_in_month": F.sum(in_month).over(whole)})
+        .groupBy(*issue, "row_count", "rows_in_month")
+        .agg(F.array_join(missing, ",").alias("missing_days"))
     )
-    return coverage.select(*issue, "row_count", "rows_in_month", "missing_days", verdict.alias("verdict"))
 
 
 def vendor_feed_gaps(trips: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from meterhouse.plans import reissues
 from meterhouse.plans.backfill import backfill
 from meterhouse.plans.dashboards import replace_totals
 from meterhouse.plans.monthly_run import run_months
-from meterhouse.plans.stages import resume
+from meterhouse.plans.stages import rerun, resume
+from meterhouse.plans.traced_load import load_with_lineage
 from meterhouse.reports.demand import daily_trip_metrics
 from meterhouse.schemas import BATCH, RUN
 from meterhouse.sources.inputs import read_input
@@ -81,6 +82,23 @@ def replace_reissued_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.fillna(0, ["rows_before", "rows_after"])
 
 
+def republish_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, offer every issue twice, rerun all of Bronze, and show what is then in force in each layer."""
+    lake = scratch_lakehouse(spark, read_input(spark, data_dir, "raw_trips"))
+    resume(lake)
+    for _ in range(2):
+        reissues.offer_issues(lake, read_input(spark, data_dir, "reissued_trips"))
+    rerun(lake, lake.bronze.months())
+    return reissues.issues_in_force(lake)
+
+
+def trace_trip_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every sound delivered file to the fact table, and give the stored origin and destination of each row."""
+    lake = scratch_lakehouse(spark)
+    load_with_lineage(lake, read_input(spark, data_dir, "landing_files"))
+    return lake.lineage.read().drop("bronze_file")
+
+
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table, refresh only its republished months, and sum it up by batch and pickup day."""
     raw, reissued = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "reissued_trips")

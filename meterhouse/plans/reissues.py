@@ -2,17 +2,20 @@
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.cleaning.trips import STANDARD_RULES, CleaningRules, valid_trips
 from meterhouse.functions.columns import varying_columns
+from meterhouse.monitoring.completeness import incomplete_issues
+from meterhouse.monitoring.layers import layer_row_counts
 from meterhouse.months import Month, count_by_month, in_months, months_of
 from meterhouse.operators.joins import side_by_side
 from meterhouse.operators.row_diff import changed_rows, content_digest
 from meterhouse.plans.stages import resume
-from meterhouse.schemas import BATCH, REISSUED_TRIPS, RIDE_KEY, TRIP, ddl
+from meterhouse.schemas import BATCH, REFUSED_ISSUES, REISSUED_TRIPS, RIDE_KEY, TRIP, ddl
 from meterhouse.sources.lakehouse import Lakehouse
 from meterhouse.sources.progress import Stage
 from meterhouse.sources.tables import MonthlyTable, literal_table
@@ -20,6 +23,13 @@ from meterhouse.sources.tables import MonthlyTable, literal_table
 Issues = dict[Month, int]
 
 
+class OfferOutcome(NamedTuple):
+    """The months that offered issues have `replaced`, and the issues that were `refused`, with their missing days."""
+
+    replaced: list[Month]
+    refused: DataFrame
+
+
 def read_issues(spark: SparkSession, path: str) -> DataFrame:
     """Republished trips with their batch and `issue_no`. Columns that the warehouse doesn't know are left out."""
     return spark.read.schema(ddl(REISSUED_TRIPS)).parquet(path)
@@ -108,9 +118,56 @@ def stage_newest_issues(staging: MonthlyTable, reissued: DataFrame, rules: Clean
     return issues
 
 
+def offer_issues(lake: Lakehouse, reissued: DataFrame) -> OfferOutcome:
+    """Judge every issue, and take each month's highest complete one from Bronze to the fact table.
+
+    An issue that lacks days of its month replaces nothing and is recorded once in `refused_issues`. The result does
+    not depend on the order in which issues are offered, and offering one again changes nothing.
+    """
+    issue = [*BATCH, "issue_no"]
+    refused = literal_table(lake.spark, incomplete_issues(reissued).collect(), REFUSED_ISSUES)
+    unrecorded = refused.join(lake.refused_issues.read(), issue, "left_anti")
+    if not unrecorded.isEmpty():
+        lake.refused_issues.append(unrecorded.coalesce(1))
+
+    accepted = newest_issues(reissued.select(*issue).distinct().join(refused, issue, "left_anti"))
+    replaced = store_issues(lake, reissued, accepted)
+    resume(lake, sorted(accepted))
+    return OfferOutcome(replaced, refused)
+
+
+def store_issues(lake: Lakehouse, reissued: DataFrame, issues: Issues) -> list[Month]:
+    """Put these issues in force in Bronze, mark the later layers as out of date, and return the months replaced.
+
+    An issue is passed over if it is older than the one in force, or is that one and has been stored whole.
+    """
+    entries = lake.applied_issues.read()
+    in_force, whole = newest_issues(entries), newest_issues(entries.where("portion_id IS NULL"))
+    due = {month: number for month, number in issues.items() - whole.items() if number >= in_force.get(month, number)}
+    if due:
+        lake.progress.step_back(due, Stage.RAW)
+        lake.bronze.store(rows_of_issues(reissued, due))
+        record_issues(lake, due)
+    return sorted(due)
+
+
+def issues_in_force(lake: Lakehouse) -> DataFrame:
+    """Per month, its issue in force, how many were refused, and its rows in every layer and revenue as stored."""
+    figures = side_by_side(
+        BATCH,
+        issue_table(lake.spark, newest_issues(lake.applied_issues.read())),
+        count_by_month(lake.refused_issues.read(), "refused_issues"),
+        count_by_month(lake.bronze.read(), "bronze_rows"),
+        layer_row_counts(lake),
+    )
+    counts = ["refused_issues", "bronze_rows", "quarantine_rows", "silver_rows", "staging_rows", "fact_rows"]
+    return figures.fillna(0, counts).select(*BATCH, "issue_no", *counts, "revenue")
+
+
 def republish(lake: Lakehouse, reissued: DataFrame) -> list[Month]:
     """Take the months that are new or really changed through every layer, and return them.
 
+    Unlike `offer_issues`, this takes the newest issue on trust, as a month with a day without service needs.
     An issue is passed over if a newer one has been applied to its month, by this job or by the stream.
     """
     applied = newest_issues(lake.applied_issues.read())

@@ -55,11 +55,16 @@ RAW_TRIPS = TRIP | BATCH
 REISSUED_TRIPS = RAW_TRIPS | {"issue_no": "int"}
 # The issues that have replaced a month. A stream notes the portion that began one; a whole issue has no portion.
 APPLIED_ISSUES = BATCH | {"issue_no": "int", "portion_id": "bigint"}
+REFUSED_ISSUES = BATCH | {"issue_no": "int", "row_count": "bigint", "missing_days": "string"}
 SILVER = TRIP | TIME_FIELDS | {"is_suspicious": "boolean"} | BATCH
 QUARANTINE = TRIP | TIME_FIELDS | {"rejection_reason": "string", "pipeline_timestamp": "timestamp"} | BATCH
 CLEANED = SILVER | QUARANTINE | {"layer": "string"}
 STAGING = SILVER
 
+# Where a trip lies in Bronze, with rows counted from 1. Only a delivered file has an id.
+ORIGIN = {"file_id": "bigint", "bronze_file": "string", "row_position": "bigint"}
+LINEAGE = ORIGIN | BATCH | {"destination": "string", "trip_id": "string", "rejection_reason": "string"}
+
 LANDING_FILES = {"file_id": "bigint", "file_name": "string"} | BATCH | {"file_bytes": "binary"}
 INGESTION_LOG = (
     {"attempt_seq": "bigint"}
@@ -154,6 +159,7 @@ MONTH_OUTCOMES = BATCH | {
     "orphan_pickups": "bigint",
     "error_text": "string",
 }
+FILE_VERDICTS = {"file_id": "bigint", "file_name": "string"} | BATCH | {"verdict": "string", "reason": "string"}
 TEST_RESULTS = {
     "model_name": "string",
     "column_name": "string",

@@ -3,8 +3,8 @@
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
-from functools import cached_property, reduce
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.months import Month, in_months, months_of
-from meterhouse.schemas import BATCH, BRONZE_TRIP, RAW_TRIPS, SOURCE_NAMES, TRIP
+from meterhouse.schemas import BATCH, BRONZE_TRIP, ORIGIN, RAW_TRIPS, SOURCE_NAMES, TRIP
 from meterhouse.sources.landing import FILE_LABEL, content_column, decode_trips
 from meterhouse.sources.layouts import DECLARED_LAYOUT, IRREGULAR, layout_columns, layout_of
 from meterhouse.sources.parquet_files import copy_to, open_delivery
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import Partition, Table, literal_table
 
 _MONTH_FOLDER = "batch_year={}/batch_month={}"
@@ -47,17 +48,16 @@ class Bronze:
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """The raw trips of all months or of some, under lower-case names. Only their files are touched."""
-        wanted, months_by_layout = None if months is None else set(months), defaultdict(list)
-        for year, month, layout in self._files.partitions():
-            if wanted is None or (year, month) in wanted:
-                months_by_layout[layout].append(Month(year, month))
-        scans = [self._scan(layout, own) for layout, own in months_by_layout.items()]
-        if self._inherited is not None:
-            replaced = set().union(*months_by_layout.values())
-            is_current = ~in_months(replaced) if wanted is None else in_months(wanted - replaced)
-            scans.append(self._inherited.where(is_current).selectExpr(*RAW_TRIPS))
+        scans = self._scans(months, self._scan)
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], RAW_TRIPS)
 
+    def read_with_origin(self, months: Iterable[Month] | None = None) -> DataFrame:
+        """The same trips with the file and row in which each lies. These are null for inherited trips."""
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        no_trips = literal_table(self.spark, [], RAW_TRIPS | ORIGIN)
+        trips = reduce(stack, self._scans(months, self._scan_with_origin), no_trips)
+        return trips.withColumn("file_id", F.substring_index("bronze_file", "_", 1).try_cast("bigint"))
+
     def store(self, raw: DataFrame) -> list[Month]:
         """Replace months with rows that come from a table and not from files; return these months."""
         delivery_id = uuid.uuid4().hex
@@ -96,14 +96,37 @@ class Bronze:
             "xxhash64(path) AS file_id", *BATCH, "path AS file_name", "path AS file_path", "length AS size_bytes"
         )
 
-    def _scan(self, layout: str, months: list[Month]) -> DataFrame:
-        partitions = [(*month, layout) for month in months]
+    def _scans(
+        self, months: Iterable[Month] | None, scan: Callable[[str, list[Partition]], DataFrame]
+    ) -> list[DataFrame]:
+        """One scan for each layout that these months have, and one of the inherited table."""
+        wanted, by_layout, replaced = None if months is None else set(months), defaultdict(list), set()
+        for year, month, layout in self._files.partitions():
+            if wanted is None or (year, month) in wanted:
+                by_layout[layout].append((year, month, layout))
+                replaced.add(Month(year, month))
+        scans = [scan(layout, partitions) for layout, partitions in by_layout.items()]
+        if self._inherited is not None:
+            is_current = ~in_months(replaced) if wanted is None else in_months(wanted - replaced)
+            scans.append(self._inherited.where(is_current).selectExpr(*RAW_TRIPS))
+        return scans
+
+    def _scan(self, layout: str, partitions: list[Partition]) -> DataFrame:
         if layout == IRREGULAR:
             return decode_trips(self._deliveries(partitions), strict=True).selectExpr(*RAW_TRIPS)
         stored = self._table(self.path, layout).read(partitions)
         casts = [f"try_cast({SOURCE_NAMES[name]} AS {kind}) AS {name}" for name, kind in TRIP.items()]
         return stored.selectExpr(*casts, *BATCH)
 
+    def _scan_with_origin(self, layout: str, partitions: list[Partition]) -> DataFrame:
+        if layout != IRREGULAR:
+            origin = ("_metadata.file_name AS bronze_file", "_metadata.row_index + 1 AS row_position")
+            return self._scan(layout, partitions).selectExpr("*", *origin)
+        files = self._deliveries(partitions)
+        names = files.select("file_id", F.substring_index("file_path", "/", -1).alias("bronze_file"))
+        named = decode_trips(files, strict=True).join(materialize(names), "file_id")
+        return named.select(*RAW_TRIPS, "bronze_file", "row_position")
+
     def _table(self, path: str, layout: str) -> Table:
         columns = {**layout_columns(layout), **BATCH, "layout": "string"}
         return Table(self.spark, path, columns, (*BATCH, "layout"))

@@ -28,6 +28,7 @@ class Lakehouse:
         self.progress = Progress(spark, f"{root}/progress")
         self.bronze = Bronze(spark, f"{root}/bronze", raw)
         self.applied_issues = Table(spark, f"{root}/applied_issues", schemas.APPLIED_ISSUES)
+        self.refused_issues = Table(spark, f"{root}/refused_issues", schemas.REFUSED_ISSUES)
 
         # Silver and quarantine are the two halves of one dataset, so that one pass over Bronze writes both.
         self.cleaned = Table(spark, f"{root}/cleaned", schemas.CLEANED, ("layer", *schemas.BATCH))
@@ -37,6 +38,7 @@ class Lakehouse:
         self.staging = MonthlyTable(spark, f"{root}/warehouse/stg_taxi_trips", schemas.STAGING)
         self.zone_seed = Table(spark, f"{root}/warehouse/zone_seed", schemas.ZONES)
         self.fact_trips = MonthlyTable(spark, f"{root}/warehouse/fact_trips", schemas.FACT_TRIPS)
+        self.lineage = MonthlyTable(spark, f"{root}/warehouse/trip_lineage", schemas.LINEAGE)
         self.pickup_dates = MonthlyTable(spark, f"{root}/warehouse/pickup_dates", schemas.PICKUP_DATES)
         self.dim_date = Table(spark, f"{root}/warehouse/dim_date", schemas.DIM_DATE)
         self.dim_zone = Table(spark, f"{root}/warehouse/dim_zone", schemas.ZONES)
@@ -48,6 +50,7 @@ class Lakehouse:
         self.backfills = Table(spark, f"{root}/monitoring/backfills", schemas.RUN | schemas.CLEANING_METRICS)
         self.monthly_runs = Table(spark, f"{root}/monitoring/monthly_runs", schemas.RUN | schemas.MONTH_OUTCOMES)
         self.test_results = Table(spark, f"{root}/monitoring/test_results", schemas.RUN | schemas.TEST_RESULTS)
+        self.turned_away_files = Table(spark, f"{root}/monitoring/turned_away", schemas.RUN | schemas.FILE_VERDICTS)
 
     @cached_property
     def settings(self) -> Settings:
@@ -60,11 +63,14 @@ class Lakehouse:
         """Every month that is in Bronze or has been taken further."""
         return sorted({*self.bronze.months(), *self.progress.stages()})
 
-    def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a report for dashboards in place of its earlier content, and return the stored rows."""
+    def mart(self, name: str, columns: schemas.Columns) -> Table:
         if not name.isidentifier():
             raise ValueError(f"A mart's name is made of letters, digits and underscores, unlike {name!r}")
-        mart = Table(self.spark, f"{self.root}/marts/{name}", dict(rows.dtypes))
+        return Table(self.spark, f"{self.root}/marts/{name}", columns)
+
+    def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a report for dashboards in place of its earlier content, and return the stored rows."""
+        mart = self.mart(name, dict(rows.dtypes))
         mart.overwrite(rows)
         return mart.read()
 

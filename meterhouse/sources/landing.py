@@ -149,12 +149,12 @@ def _footer(content: str) -> Column:
 
 
 def decode_trips(deliveries: DataFrame, columns: Columns = TRIP, strict: bool = False) -> DataFrame:
-    """The trips inside the files, with fixed names and types, their `LOST_BITS` and their file's label.
+    """The trips inside the files, with fixed names and types, their `LOST_BITS`, `row_position` and file's label.
 
     A piece of a file that is broken gives no trips but one row with a `read_error`, for which each piece is
     decoded whole before any of it is passed on. With `strict`, pieces are streamed and a broken one fails the job.
     """
-    output = {**FILE_LABEL, **columns, LOST_BITS: "int", "read_error": "string"}
+    output = {**FILE_LABEL, **columns, LOST_BITS: "int", "row_position": "bigint", "read_error": "string"}
     schema, wanted = arrow_schema(output), arrow_schema(columns)
 
     def labelled(piece: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:

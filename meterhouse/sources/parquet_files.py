@@ -125,7 +125,7 @@ def _only_fitting(values: pa.Array, target: pa.DataType) -> pa.Array:
 
 
 def trip_batches(content: pa.NativeFile, wanted: pa.Schema, row_group: int | None = None) -> Iterator[pa.RecordBatch]:
-    """The wanted trip columns of a file or of one row group, and their `LOST_BITS`.
+    """The wanted trip columns of a file or of one row group, their `LOST_BITS` and each `row_position` in the file.
 
     Columns are found by name in any case, and those that the file lacks are null.
     """
@@ -135,6 +135,7 @@ def trip_batches(content: pa.NativeFile, wanted: pa.Schema, row_group: int | Non
     spellings |= {name: usual for name, usual in SOURCE_NAMES.items() if usual in stored_names}
     present = [spellings[name] for name in wanted.names if name in spellings]
     row_groups = None if row_group is None else [row_group]
+    position = 1 + sum(file.metadata.row_group(earlier).num_rows for earlier in range(row_group or 0))
     for batch in file.iter_batches(row_groups=row_groups, columns=present, use_threads=False):
         stored = dict(zip(batch.schema.names, batch.columns, strict=True))
         absent = pa.nulls(batch.num_rows)
@@ -144,7 +145,9 @@ def trip_batches(content: pa.NativeFile, wanted: pa.Schema, row_group: int | Non
             columns.append(convert(original, field.type))
             if columns[-1].null_count > original.null_count:
                 lost_bits[pc.and_(original.is_valid(), columns[-1].is_null()).to_numpy(False)] |= 1 << bit
-        yield pa.record_batch([*columns, lost_bits], [*wanted.names, LOST_BITS])
+        positions = np.arange(position, position + batch.num_rows, dtype=np.int64)
+        position += batch.num_rows
+        yield pa.record_batch([*columns, lost_bits, positions], [*wanted.names, LOST_BITS, "row_position"])
 
 
 def copy_to(content: pa.NativeFile, folder_uri: str, name: str) -> None:

@@ -71,6 +71,17 @@ class Table:
         in_place = [own for own in self._not_swapped() if any(own[: len(start)] == start for start in wanted)]
         return self._scan(in_place).union(self._at(self._swap.outgoing).read(wanted))
 
+    def files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The partition and `length` of each data file, for the job that writes: it first calls `recover`."""
+        self.recover()
+        columns = {name: self.columns[name] for name in self.partition_by} | {"length": "bigint"}
+        files = literal_table(self.spark, [], columns)
+        if paths := self._paths(partitions):
+            listed = self.spark.read.format("binaryFile").option("basePath", self.path).load(paths)
+            # Folders without any file give no partition columns.
+            files = files.unionByName(listed, allowMissingColumns=True)
+        return files.select(*columns)
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._writer(rows).mode("append").parquet(self.path)

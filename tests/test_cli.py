@@ -85,7 +85,7 @@ def test_issues_zone_lists_and_rules_can_be_inspected_before_they_are_used(spark
     frame(spark, [trip(issue_no=1)], REISSUED_TRIPS).write.parquet(str(inputs / "issues"))
     shown = [
         (("inspect-issues", "--issues", inputs / "issues"), "has_gaps"),
-        (("republish", "--issues", inputs / "issues"), "Replaced: 2026-06"),
+        (("republish", "--issues", inputs / "issues", "--force"), "Replaced: 2026-06"),
         (("inspect-issues", "--issues", inputs / "issues"), "unchanged"),
         (("inspect-zones", "--zones", inputs / "zones.csv"), "added"),
         (("inspect-rules", "2026-06", "2026-06", "--settings", inputs / "proposed.toml"), "flagged"),
@@ -105,3 +105,20 @@ def test_a_stream_catches_up_and_stops(spark, command, tmp_path):
 def test_a_missing_or_impossible_month_is_refused(command, words):
     with pytest.raises(SystemExit):
         command(*words)
+
+
+def test_a_traced_month_can_be_followed_back_kept_up_and_spared_a_cut_off_issue(spark, command, inputs, capsys):
+    assert command("load-traced", "2026-05", "2026-06", "--landing", inputs) == 0
+    frame(spark, [trip(issue_no=1)], REISSUED_TRIPS).write.parquet(str(inputs / "issues"))
+    trip_id = Lakehouse(spark, str(inputs / "lake")).fact_trips.read().first().trip_id
+    shown = [
+        (("republish", "--issues", inputs / "issues"), 1, "Replaced: nothing"),
+        (("reprocess",), 0, "success"),
+        (("compact",), 0, "files_after"),
+        (("renew", "--zones", inputs / "zones.csv"), 0, ""),
+        (("status",), 0, "2026-06 summarised"),
+        (("trace", trip_id), 0, "yellow_tripdata_2026-06.parquet"),
+    ]
+    for words, status, expected in shown:
+        capsys.readouterr()
+        assert command(*words) == status and expected in capsys.readouterr().out
