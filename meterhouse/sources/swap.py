@@ -33,6 +33,12 @@ class FolderSwap:
         """The subfolders of the table that already hold the new rows of an unfinished swap."""
         return {name for name in self._subfolders() if not self._folder.exists(f"{self.incoming}/{name}")}
 
+    def begin(self) -> None:
+        """Start with an empty workspace. What a failed write has left there goes to the archive."""
+        self.roll_back()
+        if self._folder.exists(self._workspace):
+            self._close()
+
     def commit(self, subfolders: Sequence[str]) -> None:
         """Put these subfolders of `incoming` in the place of the table's, or undo it all and raise."""
         folder = self._folder

@@ -143,9 +143,9 @@ class Table:
         If that fails or is stopped at any point, the table keeps all its earlier rows and shows no new one. The rows
         may be computed from the table itself. The files that they displace are kept under `_replaced` beside it.
         """
-        self.recover()
+        self._swap.begin()
         incoming = self._at(self._swap.incoming)
-        incoming.overwrite_in_place(rows)
+        incoming.append(rows)
         incoming.create_partitions(partitions)
         self.create()
         self._swap.commit([self._subfolder(partition) for partition in incoming.partitions()])

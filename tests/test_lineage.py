@@ -1,6 +1,7 @@
 """Following fact rows and quarantined trips back to their delivered file and row."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -8,6 +9,7 @@ from meterhouse.duckdb_sql import duckdb_sql
 from meterhouse.months import Month
 from meterhouse.plans.queries import trace_trip_lineage
 from meterhouse.plans.reissues import republish
+from meterhouse.plans.stages import rebuild
 from meterhouse.plans.traced_load import load_with_lineage
 from meterhouse.schemas import BATCH, RAW_TRIPS, REISSUED_TRIPS
 from meterhouse.sources.parquet_files import arrow_schema
@@ -55,6 +57,13 @@ def test_any_job_that_replaces_a_traced_month_replaces_its_lineage(spark, lake):
     assert_rows(lineage.select("trip_id"), tuples(lake.fact_trips.read().select("trip_id")))
 
 
+def test_a_month_that_bronze_has_lost_keeps_its_lineage_through_a_rebuild(spark, lake, tmp_path):
+    load_with_lineage(lake, landing_table(spark, [parquet_bytes(delivered_table([trip()] * 2))]))
+    Path(lake.bronze.path).rename(tmp_path / "mislaid")
+    rebuild(lake)
+    assert_rows(lake.lineage.read().select("file_id", "row_position"), [(1, 1), (1, 2)])
+
+
 def test_the_lineage_of_the_input_tables_equals_reading_the_files_one_by_one(spark, medium_data):
     rows = [
         row | dict(zip(BATCH, file.batch, strict=True), file_id=file.file_id, row_position=position)

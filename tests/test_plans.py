@@ -164,6 +164,14 @@ def test_a_stage_whose_input_folder_is_lost_fails_and_changes_nothing(filled, tm
     assert set(filled.progress.stages().values()) == {Stage.MODELLED}
 
 
+def test_a_rebuild_keeps_the_facts_of_a_month_that_staging_has_lost(filled, tmp_path):
+    resume(filled)
+    filled.staging.folder.move("batch_year=2026/batch_month=6", str(tmp_path / "mislaid"))
+    with pytest.raises(StageOrderError, match="Lost from staging: 2026-06"):
+        rebuild(filled)
+    assert filled.fact_trips.read([JUNE]).count() == 2
+
+
 def test_testing_one_month_finds_a_repeat_without_a_pickup_in_a_distant_month(spark, lake):
     january = datetime(2026, 1, 5)
     lake.bronze.store(frame(spark, [trip(None), trip(None, batch_month=1), trip(january), trip(january)]))

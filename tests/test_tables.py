@@ -63,6 +63,8 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, table):
     with pytest.raises(PySparkException, match="disk on fire"):
         table.replace(rows, [MAY, JUNE])
     assert data_files(table.path) == before
+    table.replace(literal_table(spark, [("new", *JUNE)], COLUMNS), [JUNE])
+    assert_rows(table.read(), [("may", *MAY), ("new", *JUNE)])
 
 
 def test_a_whole_table_survives_a_failed_overwrite_and_can_be_rewritten_from_itself(spark, tmp_path):
