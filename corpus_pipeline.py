@@ -34,7 +34,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts chained by a similarity of 0.85 over five-word shingles, keep the one with the smallest id."""
+    """Of texts chained by a similarity of 0.8 or more over five-word shingles, keep the one with the smallest id."""
     return drop_near_copies(docs)
 
 

@@ -28,12 +28,12 @@ class MultiIndex:
     """Cuts a signature into `chunks` of `chunk_symbols`, and lets a chunk match with up to `chunk_errors` errors.
 
     If no chunk matches, each has more errors than that. By the pigeonhole principle, signatures within `radius`
-    therefore always have a matching chunk. The defaults give 96 symbols and a radius of 31, which the signatures of
-    sets with a Jaccard similarity of just 0.85 exceed 5 times in a million.
+    therefore always have a matching chunk. The defaults give 100 symbols and a radius of 39, which the signatures of
+    sets with a Jaccard similarity of just 0.8 exceed 3 times in a million.
     """
 
-    chunks: int = 16
-    chunk_symbols: int = 6
+    chunks: int = 20
+    chunk_symbols: int = 5
     chunk_errors: int = 1
 
     def __post_init__(self) -> None:

@@ -36,7 +36,7 @@ class NearCopies:
     """
 
     shingle_words: int = 5
-    similarity: Fraction = Fraction(85, 100)
+    similarity: Fraction = Fraction(4, 5)
     index: MultiIndex = MultiIndex()
     block_rows: int = 256
     block_shingles: int = 500_000

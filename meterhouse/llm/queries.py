@@ -1,14 +1,17 @@
 """The corpus operators with their standard settings, each on the tables of a data folder."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.decontamination import flag_contaminated
 from meterhouse.llm.exact_dedup import find_exact_copies
+from meterhouse.llm.hamming_join import MultiIndex
 from meterhouse.llm.inputs import is_held_out, read_corpus
 from meterhouse.llm.language import fit_language_model, identify_language
 from meterhouse.llm.licenses import scan_licenses
-from meterhouse.llm.near_dedup import find_near_copies
+from meterhouse.llm.near_dedup import NearCopies, find_near_copies
 from meterhouse.llm.packing import pack_sequences
 from meterhouse.llm.page_diff import extract_main_text
 from meterhouse.llm.quality import ACCEPTED_FROM, fit_quality_model, quality_score
@@ -78,8 +81,10 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and whether it is the one that stays."""
-    found = find_near_copies(read_corpus(spark, data_dir, "documents"))
+    """Each document's group of near copies at a similarity of 0.85, and whether it is the one that stays."""
+    # A pair at just 0.85 lies beyond this index's radius, 31 of 96 symbols, 5 times in a million.
+    settings = NearCopies(similarity=Fraction(85, 100), index=MultiIndex(16, 6, 1))
+    found = find_near_copies(read_corpus(spark, data_dir, "documents"), settings)
     return found.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 

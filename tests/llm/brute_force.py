@@ -15,14 +15,14 @@ def shingle_set(text: str | None) -> set[tuple]:
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
 
 
-def near_copies(rows: list[tuple]) -> list[tuple]:
+def near_copies(rows: list[tuple], percent: int = 85) -> list[tuple]:
     """For rows of a unique id and a text: id, number of shingles and component."""
     sets = {doc_id: shingle_set(text) for doc_id, text, *_ in rows}
     links = [
         (one, other)
         for (one, mine), (other, theirs) in itertools.combinations(sets.items(), 2)
-        if 100 * min(len(mine), len(theirs)) >= 85 * max(len(mine), len(theirs)) > 0
-        and 100 * len(mine & theirs) >= 85 * len(mine | theirs)
+        if 100 * min(len(mine), len(theirs)) >= percent * max(len(mine), len(theirs)) > 0
+        and 100 * len(mine & theirs) >= percent * len(mine | theirs)
     ]
     lowest = components(links)
     return [(doc_id, len(own), lowest.get(doc_id, doc_id)) for doc_id, own in sets.items()]

@@ -1,6 +1,8 @@
 import itertools
+import math
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -32,6 +34,13 @@ def test_the_join_finds_every_pair_within_the_radius(spark, index):
     assert met == {pair: set(pair) for pair in close} and 100 < len(close) < 1900
 
 
+def test_the_standard_index_is_wide_enough_for_the_standard_similarity():
+    settings = NearCopies()
+    symbols, differs = settings.index.symbols, 1 - settings.similarity
+    beyond = range(settings.index.radius + 1, symbols + 1)
+    assert sum(math.comb(symbols, n) * differs**n * (1 - differs) ** (symbols - n) for n in beyond) < 1e-5
+
+
 def test_components_equal_comparing_every_pair(spark, medium_data):
     expected = [(*row, row[0] == row[2]) for row in brute_force.near_copies(stored_rows(medium_data, "documents"))]
     assert_rows(queries.near_copies(spark, medium_data), expected)
@@ -49,8 +58,10 @@ def test_crowds_chains_and_the_threshold_in_tiny_blocks(spark, many_small_tasks)
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts, strict=True))
     expected = brute_force.near_copies(rows)
     assert expected[-4][2] == expected[-3][2] and expected[-2][2] != expected[-1][2]
-    found = find_near_copies(table(spark, "documents", rows), NearCopies(block_rows=8))
+    found = find_near_copies(table(spark, "documents", rows), NearCopies(similarity=Fraction(85, 100), block_rows=8))
     assert_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+    found = find_near_copies(table(spark, "documents", rows), NearCopies(block_rows=8))
+    assert_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force.near_copies(rows, percent=80))
 
 
 def test_odd_rows(spark, long_text):

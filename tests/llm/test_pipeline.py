@@ -30,3 +30,11 @@ def test_each_stage_drops_what_it_is_meant_to_and_passes_the_rest_on(spark, tmp_
 
 def test_no_documents_give_no_sequences(spark, no_data):
     assert corpus_pipeline.run(spark, no_data).collect() == []
+
+
+def test_near_copies_go_from_a_similarity_of_four_fifths(spark, no_data):
+    # Each original has 100 shingles, and its copy is cut down to 82, 80 or 79 of them.
+    originals = [(shared, prose(104, shared)) for shared in (82, 80, 79)]
+    copies = [(100 + shared, prose(shared + 4, shared)) for shared, _ in originals]
+    kept = corpus_pipeline.remove_near_copies(spark, table(spark, "documents", originals + copies), no_data)
+    assert_rows(kept.select("doc_id"), zip([79, 80, 82, 179]))
