@@ -33,10 +33,13 @@ _TILE_FIELDS = ("item_start", "doc_start", "length")
 
 @dataclass(frozen=True)
 class Contamination:
-    """A document holds an item if tiles of at least `min_match` words cover this share of the item's words."""
+    """A document holds an item if tiles of at least `min_match` words cover this share of the item's words.
 
-    min_match: int = 5
-    coverage: Fraction = Fraction(4, 5)
+    Short tiles let moved short sentences count, and half an item is enough so that partial quotes are found too.
+    """
+
+    min_match: int = 4
+    coverage: Fraction = Fraction(1, 2)
 
     def words_needed(self, item_words: Column) -> Column:
         return F.ceil(item_words.cast("bigint") * self.coverage.numerator / self.coverage.denominator)
