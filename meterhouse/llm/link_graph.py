@@ -4,12 +4,15 @@ Trust is TrustRank (Gyöngyi, Garcia-Molina and Pedersen, 2004): good hosts seld
 links. Distrust is Anti-TrustRank (Krishnan and Raj, 2006): who links to spam is suspect, so it flows against them.
 """
 
+import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.urls import url_host
+from meterhouse.operators.joins import side_by_side
 from meterhouse.sources.scratch import Steps, materialize
 
 # Comments and scripts are matched so that the anchors inside them are not.
@@ -17,16 +20,21 @@ _ANCHOR = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script|$)|(<a\s[^<>]*)"
 _ABSOLUTE_HREF = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?(//[^\s"'<>]*)"""
 _NOT_ENDORSED = r"""(?i)\srel\s*=\s*(?:["'][^"']*)?\b(?:nofollow|ugc|sponsored)\b"""
 
-# This many iterations run as one query before the scores are stored.
+# This many iterations run as one query. Only then are the scores stored and tested for convergence.
 _CHAINED_ITERATIONS = 5
 
 
 @dataclass(frozen=True)
 class Propagation:
-    """The share of its score that a host passes on, and how often. The defaults are those of the TrustRank paper."""
+    """The share of its score that a host passes on, by default that of the TrustRank paper, and when to stop.
+
+    Iteration ends when a whole chain of iterations reaches no new host and changes no score by more than `tolerance`
+    times itself, so the tiny scores far from the seeds settle too. `iterations`, if given, ends it after so many.
+    """
 
     damping: float = 0.85
-    iterations: int = 20
+    iterations: int | None = None
+    tolerance: float = 1e-6
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -52,16 +60,28 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
         counted = seeds.join(F.broadcast(seeds.groupBy("is_trusted").count()), "is_trusted")
         scores = steps.store("start", counted.selectExpr("is_trusted", "host", "1 / count AS score"))
         restarts = scores.withColumn("score", F.col("score") * (1 - settings.damping))
-        for done in range(settings.iterations):
-            if done and done % _CHAINED_ITERATIONS == 0:
-                scores = steps.store("scores", scores)
-            passed_on = F.col("score") * F.col("share") * settings.damping
-            sent = shares.join(scores, ["is_trusted", "host"]).select("is_trusted", "receiver", passed_on)
-            scores = restarts.union(sent).groupBy("is_trusted", "host").agg(F.sum("score").alias("score"))
+        is_unsettled = F.expr("abs(score - before)") > F.col("score") * settings.tolerance
+        left = math.inf if settings.iterations is None else settings.iterations
+        while left > 0:
+            later = _iterate(scores, shares, restarts, settings.damping, min(left, _CHAINED_ITERATIONS))
+            both = side_by_side(["is_trusted", "host"], later, scores.withColumnRenamed("score", "before"))
+            state = steps.store("scores", both.fillna(0, ["before"]))
+            scores, left = state.drop("before"), left - _CHAINED_ITERATIONS
+            if state.where(is_unsettled).isEmpty():
+                break
         trust, distrust = F.expr("sum(IF(is_trusted, score, 0))"), F.expr("sum(IF(is_trusted, 0, score))")
         return materialize(scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")))
 
 
+def _iterate(scores: DataFrame, shares: DataFrame, restarts: DataFrame, damping: float, times: int) -> DataFrame:
+    # A score that underflowed to 0 would make a far host look as if no seed reached it.
+    passed_on = F.greatest(F.col("score") * F.col("share"), F.lit(sys.float_info.min)) * damping
+    for _ in range(times):
+        sent = shares.join(scores, ["is_trusted", "host"]).select("is_trusted", "receiver", passed_on)
+        scores = restarts.union(sent).groupBy("is_trusted", "host").agg(F.sum("score").alias("score"))
+    return scores
+
+
 def _shares(links: DataFrame, steps: Steps) -> DataFrame:
     """For trust and for distrust, the `share` of its score that each `host` gives to each `receiver`."""
     edges = links.where("source != target AND source != '' AND target != ''").groupBy("source", "target").count()

@@ -42,6 +42,19 @@ def test_propagation_equals_multiplying_matrices(spark):
     assert_rows(found, [row for row in expected if row[1] + row[2] > 0])
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    hosts = ["casino.test", *(f"hop{number}.test" for number in range(23))]
+    pages = table(spark, "pages", [(at, f"http://{host}/") for at, host in enumerate(hosts)])
+    links = literal_table(spark, zip(hosts[1:], hosts[:-1], strict=True), LINKS)
+    assert_rows(filter_urls(pages, links, seed_hosts(pages)).select("verdict"), [(BLOCK,)] * len(hosts))
+
+
+def test_scores_settle_on_a_cycle(spark):
+    links = literal_table(spark, [("a", "b"), ("b", "a")], LINKS)
+    found = propagate(links, literal_table(spark, [("a", True)], SEEDS))
+    assert_rows(found, [("a", 1 / 1.85, 0.0), ("b", 0.85 / 1.85, 0.0)], tolerance=1e-6)
+
+
 def test_hosts_that_lead_to_spam_are_blocked_unless_a_rule_or_trust_saves_them(spark):
     links = {
         "http://good.org/fr/": "news.com",
