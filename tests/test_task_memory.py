@@ -4,10 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
 from meterhouse.sources.tables import Table
+from meterhouse.warehouse.staging import load_months
 from meterhouse.warehouse.star_schema import build_star_schema
 from tests.event_log import writing_unsorted
 from tests.support import assert_rows, data_files, frame, trip
@@ -52,3 +54,10 @@ def test_the_star_schema_is_built_without_sorting_trips(spark, lake, raw):
         built = build_star_schema(lake)
     assert built["fact_trips"].count() == 4
     assert len(data_files(lake.staging.path)) == len(MONTHS)
+
+
+def test_staging_is_loaded_without_sorting_trips(spark, lake, raw):
+    clean_months(lake, lake.bronze.store(raw))
+    with writing_unsorted(spark):
+        load_months(lake, MONTHS)
+    assert lake.staging.read().count() == 4
