@@ -7,6 +7,7 @@ import pytest
 from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
+from meterhouse.plans.upkeep import compact_silver
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
 from meterhouse.sources.tables import Table
 from meterhouse.warehouse.staging import load_months
@@ -61,3 +62,12 @@ def test_staging_is_loaded_without_sorting_trips(spark, lake, raw):
     with writing_unsorted(spark):
         load_months(lake, MONTHS)
     assert lake.staging.read().count() == 4
+
+
+def test_silver_is_compacted_without_sorting_trips(spark, lake, raw):
+    with writing_unsorted(spark):
+        for _ in range(2):
+            lake.silver.append(valid_trips(raw))
+        figures = compact_silver(lake)
+    assert_rows(figures.select("files_before", "files_after"), [(2, 1), (2, 1)])
+    assert lake.silver.read().count() == 8
