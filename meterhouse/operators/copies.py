@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import row_hash
 from meterhouse.months import Month, batch_key
+from meterhouse.operators.bloom import possible_matches
 from meterhouse.sources.scratch import materialize
 
 _BITS_PER_MASK = 63
@@ -17,10 +18,11 @@ def repeated_keys(rows: DataFrame, keys: Collection[str], months: Sequence[Month
     """Each key that several rows hold, with its `copies`, their number of `batches` and the `first_batch`.
 
     `months` must include every batch of `rows`. Counting distinct batches the usual way would shuffle all rows
-    a second time; with one bit per month, a single aggregation does.
+    a second time; with one bit per month, a single aggregation does. Rows with a unique key are left out before it,
+    since a task would otherwise hold each of its rows as a group.
     """
     batches = sum(map(_count_batches_among, batched(months, _BITS_PER_MASK)), F.lit(0))
-    copies = rows.groupBy(*keys).agg(
+    copies = drop_unique_keys(rows, keys).groupBy(*keys).agg(
         F.count("*").alias("copies"),
         batches.cast("bigint").alias("batches"),
         F.min(batch_key()).alias("first_batch"),
@@ -36,8 +38,9 @@ def _count_batches_among(months: Sequence[Month]) -> Column:
 def drop_unique_keys(rows: DataFrame, keys: Collection[str]) -> DataFrame:
     """Leave out rows that certainly share their key with no other, having shuffled only a hash of each.
 
-    Every row with a repeated key stays. So does the rare row whose hash happens to equal another key's.
+    Every row with a repeated key stays. So does the rare row whose hash happens to equal another key's. When the
+    repeated hashes are too many to broadcast, a Bloom filter keeps most other rows out of the join's shuffle.
     """
     hashed = rows.withColumn("_key_hash", row_hash(keys))
     repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
-    return hashed.join(repeated, "_key_hash", "left_semi").drop("_key_hash")
+    return possible_matches(hashed, repeated, ["_key_hash"]).join(repeated, "_key_hash", "left_semi").drop("_key_hash")

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from meterhouse.cleaning.clean import clean_months
+from meterhouse.cleaning.repeats import duplicate_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
 from meterhouse.plans.upkeep import compact_silver
@@ -12,7 +13,7 @@ from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keepin
 from meterhouse.sources.tables import Table
 from meterhouse.warehouse.staging import load_months
 from meterhouse.warehouse.star_schema import build_star_schema
-from tests.event_log import writing_unsorted
+from tests.event_log import logged_events, writing_unsorted
 from tests.support import assert_rows, data_files, frame, trip
 
 MONTHS = [Month(2026, 5), Month(2026, 6)]
@@ -71,3 +72,20 @@ def test_silver_is_compacted_without_sorting_trips(spark, lake, raw):
         figures = compact_silver(lake)
     assert_rows(figures.select("files_before", "files_after"), [(2, 1), (2, 1)])
     assert lake.silver.read().count() == 8
+
+
+def test_trips_without_a_copy_are_grouped_only_as_hashes(spark):
+    texts = spark.range(2000, numPartitions=2).selectExpr(
+        "array_join(transform(sequence(1, 32), n -> md5(concat(id % 1999, '-', n))), '') AS request_source"
+    )
+    trips = texts.crossJoin(frame(spark, [trip()]).drop("request_source"))
+    with logged_events(spark) as events:
+        assert_rows(duplicate_trips(trips).select("copies", "batches", "first_batch"), [(2, 1, 202606)])
+    shuffles = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    assert 0 < sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles) < 2000 * 32
+
+
+def test_copies_are_still_found_by_value_when_unique_trips_are_left_out(spark):
+    extras = [0.0, -0.0, float("nan"), -float("nan"), None, None, 1.0]
+    copies = duplicate_trips(frame(spark, [trip(extra=extra) for extra in extras]))
+    assert_rows(copies.selectExpr("string(extra)", "copies"), [("0.0", 2), ("NaN", 2), (None, 2)])
