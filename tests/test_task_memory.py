@@ -8,7 +8,9 @@ from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.repeats import duplicate_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.months import Month
+from meterhouse.plans.reissues import stage_newest_issues
 from meterhouse.plans.upkeep import compact_silver
+from meterhouse.schemas import REISSUED_TRIPS
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
 from meterhouse.sources.tables import Table
 from meterhouse.warehouse.staging import load_months
@@ -89,3 +91,10 @@ def test_copies_are_still_found_by_value_when_unique_trips_are_left_out(spark):
     extras = [0.0, -0.0, float("nan"), -float("nan"), None, None, 1.0]
     copies = duplicate_trips(frame(spark, [trip(extra=extra) for extra in extras]))
     assert_rows(copies.selectExpr("string(extra)", "copies"), [("0.0", 2), ("NaN", 2), (None, 2)])
+
+
+def test_reissued_batches_are_replaced_without_sorting_trips(spark, lake, raw):
+    with writing_unsorted(spark):
+        lake.staging.overwrite(valid_trips(raw))
+        stage_newest_issues(lake.staging, frame(spark, [trip(issue_no=1)], REISSUED_TRIPS))
+    assert lake.staging.read().count() == 3
