@@ -7,8 +7,10 @@ import pytest
 from meterhouse.cleaning.clean import clean_months
 from meterhouse.cleaning.repeats import duplicate_trips
 from meterhouse.cleaning.trips import valid_trips
+from meterhouse.monitoring.layers import audit_layers
 from meterhouse.months import Month
 from meterhouse.plans.reissues import stage_newest_issues
+from meterhouse.plans.stages import resume
 from meterhouse.plans.upkeep import compact_silver
 from meterhouse.schemas import REISSUED_TRIPS
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
@@ -98,3 +100,10 @@ def test_reissued_batches_are_replaced_without_sorting_trips(spark, lake, raw):
         lake.staging.overwrite(valid_trips(raw))
         stage_newest_issues(lake.staging, frame(spark, [trip(issue_no=1)], REISSUED_TRIPS))
     assert lake.staging.read().count() == 3
+
+
+def test_layers_that_are_written_without_sorting_pass_the_audit(spark, lake, raw):
+    lake.bronze.store(raw)
+    with writing_unsorted(spark):
+        resume(lake)
+    assert_rows(audit_layers(lake, MONTHS).select("is_intact"), [(True,)] * 6)
