@@ -10,11 +10,12 @@ from meterhouse.cleaning.trips import valid_trips
 from meterhouse.monitoring.layers import audit_layers
 from meterhouse.months import Month
 from meterhouse.plans.reissues import stage_newest_issues
+from meterhouse.plans.renewal import renew_warehouse
 from meterhouse.plans.stages import resume
 from meterhouse.plans.upkeep import compact_silver
-from meterhouse.schemas import REISSUED_TRIPS
+from meterhouse.schemas import REISSUED_TRIPS, ZONES
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
-from meterhouse.sources.tables import Table
+from meterhouse.sources.tables import Table, literal_table
 from meterhouse.warehouse.staging import load_months
 from meterhouse.warehouse.star_schema import build_star_schema
 from tests.event_log import logged_events, writing_unsorted
@@ -107,3 +108,10 @@ def test_layers_that_are_written_without_sorting_pass_the_audit(spark, lake, raw
     with writing_unsorted(spark):
         resume(lake)
     assert_rows(audit_layers(lake, MONTHS).select("is_intact"), [(True,)] * 6)
+
+
+def test_the_warehouse_is_renewed_without_sorting_trips(spark, lake, raw):
+    lake.bronze.store(raw)
+    with writing_unsorted(spark):
+        renew_warehouse(lake, literal_table(spark, [], ZONES))
+    assert lake.fact_trips.read().count() == 4
