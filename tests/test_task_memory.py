@@ -16,6 +16,7 @@ from meterhouse.plans.upkeep import compact_silver
 from meterhouse.schemas import REISSUED_TRIPS, ZONES
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
 from meterhouse.sources.tables import Table, literal_table
+from meterhouse.streaming.cleaning import TripCleaningStream
 from meterhouse.warehouse.staging import load_months
 from meterhouse.warehouse.star_schema import build_star_schema
 from tests.event_log import logged_events, writing_unsorted
@@ -115,3 +116,10 @@ def test_the_warehouse_is_renewed_without_sorting_trips(spark, lake, raw):
     with writing_unsorted(spark):
         renew_warehouse(lake, literal_table(spark, [], ZONES))
     assert lake.fact_trips.read().count() == 4
+
+
+def test_arriving_trips_are_cleaned_without_sorting_them(spark, lake, raw, tmp_path):
+    raw.write.parquet(str(tmp_path / "inbox"))
+    with writing_unsorted(spark):
+        TripCleaningStream(lake).catch_up(str(tmp_path / "inbox"))
+    assert (lake.silver.read().count(), lake.quarantine.read().count()) == (4, 2)
