@@ -17,6 +17,7 @@ from meterhouse.schemas import REISSUED_TRIPS, ZONES
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
 from meterhouse.sources.tables import Table, literal_table
 from meterhouse.streaming.cleaning import TripCleaningStream
+from meterhouse.streaming.distinct import DistinctTripStream
 from meterhouse.warehouse.staging import load_months
 from meterhouse.warehouse.star_schema import build_star_schema
 from tests.event_log import logged_events, writing_unsorted
@@ -123,3 +124,12 @@ def test_arriving_trips_are_cleaned_without_sorting_them(spark, lake, raw, tmp_p
     with writing_unsorted(spark):
         TripCleaningStream(lake).catch_up(str(tmp_path / "inbox"))
     assert (lake.silver.read().count(), lake.quarantine.read().count()) == (4, 2)
+
+
+def test_first_seen_keys_are_stored_without_sorting_them(spark, lake, raw, tmp_path):
+    job = DistinctTripStream(lake)
+    with writing_unsorted(spark):
+        for _ in range(2):
+            raw.write.mode("append").parquet(str(tmp_path / "inbox"))
+            job.catch_up(str(tmp_path / "inbox"))
+    assert job.read().count() == 4
