@@ -9,6 +9,7 @@ from meterhouse.cleaning.repeats import duplicate_trips
 from meterhouse.cleaning.trips import valid_trips
 from meterhouse.monitoring.layers import audit_layers
 from meterhouse.months import Month
+from meterhouse.plans.backfill import backfill
 from meterhouse.plans.reissues import stage_newest_issues
 from meterhouse.plans.renewal import renew_warehouse
 from meterhouse.plans.stages import resume
@@ -133,3 +134,10 @@ def test_first_seen_keys_are_stored_without_sorting_them(spark, lake, raw, tmp_p
             raw.write.mode("append").parquet(str(tmp_path / "inbox"))
             job.catch_up(str(tmp_path / "inbox"))
     assert job.read().count() == 4
+
+
+def test_months_are_backfilled_without_sorting_trips(spark, lake, raw):
+    lake.bronze.store(raw)
+    with writing_unsorted(spark):
+        metrics = backfill(lake, *MONTHS)
+    assert_rows(metrics.select("input_rows", "valid_rows"), [(3, 2), (3, 2)])
