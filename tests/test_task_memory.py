@@ -141,3 +141,10 @@ def test_months_are_backfilled_without_sorting_trips(spark, lake, raw):
     with writing_unsorted(spark):
         metrics = backfill(lake, *MONTHS)
     assert_rows(metrics.select("input_rows", "valid_rows"), [(3, 2), (3, 2)])
+
+
+def test_a_stopped_run_is_resumed_without_sorting_trips(spark, lake, raw):
+    clean_months(lake, lake.bronze.store(raw)[:1])
+    with writing_unsorted(spark):
+        resume(lake)
+    assert lake.fact_trips.read().count() == 4
