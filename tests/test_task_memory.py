@@ -12,7 +12,7 @@ from meterhouse.months import Month
 from meterhouse.plans.backfill import backfill
 from meterhouse.plans.reissues import stage_newest_issues
 from meterhouse.plans.renewal import renew_warehouse
-from meterhouse.plans.stages import resume
+from meterhouse.plans.stages import rerun, resume
 from meterhouse.plans.upkeep import compact_silver
 from meterhouse.schemas import REISSUED_TRIPS, ZONES
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
@@ -148,3 +148,10 @@ def test_a_stopped_run_is_resumed_without_sorting_trips(spark, lake, raw):
     with writing_unsorted(spark):
         resume(lake)
     assert lake.fact_trips.read().count() == 4
+
+
+def test_a_rerun_sorts_no_trips_and_stores_the_facts_with_zstandard(spark, lake, raw):
+    with writing_unsorted(spark):
+        rerun(lake, lake.bronze.store(raw))
+    assert {name.split(".")[-2] for name in data_files(lake.fact_trips.path)} == {"zstd"}
+    assert lake.fact_trips.read().count() == 4
