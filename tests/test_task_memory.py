@@ -19,6 +19,7 @@ from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keepin
 from meterhouse.sources.tables import Table, literal_table
 from meterhouse.streaming.cleaning import TripCleaningStream
 from meterhouse.streaming.distinct import DistinctTripStream
+from meterhouse.warehouse.models import fact_trips, stg_trips
 from meterhouse.warehouse.staging import load_months
 from meterhouse.warehouse.star_schema import build_star_schema
 from tests.event_log import logged_events, writing_unsorted
@@ -155,3 +156,9 @@ def test_a_rerun_sorts_no_trips_and_stores_the_facts_with_zstandard(spark, lake,
         rerun(lake, lake.bronze.store(raw))
     assert {name.split(".")[-2] for name in data_files(lake.fact_trips.path)} == {"zstd"}
     assert lake.fact_trips.read().count() == 4
+
+
+def test_the_fact_table_is_overwritten_without_sorting_trips(spark, lake, raw):
+    with writing_unsorted(spark):
+        lake.fact_trips.overwrite(fact_trips(stg_trips(valid_trips(raw))))
+    assert lake.fact_trips.read().count() == 4
