@@ -162,3 +162,9 @@ def test_the_fact_table_is_overwritten_without_sorting_trips(spark, lake, raw):
     with writing_unsorted(spark):
         lake.fact_trips.overwrite(fact_trips(stg_trips(valid_trips(raw))))
     assert lake.fact_trips.read().count() == 4
+
+
+def test_bronze_is_stored_without_sorting_trips(spark, lake, raw):
+    with writing_unsorted(spark):
+        lake.bronze.store(raw)
+    assert_rows(lake.bronze.read(MONTHS[1:]), raw.where("batch_month = 6").collect())
