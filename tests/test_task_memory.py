@@ -21,7 +21,7 @@ from meterhouse.streaming.cleaning import TripCleaningStream
 from meterhouse.streaming.distinct import DistinctTripStream
 from meterhouse.warehouse.models import fact_trips, stg_trips
 from meterhouse.warehouse.staging import load_months
-from meterhouse.warehouse.star_schema import build_star_schema
+from meterhouse.warehouse.star_schema import build_star_schema, replace_facts
 from tests.event_log import logged_events, writing_unsorted
 from tests.support import assert_rows, data_files, frame, trip
 
@@ -168,3 +168,10 @@ def test_bronze_is_stored_without_sorting_trips(spark, lake, raw):
     with writing_unsorted(spark):
         lake.bronze.store(raw)
     assert_rows(lake.bronze.read(MONTHS[1:]), raw.where("batch_month = 6").collect())
+
+
+def test_facts_are_refreshed_without_sorting_trips(spark, lake, raw):
+    with writing_unsorted(spark):
+        replace_facts(lake, valid_trips(raw), MONTHS)
+        replace_facts(lake, valid_trips(frame(spark, [trip()])), MONTHS[1:])
+    assert lake.fact_trips.read().count() == 3
