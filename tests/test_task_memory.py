@@ -13,8 +13,8 @@ from meterhouse.plans.backfill import backfill
 from meterhouse.plans.reissues import stage_newest_issues
 from meterhouse.plans.renewal import renew_warehouse
 from meterhouse.plans.stages import rerun, resume
-from meterhouse.plans.upkeep import compact_silver
-from meterhouse.schemas import REISSUED_TRIPS, ZONES
+from meterhouse.plans.upkeep import compact_silver, reprocess_ingested_months
+from meterhouse.schemas import INGESTION_LOG, REISSUED_TRIPS, ZONES
 from meterhouse.sources.open_files import OPEN_FILES, OPEN_FILES_SETTING, keeping_files_open
 from meterhouse.sources.tables import Table, literal_table
 from meterhouse.streaming.cleaning import TripCleaningStream
@@ -144,6 +144,15 @@ def test_months_are_backfilled_without_sorting_trips(spark, lake, raw):
     assert_rows(metrics.select("input_rows", "valid_rows"), [(3, 2), (3, 2)])
 
 
+def test_logged_months_are_reprocessed_without_sorting_trips(spark, lake, raw):
+    lake.bronze.store(raw)
+    attempts = [(number, *month, "success", 3, "2026-07-01T00:00:00", None) for number, month in enumerate(MONTHS, 1)]
+    lake.log.start_from(literal_table(spark, attempts, INGESTION_LOG))
+    with writing_unsorted(spark):
+        reprocess_ingested_months(lake)
+    assert lake.staging.read().count() == 4
+
+
 def test_a_stopped_run_is_resumed_without_sorting_trips(spark, lake, raw):
     clean_months(lake, lake.bronze.store(raw)[:1])
     with writing_unsorted(spark):
